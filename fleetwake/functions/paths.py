@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def is_upload(path: ColumnOrName) -> Column:
 
 def is_trace_file(path: ColumnOrName) -> Column:
     """Whether a path is a gzip file directly in a vehicle's folder. Ingest reads only these."""
-    return is_upload(path) & (F.size(F.split(path, "/")) == 3)
+    return as_column(path).rlike(rf"\A{INBOX}/[^/]*/[^/]*{re.escape(TRACE_SUFFIX)}\z")
 
 
 def vehicle_folder(path: ColumnOrName) -> Column:

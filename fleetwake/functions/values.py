@@ -23,8 +23,8 @@ ALLOWED_TEXT_PATTERN = r"[A-Za-z0-9 _\-+.,]+"
 
 def finite(number: ColumnOrName) -> Column:
     """The number, with NaN and the infinities as null."""
-    number = as_column(number)
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself if that is finite, else NaN. This evaluates the number once.
+    return F.nanvl(as_column(number) % float("inf"), F.expr("double(NULL)"))
 
 
 def to_number(text: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import HOUR, MICROS
-from fleetwake.operators.joins import broadcast_limit
+from fleetwake.operators.sizing import broadcast_limit
 from fleetwake.operators.windows import SlicedWindow, latest, running_sum
 from fleetwake.session import materialize
 
@@ -36,7 +36,7 @@ class Bounds(Enum):
 
     WHOLE_SECONDS = (_FIRST_WHOLE_SECOND, _THROUGH_LAST_SECOND)
     EXACT = (_START, _BEFORE_END)
-    EITHER = (_START, _THROUGH_LAST_SECOND)
+    EITHER = (_START, f"if({_FIRST_WHOLE_SECOND} < {_THROUGH_LAST_SECOND}, {_THROUGH_LAST_SECOND}, {_BEFORE_END})")
 
     def holds(self, time: str) -> str:
         """SQL that tells whether a time belongs to the period in the same row."""

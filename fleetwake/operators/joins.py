@@ -4,24 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, as_column
+from fleetwake.operators.sizing import broadcast_limit, estimated_bytes
 
 MAX_SALTS = 64
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects, which for a scan comes from its files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -28,7 +28,8 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], metres: float, leg_po
 
     A dropped point is at most ``metres`` from the segment between its kept neighbours, measured in
     the plane around itself. Lines are handled in legs of ``leg_points``, which bounds a task's
-    memory. A line of one leg gets its true minimum; each further leg costs a few points more.
+    memory. A leg gets its true minimum unless it winds halfway round the globe or a pole, and each
+    cut between legs costs a few points more.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,38 +99,44 @@ def _clear_rays(north: np.ndarray, east: np.ndarray, leg: np.ndarray, metres: fl
     ``high`` from a ``heading``. It drops out once the wedge is empty.
     """
     size = len(leg)
-    shrink = np.cos(np.radians(north))
     anchor = np.arange(size)
-    heading, low, high = np.zeros(size), np.full(size, -np.inf), np.full(size, np.inf)
+    low, high = np.full(size, -np.inf), np.full(size, np.inf)
+    heading = westmost = eastmost = np.zeros(size)
     for span in count(1):
         alive = (low <= high) & (anchor + span < size)
         alive[alive] = leg[anchor[alive] + span] == leg[anchor[alive]]
-        anchor, heading, low, high = anchor[alive], heading[alive], low[alive], high[alive]
+        anchor, low, high, heading, westmost, eastmost = (
+            values[alive] for values in (anchor, low, high, heading, westmost, eastmost)
+        )
 
         end = anchor + span
-        up = (north[end] - north[anchor]) * METRES_PER_DEGREE
-        degrees_east = (east[end] - east[anchor] + 180) % 360 - 180
-        across = degrees_east * METRES_PER_DEGREE
+        up, across = north[end] - north[anchor], (east[end] - east[anchor] + 180) % 360 - 180
         direction = np.arctan2(up, across)
         free = np.isinf(low)
         heading = np.where(free, direction, heading)
         turn = _wrap(direction - heading)
-        yield anchor[free | ((low <= turn) & (turn <= high) & ((up != 0) | (across != 0)))]
+        in_wedge = (low <= turn) & (turn <= high) & ((up != 0) | (across != 0))
+        # The wedge only holds if the skipped points agree with the anchor on which way round is shorter.
+        same_way_round = (across - westmost < 180) & (eastmost - across < 180)
+        yield anchor if span == 1 else anchor[(free | in_wedge) & same_way_round]
         if not anchor.size:
             return
 
-        # The tangents to the circle around the new point are found in its own plane, then mapped back.
-        reach = np.hypot(up, across * shrink[end])
-        centre, spread = np.arctan2(up, across * shrink[end]), np.arcsin(metres / np.maximum(reach, metres))
-        right, left = (
-            np.abs(_wrap(np.arctan2(np.sin(tangent) * shrink[end], np.cos(tangent)) - direction))
-            for tangent in (centre - spread, centre + spread)
-        )
-        low = np.where(reach > metres, np.maximum(low, turn - right), low)
-        high = np.where(reach > metres, np.minimum(high, turn + left), high)
-        # Beyond a quarter of the globe, "the short way round" differs from point to point.
-        distant = np.abs(degrees_east) >= 90
-        low[distant], high[distant] = 1, 0
+        right, left = _half_wedges(up, across, np.cos(np.radians(north[end])), metres / METRES_PER_DEGREE)
+        low, high = np.maximum(low, turn - right), np.minimum(high, turn + left)
+        westmost, eastmost = np.minimum(westmost, across), np.maximum(eastmost, across)
+
+
+def _half_wedges(up: np.ndarray, across: np.ndarray, shrink: np.ndarray, radius: float) -> list[np.ndarray]:
+    """How far a ray may turn right and left of a point and still pass it; without limit for a point in reach.
+
+    The tangents to the circle around the point are found in its own plane, where longitudes
+    ``shrink``, and then mapped back to plain degrees.
+    """
+    reach, centre = np.hypot(up, across * shrink), np.arctan2(up, across * shrink)
+    spread = np.arcsin(radius / np.maximum(reach, radius))
+    tangents = (np.arctan2(np.sin(angle) * shrink, np.cos(angle)) for angle in (centre - spread, centre + spread))
+    return [np.where(reach > radius, np.abs(_wrap(angle - np.arctan2(up, across))), np.inf) for angle in tangents]
 
 
 def _wrap(angle: np.ndarray) -> np.ndarray:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import named
 from fleetwake.operators.windows import SlicedWindow, running_sum, total
 
-# Slices grow with the magnitude of the values, each about 6% wider than the one before.
-_SLICES_PER_E_FOLD = 16
+# Slices grow with the magnitude of the values, each about a quarter wider than the one before.
+_SLICES_PER_E_FOLD = 4
+_SMALLEST_SLICE = 1e-6
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -25,7 +26,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     including it; and ``group_rows``, the number of all rows of the key.
     """
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
-    magnitude = F.expr(f"floor(sign({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD})")
+    magnitude = F.expr(f"floor(sign({value}) * log1p(abs({value}) / {_SMALLEST_SLICE}) * {_SLICES_PER_E_FOLD})")
     window = SlicedWindow(keys, [value], magnitude)
     return window.with_columns(counted, rank_through=running_sum("copies"), group_rows=total("copies"))
 

@@ -28,7 +28,7 @@ def raw_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every message as RawEvents, and return them with their value as a number or plain text."""
     data = FleetData(spark, data_dir)
     store = data.new_store()
-    ingest.load_raw_events(store, data.table("trace_lines"))
+    ingest.load_raw_events(store, data.trace_lines())
     plain_text = F.expr("if(number_value IS NULL AND left(raw_value, 1) NOT IN ('{', '['), raw_value, NULL)")
     return store.read(RAW_EVENTS).withColumn("number_value", to_number("raw_value")).withColumn("text_value", plain_text)
 
@@ -36,7 +36,7 @@ def raw_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trace lines that ingest cannot use, each with its place and the reason."""
     data = FleetData(spark, data_dir)
-    return data.stored(REJECTED_LINES, messages.classify_lines(data.table("trace_lines")).where("outcome = 'rejected'"))
+    return data.stored(REJECTED_LINES, messages.classify_lines(data.trace_lines()).where("outcome = 'rejected'"))
 
 
 def typed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def signal_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FleetData(spark, data_dir)
     history = SignalHistory(spark, data.new_folder("history"))
     history.load(data.samples())
-    history.merge(typed_samples(valid_events(messages.raw_events(data.table("trace_lines")))))
+    history.merge(typed_samples(valid_events(messages.raw_events(data.trace_lines()))))
     return history.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.analytics import charging, profiles, reports
 from fleetwake.analytics.samples import typed_samples, valid_events
 from fleetwake.catalog import BUILT_IN, Signal
+from fleetwake.operators.sizing import use_all_cores
 from fleetwake.session import scratch_folder
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.store import ReportStore, Table
@@ -31,6 +32,10 @@ class FleetData:
         """The raw events that are complete and plausibly dated."""
         return valid_events(self.table("raw_events"))
 
+    def trace_lines(self) -> DataFrame:
+        """The recorded lines of the uploads, spread over enough tasks to be parsed."""
+        return use_all_cores(self.table("trace_lines"))
+
     def samples(self, *signals: Signal) -> DataFrame:
         """The samples of some signals, or of all. The choice reaches the scan as a filter on wire names."""
         return typed_samples(self.events(), signals or BUILT_IN)

@@ -43,8 +43,9 @@ def replay_uploads(files: DataFrame, lines: DataFrame, root: Folder, stream: Tra
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Cuts the span of the arrival times into equal parts. A row without one comes in the last."""
-    first, last = rows.selectExpr(f"unix_seconds(min({arrival}))", f"unix_seconds(max({arrival}))").first()
-    if first is None:
-        return F.lit(deliveries - 1)
-    return F.expr(f"coalesce((unix_seconds({arrival}) - {first}) * {deliveries} div {last - first + 1}, {deliveries - 1})")
+    """Cuts the rows into parts of about equal size by arrival time. A row without one comes in the last."""
+    seconds = F.unix_seconds(arrival)
+    fractions = [part / deliveries for part in range(1, deliveries + 1)]
+    part_ends = rows.select(F.percentile_approx(seconds, fractions, 100)).first()[0] or []
+    earlier_parts = [F.when(seconds <= end, number) for number, end in enumerate(part_ends[:-1])]
+    return F.coalesce(*earlier_parts, F.lit(deliveries - 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,7 +20,13 @@ def run_plain_sql(name: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    return connection.execute(plain_sql(name)).to_arrow_table()
+    return connection.sql(plain_sql(name)).to_arrow_table()
+
+
+def to_frame(table: pa.Table) -> pd.DataFrame:
+    """The table in pandas, with times as UTC without a zone."""
+    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields)).to_pandas()
 
 
 def assert_matches_plain_sql(name: str, actual: pa.Table, data_dir: str) -> None:
