@@ -30,7 +30,9 @@ def apply_alias_edits(aliases: DataFrame, edits: DataFrame) -> DataFrame:
     """
     edits = edits.where("signal_name IS NOT NULL AND wire_names IS NOT NULL AND edit_kind IN ('add', 'merge', 'set')")
     resets = edits.where("edit_kind = 'set'").groupBy("signal_name").agg(*named(last_set="max(edit_id)"))
-    mentions = edits.selectExpr("signal_name", "explode(wire_names) AS wire_name", "edit_id").where("wire_name IS NOT NULL")
+    mentions = edits.selectExpr(
+        "signal_name", "explode(wire_names) AS wire_name", "edit_id"
+    ).where("wire_name IS NOT NULL")
     return (
         mentions.unionByName(aliases.select(*_ALIAS), allowMissingColumns=True)
         .groupBy(*_ALIAS)

@@ -16,7 +16,7 @@ from fleetwake.catalog import NUMERIC_SIGNALS, VEHICLE_SPEED, Signal
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import HOUR, MICROS, MINUTE, micros_between
 from fleetwake.operators.joins import lookup_join
-from fleetwake.operators.windows import SlicedWindow, following
+from fleetwake.operators.windows import following, sliced_window
 
 
 def join_bands(values: DataFrame, bands: DataFrame) -> DataFrame:
@@ -45,11 +45,15 @@ def speed_band_time(samples: DataFrame, bands: DataFrame, max_hold_seconds: int
 
     A speed holds until the next reading, but no longer than ``max_hold_seconds``.
     """
-    speeds = SlicedWindow.by_time(["vehicle_id"], "event_time").with_columns(
-        highest_per_instant(samples, VEHICLE_SPEED), next_time=following("if(value IS NULL, NULL, event_time)")
+    speeds = sliced_window(
+        highest_per_instant(samples, VEHICLE_SPEED), ["vehicle_id"], ["event_time"], next_time=following(
+            "if(value IS NULL, NULL, event_time)"
+        )
     )
     gap = F.coalesce(micros_between("event_time", "next_time"), F.lit(0))
-    held = speeds.withColumns({"signal_name": F.lit(VEHICLE_SPEED.name), "micros": F.least(gap, F.lit(max_hold_seconds * MICROS))})
+    held = speeds.withColumns(
+        {"signal_name": F.lit(VEHICLE_SPEED.name), "micros": F.least(gap, F.lit(max_hold_seconds * MICROS))}
+    )
     measures = named(
         held_seconds=f"sum(micros) / {MICROS}",
         distance_km=f"sum(value * micros) / {HOUR * MICROS}",

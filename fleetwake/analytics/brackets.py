@@ -17,18 +17,23 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, MICROS, micros_between, utc_date, whole_seconds_between
 from fleetwake.operators.intervals import Bounds, PeriodIndex, split_periods
 from fleetwake.operators.runs import state_runs
-from fleetwake.operators.windows import SlicedWindow, previous, running_sum, total
+from fleetwake.operators.windows import previous, running_sum, sliced_window, total
 from fleetwake.session import materialize
 
 _SERIES = ["vehicle_id", "signal_name"]
 
 
-def change_points(samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET) -> DataFrame:
+def change_points(
+    samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET
+) -> DataFrame:
     """The samples at which a state changes, each with its number among all samples of its series."""
     states = scope.select(of_signals(samples, *signals), exact=True)
     counted = states.groupBy(*_SERIES, "event_time", "state_code").agg(*named(copies="count(*)"))
-    scanned = SlicedWindow.by_time(_SERIES, "event_time", "state_code").with_columns(
-        counted, previous_code=previous("state_code"), rows_so_far=running_sum("copies")
+    scanned = sliced_window(
+        counted, _SERIES, [
+            "event_time",
+            "state_code",
+        ], previous_code=previous("state_code"), rows_so_far=running_sum("copies")
     )
     return scanned.where("previous_code IS DISTINCT FROM state_code").selectExpr(
         *_SERIES,
@@ -39,7 +44,9 @@ def change_points(samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGN
     )
 
 
-def state_brackets(samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET) -> DataFrame:
+def state_brackets(
+    samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET
+) -> DataFrame:
     """All brackets of several state signals, found in one pass."""
     states = scope.select(of_signals(samples, *signals), exact=True)
     return _with_duration(state_runs(states, _SERIES, "event_time", "state_code").drop("next_state"))
@@ -64,8 +71,9 @@ def raw_brackets(
     """
     texts = events.where((F.col("wire_name") == wire_name) & F.isnotnull("raw_value"))
     values = scope.select(texts, exact=True).selectExpr("vehicle_id", "event_time", "raw_value AS value")
-    numbered = SlicedWindow.by_time(["vehicle_id"], "start_time", "value").with_columns(
-        materialize(_brackets_of(values, value)), bracket_no=running_sum("1L"), bracket_count=total("1L")
+    brackets = materialize(_brackets_of(values, value))
+    numbered = sliced_window(
+        brackets, ["vehicle_id"], ["start_time", "value"], bracket_no=running_sum("1L"), bracket_count=total("1L")
     )
     if descending:
         numbered = numbered.withColumn("bracket_no", F.expr("bracket_count + 1 - bracket_no"))

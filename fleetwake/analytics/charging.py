@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.brackets import signal_brackets
 from fleetwake.analytics.places import with_metres_from_base
 from fleetwake.analytics.samples import highest_per_instant, signal_values
-from fleetwake.analytics.stations import NEARBY_METRES, station_states
+from fleetwake.analytics.stations import NEARBY_METRES, station_states, with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_fleet, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, CHARGE_STATUS, CHARGER_TYPE
 from fleetwake.functions.columns import named
 from fleetwake.functions.geo import is_valid_position
 from fleetwake.functions.times import HOUR, minutes_between
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.operators.intervals import PeriodIndex, merge_partials, split_periods
+from fleetwake.operators.intervals import Bounds, PeriodIndex, merge_partials, split_periods
+from fleetwake.operators.joins import regroup
 from fleetwake.operators.spatial import join_nearby
-from fleetwake.operators.windows import SlicedWindow, running_sum, total
+from fleetwake.operators.windows import running_sum, sliced_window, total
 from fleetwake.session import materialize
 
 AWAY_FROM_BASE_METRES = 500
@@ -63,7 +64,9 @@ def charging_sessions(samples: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def hourly_load(sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each fleet's charging per UTC hour. A session's energy is spread evenly over its length."""
-    pieces = split_periods(with_fleet(sessions, vehicles), HOUR).withColumn("minutes", minutes_between("piece_start", "piece_end"))
+    pieces = split_periods(with_fleet(sessions, vehicles), HOUR).withColumn(
+        "minutes", minutes_between("piece_start", "piece_end")
+    )
     return pieces.groupBy("fleet_id", F.col("bucket_start").alias("hour_start")).agg(
         *named(
             sessions="count(*)",
@@ -83,14 +86,16 @@ def charging_opportunities(stops: DataFrame, vehicles: DataFrame, stations: Data
     """
     parked = materialize(of_vehicles(stops, plug_in(vehicles)))
     pairs = join_nearby(parked, stations.select("station_id", "latitude", "longitude"), NEARBY_METRES)
-    checked = asof_join(pairs, ["station_id"], "start_time", down=Lookup(station_states(reports), "reported_at", "down"))
+    checked = asof_join(
+        pairs, ["station_id"], "start_time", down=Lookup(station_states(reports), "reported_at", "down")
+    )
     works = "station_id IS NOT NULL AND down IS NOT TRUE"
-    surveyed = checked.groupBy(*parked.columns).agg(
-        *named(
-            nearby_stations="count(station_id)",
-            working_stations=f"count_if({works})",
-            station_id=f"min(if({works}, struct(metres, station_id), NULL)).station_id",
-        )
+    counted = regroup(
+        checked,
+        parked,
+        nearby_stations="count(station_id)",
+        working_stations=f"count_if({works})",
+        station_id=f"min(if({works}, struct(metres, station_id), NULL)).station_id",
     )
     outcome = (
         F.when(F.col("charged"), "charged")
@@ -99,7 +104,7 @@ def charging_opportunities(stops: DataFrame, vehicles: DataFrame, stations: Data
         .when(F.col("nearby_stations") > 0, "station_fault")
         .otherwise("no_station")
     )
-    return surveyed.withColumn("outcome", outcome)
+    return counted.withColumn("outcome", outcome)
 
 
 def charging_habits(stops: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -119,18 +124,35 @@ def charging_habits(stops: DataFrame, vehicles: DataFrame) -> DataFrame:
         with_metres_from_base(parked)
         .withColumn("away", F.col("metres_from_base") > AWAY_FROM_BASE_METRES)
         .groupBy("vehicle_id")
-        .agg(*named(**counts, charge_share="avg(int(charged))", last_charge_start="max(start_time) FILTER (WHERE charged)"))
+        .agg(
+            *named(
+                **counts, charge_share="avg(int(charged))", last_charge_start="max(start_time) FILTER (WHERE charged)"
+            )
+        )
     )
     return chargeable.join(habits, "vehicle_id", "left").fillna(0, list(counts))
 
 
+def charger_blocking(samples: DataFrame, stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """The charged stops at a station in which charging completed, and how long the vehicle stayed on."""
+    visits = with_nearest_station(stops.where("charged"), stations).where("station_id IS NOT NULL")
+    index = PeriodIndex(
+        visits.select("vehicle_id", "start_time", "end_time", "station_id"), ["vehicle_id"], Bounds.EXACT
+    )
+    completions = signal_values(samples, CHARGE_STATUS).where(F.col("value") == CHARGE_STATUS.code("ChargeComplete"))
+    first = {"completed_time": "min"}
+    matched = index.match(completions.withColumn("completed_time", F.col("event_time")), "event_time", first)
+    completed = merge_partials(matched, index.periods.columns, first)
+    return completed.withColumn("blocked_minutes", minutes_between("completed_time", "end_time"))
+
+
 def charge_cycles(timeline: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The trips of plug-in vehicles, grouped by the number of charged stops before them."""
     periods = materialize(of_vehicles(timeline, plug_in(vehicles)).where("kind = 'trip' OR charged"))
     charges = "if(charged, 1L, 0L)"
     # A stop sorts before a trip of the same instant, and so counts towards that trip's cycle.
-    numbered = SlicedWindow.by_time(["vehicle_id"], "start_time", "kind").with_columns(
-        periods, cycle_no=running_sum(charges), all_charges=total(charges)
+    numbered = sliced_window(
+        periods, ["vehicle_id"], ["start_time", "kind"], cycle_no=running_sum(charges), all_charges=total(charges)
     )
     measures = named(
         trips="count(*)",

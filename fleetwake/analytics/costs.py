@@ -54,7 +54,9 @@ def trip_costs(trips: DataFrame, vehicles: DataFrame, prices: DataFrame) -> Data
         "electricity_price",
     )
     return (
-        used.selectExpr("*", "fuel_litres * fuel_price AS fuel_cost", "electric_kwh * electricity_price AS electricity_cost")
+        used.selectExpr(
+            "*", "fuel_litres * fuel_price AS fuel_cost", "electric_kwh * electricity_price AS electricity_cost"
+        )
         .selectExpr("*", "coalesce(fuel_cost + electricity_cost, fuel_cost, electricity_cost) AS known_cost")
         .selectExpr("*", "if(distance > 0, known_cost / distance, NULL) AS cost_per_km")
     )
@@ -102,9 +104,13 @@ def fuel_savings(samples: DataFrame, trips: DataFrame, vehicles: DataFrame, pric
     """
     hybrids = _hybrids(vehicles)
     costed = trip_costs(of_vehicles(trips, hybrids), hybrids, prices)
-    split = split_by_energy(samples, costed.select("vehicle_id", "start_time", "end_time", "fuel_price", "electricity_cost"), hybrids)
+    split = split_by_energy(
+        samples, costed.select("vehicle_id", "start_time", "end_time", "fuel_price", "electricity_cost"), hybrids
+    )
     saved = of_vehicles(split, hybrids, "litres_per_100km").selectExpr(
-        "*", "electric_km * litres_per_100km / 100 AS litres", "fuel_price IS NOT NULL AND electricity_cost IS NOT NULL AS priced"
+        "*",
+        "electric_km * litres_per_100km / 100 AS litres",
+        "fuel_price IS NOT NULL AND electricity_cost IS NOT NULL AS priced",
     )
     totals = {
         "trips": "count(*)",
@@ -123,7 +129,12 @@ def fuel_savings(samples: DataFrame, trips: DataFrame, vehicles: DataFrame, pric
 
 
 def missed_fuel_savings(
-    opportunities: DataFrame, samples: DataFrame, trips: DataFrame, vehicles: DataFrame, stations: DataFrame, prices: DataFrame
+    opportunities: DataFrame,
+    samples: DataFrame,
+    trips: DataFrame,
+    vehicles: DataFrame,
+    stations: DataFrame,
+    prices: DataFrame,
 ) -> DataFrame:
     """For each stop at which a hybrid passed up a working station: the fuel its next trip need not have burnt.
 
@@ -133,10 +144,13 @@ def missed_fuel_savings(
     missed = opportunities.where("outcome = 'missed'").select("vehicle_id", "start_time", "duration", "station_id")
     described = of_vehicles(missed, _hybrids(vehicles), "price_zone", "fuel_kind", "battery_kwh", "litres_per_100km")
     cases = " ".join(f"WHEN {level} THEN {kilowatts}D" for level, kilowatts in STATION_KILOWATTS.items())
-    powered = lookup_join(described, stations.selectExpr("station_id", f"CASE charge_level {cases} END AS kilowatts"), ["station_id"])
+    powered = lookup_join(
+        described, stations.selectExpr("station_id", f"CASE charge_level {cases} END AS kilowatts"), ["station_id"]
+    )
 
+    split = split_by_energy(samples, trips.select("vehicle_id", "start_time", "end_time"), vehicles)
+    next_trips = materialize(split.select("vehicle_id", "start_time", "fuel_km"))
     # No trip starts during a stop, so the first one after its start is the first one after its end.
-    next_trips = materialize(split_by_energy(samples, trips, vehicles).select("vehicle_id", "start_time", "fuel_km"))
     found = asof_join(
         materialize(with_prices(powered, prices, "start_time", "fuel_price")),
         ["vehicle_id"],
@@ -147,7 +161,11 @@ def missed_fuel_savings(
     free_kwh, offered_kwh = "(100 - arrival_soc) / 100 * battery_kwh", "duration / 60 * kilowatts"
     replaceable_km = _smaller("next_fuel_km", f"{ELECTRIC_KM_PER_KWH}D * missed_kwh")
     return (
-        found.selectExpr("*", "nvl2(soc, least(greatest(soc, 0D), 100D), NULL) AS arrival_soc", "coalesce(fuel_km, 0D) AS next_fuel_km")
+        found.selectExpr(
+            "*",
+            "nvl2(soc, least(greatest(soc, 0D), 100D), NULL) AS arrival_soc",
+            "coalesce(fuel_km, 0D) AS next_fuel_km",
+        )
         .selectExpr("*", f"{_smaller(free_kwh, offered_kwh)} AS missed_kwh")
         .selectExpr("*", f"{replaceable_km} * litres_per_100km / 100 AS missed_litres")
         .selectExpr(

@@ -43,7 +43,9 @@ class CustomSignal:
         )
         is_struct = isinstance(judged.schema["_value"].dataType, StructType)
         typed = (F.col("_value") if is_struct else F.struct("_value")).try_cast(StructType.fromDDL(self.schema))
-        return judged.withColumn("_value", typed).select("vehicle_id", "event_time", "raw_value", "_value.*", "is_valid")
+        return judged.withColumn("_value", typed).select(
+            "vehicle_id", "event_time", "raw_value", "_value.*", "is_valid"
+        )
 
 
 _WHEELS = ("front_left", "front_right", "rear_left", "rear_right")

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.engine import is_running
 from fleetwake.analytics.samples import consecutive_values, of_signals, signal_values
-from fleetwake.analytics.vehicles import with_vehicle
+from fleetwake.analytics.vehicles import with_fleet, with_vehicle
 from fleetwake.catalog import ENGINE_STATUS, ODOMETER
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import DAY, HOUR, period_number, seconds_between
+from fleetwake.functions.times import DAY, HOUR, period_number, seconds_between, utc_week
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.intervals import Bounds, PeriodIndex
-from fleetwake.operators.windows import SlicedWindow, following, latest
+from fleetwake.operators.windows import following, latest, sliced_window
 from fleetwake.session import materialize
 
+_ELECTRIC_SHARE = "try_divide(electric_km, electric_km + fuel_km)"
+
 
 def daily_distance(samples: DataFrame) -> DataFrame:
     """Each vehicle's distance per UTC date, silent days included, with weekly and running totals.
@@ -25,7 +27,13 @@ def daily_distance(samples: DataFrame) -> DataFrame:
     days = (
         signal_values(samples, ODOMETER)
         .groupBy("vehicle_id", period_number("event_time", DAY).alias("reported"))
-        .agg(*named(opening="min(struct(event_time, value)).value", odometer="max(struct(event_time, value)).value", samples="count(*)"))
+        .agg(
+            *named(
+                opening="min(struct(event_time, value)).value",
+                odometer="max(struct(event_time, value)).value",
+                samples="count(*)",
+            )
+        )
     )
     # From here on a vehicle has one row per day, so plain windows are safe.
     reported = Window.partitionBy("vehicle_id").orderBy("reported")
@@ -36,7 +44,10 @@ def daily_distance(samples: DataFrame) -> DataFrame:
         }
     )
     calendar = stepped.withColumn("day", F.expr("explode(sequence(reported, silent_until))")).withColumns(
-        {"distance": F.expr("if(day = reported, greatest(step, 0D), 0D)"), "samples": F.expr("if(day = reported, samples, 0)")}
+        {
+            "distance": F.expr("if(day = reported, greatest(step, 0D), 0D)"),
+            "samples": F.expr("if(day = reported, samples, 0)"),
+        }
     )
     by_day = Window.partitionBy("vehicle_id").orderBy("day")
     return calendar.select(
@@ -64,14 +75,18 @@ def split_by_energy(samples: DataFrame, trips: DataFrame, vehicles: DataFrame) -
     )
     # Engine rows have no odometer and so come first in their instant. A trip's readings are one
     # stretch of this order, which makes its steps the consecutive pairs with both ends inside it.
-    steps = SlicedWindow.by_time(["vehicle_id"], "event_time", "odometer", "state_code").with_columns(
+    steps = sliced_window(
         timeline,
+        ["vehicle_id"],
+        ["event_time", "odometer", "state_code"],
         engine_code=latest("state_code"),
         next_odometer=following("odometer"),
         next_time=following("if(odometer IS NULL, NULL, event_time)"),
     )
     forward = steps.where("next_odometer > odometer").select(
-        "vehicle_id", "event_time", "next_time", *named(step="next_odometer - odometer", burning=is_running("engine_code"))
+        "vehicle_id", "event_time", "next_time", *named(
+            step="next_odometer - odometer", burning=is_running("engine_code")
+        )
     )
     index = PeriodIndex(trips, ["vehicle_id"])
     within = index.match(forward, "event_time").where(Bounds.WHOLE_SECONDS.holds("next_time"))
@@ -79,7 +94,14 @@ def split_by_energy(samples: DataFrame, trips: DataFrame, vehicles: DataFrame) -
     summed = (
         within.unionByName(index.periods, allowMissingColumns=True)
         .groupBy(*trips.columns)
-        .agg(*named(**{name: f"coalesce(sum(step) FILTER (WHERE burning <=> {state}), 0D)" for name, state in classes.items()}))
+        .agg(
+            *named(
+                **{
+                    name: f"coalesce(sum(step) FILTER (WHERE burning <=> {state}), 0D)"
+                    for name, state in classes.items()
+                }
+            )
+        )
     )
 
     drives = vehicles.withColumn("battery_only", F.expr("battery_kwh > 0 AND coalesce(tank_litres, 0) = 0"))
@@ -89,16 +111,33 @@ def split_by_energy(samples: DataFrame, trips: DataFrame, vehicles: DataFrame) -
         unknown_km="if(battery_only, 0D, engine_unknown)",
     )
     classed = with_vehicle(summed, drives, "battery_only").select(*trips.columns, *split)
-    return classed.withColumn("electric_share", F.expr("try_divide(electric_km, electric_km + fuel_km)"))
+    return classed.withColumn("electric_share", F.expr(_ELECTRIC_SHARE))
+
+
+def weekly_electric_share(split: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per fleet and UTC week, the trips of ``split_by_energy`` and the share of their distance that was electric."""
+    sums = {name: f"sum({name})" for name in ("electric_km", "fuel_km", "unknown_km")}
+    weeks = (
+        with_fleet(split, vehicles)
+        .groupBy("fleet_id", utc_week("start_time").alias("week_start"))
+        .agg(*named(trips="count(*)", all_electric_trips="count_if(electric_share = 1)", **sums))
+    )
+    return weeks.withColumn("electric_share", F.expr(_ELECTRIC_SHARE))
 
 
-def odometer_anomalies(samples: DataFrame, trips: DataFrame, top_speed_kmh: float = 250, slack_km: float = 0.5) -> DataFrame:
+def odometer_anomalies(
+    samples: DataFrame, trips: DataFrame, top_speed_kmh: float = 250, slack_km: float = 0.5
+) -> DataFrame:
     """The odometer steps that run backwards or further than any vehicle could, with the trip they spoil."""
     reachable = slack_km + top_speed_kmh * F.col("gap_seconds") / HOUR
     steps = consecutive_values(samples, ODOMETER).select(
         "vehicle_id",
         "event_time",
-        *named(odometer="value", step_km="value - previous_value", gap_seconds=seconds_between("previous_time", "event_time")),
+        *named(
+            odometer="value",
+            step_km="value - previous_value",
+            gap_seconds=seconds_between("previous_time", "event_time"),
+        ),
     )
     kind = F.when(F.col("step_km") < 0, "backward").when(F.col("step_km") > reachable, "jump")
     faults = materialize(steps.withColumn("anomaly_kind", kind).where("anomaly_kind IS NOT NULL"))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fleetwake.analytics.vehicles import of_vehicles, with_fleet
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import DAY, utc_date
+from fleetwake.functions.times import DAY, utc_date, utc_week
 from fleetwake.operators.intervals import peak_overlap, split_periods
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.session import materialize
@@ -34,7 +33,7 @@ def timeline_totals(*names: str) -> list[Column]:
 
 def fleet_summary(timeline: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Totals per vehicle and UTC week, rolled up to each vehicle, each fleet and everything."""
-    week = F.trunc(utc_date("start_time"), "week").alias("week_start")
+    week = utc_week("start_time").alias("week_start")
     weeks = timeline.groupBy("vehicle_id", week).agg(*timeline_totals(*TIMELINE_TOTALS))
     levels = ["fleet_id", "vehicle_id", "week_start"]
     sums = {name: f"sum({name})" for name in TIMELINE_TOTALS}
@@ -66,7 +65,13 @@ def compare_models(trips: DataFrame, vehicles: DataFrame, profiles: DataFrame) -
     models = profiles.where("usable").select("profile_file", "make", "model", "vehicle_type")
     compared = models.join(totals, "profile_file").join(lengths, "profile_file", "left")
     return compared.select(
-        *models.columns, "vehicle_count", "trips", "median_distance", "p95_distance", "litres_per_100km", "fuel_free_trips"
+        *models.columns,
+        "vehicle_count",
+        "trips",
+        "median_distance",
+        "p95_distance",
+        "litres_per_100km",
+        "fuel_free_trips",
     )
 
 
@@ -75,7 +80,9 @@ def peak_use(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     day = ["fleet_id", "use_date"]
     pieces = materialize(
         split_periods(with_fleet(trips, vehicles), DAY).select(
-            "fleet_id", "vehicle_id", *named(use_date=utc_date("bucket_start"), start_time="piece_start", end_time="piece_end")
+            "fleet_id", "vehicle_id", *named(
+                use_date=utc_date("bucket_start"), start_time="piece_start", end_time="piece_end"
+            )
         )
     )
     registered = vehicles.groupBy("fleet_id").agg(*named(registered_vehicles="count(*)"))

@@ -64,7 +64,9 @@ def origin_destination_flows(trips: DataFrame) -> DataFrame:
         )
     )
     # However busy an origin is, it has only one row per cell that is reached from it.
-    return flows.withColumn("origin_share", F.expr("trips / sum(trips) OVER (PARTITION BY from_cell_lat, from_cell_lon)"))
+    return flows.withColumn(
+        "origin_share", F.expr("trips / sum(trips) OVER (PARTITION BY from_cell_lat, from_cell_lon)")
+    )
 
 
 def destinations(stops: DataFrame, metres: float = 50.0) -> DataFrame:

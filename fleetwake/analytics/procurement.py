@@ -61,7 +61,9 @@ class Market:
     electricity_price: float = 0.3
 
 
-def replacement_fit(timeline: DataFrame, vehicles: DataFrame, stations: DataFrame, range_km: float = 150.0) -> DataFrame:
+def replacement_fit(
+    timeline: DataFrame, vehicles: DataFrame, stations: DataFrame, range_km: float = 150.0
+) -> DataFrame:
     """Per registered vehicle with a trip, how a battery vehicle of the given range would have fared.
 
     It starts full, and charges at every stop at which the real vehicle did or a station was near.
@@ -104,7 +106,9 @@ def cheapest_offers(
     steps = with_metres_from_base(periods).select("*", options).where("capacity > 0")
     can_charge = f"has_plug OR own_charger AND metres_from_base <= {AWAY_FROM_BASE_METRES}"
     choice = ["vehicle_id", "offer", "own_charger"]
-    replays = replay_reservoir(steps.withColumn("change", _range_change(can_charge)), choice, "start_time", _TOLERANCE_KM)
+    replays = replay_reservoir(
+        steps.withColumn("change", _range_change(can_charge)), choice, "start_time", _TOLERANCE_KM
+    )
 
     energy_cost = "(fuel_km * offer_litres * fuel_price + (km - fuel_km) * offer_kwh * electricity_price) / 100"
     charger_cost = f"if(own_charger, {market.charger_annual_cost}D, 0D)"
@@ -116,15 +120,18 @@ def cheapest_offers(
         .selectExpr("*", "if(capacity > 0, least(coalesce(shortfall, 0D), km), km) AS fuel_km")
         .selectExpr("*", f"class_factor * (offer_cost + {energy_cost} / years) + {charger_cost} AS annual_cost")
     )
-    best = "min(struct(annual_cost, offer, own_charger, powertrain, km / years AS annual_km, fuel_km / years AS annual_fuel_km))"
+    yearly = "km / years AS annual_km, fuel_km / years AS annual_fuel_km"
+    best = f"min(struct(annual_cost, offer, own_charger, powertrain, {yearly}))"
     chosen = costed.groupBy("fleet_id", "vehicle_id", "vehicle_class").agg(
         *named(best=best, cost_on_fuel="min(annual_cost) FILTER (WHERE capacity = 0)")
     )
-    return chosen.selectExpr("fleet_id", "vehicle_id", "vehicle_class", "best.*", "cost_on_fuel - best.annual_cost AS annual_saving")
+    return chosen.selectExpr(
+        "fleet_id", "vehicle_id", "vehicle_class", "best.*", "cost_on_fuel - best.annual_cost AS annual_saving"
+    )
 
 
 def fleet_orders(choices: DataFrame) -> DataFrame:
-    """The ``cheapest_offers`` as one order line per fleet, class and offer. Savings are against buying fuel vehicles."""
+    """The ``cheapest_offers`` as one order line per fleet, class and offer. Savings are against fuel vehicles."""
     return choices.groupBy("fleet_id", "vehicle_class", "powertrain", "offer").agg(
         *named(
             vehicles="count(*)",
@@ -165,11 +172,18 @@ def _options(market: Market) -> Column:
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in option.items())) for option in options))
 
 
-def _demands(periods: DataFrame, vehicles: DataFrame, profiles: DataFrame, prices: DataFrame, market: Market) -> DataFrame:
+def _demands(
+    periods: DataFrame, vehicles: DataFrame, profiles: DataFrame, prices: DataFrame, market: Market
+) -> DataFrame:
     """Per vehicle with a trip: its ``km`` in how many ``years``, its class, and its latest prices."""
     days = F.greatest(seconds_between(F.min("start_time"), F.max("end_time")) / DAY, F.lit(_LEAST_DAYS))
     driven = periods.groupBy("vehicle_id").agg(
-        *named(trips="count_if(kind = 'trip')", km="coalesce(sum(distance), 0D)", years=days / _DAYS_PER_YEAR, last_seen="max(end_time)")
+        *named(
+            trips="count_if(kind = 'trip')",
+            km="coalesce(sum(distance), 0D)",
+            years=days / _DAYS_PER_YEAR,
+            last_seen="max(end_time)",
+        )
     )
     described = driven.where("trips > 0").join(vehicles, "vehicle_id")
     classed = lookup_join(described, profiles.select("profile_file", "vehicle_class"), ["profile_file"], "left")

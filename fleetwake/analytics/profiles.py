@@ -21,7 +21,16 @@ from fleetwake.session import materialize
 PROFILE_FIELDS = "meta: map<string, string>, signals: map<string, variant>"
 
 # The keys that a profile's "meta" must have, even if their values are null.
-META_KEYS = ("make", "model", "mod_year", "description", "vehicle_type", "vehicle_class", "energy_fuels", "energy_ports")
+META_KEYS = (
+    "make",
+    "model",
+    "mod_year",
+    "description",
+    "vehicle_type",
+    "vehicle_class",
+    "energy_fuels",
+    "energy_ports",
+)
 
 # A signal's "type" as profiles spell it, and the value type that it stands for.
 VALUE_TYPES = {
@@ -60,7 +69,9 @@ def signal_definitions(documents: DataFrame) -> DataFrame:
     # JSON allows a key twice; the last one counts.
     entries = (
         _parse(documents)
-        .selectExpr("profile_file", "reverse(map_keys(signals)) AS names", "posexplode(signals) AS (place, signal_name, spec)")
+        .selectExpr(
+            "profile_file", "reverse(map_keys(signals)) AS names", "posexplode(signals) AS (place, signal_name, spec)"
+        )
         .where("place = size(names) - array_position(names, signal_name)")
     )
     value_types = F.create_map(*(F.lit(text) for pair in VALUE_TYPES.items() for text in pair))
@@ -139,14 +150,23 @@ def signal_coverage(events: DataFrame, vehicles: DataFrame, definitions: DataFra
         .join(heard, ["vehicle_id", "signal_name"], "left")
         .join(active, "vehicle_id", "left")
         .fillna(0, ["readings", "days_heard", "active_days"])
-        .selectExpr("vehicle_id", "signal_name", "readings", "last_time", "days_heard", "active_days - days_heard AS days_missed")
+        .selectExpr(
+            "vehicle_id",
+            "signal_name",
+            "readings",
+            "last_time",
+            "days_heard",
+            "active_days - days_heard AS days_missed",
+        )
     )
 
 
 def supported_signals(vehicles: DataFrame, definitions: DataFrame) -> DataFrame:
     """One row per ``vehicle_id`` and ``signal_name`` that its profile defines."""
     defined = definitions.select("profile_file", "signal_name")
-    return lookup_join(vehicles, defined, ["profile_file"], growth=_DEFINITION_GROWTH).select("vehicle_id", "signal_name")
+    return lookup_join(
+        vehicles, defined, ["profile_file"], growth=_DEFINITION_GROWTH
+    ).select("vehicle_id", "signal_name")
 
 
 def _parse(documents: DataFrame) -> DataFrame:
@@ -156,7 +176,11 @@ def _parse(documents: DataFrame) -> DataFrame:
     return (
         documents.select("profile_file", profile)
         .withColumn("usable", F.expr(f"({complete} AND profile.signals IS NOT NULL) IS TRUE"))
-        .select("profile_file", "usable", *named(meta="if(usable, profile.meta, NULL)", signals="if(usable, profile.signals, NULL)"))
+        .select(
+            "profile_file",
+            "usable",
+            *named(meta="if(usable, profile.meta, NULL)", signals="if(usable, profile.signals, NULL)"),
+        )
     )
 
 

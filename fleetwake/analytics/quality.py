@@ -11,7 +11,7 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.times import EARLIEST_EVENT_TIME, HOUR, MICROS, micros_between, seconds_between, time_literal
 from fleetwake.operators.intervals import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
-from fleetwake.operators.windows import SlicedWindow, previous
+from fleetwake.operators.windows import previous, sliced_window
 
 LATE_AFTER_SECONDS = HOUR
 
@@ -20,7 +20,9 @@ _COMPLETE = "event_time IS NOT NULL AND wire_name IS NOT NULL AND raw_value IS N
 
 def reconcile_vehicles(raw_events: DataFrame, vehicles: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every vehicle known to the raw events, the register or the uploads, and which of them know it."""
-    event_time = F.when(F.expr(_COMPLETE) & (F.col("event_time") >= time_literal(EARLIEST_EVENT_TIME)), F.col("event_time"))
+    event_time = F.when(
+        F.expr(_COMPLETE) & (F.col("event_time") >= time_literal(EARLIEST_EVENT_TIME)), F.col("event_time")
+    )
     heard = raw_events.groupBy("vehicle_id").agg(
         *named(row_count="count(*)", first_event_time=F.min(event_time), last_event_time=F.max(event_time))
     )
@@ -80,7 +82,7 @@ def sampling_rates(samples: DataFrame, trips: DataFrame, dropout_seconds: float
     """Per vehicle and signal, the gaps between the distinct times at which it was sampled during trips."""
     series = ["vehicle_id", "signal_name"]
     instants = samples.select(*SAMPLE_KEYS).distinct()
-    paired = SlicedWindow.by_time(series, "event_time").with_columns(instants, previous_time=previous("event_time"))
+    paired = sliced_window(instants, series, ["event_time"], previous_time=previous("event_time"))
     index = PeriodIndex(trips.select("vehicle_id", "start_time", "end_time"), ["vehicle_id"], Bounds.EXACT)
     gaps = (
         index.match(paired, "event_time")

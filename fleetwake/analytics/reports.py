@@ -11,7 +11,6 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetwake.analytics.brackets import signal_brackets
 from fleetwake.analytics.samples import of_signals
@@ -176,7 +175,9 @@ def _partials_for(measures: Iterable[str]) -> dict[str, _Partial]:
     return {name: partial for name, partial in _PARTIALS.items() if name in used}
 
 
-def _measure(index: PeriodIndex, samples: DataFrame, measures: Sequence[str], partials: dict[str, _Partial]) -> DataFrame:
+def _measure(
+    index: PeriodIndex, samples: DataFrame, measures: Sequence[str], partials: dict[str, _Partial]
+) -> DataFrame:
     merges = {name: partial.merge for name, partial in partials.items()}
     shares = {name: f"if(signal_name = '{p.signal.name}', {p.value}, NULL)" for name, p in partials.items()}
     needed = dict.fromkeys(partial.signal for partial in partials.values())

@@ -18,7 +18,7 @@ from fleetwake.catalog import BUILT_IN, EnumSignal, FloatSignal, Signal
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import EARLIEST_EVENT_TIME, MICROS, Instant, epoch_micros, micros_literal
 from fleetwake.operators.joins import lookup_join
-from fleetwake.operators.windows import SlicedWindow, previous
+from fleetwake.operators.windows import previous, sliced_window
 
 SAMPLE_KEYS = ["vehicle_id", "signal_name", "event_time"]
 SAMPLE_COLUMNS = [*SAMPLE_KEYS, "number_value", "state_code"]
@@ -50,6 +50,10 @@ class Scope:
             return lookup_join(rows, self.vehicles.select("vehicle_id"), ["vehicle_id"], "left_semi")
         return rows if self.vehicles is None else rows.where(F.col("vehicle_id").isin(self._ids()))
 
+    def preselect(self, rows: DataFrame) -> DataFrame:
+        """Like ``select``, but leaves a DataFrame of vehicles to be joined once the rows are aggregated."""
+        return (replace(self, vehicles=None) if isinstance(self.vehicles, DataFrame) else self).select(rows)
+
     def requested(self, rows: DataFrame) -> DataFrame:
         """One row per ``vehicle_id`` that was asked for or, if none was, that occurs in ``rows``."""
         if self.vehicles is None:
@@ -93,7 +97,9 @@ def typed_samples(events: DataFrame, signals: Iterable[Signal] = BUILT_IN) -> Da
     """The samples of the given signals: the events with a known wire name and a value that converts."""
     signals = list(signals)
     wire_names = [wire_name for signal in signals for wire_name in signal.wire_names]
-    known = events.select("vehicle_id", "event_time", "wire_name", "raw_value").where(F.col("wire_name").isin(wire_names))
+    known = events.select("vehicle_id", "event_time", "wire_name", "raw_value").where(
+        F.col("wire_name").isin(wire_names)
+    )
     converted = convert_events(known, signals).where("converted")
     return converted.select(*SAMPLE_KEYS, *value_columns(signals))
 
@@ -121,8 +127,10 @@ def highest_per_instant(samples: DataFrame, signal: Signal) -> DataFrame:
 
 def consecutive_values(samples: DataFrame, signal: Signal) -> DataFrame:
     """Like ``highest_per_instant``, with the vehicle's ``previous_time`` and ``previous_value``."""
-    return SlicedWindow.by_time(["vehicle_id"], "event_time").with_columns(
-        highest_per_instant(samples, signal), previous_time=previous("event_time"), previous_value=previous("value")
+    return sliced_window(
+        highest_per_instant(
+            samples, signal
+        ), ["vehicle_id"], ["event_time"], previous_time=previous("event_time"), previous_value=previous("value")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.places import cell_columns
 from fleetwake.analytics.vehicles import with_fleet
 from fleetwake.functions.columns import named
-from fleetwake.operators.windows import SlicedWindow, running_sum
+from fleetwake.operators.windows import running_sum, sliced_window
 from fleetwake.session import materialize
 
 _CELL = ["cell_lat", "cell_lon"]
@@ -34,8 +34,8 @@ def infrastructure_gaps(opportunities: DataFrame) -> DataFrame:
         "struct(-(no_station_stops + station_fault_stops), -vehicle_count) AS need",
     )
     # The ranking spans all cells, so it is sliced: by need and, within one need, by latitude.
-    ranking = SlicedWindow([], ["need", *_CELL], F.expr("struct(need, shiftright(cell_lat, 6))"))
-    return ranking.with_columns(materialize(advised), need_rank=running_sum("1L")).drop("need")
+    slices = "struct(need, floor(cell_lat / 64))"
+    return sliced_window(materialize(advised), [], ["need", *_CELL], slices, need_rank=running_sum("1L")).drop("need")
 
 
 def new_station_sites(opportunities: DataFrame, vehicles: DataFrame, sites: int = 5) -> DataFrame:
@@ -48,7 +48,9 @@ def new_station_sites(opportunities: DataFrame, vehicles: DataFrame, sites: int
     totals = demand.groupBy("fleet_id").agg(*named(all_stops="sum(stops)"))
 
     no_picks = F.array().cast("array<struct<loss: bigint, cell_lat: bigint, cell_lon: bigint>>")
-    picks = F.aggregate(F.expr(f"sequence(1, {sites})"), no_picks, lambda chosen, _: F.array_append(chosen, _best_site(chosen)))
+    picks = F.aggregate(
+        F.expr(f"sequence(1, {sites})"), no_picks, lambda chosen, _: F.array_append(chosen, _best_site(chosen))
+    )
     return (
         _shortlist(demand, sites)
         .join(totals, "fleet_id")
@@ -86,7 +88,11 @@ def _shortlist(demand: DataFrame, sites: int) -> DataFrame:
     )
     # Spark applies this limit in each task before the shuffle.
     place = F.row_number().over(Window.partitionBy("fleet_id").orderBy(F.desc("gain"), *_CELL))
-    best = reach.where("has_demand").withColumn("place", place).where(F.col("place") <= _RIVALS_PER_SITE * (sites - 1) + 1)
+    best = (
+        reach.where("has_demand")
+        .withColumn("place", place)
+        .where(F.col("place") <= _RIVALS_PER_SITE * (sites - 1) + 1)
+    )
     return best.groupBy("fleet_id").agg(*named(candidates="collect_list(struct(cell_lat, cell_lon, covers))"))
 
 

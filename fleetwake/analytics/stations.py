@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import minutes_between
+from fleetwake.functions.times import HOUR, MICROS, micros_between, minutes_between
 from fleetwake.operators.intervals import peak_overlap
-from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.joins import lookup_join, regroup
 from fleetwake.operators.runs import periods_where
 from fleetwake.operators.spatial import join_nearby
+from fleetwake.operators.windows import previous, sliced_window
 from fleetwake.session import materialize
 
 # A station counts as being at a stop if it is no further away than this.
@@ -20,7 +21,7 @@ NEARBY_METRES = 250
 UP_STATES = ("available", "in_use")
 DOWN_STATES = ("faulted", "offline")
 
-_NEAREST = "min(if(metres IS NULL, NULL, struct(metres, station_id)))"
+_NEAREST = "min(if(metres IS NULL, NULL, struct(metres, station_id))).station_id"
 
 
 def with_nearest_station(stops: DataFrame, stations: DataFrame, metres: float = NEARBY_METRES) -> DataFrame:
@@ -29,7 +30,7 @@ def with_nearest_station(stops: DataFrame, stations: DataFrame, metres: float =
     The lowest id wins a tie.
     """
     pairs = join_nearby(stops, _sites(stations), metres)
-    return pairs.groupBy(*stops.columns).agg(*named(station_id=f"{_NEAREST}.station_id", station_metres="min(metres)"))
+    return regroup(pairs, stops, station_id=_NEAREST, station_metres="min(metres)")
 
 
 def station_proximity(stops: DataFrame, stations: DataFrame, metres: float = 5_000) -> DataFrame:
@@ -40,12 +41,16 @@ def station_proximity(stops: DataFrame, stations: DataFrame, metres: float = 5_0
     """
     if metres < 1_000:
         raise ValueError("the search radius must cover the 1,000 metres in which stations are counted")
-    sites, stop = _sites(stations), ["vehicle_id", "start_time", "latitude", "longitude"]
+    sites, stops = _sites(stations), stops.select("vehicle_id", "start_time", "latitude", "longitude")
     counts = {f"stations_{radius}m": f"sum(if(metres <= {radius}, stations, 0))" for radius in (250, 1_000)}
-    close = join_nearby(stops.select(*stop), sites, 1_000).groupBy(*stop).agg(*named(closest=_NEAREST, **counts))
-    wide = join_nearby(close, sites, metres, only="closest IS NULL")
-    found = wide.groupBy(*stop, *counts).agg(*named(nearest=f"coalesce(min(closest), {_NEAREST})"))
-    return found.selectExpr(*stop, "nearest.station_id", "nearest.metres AS station_metres", *counts)
+    close = regroup(join_nearby(stops, sites, 1_000), stops, close_id=_NEAREST, close_metres="min(metres)", **counts)
+    found = regroup(
+        join_nearby(close, sites, metres, only="close_id IS NULL"),
+        close,
+        station_id=f"coalesce(close_id, {_NEAREST})",
+        station_metres="min(coalesce(close_metres, metres))",
+    )
+    return found.select(*stops.columns, "station_id", "station_metres", *counts)
 
 
 def station_states(reports: DataFrame) -> DataFrame:
@@ -68,6 +73,25 @@ def station_outages(reports: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def station_availability(reports: DataFrame) -> DataFrame:
+    """Per station, the share of the time from its first report to its last in which it worked."""
+    states = sliced_window(
+        station_states(reports), ["station_id"], [
+            "reported_at"
+        ], since=previous("reported_at"), was_down=previous("down")
+    )
+    spells = states.withColumn("micros", F.coalesce(micros_between("since", "reported_at"), F.lit(0)))
+    return spells.groupBy("station_id").agg(
+        *named(
+            last_report="max(reported_at)",
+            outages="count_if(down AND was_down IS NOT TRUE)",
+            observed_hours=f"sum(micros) / {HOUR * MICROS}",
+            down_hours=f"sum(if(was_down, micros, 0)) / {HOUR * MICROS}",
+            availability="try_divide(sum(if(was_down, 0, micros)), sum(micros))",
+        )
+    )
+
+
 def station_usage(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station, the charged stops at it, their faults, and whether its plugs sufficed at the peak."""
     visits = materialize(with_nearest_station(stops.where("charged"), stations).where("station_id IS NOT NULL"))

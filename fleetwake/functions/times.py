@@ -82,6 +82,11 @@ def utc_date(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(moment, DAY).cast("int"))
 
 
+def utc_week(moment: ColumnOrName) -> Column:
+    """The Monday of the moment's week in UTC."""
+    return F.trunc(utc_date(moment), "week")
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds."""
     return F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))

@@ -20,6 +20,13 @@ from fleetwake.sources.versioned import VersionedTable
 
 _OUTDATED = "end_time BETWEEN first_new AND settled_from"
 
+_CHANGE_KIND = """
+    CASE WHEN old IS NULL THEN 'inserted'
+         WHEN new IS NULL THEN 'deleted'
+         WHEN old = new THEN 'unchanged'
+         ELSE 'updated'
+    END"""
+
 
 def refresh_periods(
     table: VersionedTable,
@@ -92,7 +99,6 @@ class TripTable:
         values = f"struct({', '.join(compared)})"
         old = self.table.read(version=version).selectExpr(*key, f"{values} AS old")
         new = self.table.read().selectExpr(*key, f"{values} AS new")
-        kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
         return new.join(old, key, "full").selectExpr(
-            *key, f"{kind} AS change_kind", "new.*", *(f"old.{name} AS old_{name}" for name in compared)
+            *key, f"{_CHANGE_KIND} AS change_kind", "new.*", *(f"old.{name} AS old_{name}" for name in compared)
         )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics import reports
 from fleetwake.analytics.fleets import TIMELINE_TOTALS, timeline_totals
-from fleetwake.analytics.samples import Scope
+from fleetwake.analytics.samples import WHOLE_FLEET
 from fleetwake.analytics.vehicles import distinct_vehicles
 from fleetwake.functions.columns import named
 from fleetwake.jobs.ingest import ingest_traces
+from fleetwake.operators.joins import lookup_join
 from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.store import SIGNALS, STOPS, TRIPS, VEHICLE_IDS, ReportStore
@@ -22,8 +23,10 @@ def write_reports(spark: SparkSession, root: str | Folder, label: str) -> Report
     Both tables come from one pass over the signals.
     """
     store = ReportStore(spark, root, label)
-    samples = Scope(vehicles=store.read(VEHICLE_IDS)).select(store.read(SIGNALS))
-    periods = materialize(reports.timeline(samples, *reports.TRIP_MEASURES, *reports.STOP_MEASURES))
+    samples = WHOLE_FLEET.select(store.read(SIGNALS))
+    timeline = reports.timeline(samples, *reports.TRIP_MEASURES, *reports.STOP_MEASURES)
+    # The registry is applied to the periods, since a large one would cost the samples a shuffle.
+    periods = materialize(lookup_join(timeline, store.read(VEHICLE_IDS), ["vehicle_id"], "left_semi"))
     store.write(TRIPS, reports.as_trip_report(periods.where(F.col("kind") == reports.TRIP)))
     store.write(STOPS, reports.as_stop_report(periods.where(F.col("kind") == reports.STOP)))
     return store
@@ -34,7 +37,9 @@ def ingest_and_report(spark: SparkSession, root: str | Folder, label: str | None
     return write_reports(spark, root, ingest_traces(spark, root, label).store.label)
 
 
-def write_snapshot(root: str | Folder, label: str, samples: DataFrame, vehicles: DataFrame | None = None) -> ReportStore:
+def write_snapshot(
+    root: str | Folder, label: str, samples: DataFrame, vehicles: DataFrame | None = None
+) -> ReportStore:
     """Store samples under a label and report on them, for the given vehicles or for all that occur."""
     store = ReportStore(samples.sparkSession, root, label)
     store.write(SIGNALS, samples)
@@ -51,7 +56,11 @@ def stored_timeline(store: ReportStore) -> DataFrame:
 
 def vehicle_accounts(store: ReportStore) -> DataFrame:
     """What a label's tables hold for each vehicle in its registry: samples, trips, stops and their totals."""
-    loaded = store.read(SIGNALS).groupBy("vehicle_id").agg(*named(samples="count(*)", last_event_time="max(event_time)"))
+    loaded = (
+        store.read(SIGNALS)
+        .groupBy("vehicle_id")
+        .agg(*named(samples="count(*)", last_event_time="max(event_time)"))
+    )
     reported = stored_timeline(store).groupBy("vehicle_id").agg(*timeline_totals(*TIMELINE_TOTALS))
     accounts = store.read(VEHICLE_IDS).join(loaded, "vehicle_id", "left").join(reported, "vehicle_id", "left")
     return accounts.fillna(0, ["samples", *TIMELINE_TOTALS])

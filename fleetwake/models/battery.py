@@ -58,7 +58,9 @@ def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant)
     factor = f"(sum(label) + {_PRIOR_KWH}D) / (sum(greatest(prediction, 0D)) + {_PRIOR_KWH}D)"
     factors = model.transform(past).groupBy("vehicle_id").agg(*named(factor=factor))
     predicted = "round(least(greatest(prediction, 0D) * coalesce(factor, 1D), battery_kwh), 6) AS predicted_kwh"
-    return with_vehicle(model.transform(later), factors, "factor").selectExpr("vehicle_id", "start_time", "actual_kwh", predicted)
+    return with_vehicle(model.transform(later), factors, "factor").selectExpr(
+        "vehicle_id", "start_time", "actual_kwh", predicted
+    )
 
 
 def fit_full_range(samples: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ def forecast_week(
     start = F.lit(str(first_day)).cast("date")
     charges = with_fleet(stops.where("charged"), vehicles).withColumn("day", F.date_diff(utc_date("start_time"), start))
     weight = f"if(day < 0, pow({weekly_decay}D, (-1 - day) div {_WEEK}), 0D)"
-    counts = {"actual_stops": f"count_if(day BETWEEN 0 AND {_WEEK - 1})", "last_week_stops": f"count_if(day BETWEEN -{_WEEK} AND -1)"}
+    counts = {
+        "actual_stops": f"count_if(day BETWEEN 0 AND {_WEEK - 1})",
+        "last_week_stops": f"count_if(day BETWEEN -{_WEEK} AND -1)",
+    }
     weekdays = materialize(
         charges.groupBy("fleet_id", *named(weekday=f"pmod(day, {_WEEK})")).agg(
             *named(**counts, past=f"sum({weight})", first_day="min(day)")
@@ -40,7 +43,12 @@ def forecast_week(
         calendar.select("fleet_id", F.posexplode(F.lit(rates)).alias("weekday", "rate"))
         .join(weekdays, ["fleet_id", "weekday"], "left")
         .fillna(0, [*counts, "past"])
-        .withColumns({"usual": F.expr("rate * sum(past) OVER (PARTITION BY fleet_id)"), "exposure": F.lit(exposures)[F.col("weekday")]})
+        .withColumns(
+            {
+                "usual": F.expr("rate * sum(past) OVER (PARTITION BY fleet_id)"),
+                "exposure": F.lit(exposures)[F.col("weekday")],
+            }
+        )
         .select(
             "fleet_id",
             F.date_add(start, "weekday").alias("forecast_date"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.vehicles import with_vehicle
@@ -21,22 +21,38 @@ MEASURES = ("distance", "speed_avg", "speed_max", "fuel_consumed", "battery_soc_
 class _Indicator(NamedTuple):
     """A number to watch, the least spread to credit it with, and what a high or low value points to."""
 
+    name: str
     value: str
     least_spread: float
     if_high: str
     if_low: str | None = None
 
+    def as_struct(self) -> Column:
+        return F.struct(
+            *named(
+                indicator=F.lit(self.name),
+                observed=finite(self.value),
+                least_spread=F.lit(self.least_spread),
+                if_high=F.lit(self.if_high),
+                if_low=F.lit(self.if_low).cast("string"),
+            )
+        )
+
 
 # Rates are taken over the distance plus two kilometres, which keeps very short trips from standing out.
-_INDICATORS = {
-    "top_speed": _Indicator("speed_max", 5.0, "speeding_or_speed_sensor"),
-    "log_distance": _Indicator("ln(distance + 1)", 0.3, "unusually_long_trip"),
-    "log_odometer_to_speed": _Indicator(
-        "ln((distance + 2) / (abs(speed_avg) * duration / 60 + 2))", 0.2, "odometer_jump", "odometer_stall_or_ignition_left_on"
+_INDICATORS = (
+    _Indicator("top_speed", "speed_max", 5.0, "speeding_or_speed_sensor"),
+    _Indicator("log_distance", "ln(distance + 1)", 0.3, "unusually_long_trip"),
+    _Indicator("litres_per_100km", "100 * nullif(fuel_consumed, 0) / (distance + 2)", 1.0, "fuel_loss_or_idling"),
+    _Indicator("battery_points_per_km", "nullif(battery_soc_delta, 0) / (distance + 2)", 0.1, "battery_drain"),
+    _Indicator(
+        "log_odometer_to_speed",
+        "ln((distance + 2) / (abs(speed_avg) * duration / 60 + 2))",
+        0.2,
+        "odometer_jump",
+        "odometer_stall_or_ignition_left_on",
     ),
-    "litres_per_100km": _Indicator("100 * nullif(fuel_consumed, 0) / (distance + 2)", 1.0, "fuel_loss_or_idling"),
-    "battery_points_per_km": _Indicator("nullif(battery_soc_delta, 0) / (distance + 2)", 0.1, "battery_drain"),
-}
+)
 
 # The width of a normal distribution's middle half, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -53,38 +69,37 @@ def unusual_trips(trips: DataFrame, vehicles: DataFrame, threshold: float = 5.0,
     all trips, and so is a vehicle of no known model.
     """
     described = materialize(with_vehicle(trips, vehicles, "profile_file"))
-    pairs = ", ".join(f"'{name}', {indicator.value}" for name, indicator in _INDICATORS.items())
-    values = described.selectExpr(*_TRIP, f"stack({len(_INDICATORS)}, {pairs}) AS (indicator, observed)")
-    values = values.withColumn("observed", finite("observed"))
-
-    norms = materialize(_norms(values))
-    own = norms.where(f"peers IS NOT NULL AND trips >= {min_trips}").selectExpr("peers AS profile_file", "indicator", "norm AS own")
-    shared = norms.where("peers IS NULL").selectExpr("indicator", "norm AS shared")
-    compared = lookup_join(lookup_join(values, own, ["profile_file", "indicator"], "left"), shared, ["indicator"], "left")
-
-    deviation = f"(observed - typical) / greatest(coalesce(own, shared).spread, {_by_indicator('least_spread')})"
+    values = described.select(*_TRIP, F.inline(F.array(*(indicator.as_struct() for indicator in _INDICATORS))))
+    deviation = "abs(observed - typical) / greatest(spread, least_spread)"
     scored = (
-        compared.selectExpr("*", "coalesce(own, shared).median AS typical")
-        .selectExpr("*", f"if(observed >= typical, {_by_indicator('if_high')}, {_by_indicator('if_low')}) AS finding")
-        .selectExpr("*", f"if(finding IS NULL, 0 * observed, abs({deviation})) AS score")
+        _with_norms(values, min_trips)
+        .selectExpr("*", "if(observed >= typical, if_high, if_low) AS finding")
+        .selectExpr("*", f"if(finding IS NULL, 0D, {deviation}) AS score")
     )
-    worst = scored.groupBy(*_TRIP).agg(
-        *named(worst="max(struct(score, indicator, observed, typical, finding)) FILTER (WHERE score IS NOT NULL)")
+    worst = "max(struct(score, indicator, observed, typical, finding)) FILTER (WHERE observed IS NOT NULL)"
+    unusual = f"(worst.score > {threshold}D) IS TRUE"
+    return (
+        scored.groupBy(*_TRIP)
+        .agg(*named(worst=worst))
+        .selectExpr(
+            *_TRIP,
+            *(f"worst.{name}" for name in ("indicator", "observed", "typical", "score")),
+            f"{unusual} AS unusual",
+            f"if({unusual}, worst.finding, NULL) AS finding",
+        )
     )
-    unusual = F.expr(f"(worst.score > {threshold}D) IS TRUE")
-    verdict = named(unusual=unusual, finding=F.when(unusual, F.col("worst.finding")))
-    return worst.select(*_TRIP, "worst.indicator", "worst.observed", "worst.typical", "worst.score", *verdict)
 
 
-def _norms(values: DataFrame) -> DataFrame:
-    """The median and spread of each indicator per model (``peers``) and, with null ``peers``, over all trips."""
-    grouped = values.selectExpr("indicator", "observed", "explode(array_distinct(array(profile_file, NULL))) AS peers")
+def _with_norms(values: DataFrame, min_trips: int) -> DataFrame:
+    """Add each indicator's ``typical`` value and ``spread``: the model's own or, failing that, those of all trips."""
+    # Every value counts for its model and, under a null model, for all trips.
+    twice = values.withColumn("profile_file", F.expr("explode(array_distinct(array(profile_file, NULL)))"))
     spread = (quantile("observed", 0.75) - quantile("observed", 0.25)) / _QUARTILE_RANGE
-    norm = F.struct(*named(median=quantile("observed", 0.5), spread=spread))
-    return rank_values(grouped, ["peers", "indicator"], "observed").groupBy("peers", "indicator").agg(*named(trips="sum(copies)", norm=norm))
-
-
-def _by_indicator(field: str) -> str:
-    """SQL for a field of the row's indicator."""
-    settings = {name: getattr(indicator, field) for name, indicator in _INDICATORS.items()}
-    return f"CASE indicator {' '.join(f'WHEN {name!r} THEN {value!r}' for name, value in settings.items() if value)} END"
+    norm = F.struct(*named(typical=quantile("observed", 0.5), spread=spread))
+    keys = ["profile_file", "indicator"]
+    norms = materialize(rank_values(twice, keys, "observed").groupBy(*keys).agg(*named(trips="sum(copies)", norm=norm)))
+
+    own = norms.where(f"trips >= {min_trips}").selectExpr(*keys, "norm AS own")
+    shared = norms.where("profile_file IS NULL").selectExpr("indicator", "norm AS shared")
+    both = lookup_join(lookup_join(values, own, keys, "left"), shared, ["indicator"], "left")
+    return both.withColumn("norm", F.coalesce("own", "shared")).select(*values.columns, "norm.*")

@@ -36,7 +36,9 @@ _FEATURES = (
 )
 
 
-def predict_charging(stops: DataFrame, samples: DataFrame, vehicles: DataFrame, stations: DataFrame, cutoff: Instant) -> DataFrame:
+def predict_charging(
+    stops: DataFrame, samples: DataFrame, vehicles: DataFrame, stations: DataFrame, cutoff: Instant
+) -> DataFrame:
     """Learn from the plug-in vehicles' stops that end before ``cutoff``, and score those that start from it on.
 
     The model is a logistic regression. It knows the battery level just before arrival, the time of
@@ -55,7 +57,9 @@ def predict_charging(stops: DataFrame, samples: DataFrame, vehicles: DataFrame,
     if charged in (0, seen):
         scored = arrivals.where(is_later).withColumn("prediction", F.lit(overall))
     else:
-        featured = materialize(_with_features(arrivals.withColumn("label", F.when(is_past, F.col("charged").cast("double"))), overall))
+        featured = materialize(
+            _with_features(arrivals.withColumn("label", F.when(is_past, F.col("charged").cast("double"))), overall)
+        )
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=8, tol=1e-4)
         scored = regression.fit(featured.where("label IS NOT NULL")).transform(featured.where(is_later))
     return scored.selectExpr("vehicle_id", "start_time", "charged", "round(prediction, 6) AS charge_probability")
@@ -69,6 +73,10 @@ def _with_features(arrivals: DataFrame, overall: float) -> DataFrame:
         wider = "(vehicle_share + place_share) / 2" if len(keys) > 1 else f"{overall!r}D"
         others, others_plugged = "coalesce(seen - nvl2(label, 1, 0), 0)", "coalesce(plugged - coalesce(label, 0D), 0D)"
         share = F.expr(f"({others_plugged} + {_PRIOR_STOPS} * {wider}) / ({others} + {_PRIOR_STOPS})")
-        featured = lookup_join(featured, record, keys, "left").withColumn(f"{habit}_share", share).drop("seen", "plugged")
+        featured = (
+            lookup_join(featured, record, keys, "left")
+            .withColumn(f"{habit}_share", share)
+            .drop("seen", "plugged")
+        )
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
     return featured.select("vehicle_id", "start_time", "charged", "label", features.alias("features"))

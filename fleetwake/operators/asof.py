@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, named
-from fleetwake.functions.times import HOUR, MICROS
-from fleetwake.operators.windows import SlicedWindow, following, latest
+from fleetwake.functions.times import MICROS
+from fleetwake.operators.windows import following, latest, sliced_window
+from fleetwake.settings import SLICE_SECONDS
 
 # The order of the three kinds of row within one instant, which makes both directions inclusive.
 _BACKWARD, _ROW, _FORWARD = range(3)
@@ -32,7 +32,7 @@ class Lookup(NamedTuple):
 def asof_join(rows: DataFrame, keys: Sequence[str], time: str, **lookups: Lookup) -> DataFrame:
     """Every row, with one column per lookup; null where the series has nothing to offer.
 
-    The rows and all series are merged into one timeline and sorted once, in hourly slices. No pairs
+    The rows and all series are merged into one timeline and sorted once, in slices. No pairs
     are formed, so the cost does not depend on how dense a series is or how far back a match lies.
     """
     timeline = rows.select("*", *named(_position=_position(time, _ROW), _wanted="true"))
@@ -41,10 +41,11 @@ def asof_join(rows: DataFrame, keys: Sequence[str], time: str, **lookups: Lookup
         series = lookup.series.select(*keys, *named(_position=position, **{name: lookup.value}))
         timeline = timeline.unionByName(series.dropna(subset=[*keys, "_position"]), allowMissingColumns=True)
 
-    window = SlicedWindow(keys, ["_position"], F.expr(f"_position div {3 * HOUR * MICROS}"))
+    slices = f"_position div {3 * MICROS * SLICE_SECONDS.of(rows.sparkSession)}"
     scans = {name: following(name) if lookup.forward else latest(name) for name, lookup in lookups.items()}
+    scanned = sliced_window(timeline, keys, ["_position"], slices, **scans)
     found = {name: f"if(_position IS NULL, NULL, {name})" for name in lookups}
-    return window.with_columns(timeline, **scans).where("_wanted").select(*rows.columns, *named(**found))
+    return scanned.where("_wanted").select(*rows.columns, *named(**found))
 
 
 def _position(time: str, turn: int) -> str:

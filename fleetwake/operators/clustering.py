@@ -74,7 +74,9 @@ def _boxes(places: DataFrame, side: float | None, parent_side: float) -> DataFra
 def _neighbouring_cubes(cubes: DataFrame) -> DataFrame:
     """Pairs that include all cubes at most two steps apart. Blocks of four steps bound the partners."""
     home = cubes.selectExpr("box AS box_a", *(f"shiftright(box.id[{i}], 2) AS {block}" for i, block in enumerate(CUBE)))
-    reach = cubes.selectExpr("box AS box_b", *(f"shiftright(box.id[{i}] - 2, 2) AS {block}" for i, block in enumerate(CUBE)))
+    reach = cubes.selectExpr(
+        "box AS box_b", *(f"shiftright(box.id[{i}] - 2, 2) AS {block}" for i, block in enumerate(CUBE))
+    )
     pairs = home.join(spread_over_cubes(reach).hint("merge"), CUBE).where("box_a.id < box_b.id")
     return pairs.selectExpr("box_a.id AS a", "box_b.id AS b", "box_a", "box_b")
 
@@ -83,7 +85,9 @@ def _split(pairs: DataFrame, children: DataFrame, in_reach: str) -> DataFrame:
     """Replace each box of a pair by those of its children that are still in reach of the other."""
     for box in ("box_a", "box_b"):
         parents = pairs.withColumn("parent", F.col(f"{box}.id")).drop(box)
-        pairs = lookup_join(children.withColumnRenamed("box", box), parents, ["parent"], condition=in_reach).drop("parent")
+        pairs = lookup_join(
+            children.withColumnRenamed("box", box), parents, ["parent"], condition=in_reach
+        ).drop("parent")
     return pairs
 
 

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import HOUR, MICROS
 from fleetwake.operators.sizing import broadcast_limit
-from fleetwake.operators.windows import SlicedWindow, latest, running_sum
+from fleetwake.operators.windows import latest, running_sum, sliced_window
 from fleetwake.session import materialize
-
-# An index of up to this many entries, about 40 MB, is broadcast.
-MAX_BROADCAST_ENTRIES = 500_000
+from fleetwake.settings import MAX_BROADCAST_ENTRIES
 
 # A period that spans more bins than this is filed under bins that are this many times as wide.
 _WIDE = 1024
@@ -71,9 +69,11 @@ class PeriodIndex:
             .where("_first <= _last")
             .withColumn("_width", F.expr(f"if(_last - _first < {wide}L, {narrow}L, {wide}L)"))
         )
-        entries, widest = self._spans.selectExpr("sum(_last div _width - _first div _width + 1)", "max(_width)").first()
+        bins = "_last div _width - _first div _width + 1"
+        entries, widest = self._spans.selectExpr(f"coalesce(sum({bins}), 0)", "max(_width)").first()
         self._widths = [narrow, wide] if widest == wide else [narrow]
-        self._small = (entries or 0) <= MAX_BROADCAST_ENTRIES and broadcast_limit(periods.sparkSession) > 0
+        spark = periods.sparkSession
+        self._small = entries <= MAX_BROADCAST_ENTRIES.of(spark) and broadcast_limit(spark) > 0
 
     def match(self, points: DataFrame, time: str, combine: Mapping[str, str] | None = None) -> DataFrame:
         """One row per point and period that holds it, with the columns of both.
@@ -87,7 +87,9 @@ class PeriodIndex:
             points = self._merge_alike(points, time, combine)
         widths = ", ".join(f"{width}L" for width in self._widths)
         width = f"explode(array({widths}))" if len(self._widths) > 1 else widths
-        probes = points.withColumn("_width", F.expr(width)).withColumn("_bin", F.expr(f"unix_micros({time}) div _width"))
+        probes = points.withColumn("_width", F.expr(width)).withColumn(
+            "_bin", F.expr(f"unix_micros({time}) div _width")
+        )
         entries = self._spans.withColumn("_bin", F.expr("explode(sequence(_first div _width, _last div _width))"))
         return (
             probes.join(entries.hint("broadcast" if self._small else "merge"), [*self._keys, "_width", "_bin"])
@@ -138,7 +140,7 @@ def peak_overlap(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     moves = periods.selectExpr(*keys, "stack(2, start_time, 1, end_time, -1) AS (moment, move)")
     net = moves.groupBy(*keys, "moment").agg(*named(move="sum(move)"))
-    levels = SlicedWindow.by_time(keys, "moment").with_columns(net, level=running_sum("move"))
+    levels = sliced_window(net, keys, ["moment"], level=running_sum("move"))
     highest = levels.groupBy(*keys).agg(*named(top="min(struct(-level AS depth, moment))"))
     return highest.selectExpr(*keys, "-top.depth AS peak", "top.moment AS peak_time")
 
@@ -158,7 +160,7 @@ def intersect_periods(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
     both = starts(left, "_left").unionByName(starts(right, "_right"), allowMissingColumns=True)
     merged = materialize(merge_partials(both, [*keys, "start_time"], {"_left": "max", "_right": "max"}))
-    swept = SlicedWindow.by_time(keys, "start_time").with_columns(merged, _left=latest("_left"), _right=latest("_right"))
+    swept = sliced_window(merged, keys, ["start_time"], _left=latest("_left"), _right=latest("_right"))
     return swept.where("_left.end_time > start_time AND _right.end_time > start_time").selectExpr(
         *keys,
         "start_time",

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.columns import ColumnOrName, as_column
+from fleetwake.functions.columns import ColumnOrName, as_column, named
 from fleetwake.operators.sizing import broadcast_limit, estimated_bytes
 
-MAX_SALTS = 64
+_MAX_SALTS = 64
+
+# What all salted copies of a dimension together may add to the shuffle, per core of the cluster.
+_SALT_BYTES_PER_CORE = 16 * 2**20
 
 
 def lookup_join(
@@ -24,24 +27,40 @@ def lookup_join(
     """Join on ``keys`` and an optional further ``condition``, keeping one copy of the keys.
 
     A dimension within the session's broadcast limit is broadcast, and the facts do not move.
-    A larger one is repeated once per salt, so that a hot key's facts spread over as many tasks;
-    adaptive execution splits whatever is still too large. ``growth`` says by how much an
-    ``explode`` has multiplied the dimension, which Spark's estimate does not see.
+    A larger one is repeated once per salt, so that a hot key's facts spread over as many tasks. The
+    larger it is, the fewer salts it gets, and adaptive execution splits what is still too heavy.
+    ``growth`` says by how much an ``explode`` has multiplied it, which Spark's estimate misses.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup follows the rows of the facts, which a {how!r} join does not")
     spark = facts.sparkSession
-    small = estimated_bytes(dimension) * growth <= broadcast_limit(spark)
-    if not small:
-        salts = min(MAX_SALTS, max(spark.sparkContext.defaultParallelism, 2))
+    size, cores = max(estimated_bytes(dimension), 1) * growth, spark.sparkContext.defaultParallelism
+    salts = min(_MAX_SALTS, cores, cores * _SALT_BYTES_PER_CORE // size)
+    if size <= broadcast_limit(spark):
+        dimension = F.broadcast(dimension)
+    elif salts > 1:
         # The partition id separates even identical rows, and a retried task gets the same one.
         facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        dimension = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        dimension = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
         keys = [*keys, "_salt"]
+    elif growth > 1:
+        dimension = dimension.hint("merge")
 
     twins = {key: f"_dimension_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
     if condition is not None:
         matches &= as_column(condition)
-    dimension = dimension.withColumnsRenamed(twins).hint("broadcast" if small else "merge")
-    return facts.join(dimension, matches, how).drop("_salt", *twins.values())
+    return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
+
+
+def regroup(pairs: DataFrame, original: DataFrame, **aggregates: ColumnOrName) -> DataFrame:
+    """Fold the rows that a join multiplied back into one per ``original`` row, with aggregates added.
+
+    The original rows must differ in a column that is no double. Doubles are carried along and not
+    grouped by: a mean that is recomputed after an executor's loss can differ in its last bit, and
+    as a shuffle key it would then send its row to another task.
+    """
+    doubles = [name for name, kind in original.dtypes if kind == "double"]
+    grouped = pairs.groupBy(*(name for name in original.columns if name not in doubles))
+    carried = {name: f"max({name})" for name in doubles}
+    return grouped.agg(*named(**carried, **aggregates)).select(*original.columns, *aggregates)

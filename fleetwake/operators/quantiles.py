@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.operators.windows import SlicedWindow, running_sum, total
+from fleetwake.operators.windows import running_sum, sliced_window, total
 
 # Slices grow with the magnitude of the values, each about a quarter wider than the one before.
 _SLICES_PER_E_FOLD = 4
@@ -27,8 +27,8 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
     magnitude = F.expr(f"floor(sign({value}) * log1p(abs({value}) / {_SMALLEST_SLICE}) * {_SLICES_PER_E_FOLD})")
-    window = SlicedWindow(keys, [value], magnitude)
-    return window.with_columns(counted, rank_through=running_sum("copies"), group_rows=total("copies"))
+    ranks = {"rank_through": running_sum("copies"), "group_rows": total("copies")}
+    return sliced_window(counted, keys, [value], magnitude, **ranks)
 
 
 def quantile(value: str, fraction: float) -> Column:

@@ -57,7 +57,9 @@ def _opening_levels(days: DataFrame, series: Sequence[str]) -> DataFrame:
         return F.array_append(levels, closing)
 
     chained = days.groupBy(*series).agg(F.sort_array(F.collect_list(effect)).alias("effects"))
-    levels = chained.select(*series, "effects.day", F.aggregate("effects", F.array("capacity"), close_day).alias("opening"))
+    levels = chained.select(
+        *series, "effects.day", F.aggregate("effects", F.array("capacity"), close_day).alias("opening")
+    )
     return levels.select(*series, F.inline(F.arrays_zip("day", "opening")))
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import HOUR, period_number
+from fleetwake.functions.times import period_number
+from fleetwake.settings import SLICE_SECONDS
 
 
-def state_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, state: str, slice_seconds: int = HOUR
-) -> DataFrame:
+def state_runs(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
     """One row per run of equal states in each series, ordered by time and then state.
 
     Returns the keys, the state, ``start_time``, ``end_time`` and ``next_state``. A run ends where the
@@ -24,7 +23,7 @@ def state_runs(
     found inside slices of time. Only the first and last run of a slice can continue in another one,
     so at most two rows per slice go on to be stitched together per series.
     """
-    sliced = _runs_within_slices(rows.select(*keys, *named(start_time=time, _state=state)), keys, slice_seconds)
+    sliced = _runs_within_slices(rows.select(*keys, *named(start_time=time, _state=state)), keys)
     at_edge = "_opens_slice OR end_time IS NULL"
     columns = [*keys, f"_state AS `{state}`", "start_time", "end_time", "next_state"]
     inner = sliced.where(f"NOT ({at_edge})").selectExpr(*columns)
@@ -37,11 +36,11 @@ def periods_where(rows: DataFrame, keys: Sequence[str], time: str, condition: Co
     return runs.where("_holds").select(*keys, "start_time", "end_time")
 
 
-def _runs_within_slices(rows: DataFrame, keys: Sequence[str], slice_seconds: int) -> DataFrame:
+def _runs_within_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("start_time", "_state")
     return (
         rows.distinct()
-        .withColumn("_slice", period_number("start_time", slice_seconds))
+        .withColumn("_slice", period_number("start_time", SLICE_SECONDS.of(rows.sparkSession)))
         .withColumn("_before", F.lag("_state").over(in_slice))
         .where("_before IS DISTINCT FROM _state")
         .withColumns(

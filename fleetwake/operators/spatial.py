@@ -27,7 +27,9 @@ def join_nearby(points: DataFrame, sites: DataFrame, metres: float, only: Column
     """
     side = 2 * metres + 1
     searching = is_valid_position() & as_column(only)
-    placed = points.withColumns({cube: F.when(searching, F.floor(axis / side)) for cube, axis in zip(CUBE, cartesian())})
+    placed = points.withColumns(
+        {cube: F.when(searching, F.floor(axis / side)) for cube, axis in zip(CUBE, cartesian())}
+    )
     reach = spread_over_cubes(
         sites.where(is_valid_position())
         .withColumns({cube: F.floor(axis / side - 0.5) for cube, axis in zip(CUBE, cartesian())})

@@ -1,7 +1,7 @@
 """Window functions over series that are too long for one task.
 
 ``Window.partitionBy(vehicle)`` sends all of a vehicle's rows to one task, and one vehicle may hold
-a third of the data. A ``SlicedWindow`` gives the same answers with the series cut into slices:
+a third of the data. ``sliced_window`` gives the same answers with the series cut into slices:
 
 1. each slice is summarised by an ordinary aggregate, which combines on the map side;
 2. a window over those summaries, one row per slice, finds what each slice inherits from the rest;
@@ -13,14 +13,15 @@ materialized rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, named
-from fleetwake.functions.times import HOUR, period_number
+from fleetwake.functions.times import period_number
+from fleetwake.settings import SLICE_SECONDS
 
 _BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -68,59 +69,50 @@ def total(value: ColumnOrName) -> Scan:
     return Scan(value, _SUM, _SUM + _ALL, _SEED)
 
 
-class SlicedWindow:
-    """Series identified by ``keys`` and sorted ascending by ``order``.
+def sliced_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: ColumnOrName | None = None, **scans: Scan
+) -> DataFrame:
+    """The rows with one column added, or replaced, per scan of their series. All scans share one sort.
 
-    ``slice_by`` must never decrease along that order.
+    A series is identified by ``keys`` and sorted ascending by ``order``. ``slice_by`` must never
+    decrease along that order. By default the first column of the order is a time, cut evenly.
     """
+    if slice_by is None:
+        slice_by = period_number(order[0], SLICE_SECONDS.of(rows.sparkSession))
+    feeds = {f"_feed_{name}": scan for name, scan in scans.items()}
+    fed = rows.select("*", *named(_slice=slice_by, **{feed: scan.value for feed, scan in feeds.items()}))
+
+    inside = _window_clause([*keys, "_slice"], ["_seed NULLS LAST", *order])
+    results = {name: F.expr(scan.result.format(value=f"_feed_{name}", window=inside)) for name, scan in scans.items()}
+    return (
+        fed.unionByName(_seeds(fed, keys, order, feeds), allowMissingColumns=True)
+        .withColumns(results)
+        .where("_seed IS NULL")
+        .drop("_seed", "_slice", *feeds)
+    )
+
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> None:
-        self._keys, self._order, self._slice_by = list(keys), list(order), slice_by
-
-    @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *ties: str, slice_seconds: int = HOUR) -> SlicedWindow:
-        """Series sorted by a timestamp and then by ``ties``, in slices of equal length."""
-        return cls(keys, [time, *ties], period_number(time, slice_seconds))
-
-    def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """The rows with one column added, or replaced, per scan. All scans share one sort."""
-        feeds = {f"_feed_{name}": scan for name, scan in scans.items()}
-        fed = rows.select("*", *named(_slice=self._slice_by, **{feed: scan.value for feed, scan in feeds.items()}))
-
-        order = self._order[0] if len(self._order) == 1 else f"struct({', '.join(self._order)})"
-        summaries = {feed: scan.summary.format(value=feed, order=order) for feed, scan in feeds.items()}
-        across = _window_clause(self._keys, ["_slice"])
-        inherited = {feed: scan.inherited.format(value=feed, window=across) for feed, scan in feeds.items()}
-        seeds = (
-            fed.groupBy(*self._keys, "_slice")
-            .agg(*named(**summaries))
-            .select(*self._keys, "_slice", *named(_seed="true", **inherited))
-        )
-
-        inside = _window_clause([*self._keys, "_slice"], ["_seed NULLS LAST", *self._order])
-        results = {name: scan.result.format(value=f"_feed_{name}", window=inside) for name, scan in scans.items()}
-        return (
-            fed.unionByName(seeds, allowMissingColumns=True)
-            .withColumns({name: F.expr(sql) for name, sql in results.items()})
-            .where("_seed IS NULL")
-            .drop("_seed", "_slice", *feeds)
-        )
-
-
-def number_rows(rows: DataFrame, window: SlicedWindow, block_rows: int = 100_000) -> DataFrame:
-    """Add ``row_number``, from 1 along the window's order, and ``row_count``, the series' length.
-
-    ``rows`` holds just the window's keys and order. Identical rows take consecutive numbers. They
-    travel as one row with a count, and are dealt out in blocks before they are written out again.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 100_000) -> DataFrame:
+    """The keys and order of each row, its ``row_number`` from 1, and its series' ``row_count``.
+
+    Identical rows take consecutive numbers. They travel as one row with a count, and are dealt out
+    in blocks before they are written out again.
     """
-    counted = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    ranked = window.with_columns(counted, _last=running_sum("_copies"), row_count=total("_copies"))
+    counted = rows.groupBy(*keys, *order).agg(*named(_copies="count(*)"))
+    ranked = sliced_window(counted, keys, order, _last=running_sum("_copies"), row_count=total("_copies"))
     blocks = ranked.withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {block_rows}))"))
-    return blocks.repartition(*rows.columns, "_first").select(
-        *rows.columns,
-        *named(row_number=f"explode(sequence(_first, least(_first + {block_rows - 1}, _last)))"),
-        "row_count",
-    )
+    numbers = f"explode(sequence(_first, least(_first + {block_rows - 1}, _last))) AS row_number"
+    return blocks.repartition(*keys, "_first").selectExpr(*keys, *order, numbers, "row_count")
+
+
+def _seeds(fed: DataFrame, keys: Sequence[str], order: Sequence[str], feeds: Mapping[str, Scan]) -> DataFrame:
+    """One row per slice, holding in each feed column what the slice inherits."""
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    summaries = {feed: scan.summary.format(value=feed, order=position) for feed, scan in feeds.items()}
+    across = _window_clause(keys, ["_slice"])
+    inherited = {feed: scan.inherited.format(value=feed, window=across) for feed, scan in feeds.items()}
+    slices = fed.groupBy(*keys, "_slice").agg(*named(**summaries))
+    return slices.select(*keys, "_slice", *named(_seed="true", **inherited))
 
 
 def _window_clause(partition: Sequence[str], order: Sequence[str]) -> str:

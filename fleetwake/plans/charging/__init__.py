@@ -24,7 +24,9 @@ def hourly_charging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_between_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each plug-in vehicle goes from one charge to the next."""
     data = FleetData(spark, data_dir)
-    return charging.charge_cycles(data.timeline("distance", "fuel_consumed", "battery_soc_min", "charged"), data.table("vehicles"))
+    return charging.charge_cycles(
+        data.timeline("distance", "fuel_consumed", "battery_soc_min", "charged"), data.table("vehicles")
+    )
 
 
 def charging_habits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def charging_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 def charging_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stop of a plug-in vehicle: did it charge, miss a station, meet a broken one or have none?"""
     found = FleetData(spark, data_dir).opportunities()
-    return found.select("vehicle_id", "start_time", "duration", "nearby_stations", "working_stations", "station_id", "outcome")
+    return found.select(
+        "vehicle_id", "start_time", "duration", "nearby_stations", "working_stations", "station_id", "outcome"
+    )
 
 
 def stop_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +55,24 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_outages(data.table("station_reports"), data.table("charging_stations"))
 
 
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the time in which each station worked, to find the unreliable ones."""
+    return stations.station_availability(FleetData(spark, data_dir).table("station_reports"))
+
+
+def charger_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles keep a station's plug after their charge is complete."""
+    data = FleetData(spark, data_dir)
+    stops = data.stops("charged", *STOP_POSITION)
+    return charging.charger_blocking(data.samples(CHARGE_STATUS), stops, data.table("charging_stations"))
+
+
 def station_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the fleet uses each station, how often charging fails there and whether its plugs suffice."""
     data = FleetData(spark, data_dir)
-    return stations.station_usage(data.stops("charged", "charge_fault", *STOP_POSITION), data.table("charging_stations"))
+    return stations.station_usage(
+        data.stops("charged", "charge_fault", *STOP_POSITION), data.table("charging_stations")
+    )
 
 
 def infrastructure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

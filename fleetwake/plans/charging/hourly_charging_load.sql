@@ -1,7 +1,7 @@
 -- uses: charging_sessions
 WITH pieces AS (
-    SELECT *, (epoch_us(least(end_time, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(start_time, hour_start))) / 6e7
-              AS overlap
+    SELECT *, (epoch_us(least(end_time, hour_start + INTERVAL 1 HOUR))
+               - epoch_us(greatest(start_time, hour_start))) / 6e7 AS overlap
     FROM (SELECT *, unnest(generate_series(date_trunc('hour', start_time), end_time, INTERVAL 1 HOUR)) AS hour_start
           FROM charging_sessions)
 )

@@ -1,12 +1,8 @@
-WITH states AS (
-    SELECT station_id, make_timestamp(epoch_us(reported_at)) AS moment,
-           bool_or(lower(trim(station_state, ' ')) IN ('faulted', 'offline')) AS down
-    FROM station_reports
-    WHERE reported_at IS NOT NULL AND strlen(station_state) = length(station_state)
-      AND lower(trim(station_state, ' ')) IN ('available', 'in_use', 'faulted', 'offline')
-    GROUP BY ALL
-), changes AS (
-    SELECT * FROM states QUALIFY down IS DISTINCT FROM lag(down) OVER (PARTITION BY station_id ORDER BY moment)
+-- uses: station_states
+WITH changes AS (
+    SELECT *
+    FROM station_states
+    QUALIFY down IS DISTINCT FROM lag(down) OVER (PARTITION BY station_id ORDER BY moment)
 )
 SELECT station_id, moment AS start_time, lead(moment) OVER (PARTITION BY station_id ORDER BY moment) AS end_time,
        (epoch_us(end_time) - epoch_us(start_time)) / 6e7 AS outage_minutes,

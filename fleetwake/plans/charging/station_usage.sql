@@ -3,7 +3,8 @@ WITH visits AS (
     SELECT * FROM stop_report JOIN stop_stations USING (vehicle_id, start_time) WHERE charged
 ), crowded AS (
     SELECT *, (SELECT count(*) FROM visits o
-               WHERE o.station_id = v.station_id AND o.start_time <= v.start_time AND v.start_time < o.end_time) AS present
+               WHERE o.station_id = v.station_id
+                 AND o.start_time <= v.start_time AND v.start_time < o.end_time) AS present
     FROM visits v
 )
 SELECT station_id, count(vehicle_id) AS charged_stops, count(DISTINCT vehicle_id) AS vehicle_count,

@@ -8,6 +8,7 @@ from fleetwake.analytics import costs, distance
 from fleetwake.analytics.reports import STOP_POSITION
 from fleetwake.catalog import BATTERY_SOC, ENGINE_STATUS, FUEL_LEVEL, ODOMETER
 from fleetwake.plans.inputs import FleetData
+from fleetwake.session import materialize
 
 _CONSUMPTION = ("distance", "fuel_consumed", "battery_soc_delta")
 
@@ -24,10 +25,18 @@ def electric_fuel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.drop("end_time", "duration")
 
 
+def weekly_electric_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's electric and fuel kilometres week by week, to show whether it is driving more electrically."""
+    vehicles = FleetData(spark, data_dir).table("vehicles")
+    return distance.weekly_electric_share(electric_fuel_distance(spark, data_dir), vehicles)
+
+
 def trip_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and electricity that each trip used, and their cost at the prices of the time."""
     data = FleetData(spark, data_dir)
-    return costs.trip_costs(data.trips(*_CONSUMPTION), data.table("vehicles"), data.table("energy_prices")).drop("end_time")
+    return costs.trip_costs(
+        data.trips(*_CONSUMPTION), data.table("vehicles"), data.table("energy_prices")
+    ).drop("end_time")
 
 
 def refuelling_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,24 +49,29 @@ def charging_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charging level, energy and cost of every stop at which a vehicle charged."""
     data = FleetData(spark, data_dir)
     stops = data.stops("charged", "highest_charge_level", "soc_spread", *STOP_POSITION)
-    return costs.charging_costs(stops, data.table("vehicles"), data.table("charging_stations"), data.table("energy_prices"))
+    return costs.charging_costs(
+        stops, data.table("vehicles"), data.table("charging_stations"), data.table("energy_prices")
+    )
 
 
 def fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and money that each plug-in hybrid saved by driving on electricity."""
     data = FleetData(spark, data_dir)
     return costs.fuel_savings(
-        data.samples(ODOMETER, ENGINE_STATUS), data.trips(*_CONSUMPTION), data.table("vehicles"), data.table("energy_prices")
+        data.samples(ODOMETER, ENGINE_STATUS), data.trips(*_CONSUMPTION), data.table("vehicles"), data.table(
+            "energy_prices"
+        )
     )
 
 
 def missed_fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and money that a hybrid would have saved on its next trip, had it used the station nearby."""
     data = FleetData(spark, data_dir)
+    timeline = materialize(data.timeline("charged", *STOP_POSITION))
     return costs.missed_fuel_savings(
-        data.opportunities(),
+        data.opportunities(timeline.where("kind = 'stop'")),
         data.samples(ODOMETER, ENGINE_STATUS, BATTERY_SOC),
-        data.trips(),
+        timeline.where("kind = 'trip'"),
         data.table("vehicles"),
         data.table("charging_stations"),
         data.table("energy_prices"),

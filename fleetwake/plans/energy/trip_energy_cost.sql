@@ -5,5 +5,7 @@ SELECT t.vehicle_id, start_time, distance, fuel_consumed AS fuel_litres,
        list_sum([fuel_cost, electricity_cost]) AS known_cost, known_cost / nullif(distance, 0) AS cost_per_km
 FROM trip_report t
 LEFT JOIN register v ON v.vehicle_id = t.vehicle_id
-ASOF LEFT JOIN (FROM vehicle_prices WHERE is_fuel) f ON f.vehicle_id = t.vehicle_id AND f.price_from <= start_time
-ASOF LEFT JOIN (FROM vehicle_prices WHERE is_electricity) e ON e.vehicle_id = t.vehicle_id AND e.price_from <= start_time
+ASOF LEFT JOIN (FROM vehicle_prices WHERE is_fuel) f
+  ON f.vehicle_id = t.vehicle_id AND f.price_from <= start_time
+ASOF LEFT JOIN (FROM vehicle_prices WHERE is_electricity) e
+  ON e.vehicle_id = t.vehicle_id AND e.price_from <= start_time

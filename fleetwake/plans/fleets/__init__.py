@@ -13,7 +13,9 @@ from fleetwake.plans.inputs import FleetData
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and stops by vehicle and week, with subtotals for each vehicle, each fleet and everything."""
     data = FleetData(spark, data_dir)
-    return fleets.fleet_summary(data.timeline("distance", "fuel_consumed", "charged", "charge_fault"), data.table("vehicles"))
+    return fleets.fleet_summary(
+        data.timeline("distance", "fuel_consumed", "charged", "charge_fault"), data.table("vehicles")
+    )
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +38,18 @@ def electric_replacement_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return procurement.replacement_fit(timeline, data.table("vehicles"), data.table("charging_stations"))
 
 
-def procurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fleet, the cheapest mix of battery, hybrid and fuel vehicles and chargers that serves its trips."""
+def replacement_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vehicle, the cheapest successor that could have made its trips, and whether it needs a charger."""
     data = FleetData(spark, data_dir)
-    choices = procurement.cheapest_offers(
+    return procurement.cheapest_offers(
         data.timeline("distance", "charged", *STOP_POSITION),
         data.table("vehicles"),
         describe_profiles(data.table("vehicle_profiles")),
         data.table("charging_stations"),
         data.table("energy_prices"),
     )
-    return procurement.fleet_orders(choices)
+
+
+def procurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fleet, the cheapest mix of battery, hybrid and fuel vehicles and chargers that serves its trips."""
+    return procurement.fleet_orders(replacement_choices(spark, data_dir))

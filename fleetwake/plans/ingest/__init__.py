@@ -30,7 +30,11 @@ def raw_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.new_store()
     ingest.load_raw_events(store, data.trace_lines())
     plain_text = F.expr("if(number_value IS NULL AND left(raw_value, 1) NOT IN ('{', '['), raw_value, NULL)")
-    return store.read(RAW_EVENTS).withColumn("number_value", to_number("raw_value")).withColumn("text_value", plain_text)
+    return (
+        store.read(RAW_EVENTS)
+        .withColumn("number_value", to_number("raw_value"))
+        .withColumn("text_value", plain_text)
+    )
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

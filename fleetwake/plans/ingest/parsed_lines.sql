@@ -3,7 +3,8 @@ WITH documents AS (
     SELECT *, split_part(rawpath, '/', 2) AS vehicle_id,
            -- DuckDB's parser lets NaN, Infinity and trailing commas pass, so those are looked for outside strings.
            CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')
-                 AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[}\]]')
+                 AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'),
+                                        '(?i)nan|inf|,\s*[}\]]')
                 THEN line_text END AS document
     FROM trace_lines
     WHERE regexp_full_match(rawpath, 'ingest/[^/]*/[^/]*\.gz')

@@ -52,9 +52,9 @@ class FleetData:
         """All trips and stops, with the named measures."""
         return reports.timeline(self.samples(*reports.signals_for(*measures)), *measures)
 
-    def opportunities(self) -> DataFrame:
-        """The stops of plug-in vehicles, each with its charging outcome."""
-        stops = self.stops("charged", *reports.STOP_POSITION)
+    def opportunities(self, stops: DataFrame | None = None) -> DataFrame:
+        """The stops of plug-in vehicles, each with its charging outcome. Stops at hand may be passed in."""
+        stops = self.stops("charged", *reports.STOP_POSITION) if stops is None else stops
         return charging.charging_opportunities(
             stops, self.table("vehicles"), self.table("charging_stations"), self.table("station_reports")
         )

@@ -31,7 +31,9 @@ def charge_propensity_model(spark: SparkSession, data_dir: str, cutoff: date = D
     """How likely each later stop is to include charging, judged on arrival."""
     data = FleetData(spark, data_dir)
     stops = data.stops("charged", *STOP_POSITION)
-    return propensity.predict_charging(stops, data.samples(BATTERY_SOC), data.table("vehicles"), data.table("charging_stations"), cutoff)
+    return propensity.predict_charging(
+        stops, data.samples(BATTERY_SOC), data.table("vehicles"), data.table("charging_stations"), cutoff
+    )
 
 
 def charging_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

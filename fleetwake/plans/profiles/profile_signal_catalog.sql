@@ -10,7 +10,8 @@ WITH entries AS (
     FROM entries
     WHERE (spec ->> '$.type') IN ('EnumTable', 'StringTable', 'IntegerTable', 'FloatTable', 'BooleanTable')
 )
-SELECT profile_file, signal_name, value_type, coalesce(string_split(spec ->> '$.signal_strings', ','), []) AS wire_names,
+SELECT profile_file, signal_name, value_type,
+       coalesce(string_split(spec ->> '$.signal_strings', ','), []) AS wire_names,
        CASE WHEN value_type = 'enum' THEN string_split(spec ->> '$.enum_vals', ' ') END AS enum_labels,
        CASE WHEN value_type IN ('integer', 'float') THEN bounds[1] END AS range_min,
        CASE WHEN value_type IN ('integer', 'float') THEN bounds[2] END AS range_max,

@@ -53,7 +53,15 @@ def traces_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from uploaded trace files to Trips and Stops under one label, and account for each vehicle."""
     store = ingest_and_report(spark, FleetData(spark, data_dir).upload_folder())
     return vehicle_accounts(store).select(
-        "vehicle_id", "samples", "trips", "stops", "charged_stops", "driving_minutes", "distance", "fuel_consumed", "parked_minutes"
+        "vehicle_id",
+        "samples",
+        "trips",
+        "stops",
+        "charged_stops",
+        "driving_minutes",
+        "distance",
+        "fuel_consumed",
+        "parked_minutes",
     )
 
 
@@ -68,7 +76,9 @@ def labelled_snapshots(spark: SparkSession, data_dir: str, early_until: Instant
     for label in ("early", "full", "early"):
         write_snapshot(root, label, typed_samples(inputs[label]))
 
-    early, full = (vehicle_accounts(ReportStore(spark, root, label)).withColumn("report_label", F.lit(label)) for label in inputs)
+    early, full = (
+        vehicle_accounts(ReportStore(spark, root, label)).withColumn("report_label", F.lit(label)) for label in inputs
+    )
     return early.union(full).select(
         "report_label", "vehicle_id", "samples", "last_event_time", "trips", "stops", "charged_stops", "distance"
     )

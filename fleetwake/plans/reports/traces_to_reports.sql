@@ -13,11 +13,13 @@ WITH dated AS (
     QUALIFY end_time IS NOT NULL
 ), measured AS (
     SELECT p.vehicle_id, ignition, start_time, (epoch_us(end_time) - epoch_us(start_time)) / 6e7 AS duration,
-           max(number_value) FILTER (signal_name = 'Odometer') - min(number_value) FILTER (signal_name = 'Odometer') AS km,
+           max(number_value) FILTER (signal_name = 'Odometer')
+               - min(number_value) FILTER (signal_name = 'Odometer') AS km,
            max(number_value) FILTER (signal_name = 'FuelSinceRestart') AS litres,
            bool_or(signal_name = 'ChargerType' AND state_code >= 2) AS charged
     FROM periods p
-    LEFT JOIN dated d ON d.vehicle_id = p.vehicle_id AND date_trunc('second', event_time) BETWEEN start_time AND end_time
+    LEFT JOIN dated d
+      ON d.vehicle_id = p.vehicle_id AND date_trunc('second', event_time) BETWEEN start_time AND end_time
     GROUP BY ALL
 ), registry AS (
     SELECT DISTINCT split_part(rawpath, '/', 2) AS vehicle_id

@@ -18,8 +18,10 @@ WITH per_signal AS (
     GROUP BY ALL
 ), ends AS (
     SELECT vehicle_id, start_time,
-           first(latitude ORDER BY trace_time) AS start_latitude, first(longitude ORDER BY trace_time) AS start_longitude,
-           last(latitude ORDER BY trace_time) AS end_latitude, last(longitude ORDER BY trace_time) AS end_longitude
+           first(latitude ORDER BY trace_time) AS start_latitude,
+           first(longitude ORDER BY trace_time) AS start_longitude,
+           last(latitude ORDER BY trace_time) AS end_latitude,
+           last(longitude ORDER BY trace_time) AS end_longitude
     FROM trip_positions
     GROUP BY ALL
 )

@@ -25,7 +25,9 @@ _ALIGNED = {
 }
 
 
-def signal_series(spark: SparkSession, data_dir: str, signal: Signal = VEHICLE_SPEED, scope: Scope = _FORTNIGHT) -> DataFrame:
+def signal_series(
+    spark: SparkSession, data_dir: str, signal: Signal = VEHICLE_SPEED, scope: Scope = _FORTNIGHT
+) -> DataFrame:
     """One signal within a time range, numbered per vehicle forwards and backwards."""
     return series.ordered_series(FleetData(spark, data_dir).samples(signal), signal, scope)
 

@@ -36,10 +36,14 @@ def state_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_run_brackets(spark: SparkSession, data_dir: str, scope: Scope = _TEN_DAYS) -> DataFrame:
     """The periods with the ignition on run, as far as the samples of a time range show them."""
-    return brackets.signal_brackets(FleetData(spark, data_dir).samples(IGNITION), IGNITION, "run", scope).select(*_BRACKET)
+    return brackets.signal_brackets(
+        FleetData(spark, data_dir).samples(IGNITION), IGNITION, "run", scope
+    ).select(*_BRACKET)
 
 
-def raw_state_brackets(spark: SparkSession, data_dir: str, wire_name: str = "gear_lever", value: str = "drive") -> DataFrame:
+def raw_state_brackets(
+    spark: SparkSession, data_dir: str, wire_name: str = "gear_lever", value: str = "drive"
+) -> DataFrame:
     """The periods in which a wire name outside the catalog holds one text, ranked from the latest."""
     found = brackets.raw_brackets(FleetData(spark, data_dir).events(), wire_name, value, descending=True)
     return found.selectExpr(*_BRACKET, "bracket_no AS recency_rank")
@@ -47,7 +51,9 @@ def raw_state_brackets(spark: SparkSession, data_dir: str, wire_name: str = "gea
 
 def bracket_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of all numeric signals within each period of one engine state."""
-    return brackets.bracket_statistics(FleetData(spark, data_dir).samples(ENGINE_STATUS, *NUMERIC_SIGNALS), ENGINE_STATUS)
+    return brackets.bracket_statistics(
+        FleetData(spark, data_dir).samples(ENGINE_STATUS, *NUMERIC_SIGNALS), ENGINE_STATUS
+    )
 
 
 def daily_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SCRATCH_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get(SCRATCH_SETTING, None), context.getCheckpointDir()
+    if shared:
+        # Spark only applies the setting when it starts, so one that was made later is applied here.
+        if current is None or urlsplit(shared).path.strip("./") not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="fleetwake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwake-"))
     return context.getCheckpointDir()
 
 

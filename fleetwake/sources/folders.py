@@ -72,7 +72,9 @@ class Folder:
         blocks all over the cluster, and a file's own task only strings its blocks together.
         """
         text = "array_join(sort_array(collect_list(struct(line_no, line_text || '\\n' AS line))).line, '')"
-        blocks = lines.groupBy("rawpath", *named(block=f"coalesce(line_no div {block_lines}, 0)")).agg(*named(text=text))
+        blocks = lines.groupBy(
+            "rawpath", *named(block=f"coalesce(line_no div {block_lines}, 0)")
+        ).agg(*named(text=text))
         by_file = blocks.repartition(lines.sparkSession.sparkContext.defaultParallelism, "rawpath")
         in_order = by_file.sortWithinPartitions("rawpath", "block").select(self._encoded(F.col("rawpath")), "text")
         in_order.foreachPartition(self.storage.write_files)

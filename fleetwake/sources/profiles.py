@@ -21,4 +21,6 @@ def read_profile_documents(spark: SparkSession, folder: str | Folder) -> DataFra
 def write_profile_documents(documents: DataFrame, folder: Folder) -> None:
     """Write each ``profile_json`` to a file named by its ``profile_file``."""
     folder.storage.make_folder()
-    folder.write_lines(documents.selectExpr("profile_file AS rawpath", "1 AS line_no", "nullif(profile_json, '') AS line_text"))
+    folder.write_lines(
+        documents.selectExpr("profile_file AS rawpath", "1 AS line_no", "nullif(profile_json, '') AS line_text")
+    )

@@ -54,7 +54,9 @@ def list_table(name: str, value_type: str = "string", column: str = "value") ->
 def custom_table(name: str, value_schema: str) -> Table:
     """The table of a custom signal, whose value columns keep the names that the caller gave them."""
     unchanged = {column: column for column in StructType.fromDDL(value_schema).names}
-    return Table(name, f"VehicleID string, EventTime timestamp, RawValue string, {value_schema}, IsValid boolean", unchanged)
+    return Table(
+        name, f"VehicleID string, EventTime timestamp, RawValue string, {value_schema}, IsValid boolean", unchanged
+    )
 
 
 def _require_plain(name: str, what: str) -> None:
@@ -75,7 +77,9 @@ SIGNALS = Table(
     {"Signal": "signal_name"},
     partition_by=("Signal",),
 )
-REJECTED_LINES = Table("RejectedLines", "Rawpath string, LineNo bigint, VehicleID string, LineText string, Reason string")
+REJECTED_LINES = Table(
+    "RejectedLines", "Rawpath string, LineNo bigint, VehicleID string, LineText string, Reason string"
+)
 PROFILE_SIGNALS = Table(
     "ProfileSignals",
     """VehicleID string, EventTime timestamp, SignalName string, ValueType string, NumberValue double,
@@ -126,7 +130,8 @@ class ReportStore:
             name = table.library_name(stored.name)
             value = F.lit(None) if name in _OPTIONAL and name not in rows.columns else F.col(name)
             columns.append(value.cast(stored.dataType.simpleString()).alias(stored.name))
-        rows.select(columns).write.mode("overwrite").partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
+        writer = rows.select(columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
 
     def read(self, table: Table) -> DataFrame:
         """A table with the library's column names."""

@@ -88,7 +88,7 @@ class VersionedTable:
         published = _Snapshot(current.version + 1, current.batch_id if batch_id is None else batch_id, folders)
         self._folder.storage.write_files([(f"versions/{published.version}", json.dumps(asdict(published)))])
 
-    def compact(self, max_pieces: int = 8) -> None:
+    def compact(self, max_pieces: int = 32) -> None:
         """Rewrite the partitions that more than ``max_pieces`` appends have scattered over small files."""
         scattered = {value for value, paths in self._snapshot().folders.items() if len(paths) > max_pieces}
         if scattered:
@@ -102,4 +102,6 @@ class VersionedTable:
 
     def _snapshot(self, version: int | None = None) -> _Snapshot:
         version = self.version if version is None else version
-        return _Snapshot(**json.loads(self._folder.storage.read_text(f"versions/{version}"))) if version else _Snapshot()
+        return _Snapshot(
+            **json.loads(self._folder.storage.read_text(f"versions/{version}"))
+        ) if version else _Snapshot()

@@ -25,13 +25,14 @@ class TableStream(ABC):
     def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         self.spark = spark
         self.folder = Folder.at(spark, location)
+        self._tables: list[VersionedTable] = []
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as ``"5 minutes"``, or else until caught up."""
         writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._take)
             .option("checkpointLocation", str(self.folder / "progress"))
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -49,4 +50,10 @@ class TableStream(ABC):
         """The published rows as of the last batch."""
 
     def _table(self, name: str, schema: str, partition_by: Column) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder / name, schema, partition_by)
+        self._tables.append(VersionedTable(self.spark, self.folder / name, schema, partition_by))
+        return self._tables[-1]
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        for table in self._tables:
+            table.compact()

@@ -29,7 +29,9 @@ class ChargeFaultStream(TableStream):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         states = typed_samples(valid_events(source), [CHARGE_STATUS])
-        return states.where(F.col("state_code").isin(_FAULTED, _CHARGING)).select("vehicle_id", "event_time", "state_code")
+        return states.where(F.col("state_code").isin(_FAULTED, _CHARGING)).select(
+            "vehicle_id", "event_time", "state_code"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.marks.append(batch.distinct(), batch_id)
@@ -45,8 +47,12 @@ class ChargeFaultStream(TableStream):
 
     def _alerts(self, faults: DataFrame, charging: DataFrame) -> DataFrame:
         just_after = "timestamp_micros(unix_micros(event_time) + 1)"
-        found = asof_join(faults, ["vehicle_id"], just_after, resumed=Lookup(charging, "event_time", "event_time", forward=True))
+        found = asof_join(
+            faults, ["vehicle_id"], just_after, resumed=Lookup(charging, "event_time", "event_time", forward=True)
+        )
         in_time = micros_between("event_time", "resumed") <= DAY * MICROS
         return with_vehicle(found, self._vehicles, "fleet_id").select(
-            "vehicle_id", F.col("event_time").alias("fault_time"), "fleet_id", F.when(in_time, F.col("resumed")).alias("resumed_time")
+            "vehicle_id", F.col("event_time").alias("fault_time"), "fleet_id", F.when(in_time, F.col("resumed")).alias(
+                "resumed_time"
+            )
         )

@@ -33,12 +33,16 @@ def replay_events(raw_events: DataFrame, stream: TableStream, deliveries: int =
             stream.start(stream_raw_events(stream.spark, stream.folder / "inbox")).awaitTermination()
 
 
-def replay_uploads(files: DataFrame, lines: DataFrame, root: Folder, stream: TraceIngestStream, deliveries: int = 3) -> None:
+def replay_uploads(
+    files: DataFrame, lines: DataFrame, root: Folder, stream: TraceIngestStream, deliveries: int = 3
+) -> None:
     """Put recorded trace files under ``root`` in several parts, by ``uploaded_at``, ingesting after each."""
     number = _delivery_number(files, "uploaded_at", deliveries)
     dated_lines = lookup_join(lines, files, ["rawpath"], "left")
     for delivery in range(deliveries):
-        restore_uploads(files.where(number == delivery), dated_lines.where(number == delivery).select(*lines.columns), root)
+        restore_uploads(
+            files.where(number == delivery), dated_lines.where(number == delivery).select(*lines.columns), root
+        )
         stream.catch_up(root)
 
 

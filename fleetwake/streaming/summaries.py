@@ -42,7 +42,12 @@ class WindowStatisticsStream(TableStream):
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
-            *_SERIES, "window_start", "sum_value / total_signals AS avg_value", "min_value", "max_value", "total_signals"
+            *_SERIES,
+            "window_start",
+            "sum_value / total_signals AS avg_value",
+            "min_value",
+            "max_value",
+            "total_signals",
         )
 
     def _per_window(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +57,9 @@ class WindowStatisticsStream(TableStream):
 class GpsTraceStream(TableStream):
     """One position per vehicle and bucket, even if its two coordinates arrive in different batches."""
 
-    _SCHEMA = "vehicle_id string, trace_time timestamp, lat_sum double, lat_count bigint, lon_sum double, lon_count bigint"
+    _SCHEMA = (
+        "vehicle_id string, trace_time timestamp, lat_sum double, lat_count bigint, lon_sum double, lon_count bigint"
+    )
 
     def __init__(self, spark: SparkSession, location: str | Folder, seconds: int = 10) -> None:
         super().__init__(spark, location)
@@ -64,7 +71,9 @@ class GpsTraceStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sums = coordinate_sums(batch, self._seconds)
-        self.table.merge(sums, lambda rows: merge_partials(rows, ["vehicle_id", "trace_time"], COORDINATE_SUMS), batch_id)
+        self.table.merge(
+            sums, lambda rows: merge_partials(rows, ["vehicle_id", "trace_time"], COORDINATE_SUMS), batch_id
+        )
 
     def result(self) -> DataFrame:
         return mean_positions(self.table.read())

@@ -77,7 +77,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "value_bands": _bands(),
         "charging_stations": stations,
         "station_reports": [
-            (draw.randrange(len(stations) + 2), _or_null(draw, START + draw.randrange(40) * 12 * HOUR), draw.choice(states))
+            (
+                draw.randrange(len(stations) + 2),
+                _or_null(draw, START + draw.randrange(40) * 12 * HOUR),
+                draw.choice(states),
+            )
             for _ in range(500)
         ],
         "energy_prices": [
@@ -124,8 +128,14 @@ def _readings(draw: random.Random, number: int) -> Iterator[tuple[int, str, obje
                 [("latitude", latitude), ("longitude", longitude)],
                 [("latitude", latitude), ("longitude", longitude), ("odometer", odometer)],
                 [("vehicle_speed", draw.choice([0, 0.5, 1, 15, 50, 50.25, 130, 655.35])), ("odometer", odometer)],
-                [("battery_level", draw.randrange(-4, 108)), ("electric_range", 40 if number == 1 else draw.randrange(60))],
-                [("fuel_level", draw.randrange(0, 100, 5)), ("fuel_consumed_since_restart", draw.choice([0, 0, 0, 0.5]))],
+                [
+                    ("battery_level", draw.randrange(-4, 108)),
+                    ("electric_range", 40 if number == 1 else draw.randrange(60)),
+                ],
+                [
+                    ("fuel_level", draw.randrange(0, 100, 5)),
+                    ("fuel_consumed_since_restart", draw.choice([0, 0, 0, 0.5])),
+                ],
                 [(text, draw.choice(TEXTS[text])), ("outside_temp", draw.choice(["3.0", "-41", "-40", " 61", "+7"]))],
                 [("charge_ready_status", draw.choice(["Charging", "Charging", "Faulted"]))],
             ]
@@ -238,8 +248,14 @@ def _uploads(draw: random.Random, events: list[tuple]) -> tuple[list[tuple], lis
         *("", "  ", "null", "{}", "[1]", f"[{good}]", good[:-1], good + "}", good + " x", f"{good},{good}", good + "]"),
         good.replace('"', "'"),
         good.replace("timestamp", "Timestamp"),
-        *(good.replace(": 1}", f": {value}}}") for value in ("null", "NaN", "true", '""', '{"km": 1}', "[1]", "1,", "01")),
-        *(good.replace("1708300900", stamp) for stamp in ("-1", '"soon"', "1e15", "true", "0", '" 1.7e9 "', "10000000000")),
+        *(
+            good.replace(": 1}", f": {value}}}")
+            for value in ("null", "NaN", "true", '""', '{"km": 1}', "[1]", "1,", "01")
+        ),
+        *(
+            good.replace("1708300900", stamp)
+            for stamp in ("-1", '"soon"', "1e15", "true", "0", '" 1.7e9 "', "10000000000")
+        ),
         *(good.replace('"odometer"', name) for name in ("5", '""', "false")),
         f" \t{good}\r",
     ]
@@ -250,7 +266,13 @@ def _uploads(draw: random.Random, events: list[tuple]) -> tuple[list[tuple], lis
             fields = f'"name": {json.dumps(wire_name)}, "value": {json.dumps(value, ensure_ascii=False)}'
             name = draw.choice(["one.json.gz", "_two (copy).gz", "2024-03-11T10:00.gz"])
             texts.setdefault(f"ingest/{vehicle}/{name}", []).append(f'{{"timestamp": {stamp}, {fields}, "bus": 2}}')
-    others = ["ingest/deep/2023/old.gz", "ingest/top.gz", "ingest/A/x.GZ", "ingest/text/a.txt", "digested/A/one.json.gz"]
+    others = [
+        "ingest/deep/2023/old.gz",
+        "ingest/top.gz",
+        "ingest/A/x.GZ",
+        "ingest/text/a.txt",
+        "digested/A/one.json.gz",
+    ]
     texts |= {path: [good, ""] for path in [*others, "../escape.gz", "ingest/unlisted/late.gz"]}
     texts["ingest/van/broken.gz"] = broken
 

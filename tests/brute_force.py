@@ -38,7 +38,10 @@ def shortcut_error(route: np.ndarray, first: int, last: int) -> float:
     """How far the worst skipped point is from the segment, each measured in the plane around itself."""
     skipped = route[first + 1 : last]
     scale = 111_195 * np.c_[np.ones(len(skipped)), np.cos(np.radians(skipped[:, 0]))]
-    start, end = (np.c_[tip[0] - skipped[:, 0], (tip[1] - skipped[:, 1] + 180) % 360 - 180] * scale for tip in route[[first, last]])
+    start, end = (
+        np.c_[tip[0] - skipped[:, 0], (tip[1] - skipped[:, 1] + 180) % 360 - 180] * scale
+        for tip in route[[first, last]]
+    )
     along = end - start
     share = np.clip(-(start * along).sum(axis=1) / np.maximum((along**2).sum(axis=1), 1e-300), 0, 1)
     return np.hypot(*(start + share[:, None] * along).T).max(initial=0.0)

@@ -25,14 +25,18 @@ def run_plain_sql(name: str, data_dir: str) -> pa.Table:
 
 def to_frame(table: pa.Table) -> pd.DataFrame:
     """The table in pandas, with times as UTC without a zone."""
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    fields = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(fields)).to_pandas()
 
 
 def assert_matches_plain_sql(name: str, actual: pa.Table, data_dir: str) -> None:
     """Fail unless a query's result is that of its plain SQL."""
     tables = actual, run_plain_sql(name, data_dir)
-    assert_same_rows(*(table.drop_columns(list(_OPEN_COLUMNS.get(name, set()) & set(table.column_names))) for table in tables))
+    assert_same_rows(
+        *(table.drop_columns(list(_OPEN_COLUMNS.get(name, set()) & set(table.column_names))) for table in tables)
+    )
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

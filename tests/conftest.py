@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pandas as pd
@@ -13,13 +13,20 @@ from pyspark.sql import SparkSession
 
 from fleetwake.plans import all_queries
 from fleetwake.session import build_session
+from fleetwake.settings import SLICE_SECONDS
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import run_plain_sql, to_frame
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The tests' jobs are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -28,9 +35,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that takes the paths meant for large data, in a time zone far from UTC."""
+    """A session that takes the paths meant for large data, with odd slices and a time zone far from UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_SECONDS.key, "47")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 
@@ -49,14 +57,13 @@ class Fleet:
         self._pool, self._queries = pool, all_queries()
         self._runs: dict[str, Future[pa.Table]] = {}
 
-    def start(self, names: Iterable[str]) -> None:
-        for name in names:
-            if name not in self._runs:
-                self._runs[name] = self._pool.submit(self._run, name)
+    def start(self, name: str) -> Future[pa.Table]:
+        if name not in self._runs:
+            self._runs[name] = self._pool.submit(self._run, name)
+        return self._runs[name]
 
     def result(self, name: str) -> pa.Table:
-        self.start([name])
-        return self._runs[name].result()
+        return self.start(name).result()
 
     def frame(self, name: str) -> pd.DataFrame:
         """A query's result."""
@@ -85,6 +92,14 @@ def fleets(
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request: pytest.FixtureRequest) -> None:
+    """Start the selected queries at once, so that they run while the other tests do."""
+    for item in request.session.items:
+        if item.originalname == "test_query":
+            request.getfixturevalue("fleets")[item.callspec.params["tables"]].start(item.callspec.params["name"])
+
+
 @pytest.fixture(params=["recorded", "awkward"])
 def fleet(request: pytest.FixtureRequest, fleets: dict[str, Fleet]) -> Fleet:
     """Each set of tables that has rows."""

@@ -34,7 +34,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, sorted with nulls first, and with timestamps as seconds after ``BASE``."""
     table = (rows.selectExpr(*columns) if columns else rows).toArrow()
     found = [
-        tuple(round(value.timestamp() - BASE, 6) if _is_time(field, value) else value for field, value in zip(table.schema, row))
+        tuple(
+            round(value.timestamp() - BASE, 6) if _is_time(field, value) else value
+            for field, value in zip(table.schema, row)
+        )
         for row in zip(*(column.to_pylist() for column in table.columns))
     ]
     return in_order(found)

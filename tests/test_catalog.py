@@ -32,7 +32,9 @@ CASES = {
     SPEED: [(" 0 ", 0, True), ("60.50", 60.5, True), ("+.5e1", 5, True), ("60.75", 60.75, False), ("-1.", -1, False)]
     + [(text, None, False) for text in NOT_NUMBERS],
     SEATS: [(" +7", 7, True), ("-007", -7, True), ("10", 10, False), ("3.0", None, False), (str(2**63), None, False)],
-    NOTE: [(text, text, valid) for text, valid in {"Lot 4, bay-2": True, "": False, "a/b": False, "a\n": False}.items()],
+    NOTE: [
+        (text, text, valid) for text, valid in {"Lot 4, bay-2": True, "": False, "a/b": False, "a\n": False}.items()
+    ],
     BRAKE: [("on", True, False), ("false", False, True), ("both", True, False), ("False", True, False)],
     IGNITION: [("off", 1, True), ("start", 4, True), ("RUN", 0, False), ("3", 0, False)],
     GEAR: [("park", 0, True), ("drive", 1, True), ("low", 0, False)],
@@ -104,4 +106,8 @@ def test_a_custom_rule_may_be_a_pandas_udf(spark):
 
     signal = CustomSignal("Fault", ("fault",), "code int", parse=from_hex, validate=lambda code: code < 100)
     events = frame(spark, readings("car", fault="0=1F 1=FF 2=?"), EVENT_SCHEMA)
-    assert tuples(signal.apply(events), "event_time", "code", "is_valid") == [(0, 31, True), (1, 255, False), (2, None, False)]
+    assert tuples(signal.apply(events), "event_time", "code", "is_valid") == [
+        (0, 31, True),
+        (1, 255, False),
+        (2, None, False),
+    ]

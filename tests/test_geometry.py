@@ -28,7 +28,9 @@ def positions_frame(spark, positions):
 
 def test_join_nearby_finds_exactly_the_pairs_in_reach(either_spark):
     random = np.random.default_rng(1)
-    points, sites = (np.vstack([scatter(random, centre, 400, count) for centre in CENTRES] + [[(90, count)]]) for count in (60, 15))
+    points, sites = (
+        np.vstack([scatter(random, centre, 400, count) for centre in CENTRES] + [[(90, count)]]) for count in (60, 15)
+    )
     in_reach = brute_force.all_distances(points, sites) <= 250
     invalid = [(None, 0.0), (360.0, 0.0)]
     alone = [*np.flatnonzero(~in_reach.any(axis=1)), len(points), len(points) + 1]
@@ -49,7 +51,9 @@ def test_clusters_are_exact_however_often_boxes_are_split(spark, max_direct_pair
         for step in (0, 1)
     ]
     positions = np.vstack([*sparse, *crowds, sparse[0][:20]])
-    clustered = tuples(cluster_positions(positions_frame(spark, positions), 50, max_direct_pairs), "id", "string(cluster)")
+    clustered = tuples(
+        cluster_positions(positions_frame(spark, positions), 50, max_direct_pairs), "id", "string(cluster)"
+    )
 
     first_member = {}
     labels = [first_member.setdefault(cluster, number) for number, cluster in clustered]
@@ -65,7 +69,11 @@ def simplified(spark, routes, **options):
 
 def test_simplified_lines_are_minimal_even_across_arrow_batches(spark):
     random = np.random.default_rng(3)
-    walks = [(centre, np.cumsum(random.normal((0, 25), 35, (count, 2)), axis=0)) for centre in CENTRES for count in (1, 2, 9, 40)]
+    walks = [
+        (centre, np.cumsum(random.normal((0, 25), 35, (count, 2)), axis=0))
+        for centre in CENTRES
+        for count in (1, 2, 9, 40)
+    ]
     routes = [scatter(random, centre, 0, len(walk), walk) for centre, walk in walks]
     there_and_back = np.array([(0, 0), (0, 0.01), (0, 0.02), (0, 0.01), (0, 0)], dtype=float)
     routes += [there_and_back, there_and_back[:4], np.zeros((5, 2))]

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from fleetwake.cli import main
 from fleetwake.catalog import BUILT_IN, IGNITION, ODOMETER, BooleanSignal
+from fleetwake.cli import main
 from fleetwake.jobs.archive import archive_uploads, waiting_uploads
 from fleetwake.jobs.history import SignalHistory
 from fleetwake.jobs.ingest import ingest_traces
@@ -49,10 +49,20 @@ def test_trace_files_become_signal_tables_and_reports(spark, root):
     assert tuples(store.read(tables.TRIPS)) == TRIPS
     assert tuples(store.read(tables.STOPS)) == STOPS
     assert tuples(store.read_stored(tables.VEHICLE_IDS), "Value") == [("car a+1",), ("car_b",), ("idle",), ("retired",)]
-    assert tuples(store.read(tables.REJECTED_LINES), "rawpath", "reason") == [("ingest/car a+1/first.gz", "not_json_object")]
-    assert store.signal_table(IGNITION).dtypes == [("VehicleID", "string"), ("EventTime", "timestamp"), ("Value", "bigint")]
+    assert tuples(store.read(tables.REJECTED_LINES), "rawpath", "reason") == [
+        ("ingest/car a+1/first.gz", "not_json_object")
+    ]
+    assert store.signal_table(IGNITION).dtypes == [
+        ("VehicleID", "string"),
+        ("EventTime", "timestamp"),
+        ("Value", "bigint"),
+    ]
     assert tuples(store.signal_table(ODOMETER))[-1] == ("car_b", 160, 502)
-    assert spark.read.parquet(f"{store.folder}/Trips").columns[6:9] == ["BatterySOCMax", "BatterySOCMin", "BatterySOCDelta"]
+    assert spark.read.parquet(f"{store.folder}/Trips").columns[6:9] == [
+        "BatterySOCMax",
+        "BatterySOCMin",
+        "BatterySOCDelta",
+    ]
 
 
 def test_a_rerun_replaces_only_its_own_label(spark, root):
@@ -124,17 +134,17 @@ def test_merging_an_upload_twice_changes_nothing_and_leaves_other_dates_alone(sp
 
 
 def test_late_samples_insert_split_change_and_remove_trips(spark, tmp_path):
-    on_time = readings(
-        "car",
-        ignition_status=f"{-DAY}=run {10 - DAY}=off 0=run 20=run 30=off 100=run 110=off 200=run 210=off {DAY}=run {DAY + 5}=off",
-        odometer="200=1",
+    on_time = readings("car", ignition_status="0=run 20=run 30=off 100=run 110=off 200=run 210=off", odometer="200=1")
+    on_time += readings("car", ignition_status=f"{-DAY}=run {10 - DAY}=off {DAY}=run {DAY + 5}=off")
+    late = readings("car", ignition_status="10=off 90=run", odometer="210.5=4") + readings(
+        "new", ignition_status="0=run 9=off"
     )
-    late = readings("car", ignition_status="10=off 90=run", odometer="210.5=4") + readings("new", ignition_status="0=run 9=off")
     trips = TripTable(spark, str(tmp_path))
     trips.load(samples_of(spark, on_time))
     for _ in range(2):
         trips.apply_late(samples_of(spark, late), samples_of(spark, on_time + late))
-        assert tuples(trips.changes_since(1, ["end_time", "distance"]), "vehicle_id", "start_time", "change_kind", "end_time") == [
+        changes = trips.changes_since(1, ["end_time", "distance"])
+        assert tuples(changes, "vehicle_id", "start_time", "change_kind", "end_time") == [
             ("car", -DAY, "unchanged", 10 - DAY),
             ("car", 0, "updated", 10),
             ("car", 20, "inserted", 30),

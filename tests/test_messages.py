@@ -43,7 +43,17 @@ def test_values_of_any_json_type_become_text(spark):
 
 def test_every_line_is_loaded_rejected_or_of_an_unknown_name(spark):
     good = message()
-    not_objects = ["", "null", "7", f"[{good}]", good[:-1], good + good, good + "]", f"{good},{good}", f'{good},{{"_seal":"0"}}]']
+    not_objects = [
+        "",
+        "null",
+        "7",
+        f"[{good}]",
+        good[:-1],
+        good + good,
+        good + "]",
+        f"{good},{good}",
+        f'{good},{{"_seal":"0"}}]',
+    ]
     expected = {
         **dict.fromkeys([*not_objects, good.replace('"', "'"), message(value="NaN")], "not_json_object"),
         **dict.fromkeys(["{}", message(value="null"), message('"soon"', "null")], "missing_field"),
@@ -52,7 +62,9 @@ def test_every_line_is_loaded_rejected_or_of_an_unknown_name(spark):
         message(name='"Odometer"', value='"abc"'): "unknown_name",
         **dict.fromkeys([good, f" {good}\r", message(name='"ignition_status"', value="3")], "loaded"),
     }
-    assert column_by_line(classify_lines(lines_of(spark, expected)), "coalesce(reason, outcome)") == list(expected.values())
+    assert column_by_line(
+        classify_lines(lines_of(spark, expected)), "coalesce(reason, outcome)"
+    ) == list(expected.values())
 
 
 def test_the_last_of_two_equal_keys_in_a_profile_counts(spark):

@@ -20,8 +20,12 @@ from tests.rows import frame, samples_of, tuples
 
 CUTOFF = date(2024, 3, 4)
 HOUR, DAY = 3_600, 86_400
-STOP_SCHEMA = "vehicle_id string, start_time timestamp, end_time timestamp, charged boolean, latitude double, longitude double"
-TRIP_SCHEMA = "vehicle_id string, start_time timestamp, duration double, " + ", ".join(f"{name} double" for name in outliers.MEASURES)
+STOP_SCHEMA = (
+    "vehicle_id string, start_time timestamp, end_time timestamp, charged boolean, latitude double, longitude double"
+)
+TRIP_SCHEMA = "vehicle_id string, start_time timestamp, duration double, " + ", ".join(
+    f"{name} double" for name in outliers.MEASURES
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +39,9 @@ def timeline(data):
 
 
 def register(spark, *names):
-    return frame(spark, [(name, 1, "model", "zone", "gasoline", 40.0, 10.0, 6.0) for name in names], SCHEMAS["vehicles"])
+    return frame(
+        spark, [(name, 1, "model", "zone", "gasoline", 40.0, 10.0, 6.0) for name in names], SCHEMAS["vehicles"]
+    )
 
 
 def with_other_future(rows, time, column, value):
@@ -49,10 +55,14 @@ def test_trip_energy_beats_the_mean_without_looking_at_later_batteries(data, tim
     predictions = battery.predict_trip_energy(trips, vehicles, CUTOFF)
     found = predictions.toPandas()
     assert len(found) > 500 and (found.predicted_kwh >= 0).all()
-    error, error_of_mean = (found.actual_kwh - found.predicted_kwh).abs(), (found.actual_kwh - found.actual_kwh.mean()).abs()
+    error, error_of_mean = (found.actual_kwh - found.predicted_kwh).abs(), (
+        found.actual_kwh - found.actual_kwh.mean()
+    ).abs()
     assert error.mean() < 0.35 * error_of_mean.mean()
 
-    blind = battery.predict_trip_energy(with_other_future(trips, "start_time", "battery_soc_delta", "battery_soc_delta + 50"), vehicles, CUTOFF)
+    blind = battery.predict_trip_energy(
+        with_other_future(trips, "start_time", "battery_soc_delta", "battery_soc_delta + 50"), vehicles, CUTOFF
+    )
     assert tuples(blind.drop("actual_kwh")) == tuples(predictions.drop("actual_kwh"))
 
 
@@ -77,15 +87,21 @@ def test_the_demand_forecast_beats_last_week_without_looking_ahead(data, timelin
     forecast = demand.forecast_week(timeline, data.table("vehicles"), CUTOFF)
     found = forecast.toPandas()
     assert len(found) == 7 * found.fleet_id.nunique()
-    error, error_of_last_week = (((found[guess] - found.actual_stops) ** 2).sum() for guess in ("forecast_stops", "last_week_stops"))
+    error, error_of_last_week = (
+        ((found[guess] - found.actual_stops) ** 2).sum() for guess in ("forecast_stops", "last_week_stops")
+    )
     assert error < 0.7 * error_of_last_week
 
-    blind = demand.forecast_week(with_other_future(timeline, "start_time", "charged", "false"), data.table("vehicles"), CUTOFF)
+    blind = demand.forecast_week(
+        with_other_future(timeline, "start_time", "charged", "false"), data.table("vehicles"), CUTOFF
+    )
     assert tuples(blind.drop("actual_stops")) == tuples(forecast.drop("actual_stops"))
 
 
 def test_segments_do_not_depend_on_the_order_of_rows(timeline):
-    found, shuffled = (tuples(segments.usage_segments(rows), "vehicle_id", "segment") for rows in (timeline, timeline.repartition(5)))
+    found, shuffled = (
+        tuples(segments.usage_segments(rows), "vehicle_id", "segment") for rows in (timeline, timeline.repartition(5))
+    )
     assert found == shuffled
     assert {segment for _, segment in found} == {0, 1, 2, 3}
 
@@ -93,7 +109,9 @@ def test_segments_do_not_depend_on_the_order_of_rows(timeline):
 @pytest.mark.parametrize("distances", [[5, 5], [1, 1, 9], [1, 1, 1, 2, 3, 1e9], [1] * 30 + [2, 3, 4, 5]])
 def test_as_many_segments_are_used_as_there_are_kinds_of_vehicle(spark, distances):
     rows = [("trip", str(number), float(distance), None) for number, distance in enumerate(distances)]
-    found = segments.usage_segments(frame(spark, rows, "kind string, vehicle_id string, distance double, charged boolean"))
+    found = segments.usage_segments(
+        frame(spark, rows, "kind string, vehicle_id string, distance double, charged boolean")
+    )
     pairs = set(tuples(found, "avg_distance", "segment"))
     assert len(pairs) == len(set(distances))
     assert len({segment for _, segment in pairs}) == min(4, len(set(distances)))
@@ -109,7 +127,9 @@ def test_trip_energy_from_little_or_nothing(spark, past_trips, expected):
 
 @pytest.mark.parametrize("past, expected", [([], 0.5), ([True, True], 0.75), ([True, False], 0.5)])
 def test_charge_propensity_from_little_or_nothing(spark, past, expected):
-    stops = [("old", -DAY * (number + 1), -DAY * (number + 1), charged, None, None) for number, charged in enumerate(past)]
+    stops = [
+        ("old", -DAY * (number + 1), -DAY * (number + 1), charged, None, None) for number, charged in enumerate(past)
+    ]
     stops += [("old", -5, 5, True, None, None), ("new", 0, 60, False, None, None)]
     stations = frame(spark, [], SCHEMAS["charging_stations"])
     found = propensity.predict_charging(
@@ -119,7 +139,12 @@ def test_charge_propensity_from_little_or_nothing(spark, past, expected):
 
 
 def test_a_steady_weekly_rhythm_is_forecast_as_it_is(spark):
-    stops = [("car", day * DAY + stop, day * DAY + stop, True, None, None) for day in range(-21, 1) if day % 7 < 5 for stop in (1, 2)]
+    stops = [
+        ("car", day * DAY + stop, day * DAY + stop, True, None, None)
+        for day in range(-21, 1)
+        if day % 7 < 5
+        for stop in (1, 2)
+    ]
     vehicles = frame(spark, [("car", 1), ("idle", 2), ("private", None)], "vehicle_id string, fleet_id bigint")
     found = tuples(demand.forecast_week(frame(spark, stops, STOP_SCHEMA), vehicles, CUTOFF))
     assert found[:7] == [(1, date(2024, 3, 4 + day), 2 * (day == 0), 2 * (day < 5), 2 * (day < 5)) for day in range(7)]
@@ -140,7 +165,10 @@ def test_planted_faults_are_found_and_named(spark):
     others = [("stranger", 200, *planted["battery_drain"]), ("car", 300, 0.0, None, None, None, None, None)]
     judged = outliers.unusual_trips(frame(spark, normal + faulty + others, TRIP_SCHEMA), register(spark, "car"))
     assert judged.count() == 68
-    assert tuples(judged.where("unusual"), "start_time", "finding") == [*enumerate(planted, 100), (200, "battery_drain")]
+    assert tuples(judged.where("unusual"), "start_time", "finding") == [
+        *enumerate(planted, 100),
+        (200, "battery_drain"),
+    ]
 
 
 def test_each_vehicle_gets_the_cheapest_offer_that_can_do_its_work(spark):

@@ -20,7 +20,8 @@ from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.reservoir import replay_reservoir
 from fleetwake.operators.runs import state_runs
-from fleetwake.operators.windows import SlicedWindow, following, latest, number_rows, previous, running_sum, total
+from fleetwake.operators.windows import following, latest, number_rows, previous, running_sum, sliced_window, total
+from fleetwake.settings import SLICE_SECONDS
 from tests.rows import frame, in_order, tuples
 
 HOUR, DAY = 3_600, 86_400
@@ -40,7 +41,11 @@ def disjoint_periods(draw, keys=40):
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 9), st.sampled_from(INSTANTS), st.sampled_from("aaaab")), min_size=60, max_size=200))
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 9), st.sampled_from(INSTANTS), st.sampled_from("aaaab")), min_size=60, max_size=200
+    )
+)
 def test_state_runs_equal_a_scan_of_each_series(spark, rows):
     expected = []
     for key, series in by_key(rows).items():
@@ -51,10 +56,13 @@ def test_state_runs_equal_a_scan_of_each_series(spark, rows):
 
 
 def test_state_runs_do_not_depend_on_the_slice_length(spark):
-    draw = random.Random(1)
-    rows = frame(spark, [(draw.randrange(30), draw.choice(INSTANTS), draw.randrange(2)) for _ in range(400)], "key int, time timestamp, state int")
-    first, *others = (tuples(state_runs(rows, ["key"], "time", "state", seconds)) for seconds in (1, HOUR, 10**9))
-    assert others == [first, first]
+    draw, session, found = random.Random(1), spark.newSession(), []
+    rows = [(draw.randrange(30), draw.choice(INSTANTS), draw.randrange(2)) for _ in range(400)]
+    for seconds in (1, HOUR, 10**9):
+        session.conf.set(SLICE_SECONDS.key, seconds)
+        states = frame(session, rows, "key int, time timestamp, state int")
+        found.append(tuples(state_runs(states, ["key"], "time", "state")))
+    assert found[0] == found[1] == found[2]
 
 
 def test_sliced_window_equals_whole_series_scans(spark):
@@ -72,13 +80,13 @@ def test_sliced_window_equals_whole_series_scans(spark):
             expected.append((key, time, value, *nearest, *(sum(part) if part else None for part in (so_far, whole))))
 
     scans = {scan.__name__: scan("value") for scan in (previous, latest, following, running_sum, total)}
-    scanned = SlicedWindow.by_time(["key"], "time").with_columns(frame(spark, rows, "key int, time timestamp, value int"), **scans)
+    scanned = sliced_window(frame(spark, rows, "key int, time timestamp, value int"), ["key"], ["time"], **scans)
     assert tuples(scanned) == in_order(expected)
 
 
 def test_copies_take_consecutive_numbers_across_blocks(spark):
     rows = [(1, 0)] * 7 + [(1, 2 * HOUR)] * 3 + [(1, -5), (2, 0)]
-    numbered = number_rows(frame(spark, rows, "key int, time timestamp"), SlicedWindow.by_time(["key"], "time"), block_rows=3)
+    numbered = number_rows(frame(spark, rows, "key int, time timestamp"), ["key"], ["time"], block_rows=3)
     times = [-5] + [0] * 7 + [2 * HOUR] * 3
     assert tuples(numbered) == [(1, time, number, 11) for number, time in enumerate(times, 1)] + [(2, 0, 1, 1)]
 
@@ -110,14 +118,22 @@ def test_period_index_finds_each_pair_once(either_spark, bounds):
         whole, exact = start <= math.floor(time) <= end, start <= time < end
         return {Bounds.WHOLE_SECONDS: whole, Bounds.EXACT: exact, Bounds.EITHER: whole or exact}[bounds]
 
-    counts = [(*period, sum(key == period[0] and holds(*period[1:], time) for key, time, _ in points)) for period in periods]
+    counts = [
+        (*period, sum(key == period[0] and holds(*period[1:], time) for key, time, _ in points)) for period in periods
+    ]
     index = PeriodIndex(frame(either_spark, periods, PERIODS), ["key"], bounds)
-    matched = index.match(frame(either_spark, points, "key int, time timestamp, copies bigint"), "time", {"copies": "sum"})
-    assert tuples(matched.groupBy("key", "start_time", "end_time").sum("copies")) == in_order(row for row in counts if row[-1])
+    matched = index.match(
+        frame(either_spark, points, "key int, time timestamp, copies bigint"), "time", {"copies": "sum"}
+    )
+    assert tuples(matched.groupBy("key", "start_time", "end_time").sum("copies")) == in_order(
+        row for row in counts if row[-1]
+    )
 
 
 def test_split_periods_cuts_at_each_edge_and_drops_empty_pieces(spark):
-    periods = frame(spark, [(1, 1800, 2 * HOUR), (2, 5, 5), (3, 0, None), (4, -0.5, 0.5), (5, 0, 3_000 * HOUR)], PERIODS)
+    periods = frame(
+        spark, [(1, 1800, 2 * HOUR), (2, 5, 5), (3, 0, None), (4, -0.5, 0.5), (5, 0, 3_000 * HOUR)], PERIODS
+    )
     pieces = tuples(split_periods(periods, HOUR), "key", "bucket_start", "piece_start", "piece_end")
     assert pieces[:4] == [(1, 0, 1800, HOUR), (1, HOUR, HOUR, 2 * HOUR), (4, -HOUR, -0.5, 0), (4, 0, 0, 0.5)]
     assert pieces[4:] == [(5, hour * HOUR, hour * HOUR, (hour + 1) * HOUR) for hour in range(3_000)]

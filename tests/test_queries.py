@@ -16,11 +16,8 @@ from tests.compare import assert_matches_plain_sql
 
 @pytest.mark.parametrize("name", all_queries())
 @pytest.mark.parametrize("tables", ["recorded", "awkward", "empty"])
-def test_query(request, fleets, tables, name):
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+def test_query(fleets, tables, name):
     fleet = fleets[tables]
-    fleet.start(case["name"] for case in selected if case["tables"] == tables)
-
     result = fleet.result(name)
     if has_plain_sql(name):
         assert_matches_plain_sql(name, result, fleet.data_dir)

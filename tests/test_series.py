@@ -38,7 +38,14 @@ def test_an_unknown_measure_is_refused(samples):
 
 def test_instants_may_be_given_in_any_form():
     east = timezone(timedelta(hours=2))
-    forms = [BASE, float(BASE), date(2024, 3, 4), "2024-03-04", datetime(2024, 3, 4), datetime(2024, 3, 4, 2, tzinfo=east)]
+    forms = [
+        BASE,
+        float(BASE),
+        date(2024, 3, 4),
+        "2024-03-04",
+        datetime(2024, 3, 4),
+        datetime(2024, 3, 4, 2, tzinfo=east),
+    ]
     assert {epoch_micros(form) for form in forms} == {BASE * 10**6}
 
 
@@ -76,7 +83,9 @@ def test_one_sample_has_no_spread(samples):
 
 def test_integer_signals_are_numeric_too(spark):
     seats = IntegerSignal("Seats", ("seats",))
-    assert tuples(series.statistic(samples_of(spark, readings("car", seats="0=1 1=2"), [seats]), seats, "AVG")) == [("car", 1.5)]
+    assert tuples(
+        series.statistic(samples_of(spark, readings("car", seats="0=1 1=2"), [seats]), seats, "AVG")
+    ) == [("car", 1.5)]
 
 
 def test_questions_without_an_answer_are_refused(samples):
@@ -97,12 +106,16 @@ def test_values_of_any_type_can_be_counted(spark, samples):
     assert tuples(series.count_value(samples, IGNITION, 0)) == [("car a+1", 0), ("car_b", 1)]
     assert tuples(series.count_value(samples, VEHICLE_SPEED, 60, Scope("car_b"))) == [("car_b", 0)]
     note = StringSignal("Note", ("note",))
-    assert tuples(series.count_value(samples_of(spark, readings("car", note="0=a 1=A"), [note]), note, "a")) == [("car", 1)]
+    assert tuples(
+        series.count_value(samples_of(spark, readings("car", note="0=a 1=A"), [note]), note, "a")
+    ) == [("car", 1)]
 
 
 @pytest.mark.parametrize("order, values", [("ASC", [500, 500.5, 502]), ("DESC", [502, 500.5, 500])])
 def test_a_series_comes_in_the_order_asked_for(samples, order, values):
-    assert [row.number_value for row in series.ordered_series(samples, ODOMETER, Scope("car_b"), order).collect()] == values
+    assert [
+        row.number_value for row in series.ordered_series(samples, ODOMETER, Scope("car_b"), order).collect()
+    ] == values
 
 
 def test_buckets_lie_around_their_time_or_after_it(spark):
@@ -127,7 +140,11 @@ def test_a_time_range_clips_brackets_and_a_state_is_chosen_by_label_or_code(samp
 
 def test_raw_brackets_are_numbered_in_either_direction(spark):
     events = frame(spark, readings("car", gear="0=drive 1=drive 2=DRIVE 7200=drive", other="1=x"), EVENT_SCHEMA)
-    assert tuples(brackets.raw_brackets(events, "gear"), "bracket_no", "value") == [(1, "drive"), (2, "DRIVE"), (3, "drive")]
+    assert tuples(brackets.raw_brackets(events, "gear"), "bracket_no", "value") == [
+        (1, "drive"),
+        (2, "DRIVE"),
+        (3, "drive"),
+    ]
     latest_first = brackets.raw_brackets(events, "gear", "drive", descending=True)
     assert tuples(latest_first, "bracket_no", "start_time", "end_time") == [(1, 7200, None), (2, 0, 2)]
 
