@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.brackets import signal_brackets
+from fleetwake.analytics.outages import with_working_stations
 from fleetwake.analytics.places import with_metres_from_base
 from fleetwake.analytics.samples import highest_per_instant, signal_values
-from fleetwake.analytics.stations import NEARBY_METRES, station_states, with_nearest_station
+from fleetwake.analytics.stations import with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_fleet, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, CHARGE_STATUS, CHARGER_TYPE
 from fleetwake.functions.columns import named
@@ -16,8 +17,6 @@ from fleetwake.functions.geo import is_valid_position
 from fleetwake.functions.times import HOUR, minutes_between
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.intervals import Bounds, PeriodIndex, merge_partials, split_periods
-from fleetwake.operators.joins import regroup
-from fleetwake.operators.spatial import join_nearby
 from fleetwake.operators.windows import running_sum, sliced_window, total
 from fleetwake.session import materialize
 
@@ -82,21 +81,8 @@ def charging_opportunities(stops: DataFrame, vehicles: DataFrame, stations: Data
 
     That is the first of these to apply: ``charged``, ``no_position``, ``missed`` (a station nearby
     worked on arrival), ``station_fault`` (all nearby were down) and ``no_station``. ``station_id``
-    is the nearest one that worked. A station that never reported is taken to work.
+    is the nearest one that worked.
     """
-    parked = materialize(of_vehicles(stops, plug_in(vehicles)))
-    pairs = join_nearby(parked, stations.select("station_id", "latitude", "longitude"), NEARBY_METRES)
-    checked = asof_join(
-        pairs, ["station_id"], "start_time", down=Lookup(station_states(reports), "reported_at", "down")
-    )
-    works = "station_id IS NOT NULL AND down IS NOT TRUE"
-    counted = regroup(
-        checked,
-        parked,
-        nearby_stations="count(station_id)",
-        working_stations=f"count_if({works})",
-        station_id=f"min(if({works}, struct(metres, station_id), NULL)).station_id",
-    )
     outcome = (
         F.when(F.col("charged"), "charged")
         .when(~is_valid_position(), "no_position")
@@ -104,7 +90,8 @@ def charging_opportunities(stops: DataFrame, vehicles: DataFrame, stations: Data
         .when(F.col("nearby_stations") > 0, "station_fault")
         .otherwise("no_station")
     )
-    return counted.withColumn("outcome", outcome)
+    parked = with_working_stations(of_vehicles(stops, plug_in(vehicles)), stations, reports)
+    return parked.withColumn("outcome", outcome)
 
 
 def charging_habits(stops: DataFrame, vehicles: DataFrame) -> DataFrame:

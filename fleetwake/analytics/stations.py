@@ -1,26 +1,18 @@
-"""Charging stations: which are near a stop, when they are out of order, and how much they are used."""
+"""Charging stations: which are near a stop, and how much they are used."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import HOUR, MICROS, micros_between, minutes_between
 from fleetwake.operators.intervals import peak_overlap
-from fleetwake.operators.joins import lookup_join, regroup
-from fleetwake.operators.runs import periods_where
+from fleetwake.operators.joins import regroup
 from fleetwake.operators.spatial import join_nearby
-from fleetwake.operators.windows import previous, sliced_window
 from fleetwake.session import materialize
 
 # A station counts as being at a stop if it is no further away than this.
 NEARBY_METRES = 250
 
-# What stations report when they work, and when they do not.
-UP_STATES = ("available", "in_use")
-DOWN_STATES = ("faulted", "offline")
-
 _NEAREST = "min(if(metres IS NULL, NULL, struct(metres, station_id))).station_id"
 
 
@@ -53,45 +45,6 @@ def station_proximity(stops: DataFrame, stations: DataFrame, metres: float = 5_0
     return found.select(*stops.columns, "station_id", "station_metres", *counts)
 
 
-def station_states(reports: DataFrame) -> DataFrame:
-    """Per ``station_id`` and ``reported_at``, whether the station was ``down``. Down wins over up.
-
-    Padding and ASCII case are ignored, and so are reports of any other state.
-    """
-    state = F.col("station_state")
-    up, down = (state.rlike(rf"(?i)\A *(?:{'|'.join(words)}) *\z") for words in (UP_STATES, DOWN_STATES))
-    understood = reports.where(F.isnotnull("reported_at") & (up | down))
-    return understood.groupBy("station_id", "reported_at").agg(F.max(down).alias("down"))
-
-
-def station_outages(reports: DataFrame, stations: DataFrame) -> DataFrame:
-    """The periods in which a station was down, and whether it is ``listed`` in the directory."""
-    outages = periods_where(station_states(reports), ["station_id"], "reported_at", F.col("down"))
-    directory = stations.selectExpr("station_id", "true AS listed")
-    return lookup_join(outages, directory, ["station_id"], "left").select(
-        *outages.columns, *named(outage_minutes=minutes_between("start_time", "end_time"), listed="listed IS TRUE")
-    )
-
-
-def station_availability(reports: DataFrame) -> DataFrame:
-    """Per station, the share of the time from its first report to its last in which it worked."""
-    states = sliced_window(
-        station_states(reports), ["station_id"], [
-            "reported_at"
-        ], since=previous("reported_at"), was_down=previous("down")
-    )
-    spells = states.withColumn("micros", F.coalesce(micros_between("since", "reported_at"), F.lit(0)))
-    return spells.groupBy("station_id").agg(
-        *named(
-            last_report="max(reported_at)",
-            outages="count_if(down AND was_down IS NOT TRUE)",
-            observed_hours=f"sum(micros) / {HOUR * MICROS}",
-            down_hours=f"sum(if(was_down, micros, 0)) / {HOUR * MICROS}",
-            availability="try_divide(sum(if(was_down, 0, micros)), sum(micros))",
-        )
-    )
-
-
 def station_usage(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station, the charged stops at it, their faults, and whether its plugs sufficed at the peak."""
     visits = materialize(with_nearest_station(stops.where("charged"), stations).where("station_id IS NOT NULL"))

@@ -51,7 +51,8 @@ def archived_path(path: ColumnOrName) -> Column:
 
 def decode_uri(uri: ColumnOrName) -> Column:
     """Undo the percent-encoding of a file URI. Unlike in a web form, a plus sign stays one."""
-    return F.url_decode(F.replace(as_column(uri), F.lit("+"), F.lit("%2B")))
+    uri = as_column(uri)
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def escape_path(path: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.analytics import charging, siting, stations
+from fleetwake.analytics import charging, outages, siting, stations
 from fleetwake.analytics.reports import STOP_MEASURES, STOP_POSITION
 from fleetwake.catalog import BATTERY_SOC, CHARGE_STATUS, CHARGER_TYPE
 from fleetwake.plans.inputs import FleetData
@@ -52,12 +52,12 @@ def stop_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each station was out of order."""
     data = FleetData(spark, data_dir)
-    return stations.station_outages(data.table("station_reports"), data.table("charging_stations"))
+    return outages.station_outages(data.table("station_reports"), data.table("charging_stations"))
 
 
 def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the time in which each station worked, to find the unreliable ones."""
-    return stations.station_availability(FleetData(spark, data_dir).table("station_reports"))
+    return outages.station_availability(FleetData(spark, data_dir).table("station_reports"))
 
 
 def charger_blocking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.catalog import Signal
+from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 
 LABEL_FORMAT = "%Y%m%d%H%M"
@@ -131,7 +132,8 @@ class ReportStore:
             value = F.lit(None) if name in _OPTIONAL and name not in rows.columns else F.col(name)
             columns.append(value.cast(stored.dataType.simpleString()).alias(stored.name))
         writer = rows.select(columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
+        with file_settings(rows.sparkSession):
+            writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
 
     def read(self, table: Table) -> DataFrame:
         """A table with the library's column names."""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.paths import INBOX, TRACE_SUFFIX, is_trace_file
+from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 
-# The compressed bytes that one task should parse.
-TASK_BYTES = 32 * 2**20
-_MIN_SHARE_BYTES = 2**20
+# The most compressed bytes that one task should parse, and the size up to which no file holds up the others.
+_TASK_BYTES = 128 * 2**20
+_SMALL_FILE_BYTES = 2**20
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{TRACE_SUFFIX}", "lineSep": "\n"}
 
@@ -19,25 +20,18 @@ _NEVER_TOO_OLD = "100000d"
 
 
 def read_trace_lines(spark: SparkSession, root: str | Folder, listing: DataFrame | None = None) -> DataFrame:
-    """``rawpath`` and ``line_text`` of the gzip files in the inbox.
+    """``rawpath`` and ``line_text`` of the gzip files in the inbox, divided evenly among tasks.
 
-    With the folder's ``listing`` the work is evened out. Small files are packed together without a
-    shuffle. A gzip file cannot be split, so the lines of an outsized one are dealt out after unzipping.
+    The sizes come from the folder's ``listing``, which a caller that has one at hand may pass.
     """
     root = Folder.at(spark, root)
-    scan = spark.read.options(**_OPTIONS).text(str(root / INBOX))
-    if listing is None:
-        return _lines(scan, root)
-
-    sizes = listing.where(is_trace_file("rawpath")).selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)")
-    total, largest = sizes.first()
-    tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
-    share = max(total // tasks, _MIN_SHARE_BYTES)
-    outsized = F.col("_metadata.file_size") > share
-    packed = _lines(scan.where(~outsized), root).coalesce(tasks)
-    if largest <= share:
-        return packed
-    return packed.union(_lines(scan.where(outsized), root).repartition(tasks))
+    traces = (root.list_files(spark, INBOX) if listing is None else listing).where(is_trace_file("rawpath"))
+    total, largest = traces.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
+    fair_share = max(total // tasks, _SMALL_FILE_BYTES)
+    with file_settings(spark):
+        scan = spark.read.options(**_OPTIONS).text(str(root / INBOX))
+    return _lines(scan, root).coalesce(tasks) if largest <= fair_share else _evened(scan, root, tasks, fair_share)
 
 
 def stream_trace_lines(spark: SparkSession, root: str | Folder, max_files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +40,7 @@ def stream_trace_lines(spark: SparkSession, root: str | Folder, max_files_per_ba
     reader = spark.readStream.options(**_OPTIONS, maxFileAge=_NEVER_TOO_OLD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _lines(reader.text(str(root / INBOX)), root)
+    return _evened(reader.text(str(root / INBOX)), root, spark.sparkContext.defaultParallelism, _SMALL_FILE_BYTES)
 
 
 def restore_uploads(files: DataFrame, lines: DataFrame, root: Folder) -> None:
@@ -56,6 +50,13 @@ def restore_uploads(files: DataFrame, lines: DataFrame, root: Folder) -> None:
     root.write_lines(objects.where("NOT endswith(rawpath, '/')"))
 
 
+def _evened(scan: DataFrame, root: Folder, tasks: int, outsized_bytes: int) -> DataFrame:
+    """Pack small files together without a shuffle. Gzip does not split, so deal out the lines of outsized ones."""
+    outsized = F.col("_metadata.file_size") > outsized_bytes
+    packed = _lines(scan.where(~outsized), root).coalesce(tasks)
+    return packed.union(_lines(scan.where(outsized), root).repartition(tasks))
+
+
 def _lines(scan: DataFrame, root: Folder) -> DataFrame:
     # Through a generator the path is decoded once per line, not once per filter that looks at it.
     return scan.select(F.stack(F.lit(1), root.scanned_path()).alias("rawpath"), F.col("value").alias("line_text"))

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fleetwake.session import materialize
+from fleetwake.session import file_settings, materialize
 from fleetwake.sources.folders import Folder
 
 # Chooses partitions by their value as text. Dates are in ISO form, so they compare in order.
@@ -56,7 +56,8 @@ class VersionedTable:
         paths = [str(self._folder / path) for value in filter(partitions, folders) for path in folders[value]]
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        with file_settings(self._spark):
+            return self._spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into."""
@@ -79,7 +80,8 @@ class VersionedTable:
             return
         data = f"data/{current.version + 1}-{uuid.uuid4().hex[:8]}"
         placed = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(str(self._folder / data))
+        with file_settings(rows.sparkSession):
+            placed.write.partitionBy(_PARTITION).parquet(str(self._folder / data))
 
         folders = {value: list(paths) for value, paths in current.folders.items() if not partitions(value)}
         for name in self._folder.storage.names(data):

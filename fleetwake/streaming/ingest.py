@@ -12,6 +12,7 @@ from fleetwake.analytics.samples import SAMPLE_KEYS, value_columns
 from fleetwake.catalog import BUILT_IN, Signal
 from fleetwake.functions.times import utc_date
 from fleetwake.jobs.archive import archive_uploads, waiting_uploads
+from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.traces import stream_trace_lines
 from fleetwake.streaming.base import TableStream
@@ -39,7 +40,8 @@ class TraceIngestStream(TableStream):
         The saved progress, not that move, is what keeps a file from being read twice.
         """
         consumed = waiting_uploads(self.spark, root) if archive else None
-        self.start(stream_trace_lines(self.spark, root, max_files_per_batch)).awaitTermination()
+        with file_settings(self.spark):
+            self.start(stream_trace_lines(self.spark, root, max_files_per_batch)).awaitTermination()
         if archive:
             archive_uploads(self.spark, root, consumed)
 

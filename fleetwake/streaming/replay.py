@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import lookup_join
+from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.tables import SCHEMAS
 from fleetwake.sources.traces import restore_uploads
@@ -24,7 +25,8 @@ def replay_events(raw_events: DataFrame, stream: TableStream, deliveries: int =
     The stream catches up and stops after each part, and so resumes from its saved progress.
     """
     parts = raw_events.withColumn("delivery", _delivery_number(raw_events, "received_at", deliveries))
-    parts.write.partitionBy("delivery").parquet(str(stream.folder / "recorded"))
+    with file_settings(stream.spark):
+        parts.write.partitionBy("delivery").parquet(str(stream.folder / "recorded"))
     storage = stream.folder.storage
     recorded = storage.names("recorded")
     for name in (f"delivery={number}" for number in range(deliveries)):

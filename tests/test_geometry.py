@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fleetwake.analytics.outages import with_working_stations
 from fleetwake.analytics.siting import new_station_sites
 from fleetwake.operators.clustering import cluster_positions
 from fleetwake.operators.polylines import simplify_lines
 from fleetwake.operators.spatial import join_nearby
+from fleetwake.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.rows import frame, in_order, tuples
 
@@ -60,6 +62,28 @@ def test_clusters_are_exact_however_often_boxes_are_split(spark, max_direct_pair
     assert labels == list(brute_force.linked_sets(positions, 50))
 
 
+def test_a_site_with_hundreds_of_stations_gives_the_same_answers_as_pairing_them_all(spark):
+    random = np.random.default_rng(5)
+    sites = [(0.0, 0.001)] * 270 + [(0.0, 0.002)] * 17 + [(0.0, 0.1)]
+    stations = list(zip(random.permutation(len(sites)).tolist(), *zip(*sites)))
+    # Over the hours ever more stations fail, until all have.
+    failures = {station: int(random.integers(1, 9 if east == 0.001 else 12)) for station, _, east in stations}
+    reports = [(station, hour * 3600, "offline") for station, hour in failures.items()]
+    reports += [(station, 20 * 3600, "available") for station in failures if station % 7 == 6]
+
+    def nearest_working(hour):
+        up = [(east, n) for n, _, east in stations[:-1] if hour < failures[n] or (hour >= 20 and n % 7 == 6)]
+        return hour * 3600, 287, len(up), min(up)[1] if up else None
+
+    stops = [(hour * 3600, 0.0, 0.0) for hour in range(22)]
+    found = with_working_stations(
+        frame(spark, stops, "start_time timestamp, latitude double, longitude double"),
+        frame(spark, stations, "station_id bigint, latitude double, longitude double"),
+        frame(spark, reports, SCHEMAS["station_reports"]),
+    )
+    assert tuples(found.drop("latitude", "longitude")) == [nearest_working(hour) for hour in range(22)]
+
+
 def simplified(spark, routes, **options):
     rows = [(line, number, *point) for line, route in enumerate(routes) for number, point in enumerate(route, 1)]
     points = frame(spark, rows, "line int, point_no bigint, latitude double, longitude double")
