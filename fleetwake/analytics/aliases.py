@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.samples import convert_events
+from fleetwake.analytics.samples import convert_events, feeding
 from fleetwake.catalog import BUILT_IN, STATE_SIGNALS, Catalog, EnumSignal
 from fleetwake.functions import values
 from fleetwake.functions.columns import named
@@ -30,11 +30,9 @@ def apply_alias_edits(aliases: DataFrame, edits: DataFrame) -> DataFrame:
     """
     edits = edits.where("signal_name IS NOT NULL AND wire_names IS NOT NULL AND edit_kind IN ('add', 'merge', 'set')")
     resets = edits.where("edit_kind = 'set'").groupBy("signal_name").agg(*named(last_set="max(edit_id)"))
-    mentions = edits.selectExpr(
-        "signal_name", "explode(wire_names) AS wire_name", "edit_id"
-    ).where("wire_name IS NOT NULL")
     return (
-        mentions.unionByName(aliases.select(*_ALIAS), allowMissingColumns=True)
+        edits.selectExpr("signal_name", "explode(array_compact(wire_names)) AS wire_name", "edit_id")
+        .unionByName(aliases.select(*_ALIAS), allowMissingColumns=True)
         .groupBy(*_ALIAS)
         .agg(*named(built_in="bool_or(edit_id IS NULL)", last_added="max(edit_id)"))
         .join(resets, "signal_name", "left")
@@ -75,8 +73,7 @@ def state_texts(events: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS
 
     ``passed_code`` is the code if bare digits were taken as a code in place of a label.
     """
-    wire_names = [wire_name for signal in signals for wire_name in signal.wire_names]
-    texts = events.where(F.col("wire_name").isin(wire_names)).groupBy("wire_name", "raw_value").count()
+    texts = feeding(events, signals).groupBy("wire_name", "raw_value").count()
     counted = convert_events(texts, signals).groupBy("signal_name", "raw_value").agg(*named(samples="sum(count)"))
 
     labels = F.coalesce(*(F.when(F.col("signal_name") == signal.name, signal.label_array) for signal in signals))

@@ -45,11 +45,10 @@ def speed_band_time(samples: DataFrame, bands: DataFrame, max_hold_seconds: int
 
     A speed holds until the next reading, but no longer than ``max_hold_seconds``.
     """
-    speeds = sliced_window(
-        highest_per_instant(samples, VEHICLE_SPEED), ["vehicle_id"], ["event_time"], next_time=following(
-            "if(value IS NULL, NULL, event_time)"
-        )
-    )
+    # Mentioning the value makes both passes of the window read the same columns, and so share one shuffle.
+    next_time = following("if(value IS NULL, NULL, event_time)")
+    instants = highest_per_instant(samples, VEHICLE_SPEED)
+    speeds = sliced_window(instants, ["vehicle_id"], ["event_time"], next_time=next_time)
     gap = F.coalesce(micros_between("event_time", "next_time"), F.lit(0))
     held = speeds.withColumns(
         {"signal_name": F.lit(VEHICLE_SPEED.name), "micros": F.least(gap, F.lit(max_hold_seconds * MICROS))}

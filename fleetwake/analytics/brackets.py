@@ -15,7 +15,8 @@ from fleetwake.analytics.samples import WHOLE_FLEET, Scope, numeric_values, of_s
 from fleetwake.catalog import NUMERIC_SIGNALS, STATE_SIGNALS, EnumSignal, Signal
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, MICROS, micros_between, utc_date, whole_seconds_between
-from fleetwake.operators.intervals import Bounds, PeriodIndex, split_periods
+from fleetwake.operators.intervals import split_periods
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.runs import state_runs
 from fleetwake.operators.windows import previous, running_sum, sliced_window, total
 from fleetwake.session import materialize
@@ -29,12 +30,8 @@ def change_points(
     """The samples at which a state changes, each with its number among all samples of its series."""
     states = scope.select(of_signals(samples, *signals), exact=True)
     counted = states.groupBy(*_SERIES, "event_time", "state_code").agg(*named(copies="count(*)"))
-    scanned = sliced_window(
-        counted, _SERIES, [
-            "event_time",
-            "state_code",
-        ], previous_code=previous("state_code"), rows_so_far=running_sum("copies")
-    )
+    scans = {"previous_code": previous("state_code"), "rows_so_far": running_sum("copies")}
+    scanned = sliced_window(counted, _SERIES, ["event_time", "state_code"], **scans)
     return scanned.where("previous_code IS DISTINCT FROM state_code").selectExpr(
         *_SERIES,
         "rows_so_far - copies + 1 AS row_num",

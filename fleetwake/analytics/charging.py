@@ -16,7 +16,9 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.geo import is_valid_position
 from fleetwake.functions.times import HOUR, minutes_between
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.operators.intervals import Bounds, PeriodIndex, merge_partials, split_periods
+from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.intervals import split_periods
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.windows import running_sum, sliced_window, total
 from fleetwake.session import materialize
 
@@ -107,15 +109,12 @@ def charging_habits(stops: DataFrame, vehicles: DataFrame) -> DataFrame:
         "away_stops": "count_if(away)",
         "away_charged_stops": "count_if(away AND charged)",
     }
+    overall = {"charge_share": "avg(int(charged))", "last_charge_start": "max(start_time) FILTER (WHERE charged)"}
     habits = (
         with_metres_from_base(parked)
         .withColumn("away", F.col("metres_from_base") > AWAY_FROM_BASE_METRES)
         .groupBy("vehicle_id")
-        .agg(
-            *named(
-                **counts, charge_share="avg(int(charged))", last_charge_start="max(start_time) FILTER (WHERE charged)"
-            )
-        )
+        .agg(*named(**counts, **overall))
     )
     return chargeable.join(habits, "vehicle_id", "left").fillna(0, list(counts))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.distance import split_by_energy
+from fleetwake.analytics.prices import with_prices
 from fleetwake.analytics.samples import consecutive_values, highest_per_instant
 from fleetwake.analytics.stations import with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_vehicle
@@ -20,25 +21,6 @@ STATION_KILOWATTS = {1: 1.4, 2: 6.6, 3: 50.0}
 
 ELECTRIC_KM_PER_KWH = 5.0
 
-# The energy kind behind each price column, as SQL on a row that has its vehicle's columns.
-_ENERGY_KINDS = {"fuel_price": "fuel_kind", "electricity_price": "'electricity'"}
-
-
-def with_prices(rows: DataFrame, prices: DataFrame, time: str, *columns: str) -> DataFrame:
-    """Add ``fuel_price``, ``electricity_price`` or both, as they stood in the row's zone at ``time``.
-
-    The rows need their vehicle's ``price_zone`` and, for fuel, its ``fuel_kind``. Of two prices from
-    the same instant, the later entry is a correction and wins.
-    """
-    history = Window.partitionBy("price_zone", "energy_kind").orderBy("valid_from", "price_id")
-    periods = prices.dropna().withColumn("valid_until", F.lead("valid_from").over(history)).drop("price_id")
-    in_force = f"valid_from <= {time} AND (valid_until IS NULL OR {time} < valid_until)"
-    for column in columns:
-        wanted = rows.withColumn("energy_kind", F.expr(_ENERGY_KINDS[column]))
-        priced = lookup_join(wanted, periods, ["price_zone", "energy_kind"], "left", in_force)
-        rows = priced.select(*rows.columns, F.col("unit_price").alias(column))
-    return rows
-
 
 def trip_costs(trips: DataFrame, vehicles: DataFrame, prices: DataFrame) -> DataFrame:
     """The fuel and electricity of each trip and their cost at its start. What is not known stays null."""
@@ -54,11 +36,10 @@ def trip_costs(trips: DataFrame, vehicles: DataFrame, prices: DataFrame) -> Data
         "electricity_price",
     )
     return (
-        used.selectExpr(
-            "*", "fuel_litres * fuel_price AS fuel_cost", "electric_kwh * electricity_price AS electricity_cost"
-        )
-        .selectExpr("*", "coalesce(fuel_cost + electricity_cost, fuel_cost, electricity_cost) AS known_cost")
-        .selectExpr("*", "if(distance > 0, known_cost / distance, NULL) AS cost_per_km")
+        used.withColumn("fuel_cost", F.expr("fuel_litres * fuel_price"))
+        .withColumn("electricity_cost", F.expr("electric_kwh * electricity_price"))
+        .withColumn("known_cost", F.expr("coalesce(fuel_cost + electricity_cost, fuel_cost, electricity_cost)"))
+        .withColumn("cost_per_km", F.expr("if(distance > 0, known_cost / distance, NULL)"))
     )
 
 
@@ -144,9 +125,8 @@ def missed_fuel_savings(
     missed = opportunities.where("outcome = 'missed'").select("vehicle_id", "start_time", "duration", "station_id")
     described = of_vehicles(missed, _hybrids(vehicles), "price_zone", "fuel_kind", "battery_kwh", "litres_per_100km")
     cases = " ".join(f"WHEN {level} THEN {kilowatts}D" for level, kilowatts in STATION_KILOWATTS.items())
-    powered = lookup_join(
-        described, stations.selectExpr("station_id", f"CASE charge_level {cases} END AS kilowatts"), ["station_id"]
-    )
+    power = stations.selectExpr("station_id", f"CASE charge_level {cases} END AS kilowatts")
+    powered = lookup_join(described, power, ["station_id"])
 
     split = split_by_energy(samples, trips.select("vehicle_id", "start_time", "end_time"), vehicles)
     next_trips = materialize(split.select("vehicle_id", "start_time", "fuel_km"))
@@ -161,13 +141,10 @@ def missed_fuel_savings(
     free_kwh, offered_kwh = "(100 - arrival_soc) / 100 * battery_kwh", "duration / 60 * kilowatts"
     replaceable_km = _smaller("next_fuel_km", f"{ELECTRIC_KM_PER_KWH}D * missed_kwh")
     return (
-        found.selectExpr(
-            "*",
-            "nvl2(soc, least(greatest(soc, 0D), 100D), NULL) AS arrival_soc",
-            "coalesce(fuel_km, 0D) AS next_fuel_km",
-        )
-        .selectExpr("*", f"{_smaller(free_kwh, offered_kwh)} AS missed_kwh")
-        .selectExpr("*", f"{replaceable_km} * litres_per_100km / 100 AS missed_litres")
+        found.withColumn("arrival_soc", F.expr("nvl2(soc, least(greatest(soc, 0D), 100D), NULL)"))
+        .withColumn("next_fuel_km", F.expr("coalesce(fuel_km, 0D)"))
+        .withColumn("missed_kwh", F.expr(_smaller(free_kwh, offered_kwh)))
+        .withColumn("missed_litres", F.expr(f"{replaceable_km} * litres_per_100km / 100"))
         .selectExpr(
             "vehicle_id",
             "start_time",

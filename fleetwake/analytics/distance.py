@@ -12,7 +12,8 @@ from fleetwake.catalog import ENGINE_STATUS, ODOMETER
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, HOUR, period_number, seconds_between, utc_week
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.operators.intervals import Bounds, PeriodIndex
+from fleetwake.operators.grouping import regroup
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.windows import following, latest, sliced_window
 from fleetwake.session import materialize
 
@@ -67,41 +68,15 @@ def split_by_energy(samples: DataFrame, trips: DataFrame, vehicles: DataFrame) -
     Each step of the odometer within a trip is classed by the last known engine state at its start.
     Without one it is unknown, unless the vehicle has a battery and no tank.
     """
-    timeline = (
-        of_signals(samples, ODOMETER, ENGINE_STATUS)
-        .where("state_code IS DISTINCT FROM 0")
-        .selectExpr("vehicle_id", "event_time", "number_value AS odometer", "state_code")
-        .distinct()
-    )
-    # Engine rows have no odometer and so come first in their instant. A trip's readings are one
-    # stretch of this order, which makes its steps the consecutive pairs with both ends inside it.
-    steps = sliced_window(
-        timeline,
-        ["vehicle_id"],
-        ["event_time", "odometer", "state_code"],
-        engine_code=latest("state_code"),
-        next_odometer=following("odometer"),
-        next_time=following("if(odometer IS NULL, NULL, event_time)"),
-    )
-    forward = steps.where("next_odometer > odometer").select(
-        "vehicle_id", "event_time", "next_time", *named(
-            step="next_odometer - odometer", burning=is_running("engine_code")
-        )
-    )
     index = PeriodIndex(trips, ["vehicle_id"])
-    within = index.match(forward, "event_time").where(Bounds.WHOLE_SECONDS.holds("next_time"))
-    classes = {"engine_off": "false", "engine_on": "true", "engine_unknown": "NULL"}
-    summed = (
-        within.unionByName(index.periods, allowMissingColumns=True)
-        .groupBy(*trips.columns)
-        .agg(
-            *named(
-                **{
-                    name: f"coalesce(sum(step) FILTER (WHERE burning <=> {state}), 0D)"
-                    for name, state in classes.items()
-                }
-            )
-        )
+    # A trip's readings are one stretch of the vehicle's, so its steps are those with both ends inside it.
+    within = index.match(_odometer_steps(samples), "event_time").where(Bounds.WHOLE_SECONDS.holds("next_time"))
+    summed = regroup(
+        within.unionByName(index.periods, allowMissingColumns=True),
+        trips,
+        engine_off="sum(if(NOT burning, step, 0D))",
+        engine_on="sum(if(burning, step, 0D))",
+        engine_unknown="coalesce(sum(step) FILTER (WHERE burning IS NULL), 0D)",
     )
 
     drives = vehicles.withColumn("battery_only", F.expr("battery_kwh > 0 AND coalesce(tank_litres, 0) = 0"))
@@ -144,3 +119,24 @@ def odometer_anomalies(
     trip = Lookup(materialize(trips), "start_time", "struct(start_time, end_time)")
     found = asof_join(faults, ["vehicle_id"], "event_time", trip=trip)
     return found.selectExpr(*faults.columns, "if(event_time < trip.end_time, trip.start_time, NULL) AS trip_start")
+
+
+def _odometer_steps(samples: DataFrame) -> DataFrame:
+    """Each forward ``step`` from a reading to the next, and whether the engine was ``burning`` fuel at its start."""
+    readings = (
+        of_signals(samples, ODOMETER, ENGINE_STATUS)
+        .where("state_code IS DISTINCT FROM 0")
+        .selectExpr("vehicle_id", "event_time", "number_value AS odometer", "state_code")
+        .distinct()
+    )
+    # Engine rows have no odometer, and so come first in their instant.
+    paired = sliced_window(
+        readings,
+        ["vehicle_id"],
+        ["event_time", "odometer", "state_code"],
+        engine_code=latest("state_code"),
+        next_odometer=following("odometer"),
+        next_time=following("if(odometer IS NULL, NULL, event_time)"),
+    )
+    step = named(step="next_odometer - odometer", burning=is_running("engine_code"))
+    return paired.where("next_odometer > odometer").select("vehicle_id", "event_time", "next_time", *step)

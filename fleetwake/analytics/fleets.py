@@ -78,13 +78,8 @@ def compare_models(trips: DataFrame, vehicles: DataFrame, profiles: DataFrame) -
 def peak_use(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per fleet and UTC date: the vehicles it has, those that drove, and the most on the road at once."""
     day = ["fleet_id", "use_date"]
-    pieces = materialize(
-        split_periods(with_fleet(trips, vehicles), DAY).select(
-            "fleet_id", "vehicle_id", *named(
-                use_date=utc_date("bucket_start"), start_time="piece_start", end_time="piece_end"
-            )
-        )
-    )
+    piece = named(use_date=utc_date("bucket_start"), start_time="piece_start", end_time="piece_end")
+    pieces = materialize(split_periods(with_fleet(trips, vehicles), DAY).select("fleet_id", "vehicle_id", *piece))
     registered = vehicles.groupBy("fleet_id").agg(*named(registered_vehicles="count(*)"))
     driven = pieces.groupBy(*day).agg(*named(vehicles_driven="count(DISTINCT vehicle_id)"))
     return (

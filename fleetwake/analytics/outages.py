@@ -12,7 +12,8 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.geo import is_valid_position
 from fleetwake.functions.times import HOUR, MICROS, micros_between, minutes_between
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.operators.joins import lookup_join, regroup
+from fleetwake.operators.grouping import regroup
+from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.runs import periods_where
 from fleetwake.operators.spatial import join_nearby
 from fleetwake.operators.windows import latest, previous, running_sum, sliced_window

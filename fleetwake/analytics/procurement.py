@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.charging import AWAY_FROM_BASE_METRES
-from fleetwake.analytics.costs import with_prices
 from fleetwake.analytics.places import with_metres_from_base
+from fleetwake.analytics.prices import with_prices
 from fleetwake.analytics.stations import with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles
 from fleetwake.functions.columns import named

@@ -164,9 +164,8 @@ def signal_coverage(events: DataFrame, vehicles: DataFrame, definitions: DataFra
 def supported_signals(vehicles: DataFrame, definitions: DataFrame) -> DataFrame:
     """One row per ``vehicle_id`` and ``signal_name`` that its profile defines."""
     defined = definitions.select("profile_file", "signal_name")
-    return lookup_join(
-        vehicles, defined, ["profile_file"], growth=_DEFINITION_GROWTH
-    ).select("vehicle_id", "signal_name")
+    supported = lookup_join(vehicles, defined, ["profile_file"], growth=_DEFINITION_GROWTH)
+    return supported.select("vehicle_id", "signal_name")
 
 
 def _parse(documents: DataFrame) -> DataFrame:

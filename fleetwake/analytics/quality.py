@@ -9,7 +9,7 @@ from fleetwake.analytics.samples import SAMPLE_KEYS
 from fleetwake.analytics.vehicles import distinct_vehicles
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import EARLIEST_EVENT_TIME, HOUR, MICROS, micros_between, seconds_between, time_literal
-from fleetwake.operators.intervals import Bounds, PeriodIndex
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.windows import previous, sliced_window
 

@@ -31,7 +31,8 @@ from fleetwake.catalog import (
 from fleetwake.functions.columns import named
 from fleetwake.functions.geo import position_label
 from fleetwake.functions.times import MINUTE, centred_bucket, minutes_between
-from fleetwake.operators.intervals import Bounds, PeriodIndex, merge_partials
+from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 
 TRIP, STOP = "trip", "stop"
 _IGNITION_CODES = {TRIP: IGNITION.code("run"), STOP: IGNITION.code("off")}

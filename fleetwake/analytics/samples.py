@@ -75,6 +75,11 @@ def valid_events(raw_events: DataFrame) -> DataFrame:
     return WHOLE_FLEET.select(raw_events).where("wire_name IS NOT NULL AND raw_value IS NOT NULL")
 
 
+def feeding(events: DataFrame, signals: Iterable[Signal]) -> DataFrame:
+    """The events whose wire name feeds one of the signals."""
+    return events.where(F.col("wire_name").isin([name for signal in signals for name in signal.wire_names]))
+
+
 def convert_events(events: DataFrame, signals: Iterable[Signal] = BUILT_IN) -> DataFrame:
     """The events with ``signal_name``, the value columns and ``converted`` added.
 
@@ -96,10 +101,7 @@ def convert_events(events: DataFrame, signals: Iterable[Signal] = BUILT_IN) -> D
 def typed_samples(events: DataFrame, signals: Iterable[Signal] = BUILT_IN) -> DataFrame:
     """The samples of the given signals: the events with a known wire name and a value that converts."""
     signals = list(signals)
-    wire_names = [wire_name for signal in signals for wire_name in signal.wire_names]
-    known = events.select("vehicle_id", "event_time", "wire_name", "raw_value").where(
-        F.col("wire_name").isin(wire_names)
-    )
+    known = feeding(events, signals).select("vehicle_id", "event_time", "wire_name", "raw_value")
     converted = convert_events(known, signals).where("converted")
     return converted.select(*SAMPLE_KEYS, *value_columns(signals))
 
@@ -127,11 +129,8 @@ def highest_per_instant(samples: DataFrame, signal: Signal) -> DataFrame:
 
 def consecutive_values(samples: DataFrame, signal: Signal) -> DataFrame:
     """Like ``highest_per_instant``, with the vehicle's ``previous_time`` and ``previous_value``."""
-    return sliced_window(
-        highest_per_instant(
-            samples, signal
-        ), ["vehicle_id"], ["event_time"], previous_time=previous("event_time"), previous_value=previous("value")
-    )
+    scans = {"previous_time": previous("event_time"), "previous_value": previous("value")}
+    return sliced_window(highest_per_instant(samples, signal), ["vehicle_id"], ["event_time"], **scans)
 
 
 def numeric_values(samples: DataFrame, signals: Sequence[Signal]) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetwake.functions.columns import named
+from fleetwake.operators.grouping import regroup
 from fleetwake.operators.intervals import peak_overlap
-from fleetwake.operators.joins import regroup
 from fleetwake.operators.spatial import join_nearby
 from fleetwake.session import materialize
 

@@ -14,9 +14,8 @@ _READING = ["vehicle_id", "event_time", "signal_name", "raw_value"]
 
 def numeric_faults(events: DataFrame, vehicles: DataFrame, definitions: DataFrame) -> DataFrame:
     """The integer and float readings that are of the wrong type or out of range, with the ``reason``."""
-    value = F.when(
-        F.expr("value_type = 'float'"), values.to_number("raw_value")
-    ).otherwise(values.to_integer("raw_value"))
+    is_float = F.col("value_type") == "float"
+    value = F.when(is_float, values.to_number("raw_value")).otherwise(values.to_integer("raw_value"))
     return (
         readings(events, vehicles, definitions, "integer", "float")
         .select(*_READING, "range_min", "range_max", F.stack(F.lit(1), value).alias("value"))

@@ -29,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     result = ingest_traces(spark, options.root, options.label)
     print(f"{result.loaded} lines loaded, {result.rejected} rejected, {result.unknown_name} of unknown names")
+    if hidden := result.hidden.count():
+        print(f"{hidden} files were not read, because a name in their path starts with '_' or '.'")
     if options.command == "run":
         write_reports(spark, options.root, result.store.label)
     if options.archive:

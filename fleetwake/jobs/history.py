@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.samples import SAMPLE_COLUMNS, SAMPLE_SCHEMA
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import utc_date
-from fleetwake.operators.intervals import merge_partials
+from fleetwake.operators.grouping import merge_partials
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.versioned import VersionedTable
 

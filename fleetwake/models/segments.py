@@ -25,9 +25,8 @@ _GOOD_FIT = 0.5
 def usage_segments(timeline: DataFrame, segments: int = 4) -> DataFrame:
     """Each vehicle that has a measured trip, with its three features and a ``segment`` found by k-means."""
     usage = materialize(timeline.groupBy("vehicle_id").agg(*named(**_FEATURES)).where("avg_distance IS NOT NULL"))
-    vehicles, *moments = usage.selectExpr(
-        "count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES)
-    ).first()
+    mean_and_deviation = [f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES]
+    vehicles, *moments = usage.selectExpr("count(*)", *mean_and_deviation).first()
     # A feature that differs only by rounding is constant. Rounding the others keeps the order in
     # which sums were taken from reaching the result.
     scores = [

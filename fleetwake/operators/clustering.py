@@ -85,9 +85,8 @@ def _split(pairs: DataFrame, children: DataFrame, in_reach: str) -> DataFrame:
     """Replace each box of a pair by those of its children that are still in reach of the other."""
     for box in ("box_a", "box_b"):
         parents = pairs.withColumn("parent", F.col(f"{box}.id")).drop(box)
-        pairs = lookup_join(
-            children.withColumnRenamed("box", box), parents, ["parent"], condition=in_reach
-        ).drop("parent")
+        own = children.withColumnRenamed("box", box)
+        pairs = lookup_join(own, parents, ["parent"], condition=in_reach).drop("parent")
     return pairs
 
 

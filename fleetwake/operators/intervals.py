@@ -1,111 +1,20 @@
-"""Operators on periods: rows with a ``start_time`` and an ``end_time``."""
+"""Cut, stack and intersect periods: rows with a ``start_time`` and an ``end_time``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from enum import Enum
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import HOUR, MICROS
-from fleetwake.operators.sizing import broadcast_limit
+from fleetwake.functions.times import MICROS
+from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.period_index import Bounds
 from fleetwake.operators.windows import latest, running_sum, sliced_window
 from fleetwake.session import materialize
-from fleetwake.settings import MAX_BROADCAST_ENTRIES
 
-# A period that spans more bins than this is filed under bins that are this many times as wide.
-_WIDE = 1024
-
-_START = "unix_micros(start_time)"
-_BEFORE_END = "unix_micros(end_time) - 1"
-_FIRST_WHOLE_SECOND = f"{_START} + pmod(-{_START}, {MICROS})"
-_THROUGH_LAST_SECOND = f"unix_seconds(end_time) * {MICROS} + {MICROS - 1}"
-
-
-class Bounds(Enum):
-    """Which times belong to a period, as SQL for the first and the last microsecond.
-
-    ``WHOLE_SECONDS``: start <= the time cut to whole seconds <= end, so neighbours can share a time.
-    ``EXACT``: start <= time < end.
-    ``EITHER``: the times that belong by one rule or the other.
-    """
-
-    WHOLE_SECONDS = (_FIRST_WHOLE_SECOND, _THROUGH_LAST_SECOND)
-    EXACT = (_START, _BEFORE_END)
-    EITHER = (_START, f"if({_FIRST_WHOLE_SECOND} < {_THROUGH_LAST_SECOND}, {_THROUGH_LAST_SECOND}, {_BEFORE_END})")
-
-    def holds(self, time: str) -> str:
-        """SQL that tells whether a time belongs to the period in the same row."""
-        first, last = self.value
-        return f"unix_micros({time}) BETWEEN {first} AND {last}"
-
-
-class PeriodIndex:
-    """Closed periods, filed under the bins of time that they touch, to be matched with points.
-
-    A join on the keys alone would compare each of a vehicle's points with each of its periods. With
-    the bin in the join key, a point only meets the periods of its own hour. Very long periods, as
-    a wrong clock produces, are filed under wider bins so that they stay a few rows each.
-
-    Building the index materializes and measures the periods. That decides how to join.
-    """
-
-    def __init__(
-        self,
-        periods: DataFrame,
-        keys: Sequence[str],
-        bounds: Bounds = Bounds.WHOLE_SECONDS,
-        bin_seconds: int = HOUR,
-    ) -> None:
-        self.periods = materialize(periods)
-        self._keys, self._bounds = list(keys), bounds
-        first, last = bounds.value
-        narrow = bin_seconds * MICROS
-        wide = narrow * _WIDE
-        self._spans = (
-            self.periods.select("*", *named(_first=first, _last=last))
-            .where("_first <= _last")
-            .withColumn("_width", F.expr(f"if(_last - _first < {wide}L, {narrow}L, {wide}L)"))
-        )
-        bins = "_last div _width - _first div _width + 1"
-        entries, widest = self._spans.selectExpr(f"coalesce(sum({bins}), 0)", "max(_width)").first()
-        self._widths = [narrow, wide] if widest == wide else [narrow]
-        spark = periods.sparkSession
-        self._small = entries <= MAX_BROADCAST_ENTRIES.of(spark) and broadcast_limit(spark) > 0
-
-    def match(self, points: DataFrame, time: str, combine: Mapping[str, str] | None = None) -> DataFrame:
-        """One row per point and period that holds it, with the columns of both.
-
-        A small index is broadcast, and the points do not move. Otherwise they are shuffled by key
-        and bin. A caller that goes on to aggregate names in ``combine`` the function (``min``,
-        ``max`` or ``sum``) that merges each measure. Points that no period can tell apart are then
-        merged before the shuffle, which shrinks dense signals and any heap of copies to one row.
-        """
-        if combine and not self._small:
-            points = self._merge_alike(points, time, combine)
-        widths = ", ".join(f"{width}L" for width in self._widths)
-        width = f"explode(array({widths}))" if len(self._widths) > 1 else widths
-        probes = points.withColumn("_width", F.expr(width)).withColumn(
-            "_bin", F.expr(f"unix_micros({time}) div _width")
-        )
-        entries = self._spans.withColumn("_bin", F.expr("explode(sequence(_first div _width, _last div _width))"))
-        return (
-            probes.join(entries.hint("broadcast" if self._small else "merge"), [*self._keys, "_width", "_bin"])
-            .where(f"unix_micros({time}) BETWEEN _first AND _last")
-            .drop("_width", "_bin", "_first", "_last")
-        )
-
-    def _merge_alike(self, points: DataFrame, time: str, combine: Mapping[str, str]) -> DataFrame:
-        if self._bounds is Bounds.WHOLE_SECONDS:
-            points = points.withColumn(time, F.expr(f"timestamp_seconds(unix_seconds({time}))"))
-        return merge_partials(points, [name for name in points.columns if name not in combine], combine)
-
-
-def merge_partials(rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str]) -> DataFrame:
-    """Group by ``keys`` and merge each column in ``combine`` with the SQL function named for it."""
-    return rows.groupBy(*keys).agg(*named(**{name: f"{merge}({name})" for name, merge in combine.items()}))
+_PIECES_PER_BLOCK = 1024
 
 
 def split_periods(periods: DataFrame, seconds: int) -> DataFrame:
@@ -119,8 +28,8 @@ def split_periods(periods: DataFrame, seconds: int) -> DataFrame:
     # Two explodes keep each array short, however long a period is.
     return (
         periods.where("start_time < end_time")
-        .withColumn("_block", F.expr(f"explode(sequence({first}, {last}, {_WIDE}))"))
-        .withColumn("_bucket", F.expr(f"explode(sequence(_block, least(_block + {_WIDE - 1}, {last})))"))
+        .withColumn("_block", F.expr(f"explode(sequence({first}, {last}, {_PIECES_PER_BLOCK}))"))
+        .withColumn("_bucket", F.expr(f"explode(sequence(_block, least(_block + {_PIECES_PER_BLOCK - 1}, {last})))"))
         .select(
             *periods.columns,
             *named(

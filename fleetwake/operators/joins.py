@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.columns import ColumnOrName, as_column, named
+from fleetwake.functions.columns import ColumnOrName, as_column
 from fleetwake.operators.sizing import broadcast_limit, estimated_bytes
 
-_MAX_SALTS = 64
+_MAX_SALTS = 256
 
 # What all salted copies of a dimension together may add to the shuffle, per core of the cluster.
 _SALT_BYTES_PER_CORE = 16 * 2**20
@@ -35,12 +35,13 @@ def lookup_join(
         raise ValueError(f"a lookup follows the rows of the facts, which a {how!r} join does not")
     spark = facts.sparkSession
     size, cores = max(estimated_bytes(dimension), 1) * growth, spark.sparkContext.defaultParallelism
-    salts = min(_MAX_SALTS, cores, cores * _SALT_BYTES_PER_CORE // size)
+    salts = min(_MAX_SALTS, 4 * cores, cores * _SALT_BYTES_PER_CORE // size)
     if size <= broadcast_limit(spark):
         dimension = F.broadcast(dimension)
     elif salts > 1:
-        # The partition id separates even identical rows, and a retried task gets the same one.
-        facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+        # The partition id separates even identical rows. Unlike a random salt, this one survives a retry.
+        times = [name for name, kind in facts.dtypes if kind == "timestamp"]
+        facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), F.lit(salts)))
         dimension = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
         keys = [*keys, "_salt"]
     elif growth > 1:
@@ -51,16 +52,3 @@ def lookup_join(
     if condition is not None:
         matches &= as_column(condition)
     return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
-
-
-def regroup(pairs: DataFrame, original: DataFrame, **aggregates: ColumnOrName) -> DataFrame:
-    """Fold the rows that a join multiplied back into one per ``original`` row, with aggregates added.
-
-    The original rows must differ in a column that is no double. Doubles are carried along and not
-    grouped by: a mean that is recomputed after an executor's loss can differ in its last bit, and
-    as a shuffle key it would then send its row to another task.
-    """
-    doubles = [name for name, kind in original.dtypes if kind == "double"]
-    grouped = pairs.groupBy(*(name for name in original.columns if name not in doubles))
-    carried = {name: f"max({name})" for name in doubles}
-    return grouped.agg(*named(**carried, **aggregates)).select(*original.columns, *aggregates)

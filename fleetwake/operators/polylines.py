@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 METRES_PER_DEGREE = 111_195.0
 
 
-def simplify_lines(points: DataFrame, keys: Sequence[str], metres: float, leg_points: int = 2048) -> DataFrame:
+def simplify_lines(points: DataFrame, keys: Sequence[str], metres: float, leg_points: int = 1024) -> DataFrame:
     """Add ``kept`` to points that have a ``latitude``, a ``longitude`` and a ``point_no`` from 1.
 
     A dropped point is at most ``metres`` from the segment between its kept neighbours, measured in

@@ -34,9 +34,8 @@ def weekly_electric_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and electricity that each trip used, and their cost at the prices of the time."""
     data = FleetData(spark, data_dir)
-    return costs.trip_costs(
-        data.trips(*_CONSUMPTION), data.table("vehicles"), data.table("energy_prices")
-    ).drop("end_time")
+    costed = costs.trip_costs(data.trips(*_CONSUMPTION), data.table("vehicles"), data.table("energy_prices"))
+    return costed.drop("end_time")
 
 
 def refuelling_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +56,8 @@ def charging_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and money that each plug-in hybrid saved by driving on electricity."""
     data = FleetData(spark, data_dir)
-    return costs.fuel_savings(
-        data.samples(ODOMETER, ENGINE_STATUS), data.trips(*_CONSUMPTION), data.table("vehicles"), data.table(
-            "energy_prices"
-        )
-    )
+    samples, trips = data.samples(ODOMETER, ENGINE_STATUS), data.trips(*_CONSUMPTION)
+    return costs.fuel_savings(samples, trips, data.table("vehicles"), data.table("energy_prices"))
 
 
 def missed_fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,8 @@ def state_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_run_brackets(spark: SparkSession, data_dir: str, scope: Scope = _TEN_DAYS) -> DataFrame:
     """The periods with the ignition on run, as far as the samples of a time range show them."""
-    return brackets.signal_brackets(
-        FleetData(spark, data_dir).samples(IGNITION), IGNITION, "run", scope
-    ).select(*_BRACKET)
+    samples = FleetData(spark, data_dir).samples(IGNITION)
+    return brackets.signal_brackets(samples, IGNITION, "run", scope).select(*_BRACKET)
 
 
 def raw_state_brackets(

@@ -50,6 +50,10 @@ class Folder:
         absolute = F.regexp_replace(decode_uri("_metadata.file_path"), r"\A[^:]+:(//[^/]*)?", "")
         return self._decoded(F.substr(absolute, F.lit(len(self.path) + 2)))
 
+    def is_hidden(self, path: str) -> Column:
+        """Whether Spark's readers pass over the file at a path, because of a name on the way to it."""
+        return F.lit(False) if self.escaped else F.col(path).rlike("(?<![^/])[._]")
+
     def list_files(self, spark: SparkSession, under: str = "") -> DataFrame:
         """``rawpath``, ``size`` and ``uploaded_at`` of the files at any depth, empty and hidden ones too.
 
@@ -72,9 +76,8 @@ class Folder:
         blocks all over the cluster, and a file's own task only strings its blocks together.
         """
         text = "array_join(sort_array(collect_list(struct(line_no, line_text || '\\n' AS line))).line, '')"
-        blocks = lines.groupBy(
-            "rawpath", *named(block=f"coalesce(line_no div {block_lines}, 0)")
-        ).agg(*named(text=text))
+        block = F.expr(f"coalesce(line_no div {block_lines}, 0) AS block")
+        blocks = lines.groupBy("rawpath", block).agg(*named(text=text))
         by_file = blocks.repartition(lines.sparkSession.sparkContext.defaultParallelism, "rawpath")
         in_order = by_file.sortWithinPartitions("rawpath", "block").select(self._encoded(F.col("rawpath")), "text")
         in_order.foreachPartition(self.storage.write_files)

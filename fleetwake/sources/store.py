@@ -129,9 +129,9 @@ class ReportStore:
         columns = []
         for stored in StructType.fromDDL(table.schema):
             name = table.library_name(stored.name)
-            value = F.lit(None) if name in _OPTIONAL and name not in rows.columns else F.col(name)
-            columns.append(value.cast(stored.dataType.simpleString()).alias(stored.name))
-        writer = rows.select(columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            value = "NULL" if name in _OPTIONAL and name not in rows.columns else f"`{name}`"
+            columns.append(f"CAST({value} AS {stored.dataType.simpleString()}) AS `{stored.name}`")
+        writer = rows.selectExpr(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
         with file_settings(rows.sparkSession):
             writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
 

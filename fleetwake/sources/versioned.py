@@ -104,6 +104,6 @@ class VersionedTable:
 
     def _snapshot(self, version: int | None = None) -> _Snapshot:
         version = self.version if version is None else version
-        return _Snapshot(
-            **json.loads(self._folder.storage.read_text(f"versions/{version}"))
-        ) if version else _Snapshot()
+        if version == 0:
+            return _Snapshot()
+        return _Snapshot(**json.loads(self._folder.storage.read_text(f"versions/{version}")))

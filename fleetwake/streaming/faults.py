@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.samples import typed_samples, valid_events
 from fleetwake.analytics.vehicles import with_vehicle
 from fleetwake.catalog import CHARGE_STATUS
+from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, MICROS, micros_between, period_number
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.sources.folders import Folder
@@ -47,12 +48,8 @@ class ChargeFaultStream(TableStream):
 
     def _alerts(self, faults: DataFrame, charging: DataFrame) -> DataFrame:
         just_after = "timestamp_micros(unix_micros(event_time) + 1)"
-        found = asof_join(
-            faults, ["vehicle_id"], just_after, resumed=Lookup(charging, "event_time", "event_time", forward=True)
-        )
+        resumption = Lookup(charging, "event_time", "event_time", forward=True)
+        found = asof_join(faults, ["vehicle_id"], just_after, resumed=resumption)
         in_time = micros_between("event_time", "resumed") <= DAY * MICROS
-        return with_vehicle(found, self._vehicles, "fleet_id").select(
-            "vehicle_id", F.col("event_time").alias("fault_time"), "fleet_id", F.when(in_time, F.col("resumed")).alias(
-                "resumed_time"
-            )
-        )
+        alert = named(fault_time="event_time", fleet_id="fleet_id", resumed_time=F.when(in_time, F.col("resumed")))
+        return with_vehicle(found, self._vehicles, "fleet_id").select("vehicle_id", *alert)

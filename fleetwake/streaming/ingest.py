@@ -39,7 +39,8 @@ class TraceIngestStream(TableStream):
         With ``archive``, the files that were waiting at the start are then moved to ``digested/``.
         The saved progress, not that move, is what keeps a file from being read twice.
         """
-        consumed = waiting_uploads(self.spark, root) if archive else None
+        root = Folder.at(self.spark, root)
+        consumed = waiting_uploads(self.spark, root).where(~root.is_hidden("rawpath")) if archive else None
         with file_settings(self.spark):
             self.start(stream_trace_lines(self.spark, root, max_files_per_batch)).awaitTermination()
         if archive:

@@ -9,7 +9,7 @@ from fleetwake.analytics.samples import valid_events
 from fleetwake.catalog import IGNITION
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import MICROS, micros_between, period_number, utc_date
-from fleetwake.operators.intervals import merge_partials
+from fleetwake.operators.grouping import merge_partials
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 

@@ -11,7 +11,7 @@ from fleetwake.analytics.series import state_label
 from fleetwake.catalog import LATITUDE, LONGITUDE, NUMERIC_SIGNALS
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import floor_bucket, utc_date
-from fleetwake.operators.intervals import merge_partials
+from fleetwake.operators.grouping import merge_partials
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 

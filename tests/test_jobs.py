@@ -111,11 +111,14 @@ def test_an_interrupted_archive_is_finished_by_running_it_again(spark, root):
     assert archive_uploads(spark, str(root)).count() == 0
 
 
-def test_archiving_after_ingest_leaves_later_uploads_waiting(spark, root):
+def test_archiving_after_ingest_leaves_unread_uploads_waiting(spark, root):
+    upload(root, "_hidden.gz", CAR_B)
     result = ingest_traces(spark, str(root), "early")
     upload(root, "later.gz", CAR_B)
     archive_uploads(spark, str(root), result.uploads)
-    assert set(files_under(root / "ingest")) == {"car_b/first.gz.tmp", "car_b/later.gz"}
+    assert result.loaded == len(CAR_A + CAR_B)
+    assert tuples(result.hidden, "rawpath") == [("ingest/car_b/_hidden.gz",)]
+    assert set(files_under(root / "ingest")) == {"car_b/first.gz.tmp", "car_b/_hidden.gz", "car_b/later.gz"}
 
 
 def test_merging_an_upload_twice_changes_nothing_and_leaves_other_dates_alone(spark, tmp_path):

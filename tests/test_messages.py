@@ -62,9 +62,8 @@ def test_every_line_is_loaded_rejected_or_of_an_unknown_name(spark):
         message(name='"Odometer"', value='"abc"'): "unknown_name",
         **dict.fromkeys([good, f" {good}\r", message(name='"ignition_status"', value="3")], "loaded"),
     }
-    assert column_by_line(
-        classify_lines(lines_of(spark, expected)), "coalesce(reason, outcome)"
-    ) == list(expected.values())
+    classified = classify_lines(lines_of(spark, expected))
+    assert column_by_line(classified, "coalesce(reason, outcome)") == list(expected.values())
 
 
 def test_the_last_of_two_equal_keys_in_a_profile_counts(spark):

@@ -55,9 +55,8 @@ def test_trip_energy_beats_the_mean_without_looking_at_later_batteries(data, tim
     predictions = battery.predict_trip_energy(trips, vehicles, CUTOFF)
     found = predictions.toPandas()
     assert len(found) > 500 and (found.predicted_kwh >= 0).all()
-    error, error_of_mean = (found.actual_kwh - found.predicted_kwh).abs(), (
-        found.actual_kwh - found.actual_kwh.mean()
-    ).abs()
+    error = (found.actual_kwh - found.predicted_kwh).abs()
+    error_of_mean = (found.actual_kwh - found.actual_kwh.mean()).abs()
     assert error.mean() < 0.35 * error_of_mean.mean()
 
     blind = battery.predict_trip_energy(

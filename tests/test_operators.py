@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.components import connected_components
-from fleetwake.operators.intervals import Bounds, PeriodIndex, intersect_periods, peak_overlap, split_periods
+from fleetwake.operators.intervals import intersect_periods, peak_overlap, split_periods
 from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.reservoir import replay_reservoir
 from fleetwake.operators.runs import state_runs
@@ -108,10 +109,13 @@ def test_asof_join_looks_both_ways_and_keeps_every_row(spark):
     assert tuples(joined) == in_order(around(*row) for row in rows)
 
 
+@pytest.mark.parametrize("flapping", [False, True])
 @pytest.mark.parametrize("bounds", Bounds)
-def test_period_index_finds_each_pair_once(either_spark, bounds):
+def test_period_index_finds_each_pair_once(either_spark, bounds, flapping):
     draw = random.Random(4)
     periods = sorted(set(disjoint_periods(draw))) + [(0, 40 * HOUR, 3_000 * DAY), (99, -900 * DAY, HOUR)]
+    if flapping:
+        periods += [(40, start / 2, (start + 1) / 2) for start in range(-300, 300)] + [(40, 800, 1_000)]
     points = [(draw.choice([99, *range(41)]), draw.choice([*INSTANTS, 2_000 * DAY]), 1) for _ in range(2_000)]
 
     def holds(start, end, time):

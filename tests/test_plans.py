@@ -11,8 +11,8 @@ from fleetwake.analytics import brackets, reports, series
 from fleetwake.analytics.samples import Scope, consecutive_values
 from fleetwake.catalog import IGNITION, ODOMETER, VEHICLE_SPEED
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.operators.intervals import PeriodIndex
 from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.plans.inputs import FleetData
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 from fleetwake.sources.store import SIGNALS, ReportStore
@@ -99,4 +99,4 @@ def test_the_series_of_one_vehicle_is_spread_over_the_tasks(one_vehicle):
 
 def test_a_hot_join_key_is_salted(one_vehicle):
     register = one_vehicle.sparkSession.range(3).selectExpr("'bus' || id AS vehicle_id", "id AS fleet_id")
-    assert largest_share(lookup_join(one_vehicle, register, ["vehicle_id"])) <= 0.5
+    assert largest_share(lookup_join(one_vehicle, register, ["vehicle_id"])) < 0.3

@@ -11,7 +11,7 @@ from fleetwake.analytics.samples import Scope
 from fleetwake.catalog import BATTERY_SOC, FUEL_LEVEL, IGNITION, ODOMETER, VEHICLE_SPEED, IntegerSignal, StringSignal
 from fleetwake.functions.geo import position_label
 from fleetwake.functions.times import epoch_micros
-from fleetwake.operators.intervals import Bounds
+from fleetwake.operators.period_index import Bounds
 from tests.rows import BASE, EVENT_SCHEMA, frame, readings, samples_of, tuples
 from tests.two_cars import CAR_A, CAR_B, STOPS, TRIPS
 
@@ -83,9 +83,8 @@ def test_one_sample_has_no_spread(samples):
 
 def test_integer_signals_are_numeric_too(spark):
     seats = IntegerSignal("Seats", ("seats",))
-    assert tuples(
-        series.statistic(samples_of(spark, readings("car", seats="0=1 1=2"), [seats]), seats, "AVG")
-    ) == [("car", 1.5)]
+    samples = samples_of(spark, readings("car", seats="0=1 1=2"), [seats])
+    assert tuples(series.statistic(samples, seats, "AVG")) == [("car", 1.5)]
 
 
 def test_questions_without_an_answer_are_refused(samples):
@@ -106,16 +105,14 @@ def test_values_of_any_type_can_be_counted(spark, samples):
     assert tuples(series.count_value(samples, IGNITION, 0)) == [("car a+1", 0), ("car_b", 1)]
     assert tuples(series.count_value(samples, VEHICLE_SPEED, 60, Scope("car_b"))) == [("car_b", 0)]
     note = StringSignal("Note", ("note",))
-    assert tuples(
-        series.count_value(samples_of(spark, readings("car", note="0=a 1=A"), [note]), note, "a")
-    ) == [("car", 1)]
+    notes = samples_of(spark, readings("car", note="0=a 1=A"), [note])
+    assert tuples(series.count_value(notes, note, "a")) == [("car", 1)]
 
 
 @pytest.mark.parametrize("order, values", [("ASC", [500, 500.5, 502]), ("DESC", [502, 500.5, 500])])
 def test_a_series_comes_in_the_order_asked_for(samples, order, values):
-    assert [
-        row.number_value for row in series.ordered_series(samples, ODOMETER, Scope("car_b"), order).collect()
-    ] == values
+    rows = series.ordered_series(samples, ODOMETER, Scope("car_b"), order).collect()
+    assert [row.number_value for row in rows] == values
 
 
 def test_buckets_lie_around_their_time_or_after_it(spark):

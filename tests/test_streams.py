@@ -107,9 +107,8 @@ def test_each_trace_file_is_ingested_once(spark, tmp_path):
     def catch_up(**options):
         stream = TraceIngestStream(spark, str(tmp_path / "stream"))
         stream.catch_up(str(root), **options)
-        return tuples(stream.result().groupBy("rawpath").count()), tuples(
-            stream.quarantine.read(), "line_text", "reason"
-        )
+        per_file = stream.result().groupBy("rawpath").count()
+        return tuples(per_file), tuples(stream.quarantine.read(), "line_text", "reason")
 
     # The extra line is a made-up corrupt one.
     upload(root, "a.gz", CAR_A, ["{}"])
