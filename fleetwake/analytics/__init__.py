@@ -1 +1,13 @@
-"""The fleet analyses, as functions from DataFrames to DataFrames. None of them names a path."""
+"""The fleet analyses, as functions from DataFrames to DataFrames. None of them names a path.
+
+Arguments are named for what they hold:
+
+- ``events`` and ``samples``: the results of ``samples.valid_events`` and ``samples.typed_samples``.
+  A label's stored Signals table also serves as ``samples``, and each signal is then read on its own.
+- ``trips``, ``stops`` and ``timeline``: the results of the functions of those names in ``reports``.
+  They need only the measures that the analysis uses; the queries in ``plans`` show which.
+- ``vehicles``, ``stations``, ``reports``, ``prices`` and ``bands``: tables as in ``sources.tables``.
+
+Most functions are lazy. Those that match samples with periods, or need a result twice, compute a
+small part of their work when called and keep it in the shared scratch space.
+"""

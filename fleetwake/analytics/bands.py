@@ -18,10 +18,23 @@ from fleetwake.functions.times import HOUR, MICROS, MINUTE, micros_between
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.windows import following, sliced_window
 
+# Values are binned by their sign and power of two, up to this power.
+_TOP_POWER = 20
+
 
 def join_bands(values: DataFrame, bands: DataFrame) -> DataFrame:
-    """One row per band that holds the ``value`` of a row of the same ``signal_name``."""
-    return lookup_join(values, bands, ["signal_name"], condition="value BETWEEN min_value AND max_value")
+    """One row per band that holds the ``value`` of a row of the same ``signal_name``.
+
+    A band is filed under every magnitude that it spans, so a value only meets the bands of its own.
+    """
+    spanned = F.explode(F.sequence(_magnitude("min_value"), _magnitude("max_value")))
+    return lookup_join(
+        values.withColumn("_magnitude", _magnitude("value")),
+        bands.where("min_value <= max_value").withColumn("_magnitude", spanned),
+        ["signal_name", "_magnitude"],
+        condition="value BETWEEN min_value AND max_value",
+        growth=2 * _TOP_POWER + 1,
+    ).drop("_magnitude")
 
 
 def band_counts(samples: DataFrame, bands: DataFrame, signals: Sequence[Signal] = NUMERIC_SIGNALS) -> DataFrame:
@@ -59,3 +72,7 @@ def speed_band_time(samples: DataFrame, bands: DataFrame, max_hold_seconds: int
         avg_speed="try_divide(sum(value * micros), sum(micros))",
     )
     return join_bands(held, bands).groupBy("vehicle_id", "band_id", "band_name").agg(*measures)
+
+
+def _magnitude(number: str) -> Column:
+    return F.expr(f"floor(sign({number}) * least(log2(1 + abs({number})), {_TOP_POWER}))")

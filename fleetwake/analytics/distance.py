@@ -95,7 +95,7 @@ def weekly_electric_share(split: DataFrame, vehicles: DataFrame) -> DataFrame:
     weeks = (
         with_fleet(split, vehicles)
         .groupBy("fleet_id", utc_week("start_time").alias("week_start"))
-        .agg(*named(trips="count(*)", all_electric_trips="count_if(electric_share = 1)", **sums))
+        .agg(*named(trips="count(*)", all_electric_trips="count_if(electric_km > 0 AND fuel_km = 0)", **sums))
     )
     return weeks.withColumn("electric_share", F.expr(_ELECTRIC_SHARE))
 

@@ -31,10 +31,13 @@ def infrastructure_gaps(opportunities: DataFrame) -> DataFrame:
     advised = cells.selectExpr(
         "*",
         "if(station_fault_stops > no_station_stops, 'repair', 'build') AS advice",
-        "struct(-(no_station_stops + station_fault_stops), -vehicle_count) AS need",
+        "struct(-(no_station_stops + station_fault_stops) AS stops, -vehicle_count AS vehicles) AS need",
     )
-    # The ranking spans all cells, so it is sliced: by need and, within one need, by latitude.
-    slices = "struct(need, floor(cell_lat / 64))"
+    # The ranking spans all cells, so it is sliced. Busy cells are few and go by the magnitude of their
+    # stops. The many quiet ones tie on their counts, and go by those and by latitude.
+    slices = """if(need.stops < -16,
+                   array(-16 - ceil(8 * log2(-need.stops))),
+                   array(need.stops, need.vehicles, floor(cell_lat / 64)))"""
     return sliced_window(materialize(advised), [], ["need", *_CELL], slices, need_rank=running_sum("1L")).drop("need")
 
 

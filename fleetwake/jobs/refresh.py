@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fleetwake.analytics import reports
 from fleetwake.analytics.samples import Scope, of_signals
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import END_OF_CALENDAR, MICROS, utc_date
+from fleetwake.functions.times import END_OF_CALENDAR, EPOCH, MICROS, time_literal, utc_date
 from fleetwake.operators.joins import lookup_join
-from fleetwake.session import materialize
+from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.store import TRIPS
 from fleetwake.sources.versioned import VersionedTable
@@ -34,6 +34,7 @@ def refresh_periods(
     history_since: Callable[[date], DataFrame],
     build: Callable[[DataFrame], DataFrame],
     batch_id: int | None = None,
+    origins: DataFrame | None = None,
 ) -> None:
     """Bring a table of periods, partitioned by the date of their end, up to date with new samples.
 
@@ -41,8 +42,11 @@ def refresh_periods(
     samples into periods. Only part of each vehicle's past is built again: from the end of its last
     stored period before the arrivals to the end of its first one after them. No arrival can move
     those two ends, so everything outside them stands.
+
+    A vehicle without an earlier period is built from the beginning. ``origins``, each vehicle's
+    ``first_ignition``, says when that was, which saves searching the whole history for it.
     """
-    spans = materialize(_unsettled_spans(table.read(), arrivals))
+    spans = scratch_table(_unsettled_spans(table.read(), arrivals, origins))
     read_from, first_day, last_day = spans.select(
         F.min(utc_date("settled_until")), F.min(utc_date("first_new")), F.max(utc_date("settled_from"))
     ).first()
@@ -59,11 +63,15 @@ def refresh_periods(
     table.replace(standing.unionByName(fresh), affected, batch_id)
 
 
-def _unsettled_spans(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _unsettled_spans(stored: DataFrame, arrivals: DataFrame, origins: DataFrame | None) -> DataFrame:
     """Per vehicle with arrivals: their first second, and the ends of the stored periods on either side."""
     news = arrivals.groupBy("vehicle_id").agg(
         *named(first_new="timestamp_seconds(min(unix_seconds(event_time)))", last_new="max(event_time)")
     )
+    if origins is None:
+        news = news.withColumn("first_ignition", time_literal(EPOCH))
+    else:
+        news = news.join(origins, "vehicle_id")
     around = lookup_join(stored.select("vehicle_id", "start_time", "end_time"), news, ["vehicle_id"])
     end_of_time = f"timestamp_micros({END_OF_CALENDAR * MICROS - 1})"
     return (
@@ -71,7 +79,7 @@ def _unsettled_spans(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         .groupBy("vehicle_id", "first_new", "last_new")
         .agg(
             *named(
-                settled_until="coalesce(max(end_time) FILTER (WHERE end_time < first_new), timestamp_seconds(0))",
+                settled_until="coalesce(max(end_time) FILTER (WHERE end_time < first_new), min(first_ignition))",
                 settled_from=f"coalesce(min(end_time) FILTER (WHERE start_time > last_new), {end_of_time})",
             )
         )

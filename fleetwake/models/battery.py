@@ -17,9 +17,11 @@ from fleetwake.session import materialize
 _ALL_ELECTRIC = """distance IS NOT NULL AND speed_avg IS NOT NULL AND battery_soc_delta IS NOT NULL
                    AND coalesce(fuel_consumed, 0) = 0"""
 
-# Sensors fail, so speed is held to what is possible and distance to what that speed allows.
+# Sensors fail. An impossible odometer distance gives way to what speed and time imply, and any
+# other is held to three times that.
 _SPEED = "least(greatest(speed_avg, 0D), 160D)"
-_KILOMETRES = f"least(distance, 3 * {_SPEED} * duration / 60 + 1)"
+_IMPLIED_KM = f"{_SPEED} * duration / 60"
+_KILOMETRES = f"if(distance > 160 * duration / 60, {_IMPLIED_KM}, least(distance, 3 * {_IMPLIED_KM} + 1))"
 
 # Rolling resistance grows with distance, and air drag also with the square of the speed.
 _FEATURES = f"array({_KILOMETRES}, {_KILOMETRES} * pow({_SPEED} / 100, 2))"
@@ -34,8 +36,9 @@ _MIN_SOC_SPREAD = 5.0001
 def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant) -> DataFrame:
     """Learn from the all-electric trips that start before ``cutoff``, and predict the kWh of the later ones.
 
-    A linear regression over the whole fleet gives the energy by distance and speed. Each vehicle
-    then gets a factor for how far it lay above or below that, which is 1 for a vehicle not yet seen.
+    A linear regression over the whole fleet gives the energy by distance and speed; long trips
+    scatter more and so weigh less. Each vehicle then gets a factor for how far it lay above or
+    below that, which is 1 for a vehicle not yet seen.
     """
     electric = materialize(
         of_vehicles(trips.where(_ALL_ELECTRIC), plug_in(vehicles), "battery_kwh").select(
@@ -45,6 +48,7 @@ def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant)
             *named(
                 actual_kwh="battery_soc_delta / 100 * battery_kwh",
                 label="least(battery_soc_delta, 100D) / 100 * battery_kwh",
+                weight=f"1 / ({_KILOMETRES} + 2)",
                 features=array_to_vector(F.expr(_FEATURES)),
             ),
         )
@@ -54,7 +58,7 @@ def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant)
     if past.isEmpty():
         return later.selectExpr("vehicle_id", "start_time", "actual_kwh", "0D AS predicted_kwh")
 
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(past)
+    model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(past)
     factor = f"(sum(label) + {_PRIOR_KWH}D) / (sum(greatest(prediction, 0D)) + {_PRIOR_KWH}D)"
     factors = model.transform(past).groupBy("vehicle_id").agg(*named(factor=factor))
     predicted = "round(least(greatest(prediction, 0D) * coalesce(factor, 1D), battery_kwh), 6) AS predicted_kwh"

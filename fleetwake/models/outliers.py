@@ -12,7 +12,7 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.values import finite
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.quantiles import quantile, rank_values
-from fleetwake.session import materialize
+from fleetwake.session import materialize, scratch_table
 
 # The trip measures that the indicators need.
 MEASURES = ("distance", "speed_avg", "speed_max", "fuel_consumed", "battery_soc_delta")
@@ -97,7 +97,8 @@ def _with_norms(values: DataFrame, min_trips: int) -> DataFrame:
     spread = (quantile("observed", 0.75) - quantile("observed", 0.25)) / _QUARTILE_RANGE
     norm = F.struct(*named(typical=quantile("observed", 0.5), spread=spread))
     keys = ["profile_file", "indicator"]
-    norms = materialize(rank_values(twice, keys, "observed").groupBy(*keys).agg(*named(trips="sum(copies)", norm=norm)))
+    ranked = rank_values(twice, keys, "observed")
+    norms = scratch_table(ranked.groupBy(*keys).agg(*named(trips="sum(copies)", norm=norm)))
 
     own = norms.where(f"trips >= {min_trips}").selectExpr(*keys, "norm AS own")
     shared = norms.where("profile_file IS NULL").selectExpr("indicator", "norm AS shared")

@@ -87,8 +87,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write the rows to the scratch space and return a scan of them.
 
-    Unlike a checkpoint, a table forgets the size estimate of the plan behind it. Loops of joins
-    need that, because their estimates multiply with every pass.
+    A checkpoint keeps the size estimate of the plan behind it, while a table has its true size.
+    That lets a small result be broadcast, and keeps estimates from multiplying in a loop of joins.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)

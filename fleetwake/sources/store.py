@@ -19,8 +19,10 @@ from fleetwake.catalog import Signal
 from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 
+# The form of a default label, and what precedes a label in the name of its folder.
 LABEL_FORMAT = "%Y%m%d%H%M"
 _FOLDER_PREFIX = "Report_"
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
@@ -65,6 +67,7 @@ def _require_plain(name: str, what: str) -> None:
         raise ValueError(f"a {what} is made of letters, digits, '_', '.' and '-', which {name!r} is not")
 
 
+# The tables of a label, with the names, order and types in which their columns are stored.
 RAW_EVENTS = Table(
     "RawEvents",
     "VehicleID string, EventTime timestamp, Signal string, Value string",

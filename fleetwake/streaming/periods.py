@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwake.analytics import reports
-from fleetwake.analytics.samples import SAMPLE_SCHEMA, typed_samples, valid_events
+from fleetwake.analytics.samples import SAMPLE_SCHEMA, of_signals, typed_samples, valid_events
+from fleetwake.catalog import IGNITION
+from fleetwake.functions.columns import named
 from fleetwake.functions.times import utc_date
 from fleetwake.jobs.refresh import refresh_periods
+from fleetwake.operators.grouping import merge_partials
+from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 
@@ -31,6 +36,7 @@ class TripsAndStopsStream(TableStream):
     def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         super().__init__(spark, location)
         self.history = self._table("samples", SAMPLE_SCHEMA, utc_date("event_time"))
+        self.origins = self._table("origins", "vehicle_id string, first_ignition timestamp", F.lit(0))
         self.table = self._table("periods", _SCHEMA, utc_date("end_time"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -38,7 +44,14 @@ class TripsAndStopsStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch, batch_id)
-        refresh_periods(self.table, batch, self._history_since, _periods, batch_id)
+        # Of all the batch's samples, only each series' first and last time matter from here on.
+        extent = batch.groupBy("vehicle_id", "signal_name").agg(*named(ends="array(min(event_time), max(event_time))"))
+        arrivals = materialize(extent.selectExpr("vehicle_id", "signal_name", "explode(ends) AS event_time"))
+
+        ignitions = of_signals(arrivals, IGNITION).selectExpr("vehicle_id", "event_time AS first_ignition")
+        earliest = merge_partials(self.origins.read().union(ignitions), ["vehicle_id"], {"first_ignition": "min"})
+        self.origins.replace(earliest, batch_id=batch_id)
+        refresh_periods(self.table, arrivals, self._history_since, _periods, batch_id, self.origins.read())
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -73,6 +73,7 @@ def _sorted(table: pa.Table) -> pa.Table:
         else:
             columns[name] = column
     exact = {name: column for name, column in columns.items() if not pa.types.is_floating(column.type)}
-    rough = {name: pc.round(column, 7) for name, column in columns.items() if name not in exact}
+    with np.errstate(over="ignore"):
+        rough = {name: column.to_numpy().round(7) for name, column in columns.items() if name not in exact}
     keys = pa.table(exact | rough)
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -50,11 +50,12 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 
 class Fleet:
-    """A folder of tables. Each query runs on it once, several at a time, and its result is kept."""
+    """A folder of tables. Each query runs on it once, several at a time, and its result and plan are kept."""
 
     def __init__(self, name: str, spark: SparkSession, data_dir: str, pool: ThreadPoolExecutor) -> None:
         self.name, self.spark, self.data_dir = name, spark, data_dir
         self._pool, self._queries = pool, all_queries()
+        self.plans: dict[str, str] = {}
         self._runs: dict[str, Future[pa.Table]] = {}
 
     def start(self, name: str) -> Future[pa.Table]:
@@ -74,7 +75,9 @@ class Fleet:
         return to_frame(run_plain_sql(name, self.data_dir))
 
     def _run(self, name: str) -> pa.Table:
-        return self._queries[name](self.spark, self.data_dir).toArrow()
+        rows = self._queries[name](self.spark, self.data_dir)
+        self.plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return rows.toArrow()
 
 
 @pytest.fixture(scope="session")

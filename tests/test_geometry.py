@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleetwake.analytics.outages import with_working_stations
-from fleetwake.analytics.siting import new_station_sites
+from fleetwake.analytics.siting import infrastructure_gaps, new_station_sites
 from fleetwake.operators.clustering import cluster_positions
 from fleetwake.operators.polylines import simplify_lines
 from fleetwake.operators.spatial import join_nearby
@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.rows import frame, in_order, tuples
 
 POSITIONS = "id int, latitude double, longitude double"
+OPPORTUNITIES = "vehicle_id string, outcome string, latitude double, longitude double"
 CENTRES = [(0.0, 0.0), (48.1, 11.6), (-16.8, 180.0), (89.9, -70.0)]
 
 
@@ -115,11 +116,26 @@ def test_a_long_line_is_cut_into_legs_and_stays_faithful(spark):
     assert kept.sum() <= brute_force.fewest_points(route, 50) + 2 * 3
 
 
+def test_gaps_are_ranked_across_busy_and_quiet_cells(spark):
+    random = np.random.default_rng(6)
+    cells = [(north * 50, east) for north in range(-5, 5) for east in range(8)]
+    visitors = {cell: random.integers(0, 4, random.choice([1, 2, 15, 16, 17, 18, 40, 41])) for cell in cells}
+    stops = [
+        (str(vehicle), "no_station", (north + 0.5) / 100, (east + 0.5) / 100, 60.0)
+        for (north, east), vehicles in visitors.items()
+        for vehicle in vehicles
+    ]
+    ranked = infrastructure_gaps(frame(spark, stops, f"{OPPORTUNITIES}, duration double"))
+    by_need = sorted(cells, key=lambda cell: (-len(visitors[cell]), -len(set(visitors[cell])), cell))
+    expected = [(rank, *cell) for rank, cell in enumerate(by_need, 1)]
+    assert tuples(ranked, "need_rank", "cell_lat", "cell_lon") == expected
+
+
 def test_the_shortlist_of_sites_loses_nothing_in_a_large_fleet(spark):
     random = np.random.default_rng(4)
     cells = [tuple(cell) for cell in random.normal(0, 6, (900, 2)).round().astype(int).tolist()]
     assert len(set(cells)) > 101
     stops = [("car", "no_station", (north + 0.5) / 100, (east + 0.5) / 100) for north, east in cells]
-    opportunities = frame(spark, stops, "vehicle_id string, outcome string, latitude double, longitude double")
+    opportunities = frame(spark, stops, OPPORTUNITIES)
     sites = new_station_sites(opportunities, frame(spark, [("car", 1)], "vehicle_id string, fleet_id bigint"))
     assert tuples(sites.drop("fleet_id")) == list(brute_force.greedy_sites(cells, 5))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,7 @@ def test_query(fleets, tables, name):
     elif tables == "empty":
         assert result.num_rows == 0
     assert result.num_rows or tables == "empty", "these tables should give every query something to return"
+    assert not re.search("NestedLoopJoin|CartesianProduct|BatchEvalPython", fleet.plans[name])
 
 
 def test_file_locations_end_with_their_path(fleet):

@@ -14,7 +14,7 @@ from fleetwake.streaming.periods import TripsAndStopsStream
 from fleetwake.streaming.replay import stream_raw_events
 from fleetwake.streaming.sessions import LoggerSessionStream
 from fleetwake.streaming.summaries import GpsTraceStream, VehicleStateStream, WindowStatisticsStream
-from tests.rows import EVENT_SCHEMA, frame, readings, tuples
+from tests.rows import EVENT_SCHEMA, frame, readings, samples_of, tuples
 from tests.two_cars import CAR_A, CAR_B, upload
 
 DAY = 86_400
@@ -101,6 +101,32 @@ def test_a_late_delivery_is_applied_once_despite_a_failure(spark, tmp_path, make
     assert catch_up(make(spark, location)) == after_second
 
 
+def test_new_readings_and_new_vehicles_leave_the_settled_past_unread(spark, tmp_path):
+    stream, asked_from = TripsAndStopsStream(spark, str(tmp_path)), []
+    past = readings("car", ignition_status=f"0=run 10=off {5 * DAY}=run") + readings("trailer", odometer="0=1")
+    stream.apply(samples_of(spark, past), 0)
+
+    read = stream.history.read
+    stream.history.read = lambda wanted: asked_from.append(wanted) or read(wanted)
+    news = [(name, 6 * DAY, "ignition_status", "off") for name in ("car", "new")]
+    stream.apply(samples_of(spark, news + readings("trailer", odometer=f"{6 * DAY}=2")), 1)
+
+    assert [(wanted("2024-03-08"), wanted("2024-03-09")) for wanted in asked_from] == [(False, True)]
+    assert tuples(stream.result(), "start_time", "end_time") == [(0, 10), (10, 5 * DAY), (5 * DAY, 6 * DAY)]
+
+
+def test_a_stream_can_keep_running(spark, tmp_path):
+    inbox, stream = tmp_path / "inbox", DistinctEventsStream(spark, str(tmp_path / "stream"))
+    inbox.mkdir()
+    query = stream.start(stream_raw_events(spark, str(inbox)), every="1 second")
+    try:
+        frame(spark, readings("car", odometer="0=1 0=1"), EVENT_SCHEMA).coalesce(1).write.parquet(str(inbox / "first"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(stream.result()) == [("car", 0, "odometer", "1")]
+
+
 def test_each_trace_file_is_ingested_once(spark, tmp_path):
     root = tmp_path / "uploads"
 
