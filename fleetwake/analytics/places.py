@@ -10,7 +10,7 @@ from fleetwake.functions.geo import cell_index, is_valid_position, metres_betwee
 from fleetwake.functions.times import HOUR, MICROS, micros_between
 from fleetwake.operators.clustering import cluster_positions
 from fleetwake.operators.joins import lookup_join
-from fleetwake.session import materialize
+from fleetwake.session import scratch_table
 
 
 def cell_columns(latitude: str = "latitude", longitude: str = "longitude", prefix: str = "") -> list[Column]:
@@ -75,7 +75,7 @@ def destinations(stops: DataFrame, metres: float = 50.0) -> DataFrame:
     A destination is named after its earliest stop.
     """
     located = stops.where(is_valid_position()).select("vehicle_id", "start_time", "charged", "latitude", "longitude")
-    clustered = materialize(cluster_positions(located, metres))
+    clustered = scratch_table(cluster_positions(located, metres))
     by_vehicle = clustered.groupBy("cluster", "vehicle_id").agg(
         *named(stops="count(*)", charged_stops="count_if(charged)", first_start="min(start_time)")
     )

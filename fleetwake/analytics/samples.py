@@ -7,8 +7,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.catalog import BUILT_IN, EnumSignal, FloatSignal, Signal
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import EARLIEST_EVENT_TIME, MICROS, Instant, epoch_micros, micros_literal
-from fleetwake.operators.joins import lookup_join
+from fleetwake.functions.times import EARLIEST_EVENT_TIME, MICROS, Instant, epoch_micros, micros_literal, utc_date
 from fleetwake.operators.windows import previous, sliced_window
 
 SAMPLE_KEYS = ["vehicle_id", "signal_name", "event_time"]
@@ -41,13 +41,14 @@ class Scope:
         """The rows in scope. Unless ``exact``, times are cut to whole seconds before comparing."""
         grain = 1 if exact else MICROS
         if self.begin is not None:
-            first = -(-epoch_micros(self.begin) // grain) * grain
-            rows = rows.where(F.col("event_time") >= micros_literal(first))
+            first = micros_literal(-(-epoch_micros(self.begin) // grain) * grain)
+            rows = _bounded(rows, operator.ge, first)
         if self.end is not None:
-            beyond = (epoch_micros(self.end) // grain + 1) * grain
-            rows = rows.where(F.col("event_time") < micros_literal(beyond))
+            last = micros_literal((epoch_micros(self.end) // grain + 1) * grain - 1)
+            rows = _bounded(rows, operator.le, last)
         if isinstance(self.vehicles, DataFrame):
-            return lookup_join(rows, self.vehicles.select("vehicle_id"), ["vehicle_id"], "left_semi")
+            # A plain join, because a salt would keep later filters on the signal from reaching the scan.
+            return rows.join(self.vehicles, "vehicle_id", "left_semi")
         return rows if self.vehicles is None else rows.where(F.col("vehicle_id").isin(self._ids()))
 
     def preselect(self, rows: DataFrame) -> DataFrame:
@@ -147,6 +148,13 @@ def value_of(signal: Signal) -> Column:
     return F.when(F.col("signal_name") == signal.name, F.col(signal.value_column))
 
 
+def _bounded(rows: DataFrame, compare: Callable[[Column, Column], Column], bound: Column) -> DataFrame:
+    """Bound the event time, and with it the ``event_date`` of samples that are stored by date."""
+    if "event_date" in rows.columns:
+        rows = rows.where(compare(F.col("event_date"), utc_date(bound)))
+    return rows.where(compare(F.col("event_time"), bound))
+
+
 def _signal_of_wire_name(signals: Sequence[Signal]) -> Column:
     fed = defaultdict(list)
     for signal in signals:

@@ -6,36 +6,48 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from fleetwake.jobs.archive import archive_uploads
+from fleetwake.jobs.archive import archive_uploads, close_label
 from fleetwake.jobs.ingest import ingest_traces
 from fleetwake.jobs.reports import write_reports
 from fleetwake.plans import all_queries
 from fleetwake.session import build_session
+from fleetwake.sources.store import ARCHIVED_FILES, ReportStore
 from fleetwake.streaming.ingest import TraceIngestStream
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         options.action(build_session(options.master), options)
+    except (AnalysisException, ValueError) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = ingest_traces(spark, options.root, options.label)
+    store = ReportStore(spark, options.root, options.label)
+    if options.archive and store.has(ARCHIVED_FILES):
+        close_label(spark, options.root, store.label)
+        print(f"label {store.label} was complete already; new files need a new label")
+        return
+
+    result = ingest_traces(spark, options.root, store.label, by_date=options.by_date)
     print(f"{result.loaded} lines loaded, {result.rejected} rejected, {result.unknown_name} of unknown names")
     if hidden := result.hidden.count():
         print(f"{hidden} files were not read, because a name in their path starts with '_' or '.'")
     if options.command == "run":
-        write_reports(spark, options.root, result.store.label)
+        write_reports(spark, options.root, store.label)
     if options.archive:
-        archive_uploads(spark, options.root, result.uploads)
-    print(f"tables are in {result.store.folder}")
+        close_label(spark, options.root, store.label, result.uploads)
+    print(f"tables are in {store.folder}")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         jobs[name].set_defaults(action=action)
     for name in ("ingest", "run"):
         jobs[name].add_argument("--label", help="the report label; by default the current UTC minute")
+        jobs[name].add_argument("--by-date", action="store_true", help="also partition each signal's table by date")
     for name in ("ingest", "run", "catch-up"):
         jobs[name].add_argument("--archive", action="store_true", help="move the files to digested/ afterwards")
     jobs["report"].add_argument("--label", required=True, help="the label of an earlier ingest")

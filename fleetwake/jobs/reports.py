@@ -42,7 +42,7 @@ def write_snapshot(
 ) -> ReportStore:
     """Store samples under a label and report on them, for the given vehicles or for all that occur."""
     store = ReportStore(samples.sparkSession, root, label)
-    store.write(SIGNALS, samples)
+    store.write_signals(samples)
     store.write(VEHICLE_IDS, distinct_vehicles(store.read(SIGNALS)) if vehicles is None else vehicles)
     return write_reports(samples.sparkSession, root, label)
 

@@ -20,7 +20,7 @@ from fleetwake.functions.geo import EARTH_RADIUS_METRES, cartesian
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.spatial import CUBE, spread_over_cubes
-from fleetwake.session import materialize, scratch_table
+from fleetwake.session import scratch_table
 
 _AXES = ("_x", "_y", "_z")
 
@@ -36,7 +36,8 @@ def cluster_positions(points: DataFrame, metres: float, max_direct_pairs: int =
     """
     chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
     side = chord / math.sqrt(3) * 0.999
-    placed = materialize(points.withColumns(dict(zip(_AXES, cartesian()))).withColumn("_cube", F.expr(_box_id(side))))
+    in_space = points.withColumns(dict(zip(_AXES, cartesian())))
+    placed = scratch_table(in_space.withColumn("_cube", F.expr(_box_id(side))))
     links = _touching_cubes(placed.select(*_AXES).distinct(), side, chord, max_direct_pairs)
     components = connected_components(scratch_table(links)).toDF("_cube", "cluster")
     labelled = lookup_join(placed, components, ["_cube"], "left")
@@ -48,7 +49,7 @@ def _touching_cubes(places: DataFrame, side: float, chord: float, max_direct_pai
     in_reach, linked = _within(_box_gap, chord), _within(_sample_gap, chord)
     pairs, links = _neighbouring_cubes(_boxes(places, side, side)), []
     while True:
-        judged = materialize(pairs.where(in_reach).withColumn("linked", F.expr(linked)))
+        judged = scratch_table(pairs.where(in_reach).withColumn("linked", F.expr(linked)))
         links.append(judged.where("linked").select("a", "b").distinct())
         unsettled = judged.join(links[-1], ["a", "b"], "left_anti").drop("linked")
         most = unsettled.selectExpr("max(double(box_a.places) * box_b.places)").first()[0]

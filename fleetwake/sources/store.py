@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.catalog import Signal
+from fleetwake.functions.times import utc_date
 from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 
@@ -81,6 +82,7 @@ SIGNALS = Table(
     {"Signal": "signal_name"},
     partition_by=("Signal",),
 )
+_SIGNALS_BY_DATE = replace(SIGNALS, schema=f"{SIGNALS.schema}, EventDate date", partition_by=("Signal", "EventDate"))
 REJECTED_LINES = Table(
     "RejectedLines", "Rawpath string, LineNo bigint, VehicleID string, LineText string, Reason string"
 )
@@ -92,6 +94,7 @@ PROFILE_SIGNALS = Table(
 REJECTED_READINGS = Table(
     "RejectedReadings", "VehicleID string, EventTime timestamp, SignalName string, ValueType string, RawValue string"
 )
+ARCHIVED_FILES = Table("ArchivedFiles", "Rawpath string, Size bigint, UploadedAt timestamp")
 VEHICLE_IDS = list_table("VehicleIDs", column="vehicle_id")
 TRIPS = Table(
     "Trips",
@@ -127,6 +130,10 @@ class ReportStore:
         names = Folder.at(spark, root).storage.names()
         return [name.removeprefix(_FOLDER_PREFIX) for name in names if name.startswith(_FOLDER_PREFIX)]
 
+    def has(self, table: Table) -> bool:
+        """Whether a table has been written in full."""
+        return "_SUCCESS" in self.folder.storage.names(table.name)
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Create or replace one table. Other tables and other labels are not touched."""
         columns = []
@@ -138,6 +145,18 @@ class ReportStore:
         with file_settings(rows.sparkSession):
             writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
 
+    def write_signals(self, samples: DataFrame, by_date: bool = False) -> None:
+        """Create or replace the table of every signal.
+
+        Storing them ``by_date`` costs a shuffle, and pays when a label spans many days of a large
+        fleet: the samples then have an ``event_date``, and a time range reads only its own dates.
+        """
+        if by_date:
+            dated = samples.withColumn("event_date", utc_date("event_time"))
+            self.write(_SIGNALS_BY_DATE, dated.hint("rebalance", "signal_name", "event_date"))
+        else:
+            self.write(SIGNALS, samples)
+
     def read(self, table: Table) -> DataFrame:
         """A table with the library's column names."""
         rows = self.read_stored(table)

@@ -9,7 +9,7 @@ import pytest
 
 from fleetwake.catalog import BUILT_IN, IGNITION, ODOMETER, BooleanSignal
 from fleetwake.cli import main
-from fleetwake.jobs.archive import archive_uploads, waiting_uploads
+from fleetwake.jobs.archive import archive_uploads, close_label, waiting_uploads
 from fleetwake.jobs.history import SignalHistory
 from fleetwake.jobs.ingest import ingest_traces
 from fleetwake.jobs.refresh import TripTable
@@ -115,7 +115,7 @@ def test_archiving_after_ingest_leaves_unread_uploads_waiting(spark, root):
     upload(root, "_hidden.gz", CAR_B)
     result = ingest_traces(spark, str(root), "early")
     upload(root, "later.gz", CAR_B)
-    archive_uploads(spark, str(root), result.uploads)
+    close_label(spark, str(root), "early", result.uploads)
     assert result.loaded == len(CAR_A + CAR_B)
     assert tuples(result.hidden, "rawpath") == [("ingest/car_b/_hidden.gz",)]
     assert set(files_under(root / "ingest")) == {"car_b/first.gz.tmp", "car_b/_hidden.gz", "car_b/later.gz"}
@@ -160,12 +160,20 @@ def test_late_samples_insert_split_change_and_remove_trips(spark, tmp_path):
     assert not any(folder.endswith("2024-03-03") for folder in trips.table.superseded_folders())
 
 
-def test_the_command_line_runs_the_jobs(spark, root, capsys):
-    main(["run", str(root), "--label", "march", "--archive"])
+def test_repeating_a_command_after_archiving_keeps_the_tables_and_new_uploads(spark, root, capsys):
+    command = ["run", str(root), "--label", "march"]
+    main([*command, "--archive"])
     assert "1 rejected" in capsys.readouterr().out
-    assert tuples(ReportStore(spark, str(root), "march").read(tables.STOPS)) == STOPS
     assert (root / "digested" / "car_b" / "first.gz").exists()
 
+    upload(root, "first.gz", CAR_B[:2])
+    main([*command, "--archive"])
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "under a new label" in capsys.readouterr().err
+    assert tuples(ReportStore(spark, str(root), "march").read(tables.STOPS)) == STOPS
+    assert (root / "ingest" / "car_b" / "first.gz").exists()
+
 
 def test_the_command_line_lists_and_runs_queries(spark, fleets, tmp_path, capsys):
     main(["list"])

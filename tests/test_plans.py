@@ -16,7 +16,7 @@ from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.plans.inputs import FleetData
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 from fleetwake.sources.store import SIGNALS, ReportStore
-from tests.rows import BASE, samples_of
+from tests.rows import BASE, readings, samples_of, tuples
 from tests.two_cars import CAR_A
 
 ROWS = 200_000
@@ -55,7 +55,7 @@ def test_signal_vehicle_and_time_filters_reach_the_scan(spark, fleets, plan_of):
     samples = FleetData(spark, fleets["recorded"].data_dir).samples(VEHICLE_SPEED)
     plan = plan_of(series.resample(samples, [VEHICLE_SPEED], scope=Scope("van", "2024-02-20", "2024-02-21")))
     pushed = re.search(r"PushedFilters: .*", plan)[0]
-    for condition in ("EqualTo(wire_name,vehicle_speed)", "EqualTo(vehicle_id,van)", "LessThan(event_time,2024-02-2"):
+    for condition in ("EqualTo(wire_name,vehicle_speed)", "EqualTo(vehicle_id,van)", "LessThanOrEqual(event_time,"):
         assert condition in pushed
     assert "received_at" not in plan
 
@@ -66,6 +66,15 @@ def test_a_stored_signal_is_read_from_its_own_partition(spark, tmp_path, plan_of
     assert re.search(r"PartitionFilters: .*Signal#\d+ = Odometer", plan_of(store.signal_table(ODOMETER)))
 
 
+def test_a_time_range_reads_only_its_dates_of_signals_stored_by_date(shuffling_spark, tmp_path, plan_of):
+    store = ReportStore(shuffling_spark, str(tmp_path), "dated")
+    odometer = readings("car", odometer="-0.5=1 0=2 86399.5=4 86400=8")
+    store.write_signals(samples_of(shuffling_spark, odometer), by_date=True)
+    total = series.statistic(store.read(SIGNALS), ODOMETER, "SUM", Scope(begin=BASE, end=BASE + 86_399))
+    assert len(re.findall(r"EventDate#\d+ [<>]= 2024-03-04", re.search("PartitionFilters: .*", plan_of(total))[0])) == 2
+    assert tuples(total) == [("car", 6)]
+
+
 def test_trips_take_one_scan_and_no_python_or_nested_loop(either_spark, fleets, plan_of):
     plan = plan_of(reports.trip_report(FleetData(either_spark, fleets["recorded"].data_dir).samples()))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1

@@ -76,6 +76,12 @@ def test_each_requested_vehicle_gets_one_row_of_a_statistic(samples, name, expec
     assert tuples(found) == [("absent", 0 if name == "COUNT" else None), ("car a+1", pytest.approx(expected))]
 
 
+def test_vehicles_may_be_chosen_by_a_table(spark, samples):
+    scope = Scope(frame(spark, [("car_b",), ("absent",)], "vehicle_id string"))
+    assert tuples(series.resample(samples, seconds=3_600, scope=scope), "vehicle_id", "total_signals") == [("car_b", 3)]
+    assert tuples(series.statistic(samples, ODOMETER, "DELTA", scope)) == [("absent", None), ("car_b", 2)]
+
+
 def test_one_sample_has_no_spread(samples):
     found = series.statistics(samples, [VEHICLE_SPEED], series.SUMMARY, Scope(end=BASE + 70))
     assert tuples(found, "samples", "delta_value", "pop_stddev", "samp_stddev") == [(1, 0, 0, None)]
