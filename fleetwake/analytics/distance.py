@@ -17,6 +17,9 @@ from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.windows import following, latest, sliced_window
 from fleetwake.session import materialize
 
+# No trip averages more than this.
+TOP_AVERAGE_KMH = 160
+
 _ELECTRIC_SHARE = "try_divide(electric_km, electric_km + fuel_km)"
 
 
@@ -100,6 +103,12 @@ def weekly_electric_share(split: DataFrame, vehicles: DataFrame) -> DataFrame:
     return weeks.withColumn("electric_share", F.expr(_ELECTRIC_SHARE))
 
 
+def plausible_distance() -> Column:
+    """A trip's ``distance`` or, if no vehicle could cover that in the time, what its ``speed_avg`` implies."""
+    hours, speed = "duration / 60", f"least(greatest(speed_avg, 0), {TOP_AVERAGE_KMH})"
+    return F.expr(f"if(distance > {TOP_AVERAGE_KMH} * {hours}, {speed} * {hours}, distance)")
+
+
 def odometer_anomalies(
     samples: DataFrame, trips: DataFrame, top_speed_kmh: float = 250, slack_km: float = 0.5
 ) -> DataFrame:

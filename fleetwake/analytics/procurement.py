@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.charging import AWAY_FROM_BASE_METRES
+from fleetwake.analytics.distance import plausible_distance
 from fleetwake.analytics.places import with_metres_from_base
 from fleetwake.analytics.prices import with_prices
 from fleetwake.analytics.stations import with_nearest_station
@@ -99,9 +100,11 @@ def cheapest_offers(
 
     Every offer with a battery is replayed with and without a charger of its own at the vehicle's
     base. What a hybrid's battery falls short of, it drives on fuel. Each vehicle is replaced by one
-    of its class, so the cheapest choices together are the cheapest mix for a fleet.
+    of its class, so the cheapest choices together are the cheapest mix for a fleet. A jump of the
+    odometer does not count as a long trip.
     """
-    periods = materialize(_with_plugs(of_vehicles(timeline, vehicles), stations))
+    driven = of_vehicles(timeline, vehicles).withColumn("distance", plausible_distance())
+    periods = materialize(_with_plugs(driven, stations))
     options = F.inline(_options(market))
     steps = with_metres_from_base(periods).select("*", options).where("capacity > 0")
     can_charge = f"has_plug OR own_charger AND metres_from_base <= {AWAY_FROM_BASE_METRES}"

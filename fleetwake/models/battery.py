@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.analytics.distance import TOP_AVERAGE_KMH, plausible_distance
 from fleetwake.analytics.samples import of_signals, value_of
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, ELECTRIC_RANGE
@@ -17,14 +18,12 @@ from fleetwake.session import materialize
 _ALL_ELECTRIC = """distance IS NOT NULL AND speed_avg IS NOT NULL AND battery_soc_delta IS NOT NULL
                    AND coalesce(fuel_consumed, 0) = 0"""
 
-# Sensors fail. An impossible odometer distance gives way to what speed and time imply, and any
-# other is held to three times that.
-_SPEED = "least(greatest(speed_avg, 0D), 160D)"
-_IMPLIED_KM = f"{_SPEED} * duration / 60"
-_KILOMETRES = f"if(distance > 160 * duration / 60, {_IMPLIED_KM}, least(distance, 3 * {_IMPLIED_KM} + 1))"
+# Sensors fail, so the speed is held to what is possible and the distance to three times what that implies.
+_SPEED = f"least(greatest(speed_avg, 0), {TOP_AVERAGE_KMH})"
+_FURTHEST_KM = f"3 * {_SPEED} * duration / 60 + 1"
 
 # Rolling resistance grows with distance, and air drag also with the square of the speed.
-_FEATURES = f"array({_KILOMETRES}, {_KILOMETRES} * pow({_SPEED} / 100, 2))"
+_FEATURES = f"array(km, km * pow({_SPEED} / 100, 2))"
 
 # A vehicle's own record outweighs the fleet's once it has used this much energy.
 _PRIOR_KWH = 5.0
@@ -40,18 +39,16 @@ def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant)
     scatter more and so weigh less. Each vehicle then gets a factor for how far it lay above or
     below that, which is 1 for a vehicle not yet seen.
     """
+    inputs = named(
+        actual_kwh="battery_soc_delta / 100 * battery_kwh",
+        label="least(battery_soc_delta, 100D) / 100 * battery_kwh",
+        weight="1 / (km + 2)",
+        features=array_to_vector(F.expr(_FEATURES)),
+    )
     electric = materialize(
-        of_vehicles(trips.where(_ALL_ELECTRIC), plug_in(vehicles), "battery_kwh").select(
-            "vehicle_id",
-            "start_time",
-            "battery_kwh",
-            *named(
-                actual_kwh="battery_soc_delta / 100 * battery_kwh",
-                label="least(battery_soc_delta, 100D) / 100 * battery_kwh",
-                weight=f"1 / ({_KILOMETRES} + 2)",
-                features=array_to_vector(F.expr(_FEATURES)),
-            ),
-        )
+        of_vehicles(trips.where(_ALL_ELECTRIC), plug_in(vehicles), "battery_kwh")
+        .withColumn("km", F.least(plausible_distance(), F.expr(_FURTHEST_KM)))
+        .select("vehicle_id", "start_time", "battery_kwh", *inputs)
     )
     is_past = F.col("start_time") < time_literal(cutoff)
     past, later = electric.where(is_past), electric.where(~is_past)

@@ -42,7 +42,7 @@ def replacement_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vehicle, the cheapest successor that could have made its trips, and whether it needs a charger."""
     data = FleetData(spark, data_dir)
     return procurement.cheapest_offers(
-        data.timeline("distance", "charged", *STOP_POSITION),
+        data.timeline("distance", "speed_avg", "charged", *STOP_POSITION),
         data.table("vehicles"),
         describe_profiles(data.table("vehicle_profiles")),
         data.table("charging_stations"),

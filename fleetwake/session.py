@@ -6,7 +6,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
@@ -36,14 +36,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def file_settings(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list and write files with better defaults than Spark's. What the session sets stays."""
-    defaults = {
-        # Spark would start one task per path, which costs far more than listing the path.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # The default INT96 has no statistics, so time filters could not skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, use these values in place of Spark's own defaults. What the session sets stays."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
@@ -54,6 +48,17 @@ def file_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Better defaults for listing and writing files."""
+    defaults = {
+        # Spark would start one task per path, which costs far more than listing the path.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # The default INT96 has no statistics, so time filters could not skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    return default_settings(spark, defaults)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext

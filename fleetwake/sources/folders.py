@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,16 +81,26 @@ class Folder:
         block = F.expr(f"coalesce(line_no div {block_lines}, 0) AS block")
         blocks = lines.groupBy("rawpath", block).agg(*named(text=text))
         by_file = blocks.repartition(lines.sparkSession.sparkContext.defaultParallelism, "rawpath")
-        in_order = by_file.sortWithinPartitions("rawpath", "block").select(self._encoded(F.col("rawpath")), "text")
-        in_order.foreachPartition(self.storage.write_files)
+        in_order = by_file.sortWithinPartitions("rawpath", "block").select(self._encoded("rawpath"), "text")
+        _in_tasks(in_order, self.storage.write_files)
 
     def move_files(self, moves: DataFrame) -> None:
         """Move each file from its ``source`` to its ``target`` path. Repeating a move does no harm."""
-        paths = moves.select(self._encoded(F.col("source")), self._encoded(F.col("target")))
-        paths.repartition(moves.sparkSession.sparkContext.defaultParallelism).foreachPartition(self.storage.move_files)
+        dealt = moves.repartition(moves.sparkSession.sparkContext.defaultParallelism, "source")
+        _in_tasks(dealt.select(self._encoded("source"), self._encoded("target")), self.storage.move_files)
 
-    def _encoded(self, path: Column) -> Column:
-        return escape_path(path) if self.escaped else path
+    def _encoded(self, path: str) -> Column:
+        return escape_path(path).alias(path) if self.escaped else F.col(path)
 
     def _decoded(self, path: Column) -> Column:
         return unescape_path(path) if self.escaped else path
+
+
+def _in_tasks(rows: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """Hand each partition's rows to an action on the executors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        return iter(())
+
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()

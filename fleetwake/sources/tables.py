@@ -20,7 +20,7 @@ SCHEMAS = {
     "value_bands": "band_id bigint, signal_name string, band_name string, min_value double, max_value double",
     "charging_stations": (
         "station_id bigint, station_name string, latitude double, longitude double, "
-        "charge_level int, plug_count int, price_per_kwh double"
+        "charge_level bigint, plug_count bigint, price_per_kwh double"
     ),
     "station_reports": "station_id bigint, reported_at timestamp, station_state string",
     "energy_prices": "price_id bigint, price_zone string, energy_kind string, valid_from timestamp, unit_price double",

@@ -12,6 +12,7 @@ from fleetwake.catalog import LATITUDE, LONGITUDE, NUMERIC_SIGNALS
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import floor_bucket, utc_date
 from fleetwake.operators.grouping import merge_partials
+from fleetwake.session import default_settings
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 
@@ -92,6 +93,11 @@ class VehicleStateStream(TableStream):
         super().__init__(spark, location)
         self.table = self._table("state", SAMPLE_SCHEMA, F.expr(f"pmod(xxhash64(vehicle_id), {buckets})"))
 
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every state partition commits files in every batch, so there should be one per core and not 200.
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}):
+            return super().start(source, every)
+
     def prepare(self, source: DataFrame) -> DataFrame:
         return _latest_samples(typed_samples(valid_events(source)))
 

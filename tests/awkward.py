@@ -44,7 +44,6 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
     "bigint": pa.int64(),
-    "int": pa.int32(),
     "double": pa.float64(),
     "array<string>": pa.list_(pa.string()),
 }

@@ -181,8 +181,11 @@ def test_each_vehicle_gets_the_cheapest_offer_that_can_do_its_work(spark):
             (name, midnight + 8 * HOUR, midnight + DAY, False, 50.0, 8.0, "stop", 960.0, None),
         )
     ]
+    # On one day the commuter's odometer jumps.
+    periods[0] = (*periods[0][:-1], 90_000.0)
+    timeline = frame(spark, periods, f"{STOP_SCHEMA}, kind string, duration double, distance double")
     choices = procurement.cheapest_offers(
-        frame(spark, periods, f"{STOP_SCHEMA}, kind string, duration double, distance double"),
+        timeline.withColumn("speed_avg", F.lit(12.5)),
         register(spark, *daily_km),
         frame(spark, [], "profile_file string, vehicle_class string"),
         frame(spark, [], SCHEMAS["charging_stations"]),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetwake.session import scratch_folder, scratch_root
+from fleetwake.session import default_settings, scratch_folder, scratch_root
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.traces import read_trace_lines
 from fleetwake.sources.versioned import VersionedTable
@@ -92,6 +92,15 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert all(folder.startswith(spark.sparkContext.getCheckpointDir()) for folder in folders)
 
 
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    session = spark.newSession()
+    chosen, left_open = "spark.sql.files.maxRecordsPerFile", "spark.sql.broadcastTimeout"
+    session.conf.set(chosen, "5")
+    with default_settings(session, {chosen: 7, left_open: 7}):
+        assert (session.conf.get(chosen), session.conf.get(left_open)) == ("5", "7")
+    assert (session.conf.get(chosen), session.conf.get(left_open, None)) == ("5", None)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
