@@ -5,26 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import HOUR, MICROS, MINUTE
+from fleetwake.functions.times import DAY, HOUR, MICROS, MINUTE
 from fleetwake.operators.grouping import merge_partials
 from fleetwake.operators.sizing import broadcast_limit
 from fleetwake.session import materialize
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 
-# The widths of bins, as SQL for microseconds, and the width for a period unless hours are crowded.
-_MINUTE_BIN, _HOUR_BIN, _WIDE_BIN = (f"{seconds * MICROS}L" for seconds in (MINUTE, HOUR, 1024 * HOUR))
-_USUAL_WIDTH = f"if(_last - _first < {_WIDE_BIN}, {_HOUR_BIN}, {_WIDE_BIN})"
+_WIDE = 1024 * HOUR
+
+# The widths that bins can have, each with the shortest period that is filed under it. In seconds.
+_SHORTEST_PERIOD = {MINUTE: 0, HOUR: 4 * MINUTE, DAY: 4 * HOUR, _WIDE: _WIDE}
 
 # Hours are crowded if the average period starts in the same one as this many others.
 _CROWD = 32
 
-# A period is short if it cannot touch more minutes than this.
-_SHORT_MINUTES = 5
-
 _START = "unix_micros(start_time)"
 _BEFORE_END = "unix_micros(end_time) - 1"
 _FIRST_WHOLE_SECOND = f"{_START} + pmod(-{_START}, {MICROS})"
@@ -53,10 +51,12 @@ class PeriodIndex:
     """Periods with a ``start_time`` and an ``end_time``, filed under the bins of time that they touch.
 
     A join on the keys alone would compare each of a vehicle's points with each of its periods. With
-    the bin in the join key, a point only meets the periods of its own hour. Two more widths come
-    into play only if needed, since each costs every point another lookup. A very long period, as a
-    wrong clock produces, goes under wide bins and stays a few rows. Where a flapping signal crowds
-    the hours, short periods go under minutes.
+    the bin in the join key, a point only meets the periods of its own hour. Other widths come into
+    play only where they pay, since each costs every point another lookup:
+
+    - minutes, for short periods, where a flapping signal crowds the hours;
+    - days, for long periods, where that shrinks the index to a size that can be broadcast;
+    - six weeks, so that a period of years, as a wrong clock produces, stays a few rows.
 
     Building the index materializes and measures the periods. That decides the widths and the join.
     """
@@ -66,19 +66,9 @@ class PeriodIndex:
         self._keys, self._bounds = list(keys), bounds
         first, last = bounds.value
         spans = self.periods.select("*", *named(_first=first, _last=last)).where("_first <= _last")
-        entries, any_long, crowded = _measure(spans, keys)
-
-        width = _USUAL_WIDTH
-        self._widths = [_HOUR_BIN, _WIDE_BIN] if any_long else [_HOUR_BIN]
-        if crowded:
-            width = f"if(_last - _first < {_SHORT_MINUTES - 1} * {_MINUTE_BIN}, {_MINUTE_BIN}, {width})"
-            self._widths.append(_MINUTE_BIN)
-            entries *= _SHORT_MINUTES
+        self._widths, self._small = _choose_layout(spans, keys)
         bins = F.expr("explode(sequence(_first div _width, _last div _width))")
-        self._entries = spans.withColumn("_width", F.expr(width)).withColumn("_bin", bins)
-
-        spark = periods.sparkSession
-        self._small = entries <= MAX_BROADCAST_ENTRIES.of(spark) and broadcast_limit(spark) > 0
+        self._entries = spans.withColumn("_width", F.expr(_width(self._widths))).withColumn("_bin", bins)
 
     def match(self, points: DataFrame, time: str, combine: Mapping[str, str] | None = None) -> DataFrame:
         """One row per point and period that holds it, with the columns of both.
@@ -90,7 +80,8 @@ class PeriodIndex:
         """
         if combine and not self._small:
             points = self._merge_alike(points, time, combine)
-        width = f"explode(array({', '.join(self._widths)}))" if len(self._widths) > 1 else self._widths[0]
+        widths = ", ".join(map(_micros, self._widths))
+        width = f"explode(array({widths}))" if len(self._widths) > 1 else widths
         own_bin = F.expr(f"unix_micros({time}) div _width")
         return (
             points.withColumn("_width", F.expr(width))
@@ -106,13 +97,46 @@ class PeriodIndex:
         return merge_partials(points, [name for name in points.columns if name not in combine], combine)
 
 
-def _measure(spans: DataFrame, keys: Sequence[str]) -> Row:
-    """The number of entries at the usual widths, whether any period is very long, and whether hours are crowded."""
-    bins = f"_last div {_USUAL_WIDTH} - _first div {_USUAL_WIDTH} + 1"
-    per_hour = named(starts="count(*)", entries=f"sum({bins})", widest=f"max({_USUAL_WIDTH})")
+def _choose_layout(spans: DataFrame, keys: Sequence[str]) -> tuple[list[int], bool]:
+    """The widths to file the periods under, and whether the index is then small enough to broadcast."""
+    per_hour = named(
+        starts="count(*)",
+        longest="max(_last - _first)",
+        hourly=_entry_count([HOUR, _WIDE]),
+        with_minutes=_entry_count([MINUTE, HOUR, _WIDE]),
+        with_days=_entry_count([HOUR, DAY, _WIDE]),
+    )
     overall = named(
-        entries="coalesce(sum(entries), 0)",
-        any_long=f"max(widest) = {_WIDE_BIN}",
         crowded=f"sum(pow(starts, 2)) / sum(starts) > {_CROWD}",
+        any_very_long=f"max(longest) >= {_micros(_WIDE)}",
+        entries="coalesce(sum(hourly), 0)",
+        added_by_minutes="sum(with_minutes - hourly)",
+        saved_by_days="coalesce(sum(hourly - with_days), 0)",
     )
-    return spans.groupBy(*keys, F.expr(f"_first div {_HOUR_BIN}")).agg(*per_hour).select(overall).first()
+    found = spans.groupBy(*keys, F.expr(f"_first div {_micros(HOUR)}")).agg(*per_hour).select(overall).first()
+
+    spark = spans.sparkSession
+    limit = MAX_BROADCAST_ENTRIES.of(spark) if broadcast_limit(spark) > 0 else -1
+    widths, entries = [HOUR, _WIDE] if found.any_very_long else [HOUR], found.entries
+    if found.crowded:
+        widths, entries = [*widths, MINUTE], entries + found.added_by_minutes
+    if entries > limit >= entries - found.saved_by_days:
+        widths, entries = [*widths, DAY], entries - found.saved_by_days
+    return widths, entries <= limit
+
+
+def _width(widths: Sequence[int]) -> str:
+    """SQL for a period's width: the widest for which it is long enough."""
+    narrowest, *wider = sorted(widths)
+    width = _micros(narrowest)
+    for seconds in wider:
+        width = f"if(_last - _first >= {_micros(_SHORTEST_PERIOD[seconds])}, {_micros(seconds)}, {width})"
+    return width
+
+
+def _entry_count(widths: Sequence[int]) -> str:
+    return f"sum(_last div {_width(widths)} - _first div {_width(widths)} + 1)"
+
+
+def _micros(seconds: int) -> str:
+    return f"{seconds * MICROS}L"

@@ -88,6 +88,15 @@ def test_periods_are_only_broadcast_up_to_the_limit(spark, plan_of, limit, join)
     assert set(re.findall(r"\w+Join", plan_of(reports.trips(samples_of(session, CAR_A), "distance")))) == {join}
 
 
+def test_long_stops_go_under_days_to_stay_within_the_limit(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ENTRIES.key, 20)
+    events = readings("car", ignition_status="0=off 60=run 99=off 864000=run", latitude="30=1 98=9 99=2 864000.5=4")
+    stops = reports.stops(samples_of(session, events), "latitude")
+    assert "SortMergeJoin" not in plan_of(stops)
+    assert tuples(stops, "start_time", "latitude") == [(0, 1), (99, 3)]
+
+
 @pytest.mark.parametrize("size, broadcast", [(10**3, True), (10**7, False), (10**12, False)])
 def test_a_dimension_is_only_broadcast_up_to_the_limit(spark, plan_of, size, broadcast):
     assert ("Broadcast" in plan_of(lookup_join(spark.range(10**13), spark.range(size), ["id"]))) == broadcast
