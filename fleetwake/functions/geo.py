@@ -48,7 +48,8 @@ def position_label(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
 
 
 def _six_decimals(number: Column) -> Column:
-    too_long_for_a_decimal = F.abs(number) >= 1e30
-    return F.when(too_long_for_a_decimal, F.format_string("%.6f", number)).otherwise(
-        number.try_cast("decimal(38,6)").cast("string")
-    )
+    # Means often lie on a half. Going by way of eleven decimals removes the noise of their summation,
+    # so that the label does not depend on the order of the rows.
+    rounded = number.try_cast("decimal(38,11)").cast("decimal(38,6)").cast("string")
+    too_long_for_a_decimal = F.abs(number) >= 1e26
+    return F.when(too_long_for_a_decimal, F.format_string("%.6f", number)).otherwise(rounded)

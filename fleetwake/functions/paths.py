@@ -13,14 +13,9 @@ INBOX = "ingest"
 ARCHIVE = "digested"
 TRACE_SUFFIX = ".gz"
 
-_EMPTY_SEGMENT = "%00"
-_ESCAPES = (
-    ("%", "%25"),
-    (":", "%3A"),
-    ("(?<![^/])_", "%5F"),
-    (r"(?<![^/])\.", "%2E"),
-    ("(?<![^/])(?![^/])", _EMPTY_SEGMENT),
-)
+# Goes in front of a name that is empty or starts with "." or "_". No real path holds the character it encodes.
+_GUARD = "%00"
+_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])(?=[._/]|\z)", _GUARD))
 
 
 def is_upload(path: ColumnOrName) -> Column:
@@ -64,4 +59,4 @@ def escape_path(path: ColumnOrName) -> Column:
 
 def unescape_path(path: ColumnOrName) -> Column:
     """The inverse of ``escape_path``."""
-    return decode_uri(F.replace(as_column(path), F.lit(_EMPTY_SEGMENT)))
+    return decode_uri(F.replace(as_column(path), F.lit(_GUARD)))

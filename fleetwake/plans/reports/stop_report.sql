@@ -14,4 +14,7 @@ WITH measured AS (
     WHERE b.signal_name = 'IgnitionRunStatus' AND b.state_code = 1 AND end_time IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, printf('%.6f,%.6f', latitude, longitude) AS lat_long FROM measured
+SELECT *,
+       latitude::DECIMAL(38, 11)::DECIMAL(38, 6) || ','
+           || longitude::DECIMAL(38, 11)::DECIMAL(38, 6) AS lat_long
+FROM measured

@@ -25,6 +25,9 @@ WITH per_signal AS (
     FROM trip_positions
     GROUP BY ALL
 )
-SELECT *, printf('%.6f,%.6f', start_latitude, start_longitude) AS start_lat_long,
-       printf('%.6f,%.6f', end_latitude, end_longitude) AS end_lat_long
+SELECT *,
+       start_latitude::DECIMAL(38, 11)::DECIMAL(38, 6) || ','
+           || start_longitude::DECIMAL(38, 11)::DECIMAL(38, 6) AS start_lat_long,
+       end_latitude::DECIMAL(38, 11)::DECIMAL(38, 6) || ','
+           || end_longitude::DECIMAL(38, 11)::DECIMAL(38, 6) AS end_lat_long
 FROM trip_periods LEFT JOIN measures USING (vehicle_id, start_time) LEFT JOIN ends USING (vehicle_id, start_time)

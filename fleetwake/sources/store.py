@@ -114,6 +114,9 @@ STOPS = Table(
 # which a scan of text files does not know.
 _OPTIONAL = {"integer_value", "text_value", "flag_value", "line_no"}
 
+# Whatever the session prefers, a table is replaced as a whole and marked once it is complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class ReportStore:
     """The tables under one label, which defaults to the current UTC minute."""
@@ -141,7 +144,7 @@ class ReportStore:
             name = table.library_name(stored.name)
             value = "NULL" if name in _OPTIONAL and name not in rows.columns else f"`{name}`"
             columns.append(f"CAST({value} AS {stored.dataType.simpleString()}) AS `{stored.name}`")
-        writer = rows.selectExpr(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.selectExpr(*columns).write.mode("overwrite").options(**_WRITE_OPTIONS)
         with file_settings(rows.sparkSession):
             writer.partitionBy(*table.partition_by).parquet(str(self.folder / table.name))
 

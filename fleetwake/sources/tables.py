@@ -26,9 +26,18 @@ SCHEMAS = {
     "energy_prices": "price_id bigint, price_zone string, energy_kind string, valid_from timestamp, unit_price double",
 }
 
+# By default a stream skips a file that is a week older than the newest one it has seen.
+NEVER_TOO_OLD = "100000d"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``. A NaN or infinite number is read as null."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     numbers = {field.name: finite(field.name) for field in rows.schema if isinstance(field.dataType, DoubleType)}
     return rows.withColumns(numbers) if numbers else rows
+
+
+def stream_raw_events(spark: SparkSession, inbox: str | Folder) -> DataFrame:
+    """Raw events from the Parquet files that appear anywhere under a folder."""
+    reader = spark.readStream.schema(SCHEMAS["raw_events"])
+    return reader.options(recursiveFileLookup="true", maxFileAge=NEVER_TOO_OLD).parquet(str(inbox))

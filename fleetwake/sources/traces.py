@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.paths import INBOX, TRACE_SUFFIX, is_trace_file
 from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
+from fleetwake.sources.tables import NEVER_TOO_OLD
 
 # The most compressed bytes that one task should parse, and the size up to which no file holds up the others.
 _TASK_BYTES = 128 * 2**20
@@ -15,9 +16,6 @@ _SMALL_FILE_BYTES = 2**20
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{TRACE_SUFFIX}", "lineSep": "\n"}
 
-# By default a stream skips a file that is a week older than the newest one it has seen.
-_NEVER_TOO_OLD = "100000d"
-
 
 def read_trace_lines(spark: SparkSession, root: str | Folder, listing: DataFrame | None = None) -> DataFrame:
     """``rawpath`` and ``line_text`` of the gzip files in the inbox, divided evenly among tasks.
@@ -37,7 +35,7 @@ def read_trace_lines(spark: SparkSession, root: str | Folder, listing: DataFrame
 def stream_trace_lines(spark: SparkSession, root: str | Folder, max_files_per_batch: int | None = None) -> DataFrame:
     """The same lines as a stream, which takes each file once as it appears."""
     root = Folder.at(spark, root)
-    reader = spark.readStream.options(**_OPTIONS, maxFileAge=_NEVER_TOO_OLD)
+    reader = spark.readStream.options(**_OPTIONS, maxFileAge=NEVER_TOO_OLD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _evened(reader.text(str(root / INBOX)), root, spark.sparkContext.defaultParallelism, _SMALL_FILE_BYTES)

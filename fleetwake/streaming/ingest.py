@@ -37,7 +37,8 @@ class TraceIngestStream(TableStream):
         """Ingest the files under ``root`` that no earlier run took, then stop.
 
         With ``archive``, the files that were waiting at the start are then moved to ``digested/``.
-        The saved progress, not that move, is what keeps a file from being read twice.
+        The saved progress, not that move, is what keeps a file from being read twice. It goes by
+        path, so an upload must not reuse the name of an earlier one.
         """
         root = Folder.at(self.spark, root)
         consumed = waiting_uploads(self.spark, root).where(~root.is_hidden("rawpath")) if archive else None

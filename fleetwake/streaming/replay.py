@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import lookup_join
 from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.tables import SCHEMAS
+from fleetwake.sources.tables import stream_raw_events
 from fleetwake.sources.traces import restore_uploads
 from fleetwake.streaming.base import TableStream
 from fleetwake.streaming.ingest import TraceIngestStream
 
 
-def stream_raw_events(spark: SparkSession, inbox: str | Folder) -> DataFrame:
-    """Raw events from the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(SCHEMAS["raw_events"]).option("recursiveFileLookup", "true").parquet(str(inbox))
-
-
 def replay_events(raw_events: DataFrame, stream: TableStream, deliveries: int = 3) -> None:
     """Deliver raw events to the stream's inbox in several parts, by ``received_at``.
 

@@ -47,9 +47,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name].cast(actual[name].type)
         if pa.types.is_floating(ours.type):
-            # Halves in the sixth decimal of a position's label may round either way.
-            margin = 1.1e-6 if "lat_long" in name else 1e-7
-            close = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=margin, equal_nan=True)
+            close = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
             same = close & pc.equal(ours.is_null(), theirs.is_null()).to_numpy()
         else:
             same = pc.coalesce(pc.equal(ours, theirs), pc.and_(ours.is_null(), theirs.is_null())).to_numpy()
@@ -67,9 +65,6 @@ def _sorted(table: pa.Table) -> pa.Table:
             columns[name] = column.cast(pa.timestamp("us"))
         elif pa.types.is_nested(column.type):
             columns[name] = pa.array(map(repr, column.to_pylist()), pa.string())
-        elif name.endswith("lat_long"):
-            for place in (0, 1):
-                columns[f"{name}_{place}"] = pc.list_element(pc.split_pattern(column, ","), place).cast(pa.float64())
         else:
             columns[name] = column
     exact = {name: column for name, column in columns.items() if not pa.types.is_floating(column.type)}

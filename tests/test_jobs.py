@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetwake.catalog import BUILT_IN, IGNITION, ODOMETER, BooleanSignal
 from fleetwake.cli import main
@@ -77,6 +78,15 @@ def test_a_rerun_replaces_only_its_own_label(spark, root):
     assert tuples(again.read(tables.TRIPS), "start_time") == [(62,), (100.5,), (842,)]
 
 
+def test_reports_refuse_an_ingest_that_was_cut_short(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path), "cut")
+    store.write(tables.VEHICLE_IDS, frame(spark, [("car_b",)], "vehicle_id string"))
+    with pytest.raises(PySparkException, match="power cut"):
+        store.write_signals(samples_of(spark, CAR_B).where("raise_error('power cut') IS NULL"))
+    with pytest.raises(ValueError, match="no finished ingest"):
+        write_reports(spark, str(tmp_path), "cut")
+
+
 def test_ingest_takes_a_catalog_of_the_callers(spark, root):
     brake = BooleanSignal("Brake", ("brake",))
     result = ingest_traces(spark, str(root), "wide", BUILT_IN.with_signals(brake))

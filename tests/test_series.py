@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -152,6 +153,12 @@ def test_raw_brackets_are_numbered_in_either_direction(spark):
     assert tuples(latest_first, "bracket_no", "start_time", "end_time") == [(1, 7200, None), (2, 0, 2)]
 
 
+def test_position_labels_round_a_half_alike_whatever_its_last_bit(spark):
+    half = 48.1234565
+    positions = frame(spark, [(math.nextafter(half, 0), math.nextafter(half, 90))], "a double, b double")
+    assert tuples(positions.select(position_label("a", "b"))) == [("48.123457,48.123457",)]
+
+
 def test_position_labels_have_six_decimals(spark):
     positions = frame(spark, [(1e-7, -1e-4), (999.0, 1.23456789), (None, 1.0), (1e30, 0.0)], "a double, b double")
     labels = [label for (label,) in tuples(positions.select(position_label("a", "b")))]

@@ -61,7 +61,7 @@ def test_compaction_keeps_the_rows_and_the_last_batch(spark, table):
 
 
 def test_an_escaped_folder_round_trips_any_name_and_keeps_it_inside(spark, tmp_path):
-    names = ["ingest/_a/.b.gz", "ingest/50%25 +/c:d.gz", "ingest//x.gz", "ingest/../../../out.gz", "ingest/é/[*].gz"]
+    names = ["ingest/_a/.gz", "ingest/50%25 +/c:d.gz", "ingest//x.gz", "ingest/../../../out.gz", "ingest/é/[*].gz"]
     lines = [(name, number, f"{name} {number}") for name in names for number in (3, 1, 2)]
     folder = Folder.at(spark, str(tmp_path / "uploads"), escaped=True)
     folder.write_lines(frame(spark, lines, "rawpath string, line_no bigint, line_text string"), block_lines=2)

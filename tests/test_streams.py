@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetwake.sources.tables import stream_raw_events
 from fleetwake.streaming.dedup import DistinctEventsStream
 from fleetwake.streaming.faults import ChargeFaultStream
 from fleetwake.streaming.ingest import TraceIngestStream
 from fleetwake.streaming.periods import TripsAndStopsStream
-from fleetwake.streaming.replay import stream_raw_events
 from fleetwake.streaming.sessions import LoggerSessionStream
 from fleetwake.streaming.summaries import GpsTraceStream, VehicleStateStream, WindowStatisticsStream
 from tests.rows import EVENT_SCHEMA, frame, readings, samples_of, tuples
@@ -139,6 +139,8 @@ def test_each_trace_file_is_ingested_once(spark, tmp_path):
     # The extra line is a made-up corrupt one.
     upload(root, "a.gz", CAR_A, ["{}"])
     first = [("ingest/car a+1/a.gz", len(CAR_A))], [("{}", "missing_field")]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        lose_power_after_each_batch(TraceIngestStream(spark, str(tmp_path / "stream"))).catch_up(str(root))
     assert catch_up() == first
     assert catch_up() == first
 
