@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,11 @@ def named(**expressions: ColumnOrName) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row.
+
+    Spark would otherwise compute it anew for each element of any array function that mentions it.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,20 +1,27 @@
-"""Joins of a large, skewed table to a smaller one: broadcast behind a size check, else salted."""
+"""Joins that follow the rows of a large, skewed table: broadcast behind a size check, else salted."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, as_column
-from fleetwake.operators.sizing import broadcast_limit, estimated_bytes
+from fleetwake.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
+from fleetwake.session import scratch_table
 
 _MAX_SALTS = 256
 
 # What all salted copies of a dimension together may add to the shuffle, per core of the cluster.
 _SALT_BYTES_PER_CORE = 16 * 2**20
 
+# Hot keys are looked for in this share of the facts. It decides where rows meet, never which.
+_SAMPLED_SHARE = 0.02
+_LEAST_SAMPLED_ROWS = 5
+_MAX_HOT_KEYS = 256
+
 
 def lookup_join(
     facts: DataFrame,
@@ -27,28 +34,73 @@ def lookup_join(
     """Join on ``keys`` and an optional further ``condition``, keeping one copy of the keys.
 
     A dimension within the session's broadcast limit is broadcast, and the facts do not move.
-    A larger one is repeated once per salt, so that a hot key's facts spread over as many tasks. The
-    larger it is, the fewer salts it gets, and adaptive execution splits what is still too heavy.
+    A somewhat larger one is repeated once per salt, so that any key's facts spread over as many tasks.
+    One that seems too large for that is stored and measured, since estimates of derived tables are far
+    too high. If it really is large, ``hot_key_join`` takes over.
     ``growth`` says by how much an ``explode`` has multiplied it, which Spark's estimate misses.
     """
+    _require_lookup(how)
+    spark = facts.sparkSession
+    cores, limit = spark.sparkContext.defaultParallelism, broadcast_limit(spark)
+    salts = min(_MAX_SALTS, 4 * cores)
+    repeatable = cores * _SALT_BYTES_PER_CORE // salts
+
+    size = estimated_bytes(dimension) * growth
+    if size > max(limit, repeatable):
+        dimension = scratch_table(dimension)
+        size = estimated_bytes(dimension)
+    if size <= limit:
+        return _join(facts, F.broadcast(dimension), keys, how, condition)
+    if size <= repeatable:
+        return _salted_join(facts, dimension, keys, how, condition, F.lit(salts))
+    return hot_key_join(facts, dimension, keys, how, condition)
+
+
+def hot_key_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: ColumnOrName | None = None,
+) -> DataFrame:
+    """Like ``lookup_join``, for a dimension of any size: only the keys with many facts are salted.
+
+    A key gets salts in proportion to its share of the facts, which costs one more pass over their keys.
+    """
+    _require_lookup(how)
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    sampled = facts.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    per_salt = max(counts.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession)), _LEAST_SAMPLED_ROWS)
+    salts = {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}
+    if not salts:
+        return _join(facts, dimension, keys, how, condition)
+    by_key = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    salt_count = F.when(key_hash.isin(list(salts)), by_key[key_hash]).otherwise(1)
+    return _salted_join(facts, dimension, keys, how, condition, salt_count)
+
+
+def _require_lookup(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup follows the rows of the facts, which a {how!r} join does not")
-    spark = facts.sparkSession
-    size, cores = max(estimated_bytes(dimension), 1) * growth, spark.sparkContext.defaultParallelism
-    salts = min(_MAX_SALTS, 4 * cores, cores * _SALT_BYTES_PER_CORE // size)
-    if size <= broadcast_limit(spark):
-        dimension = F.broadcast(dimension)
-    elif salts > 1:
-        # The partition id separates even identical rows. Unlike a random salt, this one survives a retry.
-        times = [name for name, kind in facts.dtypes if kind == "timestamp"]
-        facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), F.lit(salts)))
-        dimension = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
-        keys = [*keys, "_salt"]
-    elif growth > 1:
-        dimension = dimension.hint("merge")
 
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, condition: ColumnOrName | None, salts: Column
+) -> DataFrame:
+    # The partition id separates even identical rows. Unlike a random salt, this one survives a retry.
+    telling = [name for name, kind in facts.dtypes if kind in ("timestamp", "bigint")]
+    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *telling), salts))
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return _join(facts, dimension, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, condition: ColumnOrName | None
+) -> DataFrame:
     twins = {key: f"_dimension_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
     if condition is not None:
         matches &= as_column(condition)
-    return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
+    return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -18,6 +18,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before small ones are merged."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to keep every core busy, ahead of costly work on each row.
 
