@@ -4,7 +4,8 @@ WITH texts AS (
         [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS ahead
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(ahead) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, ahead) > 1
@@ -14,11 +15,13 @@ WITH texts AS (
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(n_repeat_words, 0) AS n_repeat_words, len(lines) AS n_lines, len(list_distinct(words)) AS n_distinct_words,
+        coalesce(n_repeat_words, 0) AS n_repeat_words, len(lines) AS n_lines,
+        len(list_distinct(words)) AS n_distinct_words,
         len(regexp_extract_all(text, '[\pL\pM]')) AS n_letters, len(regexp_extract_all(text, '\p{Lu}')) AS n_capitals,
         len(regexp_extract_all(text, '!')) AS n_exclamations,
         len([run FOR run IN regexp_extract_all(text, '[\pL\pM]+') IF lower(run) IN (
-            'clown', 'disgusting', 'idiot', 'imbecile', 'loser', 'moron', 'pathetic', 'scum', 'stupid', 'trash', 'worthless'
+            'clown', 'disgusting', 'idiot', 'imbecile', 'loser', 'moron',
+            'pathetic', 'scum', 'stupid', 'trash', 'worthless'
         )]) AS n_blocked_words
     FROM texts LEFT JOIN covered USING (doc_id)
 ), ledger AS (
