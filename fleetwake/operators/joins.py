@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, as_column
-from fleetwake.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
+from fleetwake.operators.sizing import broadcast_limit, estimated_bytes, is_derived, shuffle_partitions
 from fleetwake.session import scratch_table
 
 _MAX_SALTS = 256
@@ -35,8 +35,8 @@ def lookup_join(
 
     A dimension within the session's broadcast limit is broadcast, and the facts do not move.
     A somewhat larger one is repeated once per salt, so that any key's facts spread over as many tasks.
-    One that seems too large for that is stored and measured, since estimates of derived tables are far
-    too high. If it really is large, ``hot_key_join`` takes over.
+    A derived one that seems too large for that is stored and measured first, since its estimate means
+    little. If it really is large, ``hot_key_join`` takes over.
     ``growth`` says by how much an ``explode`` has multiplied it, which Spark's estimate misses.
     """
     _require_lookup(how)
@@ -46,7 +46,7 @@ def lookup_join(
     repeatable = cores * _SALT_BYTES_PER_CORE // salts
 
     size = estimated_bytes(dimension) * growth
-    if size > max(limit, repeatable):
+    if size > max(limit, repeatable) and is_derived(dimension):
         dimension = scratch_table(dimension)
         size = estimated_bytes(dimension)
     if size <= limit:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # A Parquet file cannot be split below its row groups, which are commonly about this large.
@@ -13,6 +15,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The summed size of the sources that the rows are computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
+def is_derived(rows: DataFrame) -> bool:
+    """Whether a join, an aggregate or a checkpoint lies behind the rows. Their estimate can then be far too high."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return bool(re.search(r"^\W*(Join|Aggregate|LogicalRDD) ", plan, re.MULTILINE))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlsplit
@@ -28,6 +30,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many open ``default_settings`` blocks rely on each setting of each session.
+_DEFAULT_HOLDERS: Counter[tuple[str, str]] = Counter()
+_DEFAULTS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -37,15 +43,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, use these values in place of Spark's own defaults. What the session sets stays."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    """Within the block, use these values in place of Spark's own defaults. What the session sets stays.
+
+    Blocks may overlap, also in different threads. A value is set by the first and withdrawn by the last.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _DEFAULTS_LOCK:
+        held = [key for key in defaults if _DEFAULT_HOLDERS[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _DEFAULT_HOLDERS[session, key]:
+                spark.conf.set(key, defaults[key])
+            _DEFAULT_HOLDERS[session, key] += 1
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _DEFAULT_HOLDERS[session, key] -= 1
+                if not _DEFAULT_HOLDERS[session, key]:
+                    del _DEFAULT_HOLDERS[session, key]
+                    spark.conf.unset(key)
 
 
 def file_settings(spark: SparkSession) -> AbstractContextManager[None]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.intervals import intersect_periods, peak_overlap, split_periods
-from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.reservoir import replay_reservoir
@@ -164,6 +164,16 @@ def test_lookup_join_equals_a_plain_join(either_spark, how):
     assert tuples(lookup_join(facts, dimension, ["key"], how), *plain.columns) == tuples(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_the_hot_keys_equals_a_plain_join(shuffling_spark, how):
+    facts = shuffling_spark.range(9_000, numPartitions=4).selectExpr("id", "nullif(int(log2(id + 1)), 11) AS key")
+    names = [(12, "a"), (12, "b"), (3, "c"), (None, "d"), (2**40, "e")]
+    dimension = frame(shuffling_spark, names, "key bigint, name string")
+    salted, plain = hot_key_join(facts, dimension, ["key"], how), facts.join(dimension, "key", how)
+    assert "_salt" in salted._jdf.queryExecution().toString()
+    assert tuples(salted, *plain.columns) == tuples(plain)
+
+
 def test_lookup_join_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
