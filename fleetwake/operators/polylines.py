@@ -1,8 +1,8 @@
 """Thin polylines to the fewest points that keep every dropped point within a tolerance.
 
-The method is that of Imai and Iri: find every shortcut that stays close enough to the points it
-skips, and take the path with the fewest of them. Shortcuts are found with the narrowing wedges of
-Chan and Chin, for all lines of an Arrow batch at once.
+The method is that of Imai and Iri: a shortcut is allowed if it stays close enough to the points it
+skips, and a breadth-first search finds the path with the fewest. Shortcuts are not stored. The search
+finds them as it goes, with the narrowing wedges of Chan and Chin, for all lines of an Arrow batch at once.
 """
 
 from __future__ import annotations
@@ -22,109 +22,111 @@ ship_with_tasks(__name__)
 
 METRES_PER_DEGREE = 111_195.0
 
+_CHECKED_AT_ONCE = 2**18
 
-def simplify_lines(points: DataFrame, keys: Sequence[str], metres: float, leg_points: int = 1024) -> DataFrame:
+
+def simplify_lines(points: DataFrame, keys: Sequence[str], metres: float) -> DataFrame:
     """Add ``kept`` to points that have a ``latitude``, a ``longitude`` and a ``point_no`` from 1.
 
     A dropped point is at most ``metres`` from the segment between its kept neighbours, measured in
-    the plane around itself. Lines are handled in legs of ``leg_points``, which bounds a task's
-    memory. A leg gets its true minimum unless it winds halfway round the globe or a pole, and each
-    cut between legs costs a few points more.
+    the plane around itself. A line of any length gets its true minimum, unless it winds halfway round
+    the globe or a pole. Its task needs memory in proportion to its points.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for legs in _whole_legs(batches, leg_points):
-            place = (legs["point_no"].to_numpy() - 1) % leg_points
-            kept = _fewest_points(legs["latitude"].to_numpy(), legs["longitude"].to_numpy(), place, metres)
-            yield legs.append_column("kept", pa.array(kept))
+        for lines in _whole_lines(batches):
+            opens = lines["point_no"].to_numpy() == 1
+            kept = _fewest_points(lines["latitude"].to_numpy(), lines["longitude"].to_numpy(), opens, metres)
+            yield lines.append_column("kept", pa.array(kept))
 
     schema = StructType([*points.schema, StructField("kept", BooleanType())])
-    by_leg = points.repartition(*keys, F.expr(f"(point_no - 1) div {leg_points}"))
-    return by_leg.sortWithinPartitions(*keys, "point_no").mapInArrow(mark, schema)
+    return points.repartition(*keys).sortWithinPartitions(*keys, "point_no").mapInArrow(mark, schema)
 
 
-def _whole_legs(batches: Iterator[pa.RecordBatch], leg_points: int) -> Iterator[pa.RecordBatch]:
-    """Cut the sorted batches anew, so that no leg is split between two."""
+def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the sorted batches anew, so that no line is split between two."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
-        last_leg_start = len(batch) - 1 - (batch["point_no"][-1].as_py() - 1) % leg_points
-        if last_leg_start:
-            yield batch.slice(0, last_leg_start)
-        rest = batch.slice(last_leg_start)
+        last_line_start = len(batch) - batch["point_no"][-1].as_py()
+        if last_line_start:
+            yield batch.slice(0, last_line_start)
+        rest = batch.slice(last_line_start)
     if rest is not None:
         yield rest
 
 
-def _fewest_points(north: np.ndarray, east: np.ndarray, place: np.ndarray, metres: float) -> np.ndarray:
-    """Which points to keep. ``place`` counts from 0 within each leg."""
-    size = len(place)
-    leg = np.cumsum(place == 0)
+def _fewest_points(north: np.ndarray, east: np.ndarray, opens: np.ndarray, metres: float) -> np.ndarray:
+    """Which points to keep. ``opens`` marks the first point of each line."""
+    ends = np.flatnonzero(np.append(opens[1:], True))
+    last = ends[np.cumsum(opens) - 1]
     # The margin keeps rounding from ever tipping a point over the limit.
-    tolerance = metres * (1 - 1e-7)
-    ahead = _clear_rays(north, east, leg, tolerance)
-    back = _clear_rays(north[::-1], east[::-1], leg[::-1], tolerance)
-
-    # A segment passes near a point if the rays from both of its ends do.
-    sources, targets = [], []
-    for span, forward, backward in zip(count(1), ahead, back):
-        sources.append(np.intersect1d(forward, size - 1 - span - backward, assume_unique=True))
-        targets.append(sources[-1] + span)
-    before = _shortest_paths(np.concatenate(sources), np.concatenate(targets), place)
-
-    kept = np.zeros(size, dtype=bool)
-    current = np.flatnonzero(np.append(place[1:] == 0, True))
-    while current.size:
-        kept[current] = True
-        current = before[current[place[current] > 0]]
+    radius = metres * (1 - 1e-7) / METRES_PER_DEGREE
+
+    # Each point's predecessor on a shortest path, or -1 until the search has reached it.
+    before = np.where(opens, 0, -1)
+    frontier = np.flatnonzero(opens)
+    while frontier.size:
+        frontier = np.concatenate(list(_advance(north, east, last, before, frontier, radius)))
+
+    kept = np.zeros(len(opens), dtype=bool)
+    while ends.size:
+        kept[ends] = True
+        ends = before[ends[~opens[ends]]]
     return kept
 
 
-def _shortest_paths(sources: np.ndarray, targets: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Each point's predecessor on a path of fewest shortcuts from the start of its leg."""
-    size = len(place)
-    # One integer, hops * size + predecessor, lets a single minimum choose both.
-    best = np.where(place == 0, 0, size * (size + 1))
-    order = np.argsort(place[targets], kind="stable")
-    for arriving in np.split(order, np.flatnonzero(np.diff(place[targets[order]])) + 1):
-        origins = sources[arriving]
-        np.minimum.at(best, targets[arriving], (best[origins] // size + 1) * size + origins)
-    return best % size
-
-
-def _clear_rays(north: np.ndarray, east: np.ndarray, leg: np.ndarray, metres: float) -> Iterator[np.ndarray]:
-    """For span 1, 2, ...: the points whose ray through the point that far ahead passes all between.
+def _advance(
+    north: np.ndarray, east: np.ndarray, last: np.ndarray, before: np.ndarray, anchor: np.ndarray, radius: float
+) -> Iterator[np.ndarray]:
+    """For span 1, 2, ...: the new points that a shortcut from an anchor reaches. They are noted in ``before``.
 
-    Each point keeps the wedge of directions that pass the points seen so far, as angles ``low`` and
-    ``high`` from a ``heading``. It drops out once the wedge is empty.
+    Each anchor keeps the wedge of directions that pass the points seen so far, as angles ``low`` and
+    ``high`` from a ``heading``. It drops out once the wedge is empty or its line's end is reached.
     """
-    size = len(leg)
-    anchor = np.arange(size)
-    low, high = np.full(size, -np.inf), np.full(size, np.inf)
-    heading = westmost = eastmost = np.zeros(size)
+    low, high, heading = np.full(anchor.size, -np.inf), np.full(anchor.size, np.inf), np.zeros(anchor.size)
     for span in count(1):
-        alive = (low <= high) & (anchor + span < size)
-        alive[alive] = leg[anchor[alive] + span] == leg[anchor[alive]]
-        anchor, low, high, heading, westmost, eastmost = (
-            values[alive] for values in (anchor, low, high, heading, westmost, eastmost)
-        )
+        alive = (low <= high) & (anchor + span <= last[anchor]) & (before[last[anchor]] < 0)
+        anchor, low, high, heading = (values[alive] for values in (anchor, low, high, heading))
 
         end = anchor + span
-        up, across = north[end] - north[anchor], (east[end] - east[anchor] + 180) % 360 - 180
+        up, across = north[end] - north[anchor], _eastwards(east[anchor], east[end])
         direction = np.arctan2(up, across)
         free = np.isinf(low)
         heading = np.where(free, direction, heading)
         turn = _wrap(direction - heading)
-        in_wedge = (low <= turn) & (turn <= high) & ((up != 0) | (across != 0))
-        # The wedge only holds if the skipped points agree with the anchor on which way round is shorter.
-        same_way_round = (across - westmost < 180) & (eastmost - across < 180)
-        yield anchor if span == 1 else anchor[(free | in_wedge) & same_way_round]
+        reached = (low <= turn) & (turn <= high) & (before[end] < 0)
+        # A ray in the wedge passes the skipped points, but the segment may still end too early.
+        if (doubtful := np.flatnonzero(reached & ~free)).size:
+            reached[doubtful] = _stays_close(north, east, anchor[doubtful], span, radius)
+        before[end[reached]] = anchor[reached]
+        yield end[reached]
         if not anchor.size:
             return
 
-        right, left = _half_wedges(up, across, np.cos(np.radians(north[end])), metres / METRES_PER_DEGREE)
+        right, left = _half_wedges(up, across, np.cos(np.radians(north[end])), radius)
         low, high = np.maximum(low, turn - right), np.minimum(high, turn + left)
-        westmost, eastmost = np.minimum(westmost, across), np.maximum(eastmost, across)
+
+
+def _stays_close(north: np.ndarray, east: np.ndarray, anchors: np.ndarray, span: int, radius: float) -> np.ndarray:
+    """Whether the segment from each anchor to the point ``span`` ahead passes all points between them."""
+    verdicts = []
+    for first in np.array_split(anchors[:, None], anchors.size * span // _CHECKED_AT_ONCE + 1):
+        skipped = first + np.arange(1, span)
+        shrink = np.cos(np.radians(north[skipped]))
+        start, end = (
+            north[tip] - north[skipped] + 1j * shrink * _eastwards(east[skipped], east[tip])
+            for tip in (first, first + span)
+        )
+        along = end - start
+        share = np.clip(-(start * along.conj()).real / np.maximum(np.abs(along) ** 2, 1e-300), 0, 1)
+        verdicts.append((np.abs(start + share * along) <= radius).all(axis=1))
+    return np.concatenate(verdicts)
+
+
+def _eastwards(origin: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Degrees of longitude from one to the other, the short way round."""
+    return (target - origin + 180) % 360 - 180
 
 
 def _half_wedges(up: np.ndarray, across: np.ndarray, shrink: np.ndarray, radius: float) -> list[np.ndarray]:

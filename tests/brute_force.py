@@ -36,22 +36,29 @@ def linked_sets(positions: np.ndarray, metres: float) -> np.ndarray:
 
 def shortcut_error(route: np.ndarray, first: int, last: int) -> float:
     """How far the worst skipped point is from the segment, each measured in the plane around itself."""
-    skipped = route[first + 1 : last]
+    return _errors(route[first], route[last], route[first + 1 : last]).max(initial=0.0)
+
+
+def _errors(first: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
     scale = 111_195 * np.c_[np.ones(len(skipped)), np.cos(np.radians(skipped[:, 0]))]
     start, end = (
-        np.c_[tip[0] - skipped[:, 0], (tip[1] - skipped[:, 1] + 180) % 360 - 180] * scale
-        for tip in route[[first, last]]
+        np.c_[tip[..., 0] - skipped[:, 0], (tip[..., 1] - skipped[:, 1] + 180) % 360 - 180] * scale
+        for tip in (first, last)
     )
     along = end - start
     share = np.clip(-(start * along).sum(axis=1) / np.maximum((along**2).sum(axis=1), 1e-300), 0, 1)
-    return np.hypot(*(start + share[:, None] * along).T).max(initial=0.0)
+    return np.hypot(*(start + share[:, None] * along).T)
 
 
 def fewest_points(route: np.ndarray, metres: float) -> int:
     """The size of the smallest simplification."""
     needed = [1]
     for last in range(1, len(route)):
-        by_size = sorted(range(last), key=needed.__getitem__)
+        # A shortcut is only worth a full check if it passes a few of the points that it skips.
+        hopeful = np.ones(last, dtype=bool)
+        for skipped in range(last - 1, max(last - 20, 0), -6):
+            hopeful[:skipped] &= _errors(route[:skipped], route[last], route[[skipped]]) <= metres
+        by_size = sorted(np.flatnonzero(hopeful), key=needed.__getitem__)
         needed.append(1 + next(needed[first] for first in by_size if shortcut_error(route, first, last) <= metres))
     return needed[-1]
 

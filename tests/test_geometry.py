@@ -85,10 +85,10 @@ def test_a_site_with_hundreds_of_stations_gives_the_same_answers_as_pairing_them
     assert tuples(found.drop("latitude", "longitude")) == [nearest_working(hour) for hour in range(22)]
 
 
-def simplified(spark, routes, **options):
+def simplified(spark, routes):
     rows = [(line, number, *point) for line, route in enumerate(routes) for number, point in enumerate(route, 1)]
     points = frame(spark, rows, "line int, point_no bigint, latitude double, longitude double")
-    marks = tuples(simplify_lines(points, ["line"], 50, **options), "line", "point_no", "kept")
+    marks = tuples(simplify_lines(points, ["line"], 50), "line", "point_no", "kept")
     return [np.array([kept for own, _, kept in marks if own == line]) for line in range(len(routes))]
 
 
@@ -109,11 +109,14 @@ def test_simplified_lines_are_minimal_even_across_arrow_batches(spark):
         brute_force.assert_best_simplification(route, kept, 50)
 
 
-def test_a_long_line_is_cut_into_legs_and_stays_faithful(spark):
-    route = np.c_[np.sin(np.arange(100) / 5) / 200, np.arange(100) / 1000]
-    (kept,) = simplified(spark, [route], leg_points=32)
-    brute_force.assert_faithful(route, kept, 50)
-    assert kept.sum() <= brute_force.fewest_points(route, 50) + 2 * 3
+def test_long_lines_get_their_minimum_too(spark):
+    steps = np.arange(3_000)
+    straight, still = np.c_[steps / 4_000, steps / 1_000], np.full((3_000, 2), 48.0)
+    winding = np.c_[np.sin(steps / 5) / 200, steps / 1_000][:1_100]
+    out_and_back = np.r_[straight[:700], straight[:700][::-1]]
+    *simple, kept = simplified(spark, [straight, still, out_and_back, winding])
+    assert [own.sum() for own in simple] == [2, 2, 3]
+    brute_force.assert_best_simplification(winding, kept, 50)
 
 
 def test_gaps_are_ranked_across_busy_and_quiet_cells(spark):
