@@ -39,18 +39,21 @@ class Scope:
 
     def select(self, rows: DataFrame, exact: bool = False) -> DataFrame:
         """The rows in scope. Unless ``exact``, times are cut to whole seconds before comparing."""
-        grain = 1 if exact else MICROS
-        if self.begin is not None:
-            first = micros_literal(-(-epoch_micros(self.begin) // grain) * grain)
-            rows = _bounded(rows, operator.ge, first)
-        if self.end is not None:
-            last = micros_literal((epoch_micros(self.end) // grain + 1) * grain - 1)
-            rows = _bounded(rows, operator.le, last)
+        rows = rows.where(self.in_time(rows, exact))
         if isinstance(self.vehicles, DataFrame):
             # A plain join, because a salt would keep later filters on the signal from reaching the scan.
             return rows.join(self.vehicles, "vehicle_id", "left_semi")
         return rows if self.vehicles is None else rows.where(F.col("vehicle_id").isin(self._ids()))
 
+    def in_time(self, rows: DataFrame, exact: bool = False) -> Column:
+        """The condition on time that ``select`` puts on these rows."""
+        grain, inside = 1 if exact else MICROS, F.lit(True)
+        if self.begin is not None:
+            inside &= _bound(rows, operator.ge, micros_literal(-(-epoch_micros(self.begin) // grain) * grain))
+        if self.end is not None:
+            inside &= _bound(rows, operator.le, micros_literal((epoch_micros(self.end) // grain + 1) * grain - 1))
+        return inside
+
     def preselect(self, rows: DataFrame) -> DataFrame:
         """Like ``select``, but leaves a DataFrame of vehicles to be joined once the rows are aggregated."""
         return (replace(self, vehicles=None) if isinstance(self.vehicles, DataFrame) else self).select(rows)
@@ -148,11 +151,10 @@ def value_of(signal: Signal) -> Column:
     return F.when(F.col("signal_name") == signal.name, F.col(signal.value_column))
 
 
-def _bounded(rows: DataFrame, compare: Callable[[Column, Column], Column], bound: Column) -> DataFrame:
-    """Bound the event time, and with it the ``event_date`` of samples that are stored by date."""
-    if "event_date" in rows.columns:
-        rows = rows.where(compare(F.col("event_date"), utc_date(bound)))
-    return rows.where(compare(F.col("event_time"), bound))
+def _bound(rows: DataFrame, compare: Callable[[Column, Column], Column], bound: Column) -> Column:
+    """Bounds the event time, and with it the ``event_date`` of samples that are stored by date."""
+    on_time = compare(F.col("event_time"), bound)
+    return on_time & compare(F.col("event_date"), utc_date(bound)) if "event_date" in rows.columns else on_time
 
 
 def _signal_of_wire_name(signals: Sequence[Signal]) -> Column:

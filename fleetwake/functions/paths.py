@@ -13,9 +13,9 @@ INBOX = "ingest"
 ARCHIVE = "digested"
 TRACE_SUFFIX = ".gz"
 
-# Goes in front of a name that is empty or starts with "." or "_". No real path holds the character it encodes.
+# Goes in front of a name that is empty, "." or "..". No real path holds the character it encodes.
 _GUARD = "%00"
-_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])(?=[._/]|\z)", _GUARD))
+_ESCAPES = (("%", "%25"), (r"(?<![^/])(?=\.{0,2}(?:/|\z))", _GUARD))
 
 
 def is_upload(path: ColumnOrName) -> Column:
@@ -44,14 +44,8 @@ def archived_path(path: ColumnOrName) -> Column:
     return F.concat(F.lit(ARCHIVE), F.substr(as_column(path), F.lit(len(INBOX) + 1)))
 
 
-def decode_uri(uri: ColumnOrName) -> Column:
-    """Undo the percent-encoding of a file URI. Unlike in a web form, a plus sign stays one."""
-    uri = as_column(uri)
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-
-
 def escape_path(path: ColumnOrName) -> Column:
-    """A path that any file system can hold and Spark will read, and that cannot leave its folder."""
+    """A path that a file system can hold, and that cannot leave its folder."""
     for pattern, replacement in _ESCAPES:
         path = F.regexp_replace(path, pattern, replacement)
     return path
@@ -59,4 +53,4 @@ def escape_path(path: ColumnOrName) -> Column:
 
 def unescape_path(path: ColumnOrName) -> Column:
     """The inverse of ``escape_path``."""
-    return decode_uri(F.replace(as_column(path), F.lit(_GUARD)))
+    return F.replace(F.replace(as_column(path), F.lit(_GUARD)), F.lit("%25"), F.lit("%"))

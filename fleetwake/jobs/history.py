@@ -20,15 +20,15 @@ class SignalHistory:
 
     def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         schema = f"{SAMPLE_SCHEMA}, in_history boolean, in_upload boolean"
-        self.table = VersionedTable(spark, location, schema, utc_date("event_time"))
+        self.table = VersionedTable(spark, location, schema, utc_date("event_time"), _once)
 
     def load(self, samples: DataFrame) -> None:
         """Start the history afresh from these samples."""
         self.table.replace(_once(samples.select(*SAMPLE_COLUMNS, *named(in_history="true", in_upload="false"))))
 
     def merge(self, upload: DataFrame) -> None:
-        """Add the samples that are new. Only the upload's dates are rewritten, and a repeat changes nothing."""
-        self.table.merge(upload.select(*SAMPLE_COLUMNS, *named(in_history="false", in_upload="true")), _once)
+        """Add the samples that are new. Nothing stored is read or rewritten, and a repeat changes nothing."""
+        self.table.append(upload.select(*SAMPLE_COLUMNS, *named(in_history="false", in_upload="true")))
 
     def read(self) -> DataFrame:
         """The samples with their ``origin``: history, upload or both."""

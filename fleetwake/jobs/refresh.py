@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics import reports
 from fleetwake.analytics.samples import Scope, of_signals
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import END_OF_CALENDAR, EPOCH, MICROS, time_literal, utc_date
+from fleetwake.functions.times import END_OF_CALENDAR, EPOCH, MICROS, micros_literal, time_literal, utc_date
+from fleetwake.operators.grouping import merge_partials
 from fleetwake.operators.joins import lookup_join
 from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.store import TRIPS
 from fleetwake.sources.versioned import VersionedTable
 
+# Enough for a small fleet. A large one should have as many as keep a bucket's day near one file's worth.
+VEHICLE_BUCKETS = 2
+
 _OUTDATED = "end_time BETWEEN first_new AND settled_from"
 
+# The periods on either side of some arrivals are looked for this near, before the whole past is searched.
+_NEARBY = "INTERVAL 48 HOURS"
+
 _CHANGE_KIND = """
     CASE WHEN old IS NULL THEN 'inserted'
          WHEN new IS NULL THEN 'deleted'
@@ -28,69 +37,119 @@ _CHANGE_KIND = """
     END"""
 
 
+def day_and_bucket(time: str, buckets: int) -> Column:
+    """The partition of a vehicle's row, such as ``2024-03-04_1_8`` for the second of eight buckets."""
+    return F.concat_ws("_", utc_date(time), _bucket(buckets), F.lit(buckets))
+
+
+class Reach:
+    """The ``day_and_bucket`` partitions that hold some vehicles' stretches of time, as a filter on partitions."""
+
+    def __init__(self, stretches: DataFrame, first: str, last: str, buckets: int) -> None:
+        self._buckets, self._days = buckets, defaultdict(list)
+        per_day = stretches.groupBy(_bucket(buckets), utc_date(first)).agg(F.max(utc_date(last)))
+        for bucket, first_day, last_day in per_day.collect():
+            self._days[bucket].append((str(first_day), str(last_day)))
+
+    def __bool__(self) -> bool:
+        return bool(self._days)
+
+    def __call__(self, partition: str) -> bool:
+        day, bucket, buckets = partition.split("_")
+        if int(buckets) != self._buckets:
+            raise ValueError(f"the table has {buckets} buckets of vehicles, not {self._buckets}")
+        return any(first <= day <= last for first, last in self._days.get(int(bucket), []))
+
+    def select(self, samples: DataFrame) -> DataFrame:
+        """The samples of the days in reach, by a condition that a scan can use."""
+        spans: list[list[str]] = []
+        for first, last in sorted(span for own in self._days.values() for span in own):
+            if spans and first <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], last)
+            else:
+                spans.append([first, last])
+        scopes = (Scope(begin=first, end=f"{last} 23:59:59") for first, last in spans)
+        return samples.where(reduce(operator.or_, (scope.in_time(samples) for scope in scopes)))
+
+
 def refresh_periods(
     table: VersionedTable,
-    arrivals: DataFrame,
-    history_since: Callable[[date], DataFrame],
+    buckets: int,
+    news: DataFrame,
+    history_in: Callable[[Reach], DataFrame],
     build: Callable[[DataFrame], DataFrame],
     batch_id: int | None = None,
-    origins: DataFrame | None = None,
 ) -> None:
-    """Bring a table of periods, partitioned by the date of their end, up to date with new samples.
+    """Bring a table of periods, partitioned by the ``day_and_bucket`` of their end, up to date with new samples.
 
-    ``history_since`` gives all samples from a date on, the arrivals among them, and ``build`` turns
-    samples into periods. Only part of each vehicle's past is built again: from the end of its last
-    stored period before the arrivals to the end of its first one after them. No arrival can move
-    those two ends, so everything outside them stands.
+    ``news`` has a row per vehicle with arrivals: their ``arrival_range``, and times that its ignition
+    samples do not precede or follow, ``first_ignition`` and ``last_ignition``. ``history_in`` gives
+    samples, the arrivals among them, and ``build`` turns samples into periods.
 
-    A vehicle without an earlier period is built from the beginning. ``origins``, each vehicle's
-    ``first_ignition``, says when that was, which saves searching the whole history for it.
+    Only part of each vehicle's past is built again: from the end of its last stored period before the
+    arrivals to the end of its first one after them. No arrival can move those two ends, so everything
+    outside them stands, and only the partitions between them are read and replaced.
     """
-    spans = scratch_table(_unsettled_spans(table.read(), arrivals, origins))
-    read_from, first_day, last_day = spans.select(
-        F.min(utc_date("settled_until")), F.min(utc_date("first_new")), F.max(utc_date("settled_from"))
-    ).first()
-    if first_day is None:
+    spans = _unsettled_spans(table, buckets, news)
+    affected = Reach(spans, "first_new", "settled_from", buckets)
+    if not affected:
         return
-
-    def affected(day: str) -> bool:
-        return str(first_day) <= day <= str(last_day)
-
+    history = history_in(Reach(spans, "settled_until", "settled_from", buckets))
     needed = "event_time >= settled_until AND unix_seconds(event_time) <= unix_seconds(settled_from)"
-    rebuilt = build(lookup_join(history_since(read_from), spans, ["vehicle_id"], "left_semi", needed))
+    rebuilt = build(lookup_join(history, spans, ["vehicle_id"], "left_semi", needed))
     fresh = lookup_join(rebuilt, spans, ["vehicle_id"], "left_semi", _OUTDATED)
     standing = lookup_join(table.read(affected), spans, ["vehicle_id"], "left_anti", _OUTDATED)
     table.replace(standing.unionByName(fresh), affected, batch_id)
 
 
-def _unsettled_spans(stored: DataFrame, arrivals: DataFrame, origins: DataFrame | None) -> DataFrame:
-    """Per vehicle with arrivals: their first second, and the ends of the stored periods on either side."""
-    news = arrivals.groupBy("vehicle_id").agg(
-        *named(first_new="timestamp_seconds(min(unix_seconds(event_time)))", last_new="max(event_time)")
-    )
-    if origins is None:
-        news = news.withColumn("first_ignition", time_literal(EPOCH))
-    else:
-        news = news.join(origins, "vehicle_id")
-    around = lookup_join(stored.select("vehicle_id", "start_time", "end_time"), news, ["vehicle_id"])
-    end_of_time = f"timestamp_micros({END_OF_CALENDAR * MICROS - 1})"
-    return (
-        around.unionByName(news, allowMissingColumns=True)
-        .groupBy("vehicle_id", "first_new", "last_new")
-        .agg(
-            *named(
-                settled_until="coalesce(max(end_time) FILTER (WHERE end_time < first_new), min(first_ignition))",
-                settled_from=f"coalesce(min(end_time) FILTER (WHERE start_time > last_new), {end_of_time})",
-            )
+def arrival_range() -> list[Column]:
+    """Aggregates over new samples: the whole second of the first, and the time of the last."""
+    return named(first_new="timestamp_seconds(min(unix_seconds(event_time)))", last_new="max(event_time)")
+
+
+def _unsettled_spans(table: VersionedTable, buckets: int, news: DataFrame) -> DataFrame:
+    """Per vehicle: ``first_new``, and the ends of the stored periods on either side of its arrivals."""
+    ends = {"settled_until": "max", "settled_from": "min"}
+
+    def with_neighbours(known: DataFrame, reach: Reach) -> DataFrame:
+        stored = table.read(reach).select("vehicle_id", "start_time", "end_time")
+        found = lookup_join(stored, known.drop(*ends), ["vehicle_id"]).select(
+            *known.drop(*ends).columns,
+            F.expr("if(end_time < first_new, end_time, NULL) AS settled_until"),
+            F.expr("if(start_time > last_new, end_time, NULL) AS settled_from"),
         )
+        both = found.unionByName(known, allowMissingColumns=True)
+        return scratch_table(merge_partials(both, known.drop(*ends).columns, ends))
+
+    near = named(
+        near_from=f"greatest(first_new - {_NEARBY}, first_ignition)",
+        near_until=f"least(last_new + {_NEARBY}, last_ignition)",
+    )
+    spans = scratch_table(news.select("*", *near))
+    spans = with_neighbours(spans, Reach(spans, "near_from", "near_until", buckets))
+    far_from = "if(settled_until IS NULL, first_ignition, near_from)"
+    far_until = "if(settled_from IS NULL, last_ignition, near_until)"
+    unresolved = spans.where(f"{far_from} < near_from OR {far_until} > near_until")
+    if further := Reach(unresolved, far_from, far_until, buckets):
+        spans = with_neighbours(spans, further)
+    return spans.select(
+        "vehicle_id",
+        "first_new",
+        F.coalesce("settled_until", "first_ignition").alias("settled_until"),
+        F.coalesce("settled_from", "last_ignition").alias("settled_from"),
     )
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("vehicle_id"), F.lit(buckets))
+
+
 class TripTable:
     """The full Trips report as a table that takes late samples without being built anew."""
 
-    def __init__(self, spark: SparkSession, location: str | Folder) -> None:
-        self.table = VersionedTable(spark, location, TRIPS.library_schema(), utc_date("end_time"))
+    def __init__(self, spark: SparkSession, location: str | Folder, buckets: int = VEHICLE_BUCKETS) -> None:
+        self._buckets = buckets
+        self.table = VersionedTable(spark, location, TRIPS.library_schema(), day_and_bucket("end_time", buckets))
 
     def load(self, samples: DataFrame) -> None:
         """Start the table afresh from these samples."""
@@ -99,7 +158,9 @@ class TripTable:
     def apply_late(self, late: DataFrame, history: DataFrame) -> None:
         """Insert, update and delete trips to match ``history``, which now includes the ``late`` samples."""
         relevant = of_signals(late, *reports.signals_for(*reports.TRIP_MEASURES))
-        refresh_periods(self.table, relevant, lambda day: Scope(begin=day).select(history), reports.trip_report)
+        any_time = named(first_ignition=time_literal(EPOCH), last_ignition=micros_literal(END_OF_CALENDAR * MICROS - 1))
+        news = relevant.groupBy("vehicle_id").agg(*arrival_range()).select("*", *any_time)
+        refresh_periods(self.table, self._buckets, news, lambda reach: reach.select(history), reports.trip_report)
 
     def changes_since(self, version: int, compared: Sequence[str]) -> DataFrame:
         """Each trip of then or now with its ``change_kind``, and the compared columns as new and ``old_`` values."""

@@ -23,8 +23,7 @@ def write_reports(spark: SparkSession, root: str | Folder, label: str) -> Report
     Both tables come from one pass over the signals.
     """
     store = ReportStore(spark, root, label)
-    if not (store.has(SIGNALS) and store.has(VEHICLE_IDS)):
-        raise ValueError(f"{store.folder} holds no finished ingest")
+    store.require_ingest()
     samples = WHOLE_FLEET.select(store.read(SIGNALS))
     timeline = reports.timeline(samples, *reports.TRIP_MEASURES, *reports.STOP_MEASURES)
     # The registry is applied to the periods, since a large one would cost the samples a shuffle.

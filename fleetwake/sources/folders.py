@@ -1,25 +1,27 @@
-"""List, write and move the files of a folder from the executors, on any file system that Arrow reaches."""
+"""List, read, write and move the files of a folder from the executors, on any file system that Arrow reaches."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.functions.paths import decode_uri, escape_path, unescape_path
-from fleetwake.sources.storage import LISTING_SCHEMA, Storage
+from fleetwake.functions.paths import escape_path, unescape_path
+from fleetwake.sources.storage import BLOCK_SCHEMA, LISTING_SCHEMA, Storage
 
 
 @dataclass(frozen=True)
 class Folder:
     """A folder, by its fully qualified location.
 
-    Spark's readers skip names that start with ``_`` or ``.`` and fail on a colon. In a folder that is
-    ``escaped``, such names are stored percent-encoded, and all paths given or returned are decoded.
+    Recorded paths may have segments that no folder can hold: empty ones, ``.`` and ``..``. In a folder
+    that is ``escaped``, these are stored percent-encoded, and all paths given or returned are decoded.
     """
 
     scheme: str
@@ -47,15 +49,6 @@ class Folder:
         """The folder's files. It can be sent to tasks."""
         return Storage(self.scheme, self.authority, self.path)
 
-    def scanned_path(self) -> Column:
-        """In a scan of files below the folder, the path of a row's file relative to the folder."""
-        absolute = F.regexp_replace(decode_uri("_metadata.file_path"), r"\A[^:]+:(//[^/]*)?", "")
-        return self._decoded(F.substr(absolute, F.lit(len(self.path) + 2)))
-
-    def is_hidden(self, path: str) -> Column:
-        """Whether Spark's readers pass over the file at a path, because of a name on the way to it."""
-        return F.lit(False) if self.escaped else F.col(path).rlike("(?<![^/])[._]")
-
     def list_files(self, spark: SparkSession, under: str = "") -> DataFrame:
         """``rawpath``, ``size`` and ``uploaded_at`` of the files at any depth, empty and hidden ones too.
 
@@ -71,6 +64,31 @@ class Folder:
             *named(rawpath=self._decoded(F.col("rawpath")), size="size", uploaded_at="timestamp_micros(modified)")
         )
 
+    def read_files(self, files: DataFrame, whole: bool = False) -> DataFrame:
+        """The content of each ``rawpath`` as blocks of complete lines, or as one block if ``whole``.
+
+        Gives ``rawpath``, the number of the ``first_line`` from 1, and the ``block``. An empty file has none.
+        Each task reads the files of its own rows. Unlike Spark's text source, this needs no second
+        listing and takes any name, also one that starts with ``_`` or ``.`` or holds a colon.
+        """
+        storage = self.storage
+        paths = files.select(self._encoded("rawpath"))
+        blocks = paths.mapInArrow(lambda batches: storage.read_files(batches, whole), BLOCK_SCHEMA)
+        return blocks.withColumns({"rawpath": self._decoded(F.col("rawpath")), "block": F.expr("string(block)")})
+
+    def create_file(self, spark: SparkSession, path: str, text: str) -> None:
+        """Write a small file, whole or not at all. Raises ``FileExistsError`` and changes nothing if it is there."""
+        draft, hadoop = f"{path}.{uuid.uuid4().hex}", spark._jvm.org.apache.hadoop.fs
+        self.storage.write_files([(draft, text)])
+        source, target = (hadoop.Path(str(self / name)) for name in (draft, path))
+        files = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        try:
+            files.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(f"{self / path} has been written by someone else") from None
+            raise
+
     def write_lines(self, lines: DataFrame, block_lines: int = 1_000) -> None:
         """Write one text file per ``rawpath``, in order of ``line_no`` and gzipped if it ends in ``.gz``.
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.functions.columns import named
+from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
 
 
 def read_profile_documents(spark: SparkSession, folder: str | Folder) -> DataFrame:
     """``profile_file`` and ``profile_json`` of every file, whatever it holds."""
     folder = Folder.at(spark, folder)
-    scan = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    texts = scan.select(*named(profile_file=folder.scanned_path(), profile_json="value"))
-    # A scan passes over empty files, but an empty profile is a fault that should show.
-    names = folder.list_files(spark).selectExpr("rawpath AS profile_file")
-    return names.join(texts, "profile_file", "left").fillna("", ["profile_json"])
+    files = materialize(folder.list_files(spark).select("rawpath"))
+    # An empty file has no block, but an empty profile is a fault that should show.
+    read = files.join(folder.read_files(files, whole=True), "rawpath", "left")
+    return read.select(*named(profile_file="rawpath", profile_json="coalesce(block, '')"))
 
 
 def write_profile_documents(documents: DataFrame, folder: Folder) -> None:

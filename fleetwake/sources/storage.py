@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import io
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -20,8 +22,14 @@ LISTING_SCHEMA = "rawpath string, is_folder boolean, size bigint, modified bigin
 _LISTING = pa.schema({"rawpath": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()})
 _LISTING_BATCH_ROWS = 10_000
 
+BLOCK_SCHEMA = "rawpath string, first_line bigint, block binary"
+_BLOCKS = pa.schema({"rawpath": pa.string(), "first_line": pa.int64(), "block": pa.binary()})
+_BLOCK_BYTES = 2**16
+_BATCH_BYTES = 2**20
+
 # A file is written under this prefix and then renamed. A lost task may leave such a draft behind.
 _DRAFT_PREFIX = ".draft-"
+_DRAFT_NAME = re.compile(rf"{re.escape(_DRAFT_PREFIX)}[0-9a-f]{{32}}")
 
 # Hadoop's names for the file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -79,7 +87,7 @@ class Storage:
                 found.append(entry)
                 continue
             for info in files.get_file_info(FileSelector(root + entry["rawpath"], True, recursive)):
-                if not info.base_name.startswith(_DRAFT_PREFIX):
+                if not _DRAFT_NAME.fullmatch(info.base_name):
                     details = (info.path[len(root) :], not info.is_file, info.size, (info.mtime_ns or 0) // 1000)
                     found.append(dict(zip(_LISTING.names, details)))
                 if len(found) >= _LISTING_BATCH_ROWS:
@@ -87,6 +95,21 @@ class Storage:
                     found = []
         yield pa.RecordBatch.from_pylist(found, _LISTING)
 
+    def read_files(self, batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        """Turn batches of ``rawpath`` into batches of ``BLOCK_SCHEMA``, unzipping what ends in ``.gz``."""
+        files, root = self._connect()
+        found, size = [], 0
+        for path in (path for batch in batches for path in batch["rawpath"].to_pylist()):
+            with io.BufferedReader(files.open_input_stream(root + path, compression=None)) as stored:
+                content, first_line = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored, 1
+                while block := content.read(-1 if whole else _BLOCK_BYTES) + content.readline():
+                    found.append(dict(zip(_BLOCKS.names, (path, first_line, block))))
+                    first_line, size = first_line + block.count(b"\n"), size + len(block)
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(found, _BLOCKS)
+                        found, size = [], 0
+        yield pa.RecordBatch.from_pylist(found, _BLOCKS)
+
     def _connect(self) -> tuple[FileSystem, str]:
         files, root = FileSystem.from_uri(self._uri)
         return files, f"{root.rstrip('/')}/"

@@ -82,7 +82,6 @@ SIGNALS = Table(
     {"Signal": "signal_name"},
     partition_by=("Signal",),
 )
-_SIGNALS_BY_DATE = replace(SIGNALS, schema=f"{SIGNALS.schema}, EventDate date", partition_by=("Signal", "EventDate"))
 REJECTED_LINES = Table(
     "RejectedLines", "Rawpath string, LineNo bigint, VehicleID string, LineText string, Reason string"
 )
@@ -110,9 +109,12 @@ STOPS = Table(
        LatLong string""",
 )
 
-# Columns that rows may lack: values of types that a catalog does not use, and the line number,
-# which a scan of text files does not know.
-_OPTIONAL = {"integer_value", "text_value", "flag_value", "line_no"}
+# What only a rejected line has. An ingest writes such lines along with the samples, under no signal.
+_REJECTION = "Rawpath string, LineNo bigint, LineText string, Reason string"
+_SIGNALS_AND_REJECTS = replace(SIGNALS, schema=f"{_REJECTION}, {SIGNALS.schema}")
+
+# Columns that rows may lack: values of types that a catalog does not use.
+_OPTIONAL = {"integer_value", "text_value", "flag_value"}
 
 # Whatever the session prefers, a table is replaced as a whole and marked once it is complete.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -154,11 +156,21 @@ class ReportStore:
         Storing them ``by_date`` costs a shuffle, and pays when a label spans many days of a large
         fleet: the samples then have an ``event_date``, and a time range reads only its own dates.
         """
-        if by_date:
-            dated = samples.withColumn("event_date", utc_date("event_time"))
-            self.write(_SIGNALS_BY_DATE, dated.hint("rebalance", "signal_name", "event_date"))
-        else:
-            self.write(SIGNALS, samples)
+        self._write_by_signal(SIGNALS, samples, by_date)
+
+    def write_lines(self, classified: DataFrame, by_date: bool = False) -> None:
+        """Create or replace the signals' tables and RejectedLines, evaluating the classified lines only once."""
+        loaded = F.col("outcome") == "loaded"
+        of_samples = {name: F.when(loaded, F.col(name)) for name in ("signal_name", "event_time")}
+        of_rejects = {name: F.when(~loaded, F.col(name)) for name in ("rawpath", "line_no", "line_text")}
+        rows = classified.where("outcome != 'unknown_name'").withColumns(of_samples | of_rejects)
+        self._write_by_signal(_SIGNALS_AND_REJECTS, rows, by_date)
+        self.write(REJECTED_LINES, self.read(_SIGNALS_AND_REJECTS).where("signal_name IS NULL"))
+
+    def require_ingest(self) -> None:
+        """Fail unless the signals and the vehicle registry are complete."""
+        if not (self.has(SIGNALS) and self.has(VEHICLE_IDS)):
+            raise ValueError(f"{self.folder} holds no finished ingest")
 
     def read(self, table: Table) -> DataFrame:
         """A table with the library's column names."""
@@ -167,9 +179,16 @@ class ReportStore:
 
     def read_stored(self, table: Table) -> DataFrame:
         """A table with its stored column names."""
-        return self._spark.read.schema(table.schema).parquet(str(self.folder / table.name))
+        rows = self._spark.read.schema(table.schema).parquet(str(self.folder / table.name))
+        return rows.where("Signal IS NOT NULL") if table is SIGNALS else rows
 
     def signal_table(self, signal: Signal) -> DataFrame:
         """One signal's table: ``VehicleID``, ``EventTime`` and a ``Value`` of the signal's type."""
         own = self.read(SIGNALS).where(F.col("signal_name") == signal.name)
         return own.selectExpr("vehicle_id AS VehicleID", "event_time AS EventTime", f"{signal.value_column} AS Value")
+
+    def _write_by_signal(self, table: Table, rows: DataFrame, by_date: bool) -> None:
+        if by_date:
+            table = replace(table, schema=f"{table.schema}, EventDate date", partition_by=("Signal", "EventDate"))
+            rows = rows.withColumn("event_date", utc_date("event_time")).hint("rebalance", "signal_name", "event_date")
+        self.write(table, rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from fleetwake.functions.values import finite
+from fleetwake.sources.folders import Folder
 
 SCHEMAS = {
     "raw_events": "vehicle_id string, event_time timestamp, wire_name string, raw_value string, received_at timestamp",
@@ -24,6 +25,11 @@ SCHEMAS = {
     ),
     "station_reports": "station_id bigint, reported_at timestamp, station_state string",
     "energy_prices": "price_id bigint, price_zone string, energy_kind string, valid_from timestamp, unit_price double",
+    "vehicle_offers": (
+        "offer_id bigint, offer_name string, vehicle_class string, powertrain string, range_km double, "
+        "kwh_per_100km double, fuel_kind string, litres_per_100km double, annual_cost double"
+    ),
+    "charger_offers": "charger_id bigint, charger_name string, vehicles_served bigint, annual_cost double",
 }
 
 # By default a stream skips a file that is a week older than the newest one it has seen.

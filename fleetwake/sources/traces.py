@@ -5,40 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.paths import INBOX, TRACE_SUFFIX, is_trace_file
-from fleetwake.session import file_settings
+from fleetwake.functions.paths import INBOX, is_trace_file
+from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.tables import NEVER_TOO_OLD
 
 # The most compressed bytes that one task should parse, and the size up to which no file holds up the others.
-_TASK_BYTES = 128 * 2**20
+TASK_BYTES = 128 * 2**20
 _SMALL_FILE_BYTES = 2**20
 
-_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{TRACE_SUFFIX}", "lineSep": "\n"}
-
 
 def read_trace_lines(spark: SparkSession, root: str | Folder, listing: DataFrame | None = None) -> DataFrame:
-    """``rawpath`` and ``line_text`` of the gzip files in the inbox, divided evenly among tasks.
+    """``rawpath``, ``line_no`` and ``line_text`` of the trace files in the inbox, divided evenly among tasks.
 
-    The sizes come from the folder's ``listing``, which a caller that has one at hand may pass.
+    Exactly the files of the folder's ``listing`` are read, which a caller that has one at hand may pass.
     """
     root = Folder.at(spark, root)
-    traces = (root.list_files(spark, INBOX) if listing is None else listing).where(is_trace_file("rawpath"))
+    listing = materialize(root.list_files(spark, INBOX)) if listing is None else listing
+    traces = listing.where(is_trace_file("rawpath"))
     total, largest = traces.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
     fair_share = max(total // tasks, _SMALL_FILE_BYTES)
-    with file_settings(spark):
-        scan = spark.read.options(**_OPTIONS).text(str(root / INBOX))
-    return _lines(scan, root).coalesce(tasks) if largest <= fair_share else _evened(scan, root, tasks, fair_share)
+    return _lines(root, traces, tasks, fair_share if largest > fair_share else None)
 
 
-def stream_trace_lines(spark: SparkSession, root: str | Folder, max_files_per_batch: int | None = None) -> DataFrame:
-    """The same lines as a stream, which takes each file once as it appears."""
-    root = Folder.at(spark, root)
-    reader = spark.readStream.options(**_OPTIONS, maxFileAge=NEVER_TOO_OLD)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _evened(reader.text(str(root / INBOX)), root, spark.sparkContext.defaultParallelism, _SMALL_FILE_BYTES)
+def stream_trace_lines(root: Folder, arrivals: DataFrame) -> DataFrame:
+    """The same lines for a stream of listing rows."""
+    tasks = arrivals.sparkSession.sparkContext.defaultParallelism
+    return _lines(root, arrivals.where(is_trace_file("rawpath")), tasks, TASK_BYTES)
 
 
 def restore_uploads(files: DataFrame, lines: DataFrame, root: Folder) -> None:
@@ -48,13 +41,16 @@ def restore_uploads(files: DataFrame, lines: DataFrame, root: Folder) -> None:
     root.write_lines(objects.where("NOT endswith(rawpath, '/')"))
 
 
-def _evened(scan: DataFrame, root: Folder, tasks: int, outsized_bytes: int) -> DataFrame:
-    """Pack small files together without a shuffle. Gzip does not split, so deal out the lines of outsized ones."""
-    outsized = F.col("_metadata.file_size") > outsized_bytes
-    packed = _lines(scan.where(~outsized), root).coalesce(tasks)
-    return packed.union(_lines(scan.where(outsized), root).repartition(tasks))
+def _lines(root: Folder, traces: DataFrame, tasks: int, outsized_bytes: int | None) -> DataFrame:
+    """Only the names of ordinary files are shuffled. Gzip does not split, so an outsized file's lines are dealt out."""
 
+    def lines_of(files: DataFrame) -> DataFrame:
+        text = r"if(endswith(block, '\n'), left(block, length(block) - 1), block)"
+        blocks = root.read_files(files.repartition(tasks))
+        lines = blocks.selectExpr("rawpath", "first_line", rf"posexplode(split({text}, '\n')) AS (place, line_text)")
+        return lines.selectExpr("rawpath", "first_line + place AS line_no", "line_text")
 
-def _lines(scan: DataFrame, root: Folder) -> DataFrame:
-    # Through a generator the path is decoded once per line, not once per filter that looks at it.
-    return scan.select(F.stack(F.lit(1), root.scanned_path()).alias("rawpath"), F.col("value").alias("line_text"))
+    if outsized_bytes is None:
+        return lines_of(traces)
+    outsized = F.col("size") > outsized_bytes
+    return lines_of(traces.where(~outsized)).union(lines_of(traces.where(outsized)).repartition(tasks))

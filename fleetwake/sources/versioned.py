@@ -3,7 +3,7 @@
 Overwriting a folder that a job also reads loses data if the job stops midway. Here an update writes
 only the partitions that it changes, into a new folder, and then publishes a small JSON file that
 lists the folders making up the table. So an update happens wholly or not at all, earlier versions
-stay readable, and nothing is ever deleted. A table has one writer at a time.
+stay readable, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fleetwake.session import file_settings, materialize
+from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
 
 # Chooses partitions by their value as text. Dates are in ISO form, so they compare in order.
 PartitionFilter = Callable[[str], bool]
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _PARTITION = "part"
 
 
@@ -36,14 +38,27 @@ class _Snapshot:
 
 
 class VersionedTable:
-    """A table of the given schema, partitioned by a date or an integer computed from its columns.
+    """A table of the given schema, partitioned by a date or a short name computed from its columns.
+
+    With ``combine``, which merges the rows of each key, an append is an upsert: rows are merged when
+    they are read or compacted, so an update costs only what it adds. A key must stay in one partition.
 
-    A stream passes its ``batch_id`` to an update. A batch that is replayed is then skipped.
+    A stream passes its ``batch_id`` to an update. A batch that is replayed is then skipped. An update
+    fails with ``FileExistsError`` if another writer has changed the table since this object opened it.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Folder, schema: str, partition_by: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Folder,
+        schema: str,
+        partition_by: Column,
+        combine: Combine | None = None,
+    ) -> None:
         self._spark, self._schema, self._partition_by = spark, schema, partition_by
+        self._combine = combine or (lambda rows: rows)
         self._folder = Folder.at(spark, location)
+        self._own = self._snapshot()
 
     @property
     def version(self) -> int:
@@ -57,7 +72,7 @@ class VersionedTable:
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         with file_settings(self._spark):
-            return self._spark.read.schema(self._schema).parquet(*paths)
+            return self._combine(self._spark.read.schema(self._schema).parquet(*paths))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into."""
@@ -65,17 +80,11 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self.replace(rows, lambda _: False, batch_id)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Upsert: in the partitions that the rows touch, store ``combine`` of the old and new rows together."""
-        rows = materialize(rows)
-        touched = self.partitions_of(rows).__contains__
-        self.replace(combine(self.read(touched).unionByName(rows)), touched, batch_id)
+        self.replace(self._combine(rows), lambda _: False, batch_id)
 
     def replace(self, rows: DataFrame, partitions: PartitionFilter = _everything, batch_id: int | None = None) -> None:
         """Empty the chosen partitions and add the rows, in one step."""
-        current = self._snapshot()
+        current = self._own
         if batch_id is not None and batch_id <= current.batch_id:
             return
         data = f"data/{current.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -88,11 +97,12 @@ class VersionedTable:
             if name.startswith(f"{_PARTITION}="):
                 folders.setdefault(name.partition("=")[2], []).append(f"{data}/{name}")
         published = _Snapshot(current.version + 1, current.batch_id if batch_id is None else batch_id, folders)
-        self._folder.storage.write_files([(f"versions/{published.version}", json.dumps(asdict(published)))])
+        self._folder.create_file(self._spark, f"versions/{published.version}", json.dumps(asdict(published)))
+        self._own = published
 
     def compact(self, max_pieces: int = 32) -> None:
         """Rewrite the partitions that more than ``max_pieces`` appends have scattered over small files."""
-        scattered = {value for value, paths in self._snapshot().folders.items() if len(paths) > max_pieces}
+        scattered = {value for value, paths in self._own.folders.items() if len(paths) > max_pieces}
         if scattered:
             self.replace(self.read(scattered.__contains__), scattered.__contains__)
 

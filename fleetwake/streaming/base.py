@@ -1,9 +1,9 @@
 """What all streams share.
 
 Loggers deliver readings days late and none may be lost, which rules out a watermark. Without one,
-Spark's state store would have to keep every window for ever. So a stream whose state grows with
-time keeps that state in its own result table, and each batch reads and rewrites only the dates it
-touches. The table remembers the last batch it took, which makes a replay after a failure harmless.
+Spark's state store would have to keep every window for ever. So a stream keeps its state in its own
+tables. Most only append a batch's mergeable summaries, and so never read what is stored. A table
+remembers the last batch it took, which makes a replay after a failure harmless.
 """
 
 from __future__ import annotations
@@ -15,14 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.session import file_settings
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.versioned import VersionedTable
+from fleetwake.sources.versioned import Combine, VersionedTable
 
 
 class TableStream(ABC):
     """A stream that keeps its tables and its saved progress together under ``location``."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         self.spark = spark
         self.folder = Folder.at(spark, location)
@@ -30,12 +28,8 @@ class TableStream(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as ``"5 minutes"``, or else until caught up."""
-        writer = (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take)
-            .option("checkpointLocation", str(self.folder / "progress"))
-        )
+        writer = self.prepare(source).writeStream.foreachBatch(self._take)
+        writer = writer.option("checkpointLocation", str(self.folder / "progress"))
         with file_settings(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -51,8 +45,8 @@ class TableStream(ABC):
     def result(self) -> DataFrame:
         """The published rows as of the last batch."""
 
-    def _table(self, name: str, schema: str, partition_by: Column) -> VersionedTable:
-        self._tables.append(VersionedTable(self.spark, self.folder / name, schema, partition_by))
+    def _table(self, name: str, schema: str, partition_by: Column, combine: Combine | None = None) -> VersionedTable:
+        self._tables.append(VersionedTable(self.spark, self.folder / name, schema, partition_by, combine))
         return self._tables[-1]
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:

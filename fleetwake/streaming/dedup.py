@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.analytics.samples import valid_events
-from fleetwake.functions.times import utc_date
+from fleetwake.functions.times import HOUR, floor_bucket, utc_date
+from fleetwake.operators.joins import lookup_join
+from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 
@@ -14,7 +16,7 @@ _SCHEMA = "vehicle_id string, event_time timestamp, wire_name string, raw_value
 
 
 class DistinctEventsStream(TableStream):
-    """Appends the events that are not stored yet. A repeat has its original's date, so only that date is searched."""
+    """Appends the events that are not stored yet. Only those of the batch's own vehicles and hours are compared."""
 
     def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         super().__init__(spark, location)
@@ -24,9 +26,12 @@ class DistinctEventsStream(TableStream):
         return valid_events(source).select(*_READING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(self.table.partitions_of(batch).__contains__)
+        hour = floor_bucket("event_time", HOUR)
+        hours = scratch_table(batch.select("vehicle_id", hour.alias("event_time")).distinct())
+        stored = self.table.read(self.table.partitions_of(hours).__contains__).withColumn("hour", hour)
+        rivals = lookup_join(stored, hours.toDF("vehicle_id", "hour"), ["vehicle_id", "hour"], "left_semi")
         # The distinct has already partitioned the batch by the whole reading, which this join reuses.
-        self.table.append(batch.distinct().join(stored.hint("merge"), _READING, "left_anti"), batch_id)
+        self.table.append(batch.distinct().join(rivals.hint("merge"), _READING, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

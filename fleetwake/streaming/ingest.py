@@ -1,62 +1,94 @@
-"""Ingest trace files as they are uploaded, each exactly once across stops and restarts."""
+"""Ingest trace files as they are uploaded, each exactly once across stops and restarts.
+
+The inbox is listed on the executors, and the paths that are new are announced in small Parquet files.
+The stream runs over those announcements, one per batch, and its tasks read the trace files that they
+name. So no process holds the whole listing, and a trace file may have any name.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.messages import classify_lines, without_accepted_text
+from fleetwake.analytics.messages import classify_lines
 from fleetwake.analytics.samples import SAMPLE_KEYS, value_columns
 from fleetwake.catalog import BUILT_IN, Signal
 from fleetwake.functions.times import utc_date
 from fleetwake.jobs.archive import archive_uploads, waiting_uploads
-from fleetwake.session import file_settings
+from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
-from fleetwake.sources.traces import stream_trace_lines
+from fleetwake.sources.tables import NEVER_TOO_OLD
+from fleetwake.sources.traces import TASK_BYTES, stream_trace_lines
 from fleetwake.streaming.base import TableStream
 
-_REJECTED = ["rawpath", "vehicle_id", "line_text", "reason"]
+_ARRIVAL_SCHEMA = "rawpath string, size bigint, uploaded_at timestamp"
+_LINE_SCHEMA = (
+    "rawpath string, vehicle_id string, signal_name string, event_time timestamp, "
+    "line_no bigint, line_text string, reason string"
+)
+
+# Rejected lines share the samples' table, and so their write. Their partitions are this and the day of ingest.
+_QUARANTINE = "rejected-"
 
 
 class TraceIngestStream(TableStream):
-    """Appends the typed samples of new trace files, and quarantines their unusable lines by day of ingest."""
+    """Appends the typed samples of new trace files, and quarantines their unusable lines."""
 
     def __init__(self, spark: SparkSession, location: str | Folder, signals: Iterable[Signal] = BUILT_IN) -> None:
         super().__init__(spark, location)
-        self._signals = list(signals)
+        self._signals, self._arrivals = list(signals), self.folder / "arrivals"
         values = value_columns(self._signals)
         self._columns = ["rawpath", *SAMPLE_KEYS, *values]
-        schema = "rawpath string, vehicle_id string, signal_name string, event_time timestamp"
-        schema += "".join(f", {name} {value_type}" for name, value_type in values.items())
-        self.table = self._table("signals", schema, utc_date("event_time"))
-        self.quarantine = self._table("rejected", ", ".join(f"{name} string" for name in _REJECTED), F.current_date())
+        schema = _LINE_SCHEMA + "".join(f", {name} {value_type}" for name, value_type in values.items())
+        quarantine = F.when(F.isnotnull("reason"), F.concat(F.lit(_QUARANTINE), F.current_date()))
+        self.table = self._table("signals", schema, F.coalesce(quarantine, utc_date("event_time").cast("string")))
 
-    def catch_up(self, root: str | Folder, archive: bool = False, max_files_per_batch: int | None = None) -> None:
+    def catch_up(self, root: str | Folder, archive: bool = False, max_files_per_batch: int = 100_000) -> DataFrame:
         """Ingest the files under ``root`` that no earlier run took, then stop.
 
-        With ``archive``, the files that were waiting at the start are then moved to ``digested/``.
-        The saved progress, not that move, is what keeps a file from being read twice. It goes by
-        path, so an upload must not reuse the name of an earlier one.
+        A batch also holds only about as many bytes as the cores take in one task each. With ``archive``,
+        the consumed files are then moved to ``digested/``.
+
+        No path is loaded twice. An upload that reuses one, with another size or time, is neither loaded
+        nor moved. The listing of such uploads is returned.
         """
         root = Folder.at(self.spark, root)
-        consumed = waiting_uploads(self.spark, root).where(~root.is_hidden("rawpath")) if archive else None
-        with file_settings(self.spark):
-            self.start(stream_trace_lines(self.spark, root, max_files_per_batch)).awaitTermination()
+        self._arrivals.storage.make_folder()
+        announced = self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(str(self._arrivals))
+        earlier = announced.selectExpr("rawpath", "struct(size, uploaded_at) AS earlier")
+        waiting = materialize(waiting_uploads(self.spark, root).join(earlier, "rawpath", "left"))
+        self._announce(waiting.where("earlier IS NULL").drop("earlier"), max_files_per_batch)
+
+        reader = self.spark.readStream.schema(_ARRIVAL_SCHEMA).options(maxFilesPerTrigger=1, maxFileAge=NEVER_TOO_OLD)
+        self.start(stream_trace_lines(root, reader.parquet(str(self._arrivals)))).awaitTermination()
+
+        reused = F.expr("(earlier != struct(size, uploaded_at)) IS TRUE")
         if archive:
-            archive_uploads(self.spark, root, consumed)
+            archive_uploads(self.spark, root, waiting.where(~reused))
+        return waiting.where(reused).drop("earlier")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return without_accepted_text(classify_lines(source, self._signals))
+        lines = classify_lines(source, self._signals).where("outcome != 'unknown_name'")
+        of_rejects = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in ("line_no", "line_text")]
+        return lines.select(*self._columns, *of_rejects, "reason")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.table.append(batch.where("outcome = 'loaded'").select(*self._columns), batch_id)
-            self.quarantine.append(batch.where("outcome = 'rejected'").select(*_REJECTED), batch_id)
-        finally:
-            batch.unpersist()
+        self.table.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(lambda partition: not partition.startswith(_QUARANTINE)).select(*self._columns)
+
+    def rejected(self) -> DataFrame:
+        """The quarantined lines, each with its place and the reason."""
+        lines = self.table.read(lambda partition: partition.startswith(_QUARANTINE))
+        return lines.select("rawpath", "line_no", "vehicle_id", "line_text", "reason")
+
+    def _announce(self, uploads: DataFrame, max_files: int) -> None:
+        files, size = uploads.selectExpr("count(*)", "sum(size)").first()
+        if files:
+            batches = math.ceil((size + 1) / (TASK_BYTES * self.spark.sparkContext.defaultParallelism))
+            writer = uploads.repartition(batches).write.mode("append").option("maxRecordsPerFile", max_files)
+            writer.parquet(str(self._arrivals))

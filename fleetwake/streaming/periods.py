@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.analytics import reports
-from fleetwake.analytics.samples import SAMPLE_SCHEMA, of_signals, typed_samples, valid_events
+from fleetwake.analytics.samples import SAMPLE_SCHEMA, typed_samples, valid_events
 from fleetwake.catalog import IGNITION
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import utc_date
-from fleetwake.jobs.refresh import refresh_periods
+from fleetwake.jobs.refresh import VEHICLE_BUCKETS, arrival_range, day_and_bucket, refresh_periods
 from fleetwake.operators.grouping import merge_partials
 from fleetwake.session import materialize
 from fleetwake.sources.folders import Folder
@@ -24,40 +21,63 @@ _SCHEMA = (
     "distance double, speed_max double, highest_charge_level bigint"
 )
 
+# What is remembered of each vehicle's ignition: the time of its first sample, and its latest sample.
+_EXTENT = {"first_ignition": "min", "latest": "max"}
+_EXTENT_SCHEMA = "vehicle_id string, first_ignition timestamp, latest struct<event_time: timestamp, state_code: bigint>"
+
+# Arrivals after the latest known ignition sample that bring no other state fall into the open bracket.
+_ONLY_EXTENDS = """
+    first_new > known.event_time
+    AND (low_code IS NULL OR low_code = known.state_code AND high_code = known.state_code)"""
+
 
 class TripsAndStopsStream(TableStream):
     """Keeps the closed trips and stops equal to what the batch reports would give.
 
     One late ignition reading can split a trip, and the halves' measures cannot be had from the
     whole's. So the samples behind the measures are kept too, and the periods around each batch's
-    readings are built again from them.
+    readings are built again from them. Both tables are divided by day and into ``buckets`` of vehicles,
+    a number that must stay the same for their life.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Folder) -> None:
+    def __init__(self, spark: SparkSession, location: str | Folder, buckets: int = VEHICLE_BUCKETS) -> None:
         super().__init__(spark, location)
-        self.history = self._table("samples", SAMPLE_SCHEMA, utc_date("event_time"))
-        self.origins = self._table("origins", "vehicle_id string, first_ignition timestamp", F.lit(0))
-        self.table = self._table("periods", _SCHEMA, utc_date("end_time"))
+        self._buckets = buckets
+        self.history = self._table("samples", SAMPLE_SCHEMA, day_and_bucket("event_time", buckets))
+        self.ignitions = self._table("ignitions", _EXTENT_SCHEMA, F.lit(0), _per_vehicle)
+        self.table = self._table("periods", _SCHEMA, day_and_bucket("end_time", buckets))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return typed_samples(valid_events(source), reports.signals_for(*_MEASURES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch, batch_id)
-        # Of all the batch's samples, only each series' first and last time matter from here on.
-        extent = batch.groupBy("vehicle_id", "signal_name").agg(*named(ends="array(min(event_time), max(event_time))"))
-        arrivals = materialize(extent.selectExpr("vehicle_id", "signal_name", "explode(ends) AS event_time"))
-
-        ignitions = of_signals(arrivals, IGNITION).selectExpr("vehicle_id", "event_time AS first_ignition")
-        earliest = merge_partials(self.origins.read().union(ignitions), ["vehicle_id"], {"first_ignition": "min"})
-        self.origins.replace(earliest, batch_id=batch_id)
-        refresh_periods(self.table, arrivals, self._history_since, _periods, batch_id, self.origins.read())
+        of_ignition = {
+            "first_ignition": "min(event_time)",
+            "latest": "max(struct(event_time, state_code))",
+            "low_code": "min(state_code)",
+            "high_code": "max(state_code)",
+        }
+        only = f"FILTER (WHERE signal_name = '{IGNITION.name}')"
+        summary = named(**{name: f"{aggregate} {only}" for name, aggregate in of_ignition.items()})
+        arrivals = materialize(batch.groupBy("vehicle_id").agg(*arrival_range(), *summary))
+
+        known = self.ignitions.read().toDF("vehicle_id", "known_since", "known")
+        extent = named(
+            first_ignition="least(first_ignition, known_since)", last_ignition="greatest(latest, known).event_time"
+        )
+        news = arrivals.join(known, "vehicle_id", "left").where(f"({_ONLY_EXTENDS}) IS NOT TRUE")
+        news = news.select("vehicle_id", "first_new", "last_new", *extent).where("first_ignition IS NOT NULL")
+        refresh_periods(self.table, self._buckets, news, self.history.read, _periods, batch_id)
+        # This comes last, so that a batch which is replayed after a failure is judged as it was at first.
+        self.ignitions.append(arrivals, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _history_since(self, first: date) -> DataFrame:
-        return self.history.read(lambda day: day >= str(first))
+
+def _per_vehicle(extents: DataFrame) -> DataFrame:
+    return merge_partials(extents, ["vehicle_id"], _EXTENT)
 
 
 def _periods(samples: DataFrame) -> DataFrame:

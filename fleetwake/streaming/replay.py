@@ -26,7 +26,8 @@ def replay_events(raw_events: DataFrame, stream: TableStream, deliveries: int =
     recorded = storage.names("recorded")
     for name in (f"delivery={number}" for number in range(deliveries)):
         if name in recorded:
-            storage.move_files([(f"recorded/{name}", f"inbox/{name}")])
+            files = [f"{name}/{file}" for file in storage.names(f"recorded/{name}")]
+            storage.move_files((f"recorded/{file}", f"inbox/{file}") for file in files)
             stream.start(stream_raw_events(stream.spark, stream.folder / "inbox")).awaitTermination()
 
 

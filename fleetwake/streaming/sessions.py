@@ -18,41 +18,43 @@ _MERGES = {"start_time": "min", "end_time": "max", "event_count": "sum", "igniti
 
 
 class LoggerSessionStream(TableStream):
-    """Sessions of events separated by more than ``gap_seconds`` of silence. A late event may join two."""
+    """Sessions of events separated by more than ``gap_seconds`` of silence. A late event may join two.
+
+    The table holds sessions cut at midnight, so a batch only adds to the days of its own events.
+    """
 
     def __init__(self, spark: SparkSession, location: str | Folder, gap_seconds: int = 600) -> None:
         super().__init__(spark, location)
         self._gap_seconds = gap_seconds
-        self.table = self._table("sessions", _SCHEMA, utc_date("end_time"))
+        self.table = self._table("sessions", _SCHEMA, utc_date("start_time"), self._per_day)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         is_ignition = F.col("wire_name").isin(*IGNITION.wire_names).cast("bigint")
         return valid_events(source).select(
             "vehicle_id",
-            period_number("event_time", self._gap_seconds).alias("stretch"),
+            *named(day=utc_date("event_time"), stretch=period_number("event_time", self._gap_seconds)),
             *named(start_time="event_time", end_time="event_time", event_count="1L", ignition_events=is_ignition),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The events of a stretch no longer than the gap share a session, so they travel as one piece.
-        pieces = merge_partials(batch, ["vehicle_id", "stretch"], _MERGES).drop("stretch")
-        reach = F.min(utc_date(f"start_time - INTERVAL {self._gap_seconds} SECONDS"))
-        first_day = batch.select(reach).first()[0]
-        if first_day is None:
-            return
-
-        def in_reach(day: str) -> bool:
-            return day >= str(first_day)
-
-        self.table.replace(self._join_up(self.table.read(in_reach).unionByName(pieces)), in_reach, batch_id)
+        pieces = merge_partials(batch, ["vehicle_id", "day", "stretch"], _MERGES).drop("day", "stretch")
+        self.table.append(pieces, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        # Only a day's first and last session can go on beyond it, so a vehicle's window has two rows per day.
+        gap = f"INTERVAL {self._gap_seconds} SECONDS"
+        complete = utc_date(f"start_time - {gap}") == utc_date(f"end_time + {gap}")
+        return self._join_up(self.table.read(), F.when(complete, utc_date("start_time")))
+
+    def _per_day(self, pieces: DataFrame) -> DataFrame:
+        return self._join_up(pieces, utc_date("start_time"))
 
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Merge pieces that overlap or lie within the gap. A vehicle has at most two per gap's length of time."""
-        along = Window.partitionBy("vehicle_id").orderBy("start_time", "end_time")
+    def _join_up(self, pieces: DataFrame, lot: Column) -> DataFrame:
+        """Merge a vehicle's pieces of the same lot that overlap or lie within the gap."""
+        along = Window.partitionBy("vehicle_id", "lot").orderBy("start_time", "end_time")
         heard_until = F.max("end_time").over(along.rowsBetween(Window.unboundedPreceding, -1))
         after_silence = micros_between(heard_until, "start_time") > self._gap_seconds * MICROS
-        numbered = pieces.withColumn("opens", after_silence).withColumn("session", F.count_if("opens").over(along))
-        return merge_partials(numbered, ["vehicle_id", "session"], _MERGES).drop("session")
+        marked = pieces.withColumn("lot", lot).withColumn("opens", after_silence)
+        numbered = marked.withColumn("session", F.count_if("opens").over(along))
+        return merge_partials(numbered, ["vehicle_id", "lot", "session"], _MERGES).drop("lot", "session")

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.gps import COORDINATE_SUMS, coordinate_sums, mean_positions
+from fleetwake.analytics.gps import COORDINATE_SUMS, coordinate_shares, mean_positions
 from fleetwake.analytics.samples import SAMPLE_SCHEMA, typed_samples, valid_events
 from fleetwake.analytics.series import state_label
 from fleetwake.catalog import LATITUDE, LONGITUDE, NUMERIC_SIGNALS
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import floor_bucket, utc_date
+from fleetwake.functions.times import centred_bucket, floor_bucket, utc_date
 from fleetwake.operators.grouping import merge_partials
-from fleetwake.session import default_settings
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 
@@ -31,7 +30,7 @@ class WindowStatisticsStream(TableStream):
     def __init__(self, spark: SparkSession, location: str | Folder, seconds: int = 300) -> None:
         super().__init__(spark, location)
         self._seconds = seconds
-        self.table = self._table("windows", self._SCHEMA, utc_date("window_start"))
+        self.table = self._table("windows", self._SCHEMA, utc_date("window_start"), self._per_window)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         shares = {**dict.fromkeys(self._MERGES, "number_value"), "total_signals": "1L"}
@@ -39,7 +38,7 @@ class WindowStatisticsStream(TableStream):
         return samples.select(*_SERIES, *named(window_start=floor_bucket("event_time", self._seconds), **shares))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self._per_window(batch), self._per_window, batch_id)
+        self.table.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -65,44 +64,34 @@ class GpsTraceStream(TableStream):
     def __init__(self, spark: SparkSession, location: str | Folder, seconds: int = 10) -> None:
         super().__init__(spark, location)
         self._seconds = seconds
-        self.table = self._table("trace", self._SCHEMA, utc_date("trace_time"))
+        self.table = self._table("trace", self._SCHEMA, utc_date("trace_time"), self._per_bucket)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return typed_samples(valid_events(source), [LATITUDE, LONGITUDE])
+        shares = coordinate_shares(typed_samples(valid_events(source), [LATITUDE, LONGITUDE]))
+        return shares.withColumn("trace_time", centred_bucket("event_time", self._seconds))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sums = coordinate_sums(batch, self._seconds)
-        self.table.merge(
-            sums, lambda rows: merge_partials(rows, ["vehicle_id", "trace_time"], COORDINATE_SUMS), batch_id
-        )
+        self.table.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return mean_positions(self.table.read())
 
+    def _per_bucket(self, rows: DataFrame) -> DataFrame:
+        return merge_partials(rows, ["vehicle_id", "trace_time"], COORDINATE_SUMS)
 
-class VehicleStateStream(TableStream):
-    """Each vehicle's latest sample of every signal, by event time and not by arrival.
-
-    This state does not grow with time, so Spark's state store holds it, and each batch upserts the
-    keys that it saw.
-    """
 
-    output_mode = "update"
+class VehicleStateStream(TableStream):
+    """Each vehicle's latest sample of every signal, by event time and not by arrival."""
 
-    def __init__(self, spark: SparkSession, location: str | Folder, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, location: str | Folder) -> None:
         super().__init__(spark, location)
-        self.table = self._table("state", SAMPLE_SCHEMA, F.expr(f"pmod(xxhash64(vehicle_id), {buckets})"))
-
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Every state partition commits files in every batch, so there should be one per core and not 200.
-        with default_settings(self.spark, {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}):
-            return super().start(source, every)
+        self.table = self._table("state", SAMPLE_SCHEMA, F.lit(0), _latest_samples)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return _latest_samples(typed_samples(valid_events(source)))
+        return typed_samples(valid_events(source))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, _latest_samples, batch_id)
+        self.table.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("state_label", state_label())

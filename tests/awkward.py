@@ -93,6 +93,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             )
             for number in range(200)
         ],
+        "vehicle_offers": [
+            (1, "short", "van", "BEV", 60.0, 20.0, None, None, 3_000.0),
+            (2, "long", "van", "BEV", 400.0, 24.0, "diesel", 9.0, 3_900.0),
+            (3, "mixed", "van", "PHEV", 30.0, 22.0, "gasoline", 6.0, 3_500.0),
+            (4, "plain", "van", "ICEV", 50.0, None, "diesel", 7.0, 3_400.0),
+            (5, "unpriced fuel", "van", "ICEV", None, None, "biogas", 7.0, 1.0),
+            (6, "no range", "van", "BEV", None, 20.0, None, None, 1.0),
+            (7, "wrong case", "van", "bev", 900.0, 20.0, None, None, 1.0),
+            (8, "no cost", "van", "ICEV", 0.0, 0.0, "diesel", 7.0, -1.0),
+            (9, "no class", None, "ICEV", 0.0, 0.0, "diesel", 7.0, 1.0),
+        ],
+        "charger_offers": [(1, "single", 1, 120.0), (2, None, 3, 250.0), (3, "cable", 0, 1.0), (4, "trial", 9, None)],
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.session import default_settings, scratch_folder, scratch_root
 from fleetwake.sources.folders import Folder
+from fleetwake.sources.profiles import read_profile_documents
 from fleetwake.sources.traces import read_trace_lines
 from fleetwake.sources.versioned import VersionedTable
 from tests.rows import frame, tuples
@@ -30,13 +32,22 @@ def summed(rows):
     return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
 
 
-def test_a_replayed_batch_is_applied_once(spark, table):
+def test_a_replayed_batch_is_applied_once(spark, table, tmp_path):
     for _ in range(2):
-        table.merge(frame(spark, [(2, 1), (3, 30)], SCHEMA), summed, batch_id=1)
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, F.col("day"), summed)
+        table.append(frame(spark, [(2, 1), (3, 30)], SCHEMA), batch_id=1)
     assert tuples(table.read()) == [(1, 10), (2, 21), (3, 30)]
     assert tuples(table.read(version=1)) == [(1, 10), (2, 20)]
 
 
+def test_a_second_writer_is_refused(spark, table, tmp_path):
+    rival = VersionedTable(spark, str(tmp_path), SCHEMA, F.col("day"))
+    table.append(frame(spark, [(3, 30)], SCHEMA))
+    with pytest.raises(FileExistsError):
+        rival.append(frame(spark, [(4, 40)], SCHEMA))
+    assert tuples(rival.read()) == [(1, 10), (2, 20), (3, 30)]
+
+
 def test_a_partition_can_be_emptied(spark, table):
     table.replace(frame(spark, [], SCHEMA), lambda day: day == "1")
     assert tuples(table.read()) == [(2, 20)]
@@ -68,7 +79,9 @@ def test_an_escaped_folder_round_trips_any_name_and_keeps_it_inside(spark, tmp_p
 
     assert [path.name for path in tmp_path.iterdir()] == ["uploads"]
     assert tuples(folder.list_files(spark), "rawpath") == [(name,) for name in sorted(names)]
-    assert tuples(read_trace_lines(spark, folder)) == sorted((name, text) for name, _, text in lines)
+    contents = [(name, f"{name} 1\n{name} 2\n{name} 3\n") for name in sorted(names)]
+    assert tuples(folder.read_files(folder.list_files(spark)), "rawpath", "block") == contents
+    assert tuples(read_trace_lines(spark, folder)) == sorted(line for line in lines if line[0].count("/") == 2)
     written = gzip.decompress((tmp_path / "uploads" / names[-1]).read_bytes()).decode()
     assert written.splitlines() == [f"{names[-1]} {number}" for number in (1, 2, 3)]
 
@@ -86,6 +99,13 @@ def test_the_lines_of_an_outsized_file_are_spread_over_tasks(spark, tmp_path):
     assert max(per_task) <= 40_000 / spark.sparkContext.defaultParallelism + 1
 
 
+def test_profiles_of_any_name_are_read_whole(spark, tmp_path):
+    documents = {"_a.json": '{\n"a": 1\n}\n', ".b.json": "{}", "c:d.json": "[", "empty.json": ""}
+    for name, text in documents.items():
+        (tmp_path / name).write_text(text)
+    assert tuples(read_profile_documents(spark, str(tmp_path))) == sorted(documents.items())
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     folders = {scratch_folder(spark, "test") for _ in range(2)}
     assert len(folders) == 2
@@ -101,6 +121,16 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
     assert (session.conf.get(chosen), session.conf.get(left_open, None)) == ("5", None)
 
 
+def test_a_default_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    session, key = spark.newSession(), "spark.sql.broadcastTimeout"
+    with ExitStack() as first:
+        first.enter_context(default_settings(session, {key: 7}))
+        with default_settings(session, {key: 7}):
+            first.close()
+            assert session.conf.get(key) == "7"
+    assert session.conf.get(key, None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from fleetwake.streaming.periods import TripsAndStopsStream
 from fleetwake.streaming.sessions import LoggerSessionStream
 from fleetwake.streaming.summaries import GpsTraceStream, VehicleStateStream, WindowStatisticsStream
 from tests.rows import EVENT_SCHEMA, frame, readings, samples_of, tuples
-from tests.two_cars import CAR_A, CAR_B, upload
+from tests.two_cars import CAR_A, CAR_B, upload, upload_under_odd_names
 
 DAY = 86_400
 
@@ -101,18 +102,59 @@ def test_a_late_delivery_is_applied_once_despite_a_failure(spark, tmp_path, make
     assert catch_up(make(spark, location)) == after_second
 
 
-def test_new_readings_and_new_vehicles_leave_the_settled_past_unread(spark, tmp_path):
-    stream, asked_from = TripsAndStopsStream(spark, str(tmp_path)), []
-    past = readings("car", ignition_status=f"0=run 10=off {5 * DAY}=run") + readings("trailer", odometer="0=1")
+def watch_reads(table):
+    """A set that fills with the partitions of the table that are read from now on."""
+    read, partitions = table.read, set()
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        partitions.update(re.search("part=([^/]+)", file)[1] for file in rows.inputFiles())
+        return rows
+
+    table.read = watched
+    return partitions
+
+
+def days_of(partitions):
+    return {re.search(r"\d{4}-\d\d-(\d\d)", partition.rpartition("=")[2])[1] for partition in partitions}
+
+
+def test_a_batch_leaves_other_days_and_other_buckets_of_vehicles_alone(spark, tmp_path):
+    stream = TripsAndStopsStream(spark, str(tmp_path), buckets=64)
+    daily = " ".join(f"{day * DAY + 100}=run {day * DAY + 200}=off" for day in range(20))
+    past = readings("busy", ignition_status=daily) + readings("parked", ignition_status="0=run 10=off")
     stream.apply(samples_of(spark, past), 0)
+    samples_read, periods_read = watch_reads(stream.history), watch_reads(stream.table)
+
+    still_parked = readings("parked", ignition_status=f"{20 * DAY}=off", odometer=f"{20 * DAY}=5")
+    stream.apply(samples_of(spark, still_parked + readings("trailer", odometer=f"{20 * DAY}=2")), 1)
+    assert (samples_read, periods_read, stream.table.version) == (set(), set(), 1)
 
-    read = stream.history.read
-    stream.history.read = lambda wanted: asked_from.append(wanted) or read(wanted)
-    news = [(name, 6 * DAY, "ignition_status", "off") for name in ("car", "new")]
-    stream.apply(samples_of(spark, news + readings("trailer", odometer=f"{6 * DAY}=2")), 1)
+    stream.apply(samples_of(spark, readings("busy", vehicle_speed=f"{9 * DAY + 150}=77")), 2)
+    assert days_of(samples_read) == days_of(stream.table.superseded_folders()) == {"13", "14"}
+    assert days_of(periods_read) == {"11", "12", "13", "14", "15"}
 
-    assert [(wanted("2024-03-08"), wanted("2024-03-09")) for wanted in asked_from] == [(False, True)]
-    assert tuples(stream.result(), "start_time", "end_time") == [(0, 10), (10, 5 * DAY), (5 * DAY, 6 * DAY)]
+    samples_read.clear()
+    stream.apply(samples_of(spark, [(name, 21 * DAY, "ignition_status", "run") for name in ("parked", "new")]), 3)
+    assert days_of(samples_read) == {"04", "24", "25"}
+    changed = stream.result().where("vehicle_id = 'parked' OR speed_max = 77")
+    assert tuples(changed, "start_time", "end_time") == [(0, 10), (10, 21 * DAY), (9 * DAY + 100, 9 * DAY + 200)]
+    with pytest.raises(ValueError, match="64 buckets"):
+        TripsAndStopsStream(spark, str(tmp_path), buckets=8).apply(samples_of(spark, past), 4)
+
+
+@pytest.mark.parametrize("make", [WindowStatisticsStream, GpsTraceStream, VehicleStateStream, LoggerSessionStream])
+def test_a_summary_takes_an_old_event_without_reading_or_rewriting_anything(spark, tmp_path, make):
+    stream = make(spark, str(tmp_path))
+    read = watch_reads(stream.table)
+    for batch_id, values in enumerate([f"0=1 {DAY - 1}=2 {DAY}=3 {5 * DAY}=4", "1=5"]):
+        events = frame(spark, readings("car", latitude=values, longitude=values), EVENT_SCHEMA)
+        stream.apply(stream.prepare(events), batch_id)
+    assert (read, stream.table.superseded_folders()) == (set(), [])
+
+    merged_on_read = tuples(stream.result())
+    stream.table.compact(max_pieces=1)
+    assert len(stream.table.superseded_folders()) == 2 and tuples(stream.result()) == merged_on_read
 
 
 def test_a_stream_can_keep_running(spark, tmp_path):
@@ -134,7 +176,7 @@ def test_each_trace_file_is_ingested_once(spark, tmp_path):
         stream = TraceIngestStream(spark, str(tmp_path / "stream"))
         stream.catch_up(str(root), **options)
         per_file = stream.result().groupBy("rawpath").count()
-        return tuples(per_file), tuples(stream.quarantine.read(), "line_text", "reason")
+        return tuples(per_file), tuples(stream.rejected(), "line_text", "reason")
 
     # The extra line is a made-up corrupt one.
     upload(root, "a.gz", CAR_A, ["{}"])
@@ -153,3 +195,15 @@ def test_each_trace_file_is_ingested_once(spark, tmp_path):
     assert not list((root / "ingest").rglob("*.gz"))
     assert len(list((root / "digested").rglob("*.gz"))) == 3
     assert catch_up() == (loaded, rejected)
+
+
+def test_any_name_is_ingested_and_a_reused_path_is_reported_and_not_archived(spark, tmp_path):
+    root, stream = tmp_path / "uploads", TraceIngestStream(spark, str(tmp_path / "stream"))
+    paths = upload_under_odd_names(root)
+    assert tuples(stream.catch_up(str(root), archive=True)) == []
+    original = (root / "digested/car/_b.gz").read_bytes()
+
+    upload(root, "_b.gz", readings("car", odometer="5=2 6=3"))
+    assert tuples(stream.catch_up(str(root), archive=True), "rawpath") == [("ingest/car/_b.gz",)]
+    assert tuples(stream.result(), "rawpath") == [(path,) for path in paths]
+    assert (root / "ingest/car/_b.gz").exists() and (root / "digested/car/_b.gz").read_bytes() == original

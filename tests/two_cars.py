@@ -54,3 +54,11 @@ def upload(root: Path, name: str, events: Iterable[tuple], extra_lines: Iterable
     path = root / "ingest" / events[0][0] / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(gzip.compress("\n".join([*lines, *extra_lines]).encode()))
+
+
+def upload_under_odd_names(root: Path) -> list[str]:
+    """Write one reading under each kind of name that Spark's own readers skip or refuse, and return the paths."""
+    names = [("_van", "a.gz"), ("car", "_b.gz"), ("car", ".c.gz"), ("car", "2024-03-11T10:00:00.gz"), ("car", "%20.gz")]
+    for vehicle, name in names:
+        upload(root, name, readings(vehicle, odometer="0=1"))
+    return sorted(f"ingest/{vehicle}/{name}" for vehicle, name in names)
