@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, HOUR, MICROS, MINUTE
 from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.sizing import broadcast_limit
-from fleetwake.session import materialize
+from fleetwake.session import materialize, scratch_table
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 
 _WIDE = 1024 * HOUR
@@ -52,7 +53,7 @@ class PeriodIndex:
 
     A join on the keys alone would compare each of a vehicle's points with each of its periods. With
     the bin in the join key, a point only meets the periods of its own hour. Other widths come into
-    play only where they pay, since each costs every point another lookup:
+    play only where they pay, since each costs the points around it another lookup:
 
     - minutes, for short periods, where a flapping signal crowds the hours;
     - days, for long periods, where that shrinks the index to a size that can be broadcast;
@@ -80,17 +81,31 @@ class PeriodIndex:
         """
         if combine and not self._small:
             points = self._merge_alike(points, time, combine)
-        widths = ", ".join(map(_micros, self._widths))
-        width = f"explode(array({widths}))" if len(self._widths) > 1 else widths
         own_bin = F.expr(f"unix_micros({time}) div _width")
         return (
-            points.withColumn("_width", F.expr(width))
+            self._with_widths(points, time)
             .withColumn("_bin", own_bin)
             .join(self._entries.hint("broadcast" if self._small else "merge"), [*self._keys, "_width", "_bin"])
             .where(f"unix_micros({time}) BETWEEN _first AND _last")
             .drop("_width", "_bin", "_first", "_last")
         )
 
+    def _with_widths(self, points: DataFrame, time: str) -> DataFrame:
+        """Each point once per ``_width`` that it has to be looked up under.
+
+        Points that will be shuffled get a further width only in the weeks in which their own key has it.
+        """
+        if self._widths == [HOUR]:
+            return points.withColumn("_width", F.expr(_micros(HOUR)))
+        if self._small:
+            return points.withColumn("_width", F.expr(f"explode(array({', '.join(map(_micros, self._widths))}))"))
+        unusual = self._entries.where(f"_width != {_micros(HOUR)}")
+        further = unusual.groupBy(*self._keys, F.expr(f"_bin * _width div {_micros(_WIDE)} AS _weeks"))
+        further = scratch_table(further.agg(*named(_further="collect_set(_width)")))
+        dated = points.withColumn("_weeks", F.expr(f"unix_micros({time}) div {_micros(_WIDE)}"))
+        widths = F.expr(f"explode(array_append(coalesce(_further, array()), {_micros(HOUR)})) AS _width")
+        return lookup_join(dated, further, [*self._keys, "_weeks"], "left").select(*points.columns, widths)
+
     def _merge_alike(self, points: DataFrame, time: str, combine: Mapping[str, str]) -> DataFrame:
         if self._bounds is Bounds.WHOLE_SECONDS:
             points = points.withColumn(time, F.expr(f"timestamp_seconds(unix_seconds({time}))"))
