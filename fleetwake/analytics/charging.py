@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.brackets import signal_brackets
 from fleetwake.analytics.outages import with_working_stations
 from fleetwake.analytics.places import with_metres_from_base
-from fleetwake.analytics.samples import highest_per_instant, signal_values
+from fleetwake.analytics.samples import highest_per_instant, of_signals, signal_values, value_of
 from fleetwake.analytics.stations import with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_fleet, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, CHARGE_STATUS, CHARGER_TYPE
@@ -19,7 +19,7 @@ from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.grouping import merge_partials
 from fleetwake.operators.intervals import split_periods
 from fleetwake.operators.period_index import Bounds, PeriodIndex
-from fleetwake.operators.windows import running_sum, sliced_window, total
+from fleetwake.operators.windows import following, latest, running_sum, sliced_window, total
 from fleetwake.session import materialize
 
 AWAY_FROM_BASE_METRES = 500
@@ -120,16 +120,30 @@ def charging_habits(stops: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def charger_blocking(samples: DataFrame, stops: DataFrame, stations: DataFrame) -> DataFrame:
-    """The charged stops at a station in which charging completed, and how long the vehicle stayed on."""
+    """The charged stops at a station in which charging completed, and how long the plug was then held in vain.
+
+    That time runs from each completion until charging resumes, the plug is pulled or the stop ends.
+    """
     visits = with_nearest_station(stops.where("charged"), stations).where("station_id IS NOT NULL")
-    index = PeriodIndex(
-        visits.select("vehicle_id", "start_time", "end_time", "station_id"), ["vehicle_id"], Bounds.EXACT
+    visit = ["vehicle_id", "start_time", "end_time", "station_id"]
+    status, charger = value_of(CHARGE_STATUS), value_of(CHARGER_TYPE)
+    complete, charging = CHARGE_STATUS.code("ChargeComplete"), CHARGE_STATUS.code("Charging")
+    marks = of_signals(samples, CHARGE_STATUS, CHARGER_TYPE).select(
+        "vehicle_id",
+        "event_time",
+        F.when(status.isin(complete, charging), status == complete).alias("complete"),
+        F.when(charger > 0, charger != CHARGER_TYPE.code("EVSE_Not_Detected")).alias("plugged"),
+    )
+    states = {"complete": "max", "plugged": "max"}
+    matched = PeriodIndex(visits.select(visit), ["vehicle_id"], Bounds.EXACT).match(marks, "event_time", states)
+    scans = {name: latest(name) for name in states} | {"next_time": following("event_time")}
+    spells = sliced_window(merge_partials(matched, [*visit, "event_time"], states), visit, ["event_time"], **scans)
+    minutes = minutes_between("event_time", "coalesce(next_time, end_time)")
+    outcome = named(
+        completed_time="min(event_time) FILTER (WHERE complete)",
+        blocked_minutes=F.sum(F.when(F.expr("complete AND plugged IS NOT FALSE"), minutes).otherwise(0.0)),
     )
-    completions = signal_values(samples, CHARGE_STATUS).where(F.col("value") == CHARGE_STATUS.code("ChargeComplete"))
-    first = {"completed_time": "min"}
-    matched = index.match(completions.withColumn("completed_time", F.col("event_time")), "event_time", first)
-    completed = merge_partials(matched, index.periods.columns, first)
-    return completed.withColumn("blocked_minutes", minutes_between("completed_time", "end_time"))
+    return spells.groupBy(visit).agg(*outcome).where("completed_time IS NOT NULL")
 
 
 def charge_cycles(timeline: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.stations import NEARBY_METRES
 from fleetwake.functions.columns import named
 from fleetwake.functions.geo import is_valid_position
-from fleetwake.functions.times import HOUR, MICROS, micros_between, minutes_between
-from fleetwake.operators.asof import Lookup, asof_join
+from fleetwake.functions.times import (
+    HOUR,
+    MICROS,
+    Instant,
+    micros_between,
+    micros_literal,
+    minutes_between,
+    time_literal,
+)
 from fleetwake.operators.grouping import regroup
 from fleetwake.operators.joins import lookup_join
-from fleetwake.operators.runs import periods_where
+from fleetwake.operators.period_index import Bounds, PeriodIndex
+from fleetwake.operators.runs import periods_where, state_runs
 from fleetwake.operators.spatial import join_nearby
-from fleetwake.operators.windows import latest, previous, running_sum, sliced_window
-from fleetwake.session import materialize
+from fleetwake.operators.windows import following, latest, previous, running_sum, sliced_window
+from fleetwake.session import materialize, scratch_table
 
 # What stations report when they work, and when they do not.
 UP_STATES = ("available", "in_use")
@@ -28,6 +36,7 @@ _FAN_IN = 16
 
 # The state of a group before its first report: all of its stations work, and its id is the lowest of theirs.
 _ALL_WORKING = "struct(stations AS working, group_id AS first_working)"
+_IMPAIRED = "state.working < stations"
 _BEFORE_ALL_REPORTS = "timestamp_seconds(-100000000000)"
 
 
@@ -51,18 +60,28 @@ def station_outages(reports: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_availability(reports: DataFrame) -> DataFrame:
-    """Per station, the share of the time from its first report to its last in which it worked."""
-    before = {"since": previous("reported_at"), "was_down": previous("down")}
-    states = sliced_window(station_states(reports), ["station_id"], ["reported_at"], **before)
-    spells = states.withColumn("micros", F.coalesce(micros_between("since", "reported_at"), F.lit(0)))
+def station_availability(reports: DataFrame, until: Instant | None = None) -> DataFrame:
+    """Per station, the share of the time from its first report on in which it worked.
+
+    A state holds until the next report, however long that takes, and the last one ``until`` the end of
+    the observation. By default that is the latest report of any station.
+    """
+    states = station_states(reports)
+    if until is None:
+        states = materialize(states)
+        end = micros_literal(states.selectExpr("coalesce(unix_micros(max(reported_at)), 0)").first()[0])
+    else:
+        end = time_literal(until)
+    around = {"held_until": following("reported_at"), "was_down": previous("down")}
+    states = sliced_window(states.where(F.col("reported_at") <= end), ["station_id"], ["reported_at"], **around)
+    spells = states.withColumn("micros", micros_between("reported_at", F.coalesce("held_until", end)))
     return spells.groupBy("station_id").agg(
         *named(
             last_report="max(reported_at)",
             outages="count_if(down AND was_down IS NOT TRUE)",
             observed_hours=f"sum(micros) / {HOUR * MICROS}",
-            down_hours=f"sum(if(was_down, micros, 0)) / {HOUR * MICROS}",
-            availability="try_divide(sum(if(was_down, 0, micros)), sum(micros))",
+            down_hours=f"sum(if(down, micros, 0)) / {HOUR * MICROS}",
+            availability="try_divide(sum(if(down, 0, micros)), sum(micros))",
         )
     )
 
@@ -71,17 +90,32 @@ def with_working_stations(stops: DataFrame, stations: DataFrame, reports: DataFr
     """Add ``nearby_stations``, the ``working_stations`` among them on arrival, and the nearest of those.
 
     That is ``station_id``, the lowest on a tie. A station that has not reported yet is taken to work.
+    Stops are paired with stations once, and only the pairs that fall into an outage are corrected.
     """
-    stops = materialize(stops)
     groups, states = _station_groups(stations, reports)
-    pairs = join_nearby(stops, groups, NEARBY_METRES)
-    checked = asof_join(pairs, ["group_id"], "start_time", state=Lookup(states, "reported_at", "state"))
-    return regroup(
-        checked.withColumn("state", F.expr(f"coalesce(state, {_ALL_WORKING})")),
+    pairs = scratch_table(join_nearby(stops, groups, NEARBY_METRES))
+    after_all = micros_literal(pairs.selectExpr("coalesce(unix_micros(max(start_time)), 0) + 1").first()[0])
+
+    runs = state_runs(states, ["group_id"], "reported_at", "state")
+    impaired = lookup_join(runs, groups.select("group_id", "stations"), ["group_id"], "left_semi", _IMPAIRED)
+    outages = impaired.select("group_id", "state", "start_time", F.coalesce("end_time", after_all).alias("end_time"))
+    arrivals = pairs.where("group_id IS NOT NULL").selectExpr("group_id", "start_time AS arrival", "struct(*) AS pair")
+    struck = PeriodIndex(outages, ["group_id"], Bounds.EXACT).match(arrivals, "arrival").select("pair.*", "state")
+
+    folded = regroup(
+        pairs.unionByName(struck, allowMissingColumns=True),
         stops,
-        nearby_stations="coalesce(sum(stations), 0)",
-        working_stations="coalesce(sum(state.working), 0)",
-        station_id="min(if(state.working > 0, struct(metres, state.first_working), NULL)).first_working",
+        nearby_stations="coalesce(sum(stations) FILTER (WHERE state IS NULL), 0)",
+        down_stations="coalesce(sum(stations - state.working), 0)",
+        in_reach="collect_list(struct(metres, group_id AS id)) FILTER (WHERE group_id IS NOT NULL)",
+        struck="collect_list(struct(metres, group_id AS id)) FILTER (WHERE state IS NOT NULL)",
+        spared="collect_list(struct(metres, state.first_working AS id)) FILTER (WHERE state.working > 0)",
+    )
+    return folded.selectExpr(
+        *stops.columns,
+        "nearby_stations",
+        "nearby_stations - down_stations AS working_stations",
+        "array_min(concat(filter(in_reach, own -> NOT array_contains(struck.id, own.id)), spared)).id AS station_id",
     )
 
 

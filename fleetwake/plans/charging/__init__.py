@@ -63,8 +63,8 @@ def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long vehicles keep a station's plug after their charge is complete."""
     data = FleetData(spark, data_dir)
-    stops = data.stops("charged", *STOP_POSITION)
-    return charging.charger_blocking(data.samples(CHARGE_STATUS), stops, data.table("charging_stations"))
+    samples, stops = data.samples(CHARGE_STATUS, CHARGER_TYPE), data.stops("charged", *STOP_POSITION)
+    return charging.charger_blocking(samples, stops, data.table("charging_stations"))
 
 
 def station_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from fleetwake.catalog import IGNITION, ODOMETER, VEHICLE_SPEED
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.period_index import PeriodIndex
+from fleetwake.operators.sizing import estimated_bytes
 from fleetwake.plans.inputs import FleetData
+from fleetwake.session import materialize
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 from fleetwake.sources.store import SIGNALS, ReportStore
-from tests.rows import BASE, readings, samples_of, tuples
+from tests.rows import BASE, frame, readings, samples_of, tuples
 from tests.two_cars import CAR_A
 
 ROWS = 200_000
@@ -51,6 +53,14 @@ def largest_share(rows):
     return rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts(normalize=True).max()
 
 
+def shuffled_rows(node):
+    """How many rows each exchange of an executed plan has written."""
+    if node.nodeName() == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for number in range(node.children().size()):
+        yield from shuffled_rows(node.children().apply(number))
+
+
 def test_signal_vehicle_and_time_filters_reach_the_scan(spark, fleets, plan_of):
     samples = FleetData(spark, fleets["recorded"].data_dir).samples(VEHICLE_SPEED)
     plan = plan_of(series.resample(samples, [VEHICLE_SPEED], scope=Scope("van", "2024-02-20", "2024-02-21")))
@@ -99,7 +109,28 @@ def test_long_stops_go_under_days_to_stay_within_the_limit(spark, plan_of):
 
 @pytest.mark.parametrize("size, broadcast", [(10**3, True), (10**7, False), (10**12, False)])
 def test_a_dimension_is_only_broadcast_up_to_the_limit(spark, plan_of, size, broadcast):
-    assert ("Broadcast" in plan_of(lookup_join(spark.range(10**13), spark.range(size), ["id"]))) == broadcast
+    assert ("Broadcast" in plan_of(lookup_join(spark.range(10**7), spark.range(size), ["id"]))) == broadcast
+
+
+def test_a_small_dimension_with_a_huge_estimate_is_measured_and_broadcast(spark, plan_of):
+    ids = spark.range(10**5)
+    derived = materialize(ids.join(ids, "id").where("id < 200"))
+    assert estimated_bytes(derived) > 10**10
+    assert "BroadcastHashJoin" in plan_of(lookup_join(spark.range(10**7), derived, ["id"]))
+
+
+def test_stops_are_not_paired_with_stations_again_in_the_final_plan(fleets):
+    fleets["recorded"].result("charging_opportunities")
+    assert "_cube_x" not in fleets["recorded"].plans["charging_opportunities"]
+
+
+def test_one_very_long_stop_adds_no_shuffled_rows_for_other_vehicles(one_vehicle):
+    spark = one_vehicle.sparkSession
+    schema = "vehicle_id string, start_time timestamp, end_time timestamp"
+    periods = frame(spark, [("bus0", 0, 99), ("parked", 0, 44 * 86_400)], schema)
+    matched = PeriodIndex(periods, ["vehicle_id"]).match(one_vehicle, "event_time")
+    assert len(matched.collect()) == 10
+    assert ROWS <= max(shuffled_rows(matched._jdf.queryExecution().executedPlan())) < ROWS + 100
 
 
 def test_the_series_of_one_vehicle_is_spread_over_the_tasks(one_vehicle):
@@ -118,3 +149,8 @@ def test_the_series_of_one_vehicle_is_spread_over_the_tasks(one_vehicle):
 def test_a_hot_join_key_is_salted(one_vehicle):
     register = one_vehicle.sparkSession.range(3).selectExpr("'bus' || id AS vehicle_id", "id AS fleet_id")
     assert largest_share(lookup_join(one_vehicle, register, ["vehicle_id"])) < 0.3
+
+
+def test_a_hot_key_is_also_split_if_the_dimension_is_too_large_to_repeat(one_vehicle):
+    register = one_vehicle.sparkSession.range(10**6).selectExpr("'bus' || id AS vehicle_id", "id AS fleet_id")
+    assert largest_share(lookup_join(one_vehicle, register, ["vehicle_id"])) < 0.35
