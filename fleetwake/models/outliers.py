@@ -60,38 +60,41 @@ _QUARTILE_RANGE = 1.349
 _TRIP = ["vehicle_id", "start_time", "profile_file"]
 
 
-def unusual_trips(trips: DataFrame, vehicles: DataFrame, threshold: float = 5.0, min_trips: int = 30) -> DataFrame:
+def unusual_trips(trips: DataFrame, vehicles: DataFrame, threshold: float = 5.0, prior_trips: int = 10) -> DataFrame:
     """Every trip with its most telling ``indicator``, that indicator's ``score`` and whether it is ``unusual``.
 
     The score is the distance from the model's median in robust standard deviations, taken from the
     quartiles so that the faults themselves do not widen the norm. An unusual trip, one scoring above
-    ``threshold``, has a ``finding``. A model with fewer than ``min_trips`` values is judged against
-    all trips, and so is a vehicle of no known model.
+    ``threshold``, has a ``finding``.
+
+    Few trips say little about a model, so its norm is blended with that of all trips as if these added
+    ``prior_trips`` values. ``model_weight`` is the model's own share, and 0 for an unknown model.
     """
     described = materialize(with_vehicle(trips, vehicles, "profile_file"))
     values = described.select(*_TRIP, F.inline(F.array(*(indicator.as_struct() for indicator in _INDICATORS))))
     deviation = "abs(observed - typical) / greatest(spread, least_spread)"
     scored = (
-        _with_norms(values, min_trips)
+        _with_norms(values, prior_trips)
         .selectExpr("*", "if(observed >= typical, if_high, if_low) AS finding")
         .selectExpr("*", f"if(finding IS NULL, 0D, {deviation}) AS score")
     )
-    worst = "max(struct(score, indicator, observed, typical, finding)) FILTER (WHERE observed IS NOT NULL)"
+    details = "score, indicator, observed, typical, finding, model_weight"
+    worst = f"max(struct({details})) FILTER (WHERE observed IS NOT NULL)"
     unusual = f"(worst.score > {threshold}D) IS TRUE"
     return (
         scored.groupBy(*_TRIP)
         .agg(*named(worst=worst))
         .selectExpr(
             *_TRIP,
-            *(f"worst.{name}" for name in ("indicator", "observed", "typical", "score")),
+            *(f"worst.{name}" for name in ("indicator", "observed", "typical", "model_weight", "score")),
             f"{unusual} AS unusual",
             f"if({unusual}, worst.finding, NULL) AS finding",
         )
     )
 
 
-def _with_norms(values: DataFrame, min_trips: int) -> DataFrame:
-    """Add each indicator's ``typical`` value and ``spread``: the model's own or, failing that, those of all trips."""
+def _with_norms(values: DataFrame, prior_trips: int) -> DataFrame:
+    """Add each indicator's ``typical`` value and ``spread``, and the ``model_weight`` in them."""
     # Every value counts for its model and, under a null model, for all trips.
     twice = values.withColumn("profile_file", F.expr("explode(array_distinct(array(profile_file, NULL)))"))
     spread = (quantile("observed", 0.75) - quantile("observed", 0.25)) / _QUARTILE_RANGE
@@ -100,7 +103,11 @@ def _with_norms(values: DataFrame, min_trips: int) -> DataFrame:
     ranked = rank_values(twice, keys, "observed")
     norms = scratch_table(ranked.groupBy(*keys).agg(*named(trips="sum(copies)", norm=norm)))
 
-    own = norms.where(f"trips >= {min_trips}").selectExpr(*keys, "norm AS own")
+    own = norms.selectExpr(*keys, "norm AS own", f"trips / (trips + {prior_trips}) AS model_weight")
     shared = norms.where("profile_file IS NULL").selectExpr("indicator", "norm AS shared")
     both = lookup_join(lookup_join(values, own, keys, "left"), shared, ["indicator"], "left")
-    return both.withColumn("norm", F.coalesce("own", "shared")).select(*values.columns, "norm.*")
+    blends = {
+        name: f"shared.{name} + coalesce(model_weight * (own.{name} - shared.{name}), 0D)"
+        for name in ("typical", "spread")
+    }
+    return both.select(*values.columns, *named(**blends, model_weight="coalesce(model_weight, 0D)"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
+from fleetwake.operators.kmeans import fit_centres, nearest_cluster
 from fleetwake.session import materialize
 
 _FEATURES = {
@@ -15,18 +14,13 @@ _FEATURES = {
     "avg_distance": "avg(distance)",
     "charge_share": "coalesce(avg(int(charged)), 0D)",
 }
-_VEHICLES_PER_TASK = 100_000
-
-# K-means can settle badly. It is started afresh in these ways until it leaves at most half the spread.
-_STARTS = ("k-means||", "random", "k-means||", "random", "k-means||")
-_GOOD_FIT = 0.5
 
 
 def usage_segments(timeline: DataFrame, segments: int = 4) -> DataFrame:
     """Each vehicle that has a measured trip, with its three features and a ``segment`` found by k-means."""
     usage = materialize(timeline.groupBy("vehicle_id").agg(*named(**_FEATURES)).where("avg_distance IS NOT NULL"))
     mean_and_deviation = [f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES]
-    vehicles, *moments = usage.selectExpr("count(*)", *mean_and_deviation).first()
+    moments = usage.selectExpr(*mean_and_deviation).first()
     # A feature that differs only by rounding is constant. Rounding the others keeps the order in
     # which sums were taken from reaching the result.
     scores = [
@@ -37,22 +31,6 @@ def usage_segments(timeline: DataFrame, segments: int = 4) -> DataFrame:
     if not scores:
         return usage.withColumn("segment", F.expr("0L"))
 
-    scored = usage.withColumn("scores", F.array(*scores))
-    # Seeding depends on how rows are laid out, so the layout is made to depend on their values alone.
-    distinct = scored.groupBy("scores").count().repartition(vehicles // _VEHICLES_PER_TASK + 1, "scores")
-    points = materialize(distinct.sortWithinPartitions("scores").withColumn("features", array_to_vector("scores")))
-    model = _best_fit(points, segments, spread=vehicles * len(scores))
-    assigned = model.transform(scored.withColumn("features", array_to_vector("scores")))
-    return assigned.selectExpr(*usage.columns, "bigint(prediction) AS segment")
-
-
-def _best_fit(points: DataFrame, segments: int, spread: float) -> KMeansModel:
-    fits = []
-    for seed, start in enumerate(_STARTS):
-        model = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=100).fit(points)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
-        left_over = round(model.summary.trainingCost / spread, 9)
-        fits.append((unused, left_over, seed, model))
-        if not left_over or (not unused and left_over <= _GOOD_FIT):
-            break
-    return min(fits)[-1]
+    scored = usage.withColumn("point", F.array(*scores))
+    centres = fit_centres(materialize(scored.groupBy("point").agg(*named(weight="count(*)"))), segments)
+    return scored.select(*usage.columns, nearest_cluster(centres).cast("bigint").alias("segment"))
