@@ -9,7 +9,7 @@ from fleetwake.analytics.distance import split_by_energy
 from fleetwake.analytics.prices import with_prices
 from fleetwake.analytics.samples import consecutive_values, highest_per_instant
 from fleetwake.analytics.stations import with_nearest_station
-from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_vehicle
+from fleetwake.analytics.vehicles import of_vehicles, plug_in_hybrids, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, FUEL_LEVEL
 from fleetwake.functions.columns import named
 from fleetwake.operators.asof import Lookup, asof_join
@@ -78,17 +78,18 @@ def charging_costs(stops: DataFrame, vehicles: DataFrame, stations: DataFrame, p
     return charges.selectExpr("*", "kwh * unit_price AS charge_cost")
 
 
-def fuel_savings(samples: DataFrame, trips: DataFrame, vehicles: DataFrame, prices: DataFrame) -> DataFrame:
+def trip_findings(samples: DataFrame, trips: DataFrame, vehicles: DataFrame, prices: DataFrame) -> DataFrame:
+    """``trip_costs`` together with each trip's kilometres by source of energy."""
+    return split_by_energy(samples, trip_costs(trips, vehicles, prices), vehicles)
+
+
+def fuel_savings(findings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per plug-in hybrid, the fuel that its electric kilometres saved, and the money net of electricity.
 
-    Money is only summed over trips for which both the fuel price and the electricity cost are known.
+    Money is only summed over the ``trip_findings`` that have both a fuel price and an electricity cost.
     """
-    hybrids = _hybrids(vehicles)
-    costed = trip_costs(of_vehicles(trips, hybrids), hybrids, prices)
-    split = split_by_energy(
-        samples, costed.select("vehicle_id", "start_time", "end_time", "fuel_price", "electricity_cost"), hybrids
-    )
-    saved = of_vehicles(split, hybrids, "litres_per_100km").selectExpr(
+    hybrids = plug_in_hybrids(vehicles)
+    saved = of_vehicles(findings, hybrids, "litres_per_100km").selectExpr(
         "*",
         "electric_km * litres_per_100km / 100 AS litres",
         "fuel_price IS NOT NULL AND electricity_cost IS NOT NULL AS priced",
@@ -120,16 +121,16 @@ def missed_fuel_savings(
     """For each stop at which a hybrid passed up a working station: the fuel its next trip need not have burnt.
 
     The charge is limited by the battery's free room and by what the station delivers in the time.
-    Each stop is judged alone.
+    Each stop is judged alone. The trips need their ``fuel_km``.
     """
     missed = opportunities.where("outcome = 'missed'").select("vehicle_id", "start_time", "duration", "station_id")
-    described = of_vehicles(missed, _hybrids(vehicles), "price_zone", "fuel_kind", "battery_kwh", "litres_per_100km")
+    hybrids = plug_in_hybrids(vehicles)
+    described = of_vehicles(missed, hybrids, "price_zone", "fuel_kind", "battery_kwh", "litres_per_100km")
     cases = " ".join(f"WHEN {level} THEN {kilowatts}D" for level, kilowatts in STATION_KILOWATTS.items())
     power = stations.selectExpr("station_id", f"CASE charge_level {cases} END AS kilowatts")
     powered = lookup_join(described, power, ["station_id"])
 
-    split = split_by_energy(samples, trips.select("vehicle_id", "start_time", "end_time"), vehicles)
-    next_trips = materialize(split.select("vehicle_id", "start_time", "fuel_km"))
+    next_trips = materialize(trips.select("vehicle_id", "start_time", "fuel_km"))
     # No trip starts during a stop, so the first one after its start is the first one after its end.
     found = asof_join(
         materialize(with_prices(powered, prices, "start_time", "fuel_price")),
@@ -158,10 +159,6 @@ def missed_fuel_savings(
     )
 
 
-def _hybrids(vehicles: DataFrame) -> DataFrame:
-    return plug_in(vehicles).where("litres_per_100km > 0")
-
-
 def _smaller(one: str, other: str) -> str:
     """SQL for the smaller of two values. Unlike ``least`` it is null if either is."""
     return f"nvl2(({one}) + ({other}), least({one}, {other}), NULL)"

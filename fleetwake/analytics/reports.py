@@ -67,6 +67,7 @@ _PARTIALS = {
     # The charger codes 2, 3 and 4 are the charging levels 1, 2 and 3.
     "level_high": _Partial(CHARGER_TYPE, "max", "state_code - 1"),
     "any_complete": _Partial(CHARGE_STATUS, "max", f"state_code = {CHARGE_STATUS.code('ChargeComplete')}"),
+    "any_charging": _Partial(CHARGE_STATUS, "max", f"state_code = {CHARGE_STATUS.code('Charging')}"),
     "any_fault": _Partial(CHARGE_STATUS, "max", f"state_code = {CHARGE_STATUS.code('Faulted')}"),
 }
 
@@ -98,13 +99,14 @@ _MEASURES = {
         "latitude": "sum(lat_sum) / sum(lat_count)",
         "longitude": "sum(lon_sum) / sum(lon_count)",
         "soc_spread": "max(soc_high) - min(soc_low)",
+        "reported_charging": "coalesce(max(any_charging), false)",
     },
 }
 _KIND_OF = {name: kind for kind, measures in _MEASURES.items() for name in measures}
 
-# The measures of the two reports, in column order. A stop's soc_spread is only given on request.
+# The measures of the two reports, in column order. A stop's last two are only given on request.
 TRIP_MEASURES = tuple(_MEASURES[TRIP])
-STOP_MEASURES = tuple(name for name in _MEASURES[STOP] if name != "soc_spread")
+STOP_MEASURES = tuple(_MEASURES[STOP])[:-2]
 TRIP_ENDS = ("start_latitude", "start_longitude", "end_latitude", "end_longitude")
 STOP_POSITION = ("latitude", "longitude")
 
@@ -163,6 +165,12 @@ def timeline(
     return periods.select(*_PERIOD, minutes_between("start_time", "end_time").alias("duration"), *measures)
 
 
+def measure_periods(periods: DataFrame, kind: str, samples: DataFrame, *measures: str) -> DataFrame:
+    """Add further measures to trips or stops that have been found before."""
+    index = PeriodIndex(periods.selectExpr(f"'{kind}' AS kind", *_PERIOD[1:]), ["vehicle_id"])
+    return periods.join(_measure(index, samples, measures, _partials_for(measures)).drop("kind"), _PERIOD[1:])
+
+
 def signals_for(*measures: str) -> list[Signal]:
     """The signals that it takes to find trips and stops and to give them these measures."""
     return list(dict.fromkeys([IGNITION, *(partial.signal for partial in _partials_for(measures).values())]))

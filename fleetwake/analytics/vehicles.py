@@ -12,6 +12,11 @@ def plug_in(vehicles: DataFrame) -> DataFrame:
     return vehicles.where("battery_kwh > 0")
 
 
+def plug_in_hybrids(vehicles: DataFrame) -> DataFrame:
+    """The plug-in vehicles that can also run on fuel."""
+    return plug_in(vehicles).where("litres_per_100km > 0")
+
+
 def with_vehicle(rows: DataFrame, vehicles: DataFrame, *columns: str) -> DataFrame:
     """All rows, with columns of their vehicle; null for a vehicle that is not registered."""
     return lookup_join(rows, vehicles.select("vehicle_id", *columns), ["vehicle_id"], "left")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.analytics import costs, distance
+from fleetwake.analytics import costs, distance, drain
 from fleetwake.analytics.reports import STOP_POSITION
+from fleetwake.analytics.vehicles import of_vehicles, plug_in_hybrids
 from fleetwake.catalog import BATTERY_SOC, ENGINE_STATUS, FUEL_LEVEL, ODOMETER
 from fleetwake.plans.inputs import FleetData
 from fleetwake.session import materialize
@@ -53,21 +54,30 @@ def charging_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parked_battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The battery level that each plug-in vehicle loses during stops without charging."""
+    data = FleetData(spark, data_dir)
+    stops = data.stops("charged", "reported_charging")
+    return drain.parked_drain(data.samples(BATTERY_SOC, ODOMETER), stops, data.table("vehicles"))
+
+
 def fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and money that each plug-in hybrid saved by driving on electricity."""
     data = FleetData(spark, data_dir)
-    samples, trips = data.samples(ODOMETER, ENGINE_STATUS), data.trips(*_CONSUMPTION)
-    return costs.fuel_savings(samples, trips, data.table("vehicles"), data.table("energy_prices"))
+    hybrids = plug_in_hybrids(data.table("vehicles"))
+    samples, trips = data.samples(ODOMETER, ENGINE_STATUS), of_vehicles(data.trips(*_CONSUMPTION), hybrids)
+    return costs.fuel_savings(costs.trip_findings(samples, trips, hybrids, data.table("energy_prices")), hybrids)
 
 
 def missed_fuel_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and money that a hybrid would have saved on its next trip, had it used the station nearby."""
     data = FleetData(spark, data_dir)
     timeline = materialize(data.timeline("charged", *STOP_POSITION))
+    trips = timeline.where("kind = 'trip'").select("vehicle_id", "start_time", "end_time")
     return costs.missed_fuel_savings(
         data.opportunities(timeline.where("kind = 'stop'")),
-        data.samples(ODOMETER, ENGINE_STATUS, BATTERY_SOC),
-        timeline.where("kind = 'trip'"),
+        data.samples(BATTERY_SOC),
+        distance.split_by_energy(data.samples(ODOMETER, ENGINE_STATUS), trips, data.table("vehicles")),
         data.table("vehicles"),
         data.table("charging_stations"),
         data.table("energy_prices"),
