@@ -103,10 +103,16 @@ def weekly_electric_share(split: DataFrame, vehicles: DataFrame) -> DataFrame:
     return weeks.withColumn("electric_share", F.expr(_ELECTRIC_SHARE))
 
 
-def plausible_distance() -> Column:
-    """A trip's ``distance`` or, if no vehicle could cover that in the time, what its ``speed_avg`` implies."""
-    hours, speed = "duration / 60", f"least(greatest(speed_avg, 0), {TOP_AVERAGE_KMH})"
-    return F.expr(f"if(distance > {TOP_AVERAGE_KMH} * {hours}, {speed} * {hours}, distance)")
+def with_plausible_distance(trips: DataFrame, top_average_kmh: float = TOP_AVERAGE_KMH) -> DataFrame:
+    """Replace a ``distance`` that needs a higher average speed, and mark that trip as ``corrected``.
+
+    It then gets what its ``speed_avg`` implies or, without a usable one, the most that it could have covered.
+    """
+    hours, top = F.col("duration") / 60, F.lit(float(top_average_kmh))
+    corrected = F.coalesce(F.col("distance") > top * hours, F.lit(False))
+    speed = F.least(F.when(F.col("speed_avg") > 0, F.col("speed_avg")), top)
+    distance = F.when(corrected, speed * hours).otherwise(F.col("distance"))
+    return trips.withColumns({"distance": distance, "corrected": corrected})
 
 
 def odometer_anomalies(

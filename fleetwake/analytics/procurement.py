@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.analytics.chargers import ChargerMarket
 from fleetwake.analytics.charging import AWAY_FROM_BASE_METRES
-from fleetwake.analytics.distance import plausible_distance
-from fleetwake.analytics.places import with_metres_from_base
+from fleetwake.analytics.distance import TOP_AVERAGE_KMH, with_plausible_distance
+from fleetwake.analytics.places import home_bases, with_metres_from_base
 from fleetwake.analytics.prices import with_prices
 from fleetwake.analytics.stations import with_nearest_station
 from fleetwake.analytics.vehicles import of_vehicles
@@ -19,47 +18,25 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, seconds_between
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.reservoir import replay_reservoir
-from fleetwake.session import materialize
+from fleetwake.operators.windows import running_sum, sliced_window
+from fleetwake.session import materialize, scratch_table
 
 CHARGE_KM_PER_MINUTE = 0.5
 
 # A trip only fails if it exceeds the range by more than rounding could explain.
 _TOLERANCE_KM = 1e-6
 
-# A shorter record is not scaled up to a year as if it were typical.
-_LEAST_DAYS = 7
 _DAYS_PER_YEAR = 365.25
 
+# What a vehicle's successor is and does in a year. The cost comes first, so that the smallest is the cheapest.
+_CHOICE = ["annual_cost", "offer_id", "offer_name", "powertrain", "annual_fuel_km"]
 
-class Offer(NamedTuple):
-    """A vehicle that could be bought. One that burns no fuel must make every trip on its battery."""
 
-    name: str
-    powertrain: str
-    annual_cost: float
-    range_km: float = 0.0
-    kwh_per_100km: float = 0.0
-    litres_per_100km: float = 0.0
+class Procurement(NamedTuple):
+    """Each vehicle's successor, and the chargers to put up at each base."""
 
-
-@dataclass(frozen=True)
-class Market:
-    """What there is to buy. The defaults are round figures for illustration, to be replaced by real quotes.
-
-    ``annual_cost`` covers depreciation and upkeep. A class's factor scales both that and consumption.
-    The two prices stand in where a vehicle's zone has none.
-    """
-
-    offers: tuple[Offer, ...] = (
-        Offer("battery_city", "battery", 3_900, range_km=150, kwh_per_100km=16),
-        Offer("battery_long_range", "battery", 4_700, range_km=400, kwh_per_100km=19),
-        Offer("plug_in_hybrid", "hybrid", 4_000, range_km=60, kwh_per_100km=19, litres_per_100km=5.5),
-        Offer("fuel", "fuel", 3_600, litres_per_100km=7.5),
-    )
-    charger_annual_cost: float = 200.0
-    class_factors: Mapping[str, float] = field(default_factory=lambda: {"wagon": 1.1, "van": 1.35})
-    fuel_price: float = 1.8
-    electricity_price: float = 0.3
+    choices: DataFrame
+    chargers: DataFrame
 
 
 def replacement_fit(
@@ -88,63 +65,83 @@ def replacement_fit(
     )
 
 
-def cheapest_offers(
+def plan_procurement(
     timeline: DataFrame,
     vehicles: DataFrame,
     profiles: DataFrame,
     stations: DataFrame,
     prices: DataFrame,
-    market: Market = Market(),
-) -> DataFrame:
-    """For each registered vehicle with a trip, the cheapest offer that could have made all its trips.
-
-    Every offer with a battery is replayed with and without a charger of its own at the vehicle's
-    base. What a hybrid's battery falls short of, it drives on fuel. Each vehicle is replaced by one
-    of its class, so the cheapest choices together are the cheapest mix for a fleet. A jump of the
-    odometer does not count as a long trip.
+    vehicle_offers: DataFrame,
+    charger_offers: DataFrame,
+    top_average_kmh: float = TOP_AVERAGE_KMH,
+) -> Procurement:
+    """The cheapest vehicles and chargers that could have made the trips of the registered vehicles.
+
+    Each vehicle with a trip is replaced by one offer of its class, or by none if no offer fits. Every
+    offer with a battery is replayed with and without charging at the vehicle's base, and what a hybrid's
+    battery falls short of, it drives on fuel. Energy is costed at the vehicle's last prices and scaled
+    from its ``observed_days`` to a year; an offer whose energy has no price is left out.
+
+    A fleet's vehicles with the same base share its chargers, so who charges there is decided for all of
+    them together. A vehicle without a fleet shares with no other. Trips whose odometer implies more than
+    ``top_average_kmh`` are shortened by ``with_plausible_distance`` and counted as ``corrected_trips``.
     """
-    driven = of_vehicles(timeline, vehicles).withColumn("distance", plausible_distance())
-    periods = materialize(_with_plugs(driven, stations))
-    options = F.inline(_options(market))
-    steps = with_metres_from_base(periods).select("*", options).where("capacity > 0")
-    can_charge = f"has_plug OR own_charger AND metres_from_base <= {AWAY_FROM_BASE_METRES}"
-    choice = ["vehicle_id", "offer", "own_charger"]
-    replays = replay_reservoir(
-        steps.withColumn("change", _range_change(can_charge)), choice, "start_time", _TOLERANCE_KM
+    market = ChargerMarket(charger_offers)
+    driven = with_plausible_distance(of_vehicles(timeline, vehicles), top_average_kmh)
+    periods = scratch_table(_with_plugs(driven, stations))
+    demands = scratch_table(_demands(periods, vehicles, profiles))
+    options = _costed_options(periods, demands, _orderable(vehicle_offers, bool(market.chargers)), prices)
+
+    choice = f"min(struct({', '.join(_CHOICE)}))"
+    best = options.groupBy("vehicle_id").agg(
+        *named(
+            unplugged=f"{choice} FILTER (WHERE NOT at_base)",
+            plugged=f"{choice} FILTER (WHERE at_base)",
+            cost_on_fuel="min(annual_cost) FILTER (WHERE capacity = 0)",
+        )
+    )
+    candidates = scratch_table(demands.join(best, "vehicle_id", "left"))
+    places, chargers = _share_chargers(candidates, market)
+    decided = candidates.join(places.selectExpr("vehicle_id", "true AS placed"), "vehicle_id", "left")
+    choices = decided.withColumn("choice", F.expr("if(placed, plugged, unplugged)")).selectExpr(
+        "fleet_id",
+        "vehicle_id",
+        "vehicle_class",
+        "observed_days",
+        "trips",
+        "corrected_trips",
+        "km * per_year AS annual_km",
+        "placed IS TRUE AS charges_at_base",
+        "choice.*",
+        "cost_on_fuel - choice.annual_cost AS annual_saving",
     )
+    return Procurement(choices, chargers)
+
+
+def fleet_orders(plan: Procurement) -> DataFrame:
+    """The plan as each fleet's order lines, of the ``item_kind`` vehicle, charger or no_offer.
 
-    energy_cost = "(fuel_km * offer_litres * fuel_price + (km - fuel_km) * offer_kwh * electricity_price) / 100"
-    charger_cost = f"if(own_charger, {market.charger_annual_cost}D, 0D)"
-    costed = (
-        _demands(periods, vehicles, profiles, prices, market)
-        .select("*", options)
-        .join(replays, choice, "left")
-        .where("offer_litres > 0 OR coalesce(failures, 0) = 0")
-        .selectExpr("*", "if(capacity > 0, least(coalesce(shortfall, 0D), km), km) AS fuel_km")
-        .selectExpr("*", f"class_factor * (offer_cost + {energy_cost} / years) + {charger_cost} AS annual_cost")
+    Savings are against the cheapest fuel vehicles, so a charger's is its cost taken negatively.
+    """
+    vehicles = plan.choices.selectExpr(
+        "*", "nvl2(offer_id, 'vehicle', 'no_offer') AS item_kind", "offer_id AS item_id", "offer_name AS item_name"
     )
-    yearly = "km / years AS annual_km, fuel_km / years AS annual_fuel_km"
-    best = f"min(struct(annual_cost, offer, own_charger, powertrain, {yearly}))"
-    chosen = costed.groupBy("fleet_id", "vehicle_id", "vehicle_class").agg(
-        *named(best=best, cost_on_fuel="min(annual_cost) FILTER (WHERE capacity = 0)")
+    chargers = plan.chargers.selectExpr(
+        "*", "'charger' AS item_kind", "charger_id AS item_id", "charger_name AS item_name"
     )
-    return chosen.selectExpr(
-        "fleet_id", "vehicle_id", "vehicle_class", "best.*", "cost_on_fuel - best.annual_cost AS annual_saving"
+    items = vehicles.withColumn("quantity", F.lit(1)).unionByName(
+        chargers.withColumn("annual_saving", -F.col("annual_cost")), allowMissingColumns=True
     )
-
-
-def fleet_orders(choices: DataFrame) -> DataFrame:
-    """The ``cheapest_offers`` as one order line per fleet, class and offer. Savings are against fuel vehicles."""
-    return choices.groupBy("fleet_id", "vehicle_class", "powertrain", "offer").agg(
-        *named(
-            vehicles="count(*)",
-            chargers="count_if(own_charger)",
-            annual_km="sum(annual_km)",
-            electric_share="1 - try_divide(sum(annual_fuel_km), sum(annual_km))",
-            annual_cost="sum(annual_cost)",
-            annual_saving="sum(annual_saving)",
-        )
+    line = ["fleet_id", "item_kind", "item_id", "item_name", "vehicle_class", "powertrain"]
+    totals = named(
+        quantity="sum(quantity)",
+        annual_km="sum(annual_km)",
+        electric_share="1 - try_divide(sum(annual_fuel_km), sum(annual_km))",
+        corrected_trips="sum(corrected_trips)",
+        annual_cost="sum(annual_cost)",
+        annual_saving="sum(annual_saving)",
     )
+    return items.where("fleet_id IS NOT NULL").groupBy(*line).agg(*totals)
 
 
 def _with_plugs(timeline: DataFrame, stations: DataFrame) -> DataFrame:
@@ -157,42 +154,85 @@ def _range_change(can_charge: str) -> Column:
     return F.expr(f"if(kind = 'trip', -distance, if({can_charge}, {CHARGE_KM_PER_MINUTE}D * duration, 0D))")
 
 
-def _options(market: Market) -> Column:
-    """An array of every offer, without a charger and, if it has a battery, with one."""
-    options = [
-        {
-            "offer": offer.name,
-            "powertrain": offer.powertrain,
-            "own_charger": own_charger,
-            "capacity": float(offer.range_km),
-            "offer_cost": float(offer.annual_cost),
-            "offer_kwh": float(offer.kwh_per_100km),
-            "offer_litres": float(offer.litres_per_100km),
-        }
-        for offer in market.offers
-        for own_charger in ((False, True) if offer.range_km else (False,))
-    ]
-    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in option.items())) for option in options))
-
-
-def _demands(
-    periods: DataFrame, vehicles: DataFrame, profiles: DataFrame, prices: DataFrame, market: Market
-) -> DataFrame:
-    """Per vehicle with a trip: its ``km`` in how many ``years``, its class, and its latest prices."""
-    days = F.greatest(seconds_between(F.min("start_time"), F.max("end_time")) / DAY, F.lit(_LEAST_DAYS))
+def _demands(periods: DataFrame, vehicles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per vehicle with a trip: its ``km``, how often its record fits in a year, its class and its ``site``."""
     driven = periods.groupBy("vehicle_id").agg(
         *named(
             trips="count_if(kind = 'trip')",
+            corrected_trips="count_if(corrected)",
             km="coalesce(sum(distance), 0D)",
-            years=days / _DAYS_PER_YEAR,
+            observed_days=seconds_between(F.min("start_time"), F.max("end_time")) / DAY,
             last_seen="max(end_time)",
         )
     )
-    described = driven.where("trips > 0").join(vehicles, "vehicle_id")
-    classed = lookup_join(described, profiles.select("profile_file", "vehicle_class"), ["profile_file"], "left")
-    factors = [F.when(F.col("vehicle_class") == name, float(factor)) for name, factor in market.class_factors.items()]
+    registered = vehicles.select("vehicle_id", "fleet_id", "profile_file", "price_zone")
+    bases = home_bases(periods).select("vehicle_id", "cell_lat", "cell_lon")
+    described = driven.where("trips > 0").join(registered, "vehicle_id").join(bases, "vehicle_id", "left")
+    return lookup_join(described, profiles.select("profile_file", "vehicle_class"), ["profile_file"], "left").select(
+        "*",
+        *named(
+            per_year=f"coalesce(try_divide({_DAYS_PER_YEAR}D, observed_days), 0D)",
+            site="struct(fleet_id, if(fleet_id IS NULL, vehicle_id, NULL) AS vehicle_id, cell_lat, cell_lon)",
+        ),
+    )
+
+
+def _orderable(offers: DataFrame, chargers_exist: bool) -> DataFrame:
+    """The offers whose figures are complete, with a ``capacity`` and a use of 0 for an energy that they lack."""
+    charges, burns = "powertrain IN ('BEV', 'PHEV')", "powertrain IN ('PHEV', 'ICEV')"
+    complete = (
+        offers.where(f"({charges} OR {burns}) AND annual_cost > 0")
+        .where(f"NOT {charges} OR {chargers_exist} AND range_km > 0 AND kwh_per_100km > 0")
+        .where(f"NOT {burns} OR fuel_kind IS NOT NULL AND litres_per_100km > 0")
+    )
+    figures = named(
+        offer_cost="annual_cost",
+        capacity=f"if({charges}, range_km, 0D)",
+        kwh=f"if({charges}, kwh_per_100km, 0D)",
+        litres=f"if({burns}, litres_per_100km, 0D)",
+    )
+    return complete.select("offer_id", "offer_name", "vehicle_class", "powertrain", "fuel_kind", *figures)
+
+
+def _costed_options(periods: DataFrame, demands: DataFrame, offers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each offer that could do a vehicle's work, charging ``at_base`` or not, with the columns of ``_CHOICE``."""
+    offered = lookup_join(demands, offers, ["vehicle_class"])
+    ways = F.expr("explode(if(capacity > 0 AND cell_lat IS NOT NULL, array(false, true), array(false)))")
+    priced = with_prices(offered, prices, "last_seen", "fuel_price", "electricity_price")
+    options = scratch_table(priced.withColumn("at_base", ways))
+
+    trial = ["vehicle_id", "offer_id", "at_base"]
+    batteries = options.where("capacity > 0").select(*trial, "capacity")
+    steps = lookup_join(with_metres_from_base(periods), batteries, ["vehicle_id"])
+    change = _range_change(f"has_plug OR at_base AND metres_from_base <= {AWAY_FROM_BASE_METRES}")
+    replays = replay_reservoir(steps.withColumn("change", change), trial, "start_time", _TOLERANCE_KM)
+
+    fuel = "if(litres > 0, fuel_km * litres * fuel_price, 0D)"
+    electricity = "if(kwh > 0, (km - fuel_km) * kwh * electricity_price, 0D)"
+    cost = f"offer_cost + ({fuel} + {electricity}) / 100 * per_year"
     return (
-        with_prices(classed, prices, "last_seen", "fuel_price", "electricity_price")
-        .fillna({"fuel_price": market.fuel_price, "electricity_price": market.electricity_price})
-        .withColumn("class_factor", F.coalesce(*factors, F.lit(1.0)))
+        options.join(replays, trial, "left")
+        .where("litres > 0 OR coalesce(failures, 0) = 0")
+        .withColumn("fuel_km", F.expr("if(capacity > 0, least(coalesce(shortfall, 0D), km), km)"))
+        .select("*", *named(annual_cost=cost, annual_fuel_km="fuel_km * per_year"))
+        .where("annual_cost IS NOT NULL")
     )
+
+
+def _share_chargers(candidates: DataFrame, market: ChargerMarket) -> tuple[DataFrame, DataFrame]:
+    """The vehicles that get a place at a charger, and each site's chargers.
+
+    Whatever the number of places at a site, they best go to the vehicles that cannot do without one and
+    then to those that gain most. So it suffices to compare the prefixes of that queue.
+    """
+    gain = named(optional="unplugged IS NOT NULL", loss="coalesce(plugged.annual_cost - unplugged.annual_cost, 0D)")
+    keen = candidates.where("plugged IS NOT NULL").select("site", "vehicle_id", *gain).where("loss < 0 OR NOT optional")
+    so_far = {"places": running_sum("1L"), "needed": running_sum("if(optional, 0L, 1L)"), "lost": running_sum("loss")}
+    slices = "struct(optional, floor(loss / 10))"
+    queue = scratch_table(sliced_window(keen, ["site"], ["optional", "loss", "vehicle_id"], slices, **so_far))
+
+    outcome = "min(struct(-needed AS unmet, lost + chargers_cost AS net_cost, places, chargers))"
+    sites = market.with_cheapest(queue, "places").groupBy("site").agg(*named(best=outcome))
+    sites = scratch_table(sites.where("best.unmet < 0 OR best.net_cost < 0").select("site", "best.*"))
+    placed = lookup_join(queue, sites.selectExpr("site", "places AS built"), ["site"], "left_semi", "places <= built")
+    return placed, sites.selectExpr("site.*", "inline(chargers)")

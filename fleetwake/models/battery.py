@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.distance import TOP_AVERAGE_KMH, plausible_distance
+from fleetwake.analytics.distance import TOP_AVERAGE_KMH, with_plausible_distance
 from fleetwake.analytics.samples import of_signals, value_of
 from fleetwake.analytics.vehicles import of_vehicles, plug_in, with_vehicle
 from fleetwake.catalog import BATTERY_SOC, ELECTRIC_RANGE
@@ -46,8 +46,8 @@ def predict_trip_energy(trips: DataFrame, vehicles: DataFrame, cutoff: Instant)
         features=array_to_vector(F.expr(_FEATURES)),
     )
     electric = materialize(
-        of_vehicles(trips.where(_ALL_ELECTRIC), plug_in(vehicles), "battery_kwh")
-        .withColumn("km", F.least(plausible_distance(), F.expr(_FURTHEST_KM)))
+        of_vehicles(with_plausible_distance(trips.where(_ALL_ELECTRIC)), plug_in(vehicles), "battery_kwh")
+        .withColumn("km", F.least("distance", F.expr(_FURTHEST_KM)))
         .select("vehicle_id", "start_time", "battery_kwh", *inputs)
     )
     is_past = F.col("start_time") < time_literal(cutoff)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.analytics import fleets, procurement
 from fleetwake.analytics.profiles import describe_profiles
 from fleetwake.analytics.reports import STOP_POSITION
+from fleetwake.jobs.assessment import FLEET_FINDINGS, assess_fleets
 from fleetwake.plans.inputs import FleetData
 
 
@@ -39,17 +40,28 @@ def electric_replacement_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replacement_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vehicle, the cheapest successor that could have made its trips, and whether it needs a charger."""
-    data = FleetData(spark, data_dir)
-    return procurement.cheapest_offers(
+    """For each vehicle, its successor in the cheapest plan, and whether that charges at its base."""
+    return _cheapest_plan(FleetData(spark, data_dir)).choices
+
+
+def procurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fleet, the cheapest mix of battery, hybrid and fuel vehicles and chargers that serves its trips."""
+    return procurement.fleet_orders(_cheapest_plan(FleetData(spark, data_dir)))
+
+
+def fleet_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's distance, charging, costs and savings, over its history and its new uploads together."""
+    store = assess_fleets(spark, data_dir, "assessment", FleetData(spark, data_dir).new_folder("reports"))
+    return store.read(FLEET_FINDINGS)
+
+
+def _cheapest_plan(data: FleetData) -> procurement.Procurement:
+    return procurement.plan_procurement(
         data.timeline("distance", "speed_avg", "charged", *STOP_POSITION),
         data.table("vehicles"),
         describe_profiles(data.table("vehicle_profiles")),
         data.table("charging_stations"),
         data.table("energy_prices"),
+        data.table("vehicle_offers"),
+        data.table("charger_offers"),
     )
-
-
-def procurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fleet, the cheapest mix of battery, hybrid and fuel vehicles and chargers that serves its trips."""
-    return procurement.fleet_orders(replacement_choices(spark, data_dir))

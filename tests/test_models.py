@@ -8,7 +8,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.analytics import procurement
 from fleetwake.analytics.reports import STOP_POSITION
 from fleetwake.catalog import BATTERY_SOC
 from fleetwake.functions.times import time_literal
@@ -19,7 +18,7 @@ from fleetwake.sources.tables import SCHEMAS
 from tests.rows import frame, samples_of, tuples
 
 CUTOFF = date(2024, 3, 4)
-HOUR, DAY = 3_600, 86_400
+DAY = 86_400
 STOP_SCHEMA = (
     "vehicle_id string, start_time timestamp, end_time timestamp, charged boolean, latitude double, longitude double"
 )
@@ -170,31 +169,15 @@ def test_planted_faults_are_found_and_named(spark):
     ]
 
 
-def test_each_vehicle_gets_the_cheapest_offer_that_can_do_its_work(spark):
-    daily_km = {"commuter": 100.0, "courier": 330.0, "haulier": 700.0, "spare": 2.0}
-    periods = [
-        period
-        for name, km in daily_km.items()
-        for midnight in range(0, 14 * DAY, DAY)
-        for period in (
-            (name, midnight, midnight + 8 * HOUR, None, None, None, "trip", 480.0, km),
-            (name, midnight + 8 * HOUR, midnight + DAY, False, 50.0, 8.0, "stop", 960.0, None),
-        )
+def test_a_models_norm_takes_over_gradually_as_its_trips_add_up(spark):
+    sizes = {"common": 300, "few": 5, "almost": 29, "enough": 30}
+    trips = [
+        (name, number, 20.0, None, None, 80.0 if name == "common" else 120.0, None, None)
+        for name, size in sizes.items()
+        for number in range(size)
     ]
-    # On one day the commuter's odometer jumps.
-    periods[0] = (*periods[0][:-1], 90_000.0)
-    timeline = frame(spark, periods, f"{STOP_SCHEMA}, kind string, duration double, distance double")
-    choices = procurement.cheapest_offers(
-        timeline.withColumn("speed_avg", F.lit(12.5)),
-        register(spark, *daily_km),
-        frame(spark, [], "profile_file string, vehicle_class string"),
-        frame(spark, [], SCHEMAS["charging_stations"]),
-        frame(spark, [(1, "zone", "electricity", 0, 0.25)], SCHEMAS["energy_prices"]),
-    )
-    found = tuples(choices, "vehicle_id", "offer", "own_charger", "annual_cost")
-    assert found == [
-        ("commuter", "battery_city", True, pytest.approx(3_900 + 200 + 365.25 * 16 * 0.25)),
-        ("courier", "battery_long_range", True, pytest.approx(4_700 + 200 + 365.25 * 3.3 * 19 * 0.25)),
-        ("haulier", "plug_in_hybrid", True, pytest.approx(4_000 + 200 + 365.25 * (0.6 * 19 * 0.25 + 6.4 * 5.5 * 1.8))),
-        ("spare", "fuel", False, pytest.approx(3_600 + 365.25 * 0.02 * 7.5 * 1.8)),
+    vehicles = frame(spark, [(name, name) for name in sizes], "vehicle_id string, profile_file string")
+    judged = outliers.unusual_trips(frame(spark, trips, TRIP_SCHEMA), vehicles).where("vehicle_id != 'common'")
+    assert tuples(judged.select("model_weight", "typical").distinct()) == [
+        pytest.approx((size / (size + 10), 80 + 40 * size / (size + 10))) for size in (5, 29, 30)
     ]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from fleetwake.catalog import BUILT_IN
 from fleetwake.plans import all_queries
 from fleetwake.plans.plain_sql import has_plain_sql
 from tests import brute_force
-from tests.compare import assert_matches_plain_sql
+from tests.compare import assert_matches_plain_sql, run_plain_sql, to_frame
 
 
 @pytest.mark.parametrize("name", all_queries())
@@ -117,12 +119,51 @@ def test_replacement_fit_equals_a_step_by_step_replay(fleet):
 
 
 def test_procurement_replaces_every_driven_vehicle_at_no_more_than_fuel_would_cost(fleet):
-    plan = fleet.frame("procurement_plan")
-    assert plan.vehicles.sum() == fleet.plain("fleet_report").query("kind == 'trip'").vehicle_id.nunique()
-    assert (plan.annual_saving >= 0).all()
-    assert (plan.chargers <= plan.vehicles).all()
-    assert (plan.chargers[plan.powertrain == "fuel"] == 0).all()
-    assert (plan.electric_share[plan.powertrain == "battery"] == 1).all()
+    plan, choices = fleet.frame("procurement_plan"), fleet.frame("replacement_choices")
+    driven = fleet.plain("fleet_report").query("kind == 'trip'").merge(fleet.plain("register"))
+    assert sorted(choices.vehicle_id) == sorted(set(driven.vehicle_id))
+    assert plan.quantity[plan.item_kind != "charger"].sum() == driven.dropna(subset="fleet_id").vehicle_id.nunique()
+    assert plan.fleet_id.notna().all() and (choices.annual_saving.dropna() >= 0).all()
+    assert not choices.charges_at_base[choices.powertrain == "ICEV"].any()
+    assert (choices.annual_fuel_km[choices.powertrain == "BEV"] == 0).all()
+
+    offers = pd.read_parquet(f"{fleet.data_dir}/charger_offers.parquet")[["charger_id", "vehicles_served"]]
+    chargers = plan[plan.item_kind == "charger"].merge(offers, left_on="item_id", right_on="charger_id")
+    places = (chargers.quantity * chargers.vehicles_served).groupby(chargers.fleet_id).sum()
+    users = choices[choices.charges_at_base].groupby("fleet_id").size()
+    assert list(places.index) == list(users.index) and (places.to_numpy() >= users.to_numpy()).all()
+
+
+def test_the_assessment_sums_the_single_studies_of_the_merged_samples(fleet, tmp_path):
+    for table in Path(fleet.data_dir).glob("*.parquet"):
+        if table.stem != "raw_events":
+            (tmp_path / table.name).symlink_to(table)
+    merged = fleet.plain("signal_history_merge")
+    signals = [BUILT_IN[name] for name in merged.signal_name]
+    texts = [
+        repr(number) if signal.numeric else ("unknown", *signal.labels)[int(code)]
+        for signal, number, code in zip(signals, merged.number_value, merged.state_code)
+    ]
+    events = merged.assign(wire_name=[own.wire_names[0] for own in signals], raw_value=texts)
+    events.assign(received_at=merged.event_time).to_parquet(tmp_path / "raw_events.parquet")
+
+    def study(name):
+        return to_frame(run_plain_sql(name, str(tmp_path)))
+
+    chances, register = study("charging_opportunities"), study("register")
+    parts = [
+        register[["vehicle_id"]].assign(vehicle_count=1),
+        study("trip_report")[["vehicle_id", "distance", "fuel_consumed"]].assign(trips=1),
+        study("electric_fuel_distance")[["vehicle_id", "electric_km", "fuel_km"]],
+        study("trip_energy_cost")[["vehicle_id", "known_cost"]],
+        chances[["vehicle_id"]].join(pd.get_dummies(chances.outcome + "_stops", dtype=int)),
+        study("charging_cost")[["vehicle_id", "kwh", "charge_cost"]].rename(columns={"kwh": "charged_kwh"}),
+        study("fuel_savings")[["vehicle_id", "saved_litres", "net_savings"]],
+        study("missed_fuel_savings")[["vehicle_id", "missed_litres", "missed_fuel_cost"]],
+    ]
+    found = fleet.frame("fleet_assessment").sort_values("fleet_id")
+    sums = pd.concat(parts).merge(register[["vehicle_id", "fleet_id"]]).groupby("fleet_id", as_index=False).sum()
+    assert found.to_numpy() == pytest.approx(sums.reindex(columns=found.columns, fill_value=0).to_numpy(float))
 
 
 def test_segments_are_compact_and_hold_the_right_features(fleet):
