@@ -4,19 +4,30 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fleetwake.analytics.series import STATISTICS
+from fleetwake.catalog import BUILT_IN
+from fleetwake.functions.times import EARLIEST_EVENT_TIME
 from fleetwake.jobs.archive import archive_uploads, close_label
+from fleetwake.jobs.assessment import assess_fleets
 from fleetwake.jobs.ingest import ingest_traces
+from fleetwake.jobs.inquiry import Inquiry
 from fleetwake.jobs.reports import write_reports
 from fleetwake.plans import all_queries
 from fleetwake.session import build_session
 from fleetwake.sources.store import ARCHIVED_FILES, ReportStore
 from fleetwake.streaming.ingest import TraceIngestStream
 
+_DATA_DIR_HELP = "the folder that holds raw_events.parquet and the other tables"
+_OUTPUT_HELP = "a new folder to write the result to, in place of showing its first rows"
+
+_QUESTIONS = ("vehicles", "series", "resample", "statistic", "count", "brackets", "trace", "endpoints")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -41,8 +52,6 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
     result = ingest_traces(spark, options.root, store.label, by_date=options.by_date)
     print(f"{result.loaded} lines loaded, {result.rejected} rejected, {result.unknown_name} of unknown names")
-    if hidden := result.hidden.count():
-        print(f"{hidden} files were not read, because a name in their path starts with '_' or '.'")
     if options.command == "run":
         write_reports(spark, options.root, store.label)
     if options.archive:
@@ -56,7 +65,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     stream = TraceIngestStream(spark, options.store)
-    stream.catch_up(options.root, options.archive)
+    if reused := stream.catch_up(options.root, options.archive).count():
+        print(f"{reused} files were left in the inbox, because their paths have been loaded before")
     print(f"the signals in {stream.folder} are at version {stream.table.version}")
 
 
@@ -64,8 +74,21 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{archive_uploads(spark, options.root).count()} files moved")
 
 
+def _assess(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(f"tables are in {assess_fleets(spark, options.data_dir, options.label, options.output_root).folder}")
+
+
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
+    inquiry = Inquiry(spark, options.root, options.label, options.vehicle, options.begin, options.end)
+    question = getattr(inquiry, options.question)
+    _deliver(question(*(getattr(options, name) for name in inspect.signature(question).parameters)), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
+    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -96,10 +119,49 @@ def _parser() -> argparse.ArgumentParser:
     jobs["report"].add_argument("--label", required=True, help="the label of an earlier ingest")
     jobs["catch-up"].add_argument("store", help="the folder for the tables and the saved progress")
 
+    assess = commands.add_parser("assess", help="store each fleet's findings from a folder of tables under a label")
+    assess.add_argument("data_dir", help=_DATA_DIR_HELP)
+    assess.add_argument("--label", help="the report label; by default the current UTC minute")
+    assess.add_argument("--output-root", help="where the label's folder goes; by default beside the tables")
+    assess.set_defaults(action=_assess)
+    _add_questions(commands.add_parser("ask", help="answer a question from the signals of a label"))
+
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="as shown by the list command")
-    query.add_argument("data_dir", help="the folder that holds raw_events.parquet and the other tables")
-    query.add_argument("--output", help="a new folder to write the result to, in place of showing its first rows")
+    query.add_argument("data_dir", help=_DATA_DIR_HELP)
+    query.add_argument("--output", help=_OUTPUT_HELP)
     query.set_defaults(action=_query)
     commands.add_parser("list", help="show the ready-made queries")
     return parser
+
+
+def _add_questions(ask: argparse.ArgumentParser) -> None:
+    """One subcommand per method of ``Inquiry``. A parameter with a default becomes an option."""
+    ask.add_argument("root", help="the folder of an earlier ingest")
+    ask.add_argument("label", help="the label of that ingest")
+    ask.set_defaults(action=_ask)
+    kinds = {
+        "signal": {"choices": [signal.name for signal in BUILT_IN]},
+        "name": {"choices": list(STATISTICS)},
+        "order": {"choices": ["ASC", "DESC"]},
+        "seconds": {"type": int},
+        "value": {"type": _label_or_number},
+    }
+    questions = ask.add_subparsers(dest="question", required=True)
+    for name in _QUESTIONS:
+        method = getattr(Inquiry, name)
+        question = questions.add_parser(name, help=inspect.getdoc(method))
+        for own in list(inspect.signature(method).parameters.values())[1:]:
+            flag = own.name if own.default is own.empty else f"--{own.name}"
+            question.add_argument(flag, default=own.default, **kinds[own.name])
+        question.add_argument("--vehicle", action="append", help="a vehicle's id; may be repeated; by default all")
+        question.add_argument("--begin", default=EARLIEST_EVENT_TIME, help="an ISO date or time, in UTC by default")
+        question.add_argument("--end", help="likewise, and inclusive")
+        question.add_argument("--output", help=_OUTPUT_HELP)
+
+
+def _label_or_number(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text

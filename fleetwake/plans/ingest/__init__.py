@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fleetwake.analytics import messages, uploads
 from fleetwake.analytics.custom import TYRE_PRESSURES
 from fleetwake.analytics.samples import SAMPLE_COLUMNS, typed_samples, valid_events
+from fleetwake.functions.times import DAY, EARLIEST_EVENT_TIME, MICROS, time_literal
 from fleetwake.functions.values import to_number
 from fleetwake.jobs import ingest
 from fleetwake.jobs.archive import archive_uploads
 from fleetwake.jobs.history import SignalHistory
+from fleetwake.jobs.inquiry import Inquiry
 from fleetwake.operators.joins import lookup_join
 from fleetwake.plans.inputs import FleetData
 from fleetwake.sources.store import RAW_EVENTS, REJECTED_LINES, SIGNALS, VEHICLE_IDS
@@ -77,6 +79,22 @@ def vehicle_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.stored(VEHICLE_IDS, found).join(found, "vehicle_id")
 
 
+def stored_label_inquiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploads, then ask the label about each vehicle: overall, and in the day before its last upload."""
+    data = FleetData(spark, data_dir)
+    root = data.upload_folder()
+    inquiry = Inquiry(spark, root, ingest.ingest_traces(spark, root).store.label, begin=None)
+    found = uploads.discover_vehicles(uploads.file_manifest(data.table("trace_files"), data_dir))
+    last_upload = F.col("last_upload")
+    ranges = F.stack(
+        F.lit(2),
+        *(F.lit("all"), time_literal(EARLIEST_EVENT_TIME), F.lit(None)),
+        *(F.lit("recent"), F.timestamp_micros(F.unix_micros(last_upload) - DAY * MICROS), last_upload),
+    )
+    uploaded = inquiry.vehicles().join(found, "vehicle_id")
+    return inquiry.overview(uploaded.select("vehicle_id", ranges.alias("range_name", "range_begin", "range_end")))
+
+
 def archive_trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the uploads from ingest/ to digested/, and list the folder afterwards."""
     data = FleetData(spark, data_dir)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from fleetwake.analytics.messages import classify_lines
 from fleetwake.catalog import BUILT_IN, IGNITION, ODOMETER, BooleanSignal
 from fleetwake.cli import main
 from fleetwake.jobs.archive import archive_uploads, close_label, waiting_uploads
 from fleetwake.jobs.history import SignalHistory
 from fleetwake.jobs.ingest import ingest_traces
+from fleetwake.jobs.inquiry import Inquiry
 from fleetwake.jobs.refresh import TripTable
 from fleetwake.jobs.reports import ingest_and_report, write_reports
 from fleetwake.sources import store as tables
 from fleetwake.sources.store import ReportStore
-from tests.rows import frame, readings, samples_of, tuples
-from tests.two_cars import CAR_A, CAR_B, STOPS, TRIPS, upload
+from fleetwake.sources.tables import SCHEMAS
+from tests.rows import BASE, frame, readings, samples_of, tuples
+from tests.two_cars import CAR_A, CAR_B, STOPS, TRIPS, upload, upload_under_odd_names
 
 DAY = 86_400
 
@@ -121,17 +125,57 @@ def test_an_interrupted_archive_is_finished_by_running_it_again(spark, root):
     assert archive_uploads(spark, str(root)).count() == 0
 
 
-def test_archiving_after_ingest_leaves_unread_uploads_waiting(spark, root):
-    upload(root, "_hidden.gz", CAR_B)
+def test_archiving_after_ingest_leaves_later_uploads_waiting(spark, root):
     result = ingest_traces(spark, str(root), "early")
     upload(root, "later.gz", CAR_B)
     close_label(spark, str(root), "early", result.uploads)
     assert result.loaded == len(CAR_A + CAR_B)
-    assert tuples(result.hidden, "rawpath") == [("ingest/car_b/_hidden.gz",)]
-    assert set(files_under(root / "ingest")) == {"car_b/first.gz.tmp", "car_b/_hidden.gz", "car_b/later.gz"}
+    assert set(files_under(root / "ingest")) == {"car_b/first.gz.tmp", "car_b/later.gz"}
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_files_of_any_name_are_loaded_and_a_byte_order_mark_is_rejected(spark, tmp_path, by_date):
+    paths = upload_under_odd_names(tmp_path)
+    marked = '\ufeff{"timestamp": 1710151142, "name": "odometer", "value": 1}'
+    (tmp_path / "ingest/car/marked.gz").write_bytes(gzip.compress(f"{marked}\n\n".encode()))
+    result = ingest_traces(spark, str(tmp_path), "odd", by_date=by_date)
+    assert (result.loaded, result.rejected) == (len(paths), 2)
+    assert tuples(result.store.read(tables.SIGNALS), "vehicle_id") == [(path.split("/")[1],) for path in paths]
+    assert tuples(result.store.read(tables.REJECTED_LINES), "line_no", "line_text") == [(1, marked), (2, "")]
+    recorded = frame(spark, [("ingest/car/marked.gz", 1, marked)], SCHEMAS["trace_lines"])
+    assert tuples(classify_lines(recorded), "reason") == [("not_json_object",)]
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_an_empty_inbox_gives_empty_tables(spark, tmp_path, by_date):
+    result = ingest_traces(spark, str(tmp_path), "nothing", by_date=by_date)
+    assert (result.loaded, result.rejected, tuples(result.store.read(tables.SIGNALS))) == (0, 0, [])
+
+
+def test_a_label_answers_questions_about_one_vehicle_and_time_range(spark, root, capsys):
+    store = ingest_traces(spark, str(root), "asked").store
+    archive_uploads(spark, str(root))
+    before = files_under(Path(store.folder.path))
+
+    inquiry = Inquiry(spark, str(root), "asked", "car a+1", BASE + 62, BASE + 242)
+    assert tuples(inquiry.vehicles()) == [("car a+1",)]
+    assert tuples(inquiry.statistic("Odometer", "DELTA")) == [("car a+1", 3)]
+    assert tuples(inquiry.count("IgnitionRunStatus", "run")) == [("car a+1", 2)]
+    assert tuples(inquiry.series("VehicleSpeed"), "seq_asc", "number_value") == [(1, 20), (2, 60), (3, 40)]
+    assert tuples(inquiry.resample("VehicleSpeed", 3600), "avg_value") == [(40,)]
+    assert tuples(inquiry.brackets("IgnitionRunStatus", "run"), "start_time", "end_time") == [(62, 242)]
+    assert tuples(inquiry.trace(), "trace_time", "latitude") == [(60, 38.625), (240, 38.25)]
+    assert tuples(inquiry.endpoints(), "start_time", "end_longitude") == [(60, -121.5)]
+
+    main(["ask", str(root), "asked", "statistic", "Odometer", "MAX", "--vehicle", "car_b", "--end", "2024-03-04T00:02"])
+    main(["ask", str(root), "asked", "brackets", "IgnitionRunStatus", "--value", "run", "--vehicle", "car_b"])
+    assert re.search(r"car_b +\|500.5 .*car_b .*00:01:40.5", capsys.readouterr().out, re.DOTALL)
+    assert files_under(Path(store.folder.path)) == before
+    with pytest.raises(ValueError, match="no finished ingest"):
+        Inquiry(spark, str(root), "unknown")
 
 
-def test_merging_an_upload_twice_changes_nothing_and_leaves_other_dates_alone(spark, tmp_path):
+def test_merging_an_upload_twice_changes_nothing_and_rewrites_nothing(spark, tmp_path):
     history = SignalHistory(spark, str(tmp_path))
     history.load(samples_of(spark, readings("car", odometer=f"0=1 0=1 {DAY}=12.5", ignition_status=f"{DAY}=RUN")))
     sent_again = samples_of(spark, readings("car", odometer=f"{DAY}=12.50 {DAY}=13", ignition_status=f"{DAY}=bogus"))
@@ -143,7 +187,7 @@ def test_merging_an_upload_twice_changes_nothing_and_leaves_other_dates_alone(sp
             (DAY, 12.5, "both"),
             (DAY, 13, "upload"),
         ]
-    assert [folder.rpartition("=")[2] for folder in history.table.superseded_folders()] == ["2024-03-05"] * 2
+    assert history.table.superseded_folders() == []
 
 
 def test_late_samples_insert_split_change_and_remove_trips(spark, tmp_path):
@@ -167,7 +211,7 @@ def test_late_samples_insert_split_change_and_remove_trips(spark, tmp_path):
             ("car", DAY, "unchanged", DAY + 5),
             ("new", 0, "inserted", 9),
         ]
-    assert not any(folder.endswith("2024-03-03") for folder in trips.table.superseded_folders())
+    assert not any("=2024-03-03" in folder for folder in trips.table.superseded_folders())
 
 
 def test_repeating_a_command_after_archiving_keeps_the_tables_and_new_uploads(spark, root, capsys):
