@@ -37,6 +37,11 @@ def map_groups(rows: DataFrame, key: str, kernel: GroupKernel, schema: str) -> D
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, schema)
 
 
+def crowded_keys(entries: DataFrame, most: int) -> DataFrame:
+    """A stored table of each ``key`` that more than so many entries have."""
+    return scratch_table(entries.groupBy("key").count().where(F.col("count") > most).drop("count"))
+
+
 def map_tiles(entries: DataFrame, member: str, load: Column, kernel: GroupKernel, schema: str) -> DataFrame:
     """``map_groups`` for comparing the entries of each ``key`` with one another, however many there are.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import let, named
 from fleetwake.llm.arrays import owners, pair_chunks
 from fleetwake.llm.edit_distance import MAX_EDITS, EditVerifier
-from fleetwake.llm.groups import map_tiles
+from fleetwake.llm.groups import crowded_keys, map_tiles
 from fleetwake.llm.rows import digest, document_key, settle, unwrap, wrap
 from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.session import scratch_table
@@ -27,6 +27,7 @@ from fleetwake.session import scratch_table
 # The two halves of a line's digest.
 _LINE = ["major", "minor"]
 
+# What is still crowded after so many splits is compared tile by tile.
 _MAX_CROWD_SPLITS = 4
 
 
@@ -154,7 +155,7 @@ def _split_crowds(entries: DataFrame, max_edits: int, crowd_lines: int) -> DataF
     """
     calm = []
     for _ in range(_MAX_CROWD_SPLITS):
-        crowds = scratch_table(entries.groupBy("key").count().where(F.col("count") > crowd_lines).drop("count"))
+        crowds = crowded_keys(entries, crowd_lines)
         if crowds.isEmpty():
             break
         margins = _common_margins(lookup_join(entries, crowds, ["key"]))

@@ -11,7 +11,7 @@ choice of blocks gives buckets, and a task builds the distance table for the buc
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -22,10 +22,10 @@ from xxhash import xxh64_intdigest
 
 from fleetwake.functions.columns import ColumnOrName, named
 from fleetwake.llm.arrays import Words, owners, pair_chunks, word_table
-from fleetwake.llm.groups import map_tiles
+from fleetwake.llm.groups import crowded_keys, map_tiles
 from fleetwake.llm.rows import document_key, map_blocks, utf8, wrap
 from fleetwake.operators.components import connected_components
-from fleetwake.operators.joins import hot_key_join
+from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.session import scratch_table
 
 _WORDS = word_table(b" \t\n\v\f\r")
@@ -36,6 +36,9 @@ _BITS = 64
 _BUCKET_ROWS = 128
 _MAX_MATCHING_BLOCKS = 4
 
+# What is still crowded after so many splits is compared tile by tile.
+_MAX_CROWD_SPLITS = 3
+
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 4) -> Column:
     """64 bits, each set if it is set in over half of the XXH64 hashes of the text's shingles.
@@ -85,6 +88,7 @@ def link_fingerprints(
     masks = _bucket_masks(fingerprints.count(), max_distance)
     keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
     entries = fingerprints.selectExpr(f"explode(array({keys})) AS key", "fingerprint")
+    entries = _split_crowds(entries, max_distance, tile_rows)
     chosen = np.array([xxh64_intdigest(b"pivot", number) for number in range(pivots)], np.uint64)
     kernel = partial(_spanning_links, pivots=chosen, max_distance=max_distance)
     return map_tiles(entries, "fingerprint", F.lit(1 / tile_rows), kernel, "a bigint, b bigint").distinct()
@@ -133,6 +137,29 @@ def _bucket_masks(count: int, max_distance: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, matching)], np.uint64).view(np.int64).tolist()
 
 
+def _split_crowds(entries: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Divide the buckets that would take more tiles per fingerprint than dividing them takes copies.
+
+    Near copies of one text agree in most bits, so a crowded bucket gets blocks of its own. Its bits are
+    dealt out in the order of how evenly they divide it, which gives each block a share of those that vary.
+    """
+    blocks, calm = max_distance + 1, []
+    leanings = (f"struct(abs(2 * sum(getbit(fingerprint, {bit})) - count(*)), {bit} AS bit)" for bit in range(_BITS))
+    masks = (" | ".join(f"shiftleft(1L, bits[{at}])" for at in range(block, _BITS, blocks)) for block in range(blocks))
+    ranked, dealt = f"array_sort(array({', '.join(leanings)})).bit", f"array({', '.join(masks)})"
+    for _ in range(_MAX_CROWD_SPLITS):
+        crowds = crowded_keys(entries, blocks * tile_rows)
+        if crowds.isEmpty():
+            break
+        calm.append(lookup_join(entries, crowds, ["key"], "left_anti"))
+        crowded = scratch_table(lookup_join(entries, crowds, ["key"]))
+        own = crowded.groupBy("key").agg(*named(bits=ranked)).selectExpr("key", f"explode({dealt}) AS mask")
+        entries = lookup_join(crowded, scratch_table(own), ["key"]).select(
+            *named(key="xxhash64(key, mask, fingerprint & mask)"), "fingerprint"
+        )
+    return reduce(DataFrame.unionByName, calm, entries)
+
+
 def _spanning_links(batch: pa.RecordBatch, tiles: np.ndarray, pivots: np.ndarray, max_distance: int) -> pa.RecordBatch:
     prints, node = np.unique(batch["fingerprint"].to_numpy(), return_inverse=True)
     bits = prints.view(np.uint64)

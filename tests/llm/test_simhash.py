@@ -36,7 +36,7 @@ def test_odd_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("max_distance", "tile_rows", "bucket_rows"), [(4, 2048, 128), (4, 16, 128), (3, 64, 1e-4)])
+@pytest.mark.parametrize(("max_distance", "tile_rows", "bucket_rows"), [(4, 2048, 128), (4, 8, 128), (3, 64, 1e-4)])
 def test_chains_and_crowds_are_linked_whatever_the_tiles(spark, monkeypatch, max_distance, tile_rows, bucket_rows):
     monkeypatch.setattr(simhash, "_BUCKET_ROWS", bucket_rows)
     rng = random.Random(1)
