@@ -7,10 +7,12 @@ share is repeated once per tree and burdens no single task.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, takewhile
+from itertools import batched, groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +30,34 @@ _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))])
 _TREES = pa.schema(
     {
-        "tree_id": pa.int64(),
         "input_ids": pa.list_(pa.int32()),
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(_NODE),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "node": pa.int32()})),
+        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "part": pa.int64(), "node": pa.int32()})),
     }
 )
 _READ_BACK = pa.schema(
     {
         "conv_id": pa.int64(),
-        "tree_id": pa.int64(),
+        "part": pa.int64(),
         "n_tokens": pa.int64(),
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
     }
 )
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_tokens": pa.int64(),
+    }
+)
 _ROWS_AT_ONCE = 256
 
 
@@ -98,6 +110,7 @@ def prefix_trees(
     loss_roles: Sequence[str] = ("assistant",),
     max_tokens: int = 8192,
     max_conversations: int = 1024,
+    max_turns: int = 4096,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per tree.
 
@@ -105,10 +118,11 @@ def prefix_trees(
     has the position that it would have in its conversation alone. ``loss_mask`` marks the texts of the
     ``loss_roles``. Each of the ``nodes`` is a turn: its tokens from ``start`` to ``end`` attend to one
     another causally and to the intervals in ``ancestors``. ``conversations`` names the last node of each
-    member, and the first member gives the ``tree_id``. A tree has at most ``max_conversations`` members
-    and ``max_tokens`` tokens, unless one conversation alone is longer: that is never cut.
+    member. A tree has at most ``max_conversations`` members and ``max_tokens`` tokens, unless one member
+    alone is longer: no text is ever cut. A conversation starts afresh as another ``part`` at each
+    multiple of ``max_turns`` in its turn numbers, so that an endless one spreads over many tasks.
 
-    A null role or text is empty. Rows are ordered by turn, null last, then by role and text, and
+    A null role or text is empty. Rows are ordered by turn, null first, then by role and text, and
     repeated rows are further turns. All rows with a null id form one conversation. No rows give no
     trees, and other columns are ignored.
     """
@@ -118,25 +132,26 @@ def prefix_trees(
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree = _Tree(loss_roles)
-        for conv_id, own_turns, tokens in _tokenized(batches, template, encoder()):
+        for member, own_turns, tokens in _tokenized(batches, template, encoder()):
             shared = tree.shared_turns(own_turns)
             added = sum(len(part) for turn in tokens[shared:] for part in turn)
             full = len(tree.members) >= max_conversations or (added and tree.size + added > max_tokens)
             if tree.members and (full or not shared):
                 yield tree.row()
                 tree = _Tree(loss_roles)
-            tree.add(conv_id, own_turns, tokens)
+            tree.add(member, own_turns, tokens)
         if tree.members:
             yield tree.row()
 
-    ordered = _conversations(turns).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    order = ["path", "conv_id", "part"]
+    ordered = _conversations(turns, max_turns).repartitionByRange(*order).sortWithinPartitions(*order)
     return _map_to_rows(ordered.drop("path"), grow, _TREES)
 
 
 def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Template()) -> DataFrame:
     """What a model sees of each conversation in ``prefix_trees``, decoded along its attention intervals.
 
-    Gives ``conv_id``, ``tree_id``, ``n_tokens``, the ``formatted`` text, the ``turns`` parsed from it,
+    Gives ``conv_id``, ``part``, ``n_tokens``, the ``formatted`` text, the ``turns`` parsed from it,
     and ``loss_text``, all text under the loss mask without escapes.
     """
     encoder = vocabulary.for_tasks(trees.sparkSession, special_strings_as_text=True)
@@ -150,27 +165,50 @@ def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Tem
                 formatted = encoder().decode(ids[seen])
                 yield {
                     "conv_id": member["conv_id"],
-                    "tree_id": tree["tree_id"].as_py(),
+                    "part": member["part"],
                     "n_tokens": len(seen),
                     "formatted": formatted,
                     "turns": template.parse(formatted),
                     "loss_text": template.unescape(encoder().decode(ids[seen[mask[seen]]])),
                 }
 
-    return _map_to_rows(trees.select("tree_id", "input_ids", "loss_mask", "nodes", "conversations"), decode, _READ_BACK)
+    return _map_to_rows(trees.select("input_ids", "loss_mask", "nodes", "conversations"), decode, _READ_BACK)
+
+
+def digest_conversations(read: DataFrame) -> DataFrame:
+    """Per conversation of ``read_back``, counts and SHA-256 digests of its turns and of its text under the loss mask.
+
+    A turn counts as its role and its text, each followed by a newline. A digest has to be taken in
+    order, so a conversation's parts pass through one task, but one at a time.
+    """
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        parts = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for conv_id, own in groupby(parts, key=lambda part: part["conv_id"]):
+            spoken, learned, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+            for part in own:
+                spoken.update(part["spoken"].encode())
+                learned.update(part["loss_text"].encode())
+                counts.update(part["counts"])
+            yield {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}
+
+    spoken = r"array_join(transform(turns, own -> own.role || '\n' || own.text || '\n'), '')"
+    sizes = named(n_turns="size(turns)", loss_chars="length(loss_text)", formatted_chars="length(formatted)")
+    parts = read.select("conv_id", "part", "loss_text", *named(spoken=spoken, counts=F.struct(*sizes, "n_tokens")))
+    return _map_to_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digested, _DIGESTS)
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its ``turns`` in order, and their hashes as its ``path`` from the root."""
+def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
+    """One row per part of a conversation: its ``turns`` in order, and their hashes as its ``path`` from the root."""
     content = "struct(coalesce(string(role), '') AS role, coalesce(string(text), '') AS text) AS content"
-    rows = turns.select(*named(conv_id="bigint(conv_id)", entry=f"struct(turn IS NULL AS unnumbered, turn, {content})"))
-    gathered = rows.groupBy("conv_id").agg(*named(turns="sort_array(collect_list(entry)).content"))
+    member = named(conv_id="bigint(conv_id)", part=f"coalesce(turn div {max_turns}, 0)")
+    gathered = turns.groupBy(*member).agg(*named(turns=f"sort_array(collect_list(struct(turn, {content}))).content"))
     return gathered.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
 
 
 def _tokenized(
     batches: Iterator[pa.RecordBatch], template: Template, encoder: Encoder
-) -> Iterator[tuple[int | None, list[Turn], list[tuple[np.ndarray, ...]]]]:
+) -> Iterator[tuple[dict, list[Turn], list[tuple[np.ndarray, ...]]]]:
     """Each conversation with the ids of its turns. A text is encoded apart from its markers, so a mask fits it."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -180,8 +218,8 @@ def _tokenized(
             parts = pa.array([part.encode() for turn in distinct for part in template.render(turn)], pa.large_binary())
             ids, offsets = encoder.encode(parts)
             tokens = dict(zip(distinct, batched(np.split(ids.astype(np.int32), offsets[1:-1]), 3)))
-            for conv_id, path in zip(rows["conv_id"].to_pylist(), paths):
-                yield conv_id, path, [tokens[turn] for turn in path]
+            for member, path in zip(rows.select(["conv_id", "part"]).to_pylist(), paths):
+                yield member, path, [tokens[turn] for turn in path]
 
 
 class _Tree:
@@ -196,16 +234,15 @@ class _Tree:
     def shared_turns(self, turns: list[Turn]) -> int:
         return sum(takewhile(bool, (turn == known for turn, (known, _) in zip(turns, self._path))))
 
-    def add(self, conv_id: int | None, turns: list[Turn], tokens: list[tuple[np.ndarray, ...]]) -> None:
+    def add(self, member: dict, turns: list[Turn], tokens: list[tuple[np.ndarray, ...]]) -> None:
         shared = self.shared_turns(turns)
         del self._path[shared:]
         for turn, parts in zip(turns[shared:], tokens[shared:]):
             self._extend_path(turn, parts)
-        self.members.append({"conv_id": conv_id, "node": self._path[-1][1]})
+        self.members.append(member | {"node": self._path[-1][1]})
 
     def row(self) -> dict:
         return {
-            "tree_id": self.members[0]["conv_id"],
             "input_ids": np.concatenate(self._ids),
             "position_ids": np.concatenate(self._positions),
             "loss_mask": np.concatenate(self._mask),

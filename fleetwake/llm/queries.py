@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.llm.chat import prefix_trees, read_back
+from fleetwake.llm.chat import digest_conversations, prefix_trees, read_back
 from fleetwake.llm.decontamination import find_contamination
 from fleetwake.llm.language_id import fit_languages, identify_languages
 from fleetwake.llm.line_dedup import dedup_lines
 from fleetwake.llm.packing import cut_pieces, pack_pieces
 from fleetwake.llm.passage_dedup import dedup_passages
 from fleetwake.llm.quality import BASE_RULES, apply_policy, rule_ablations, rule_ledger
-from fleetwake.llm.rows import utf8
+from fleetwake.llm.rows import settle, utf8
 from fleetwake.llm.sharding import shard_documents
 from fleetwake.llm.simhash import near_duplicates
 from fleetwake.llm.token_counts import count_tokens
@@ -129,17 +129,7 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format these conversations, store the trees, and give digests of what is read back from them."""
     vocabulary = Vocabulary.load(CHAT_TOKENIZER)
-    return read_back(scratch_table(prefix_trees(turns, vocabulary)), vocabulary).select(
-        "conv_id",
-        *named(
-            n_turns="bigint(size(turns))",
-            turns_sha256=r"sha2(array_join(transform(turns, own -> own.role || '\n' || own.text || '\n'), ''), 256)",
-            loss_chars="bigint(length(loss_text))",
-            loss_sha256="sha2(loss_text, 256)",
-            formatted_chars="bigint(length(formatted))",
-        ),
-        "n_tokens",
-    )
+    return digest_conversations(read_back(settle(prefix_trees(turns, vocabulary)), vocabulary))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

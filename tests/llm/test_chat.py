@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwake.llm.chat import Template, prefix_trees, read_back
+from fleetwake.llm.chat import Template, digest_conversations, prefix_trees, read_back
 from fleetwake.llm.queries import CHAT_TOKENIZER, DOCUMENT_TOKENIZER, conversation_digests
 from fleetwake.llm.tokenizing import Vocabulary
 from tests.llm.made_up import prose, with_clashing_columns
@@ -49,12 +49,13 @@ def test_no_content_can_break_the_template(turns):
 
 def test_shared_turns_appear_once_and_each_path_looks_like_its_conversation_alone(spark, vocabulary):
     source = turn_rows(spark, CONVERSATIONS)
-    alone = {tree.tree_id: tree for tree in prefix_trees(source, vocabulary, max_conversations=1).collect()}
+    singles = prefix_trees(source, vocabulary, max_conversations=1).collect()
+    alone = {tree.conversations[0].conv_id: tree for tree in singles}
     trees = prefix_trees(source, vocabulary).collect()
     assert sorted((len(tree.conversations), len(tree.nodes)) for tree in trees) == [(1, 2), (5, 8)]
     for tree in trees:
         assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-        for conv_id, node in tree.conversations:
+        for conv_id, _, node in tree.conversations:
             last, lineage = tree.nodes[node], []
             while node is not None:
                 lineage[:0] = range(tree.nodes[node].start, tree.nodes[node].end)
@@ -74,10 +75,17 @@ def test_a_common_opening_gives_many_bounded_trees(spark, vocabulary):
     assert {row.conv_id: row.turns for row in read_back(trees, vocabulary).collect()} == conversations
 
 
+def test_an_endless_conversation_is_formatted_in_parts_and_digested_whole(spark, vocabulary):
+    source = turn_rows(spark, {1: [(("user", "assistant")[turn % 2], prose(turn, 3)) for turn in range(95)]})
+    in_parts = read_back(prefix_trees(source, vocabulary, max_turns=10), vocabulary)
+    assert sorted((row.part, len(row.turns)) for row in in_parts.collect()) == [*((n, 10) for n in range(9)), (9, 5)]
+    assert digest_conversations(in_parts).collect() == conversation_digests(source).collect()
+
+
 def test_odd_rows_are_read_back(spark, vocabulary):
     long_text, tricky = prose(1, 20_000), CONVERSATIONS[6][1][1]
     records = [
-        (1, None, "assistant", "last"),
+        (1, None, "assistant", "first"),
         (1, 2, "assistant", tricky),
         (1, 2, "assistant", tricky),
         (1, 1, "user", "b"),
@@ -88,9 +96,9 @@ def test_odd_rows_are_read_back(spark, vocabulary):
     ]
     trees = prefix_trees(with_clashing_columns(frame(spark, records, SCHEMA)), vocabulary)
     found = {row.conv_id: (row.turns, row.loss_text) for row in read_back(trees, vocabulary).collect()}
-    answers = [("assistant", tricky), ("assistant", tricky), ("assistant", "last")]
+    opening = [("assistant", "first"), ("", ""), ("user", "a"), ("user", "b")]
     assert found == {
-        1: ([("", ""), ("user", "a"), ("user", "b"), *answers], f"{tricky}{tricky}last"),
+        1: ([*opening, ("assistant", tricky), ("assistant", tricky)], f"first{tricky}{tricky}"),
         None: ([("assistant", long_text)], long_text),
         2: ([("assistant", "")], ""),
     }
