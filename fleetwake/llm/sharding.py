@@ -23,6 +23,10 @@ from fleetwake.session import scratch_table
 
 ID_BYTES = 8
 
+# The sort key holds the caller's 64 bits above so many bits of hash, which just fits the widest decimal.
+_HASH_BITS = 62
+_KEY_TYPE = "decimal(38, 0)"
+
 _PROBES_PER_PASS = 2048
 _LEAST_PROBES_PER_CELL = 8
 
@@ -44,20 +48,23 @@ def shard_documents(
 ) -> DataFrame:
     """Add ``size``, ``shard`` from 0, and ``slot``, the gapless position in the shard.
 
-    A row's size is its text's UTF-8 bytes plus 8. Shards are consecutive ranges of ``key``, by default
-    a seeded hash of id and text, which shuffles the corpus and scatters sources and copies. A shard's
-    size is within ``tolerance`` of the mean, or as near as whole keys allow.
+    A row's size is its text's UTF-8 bytes plus 8. Shards are consecutive ranges of an optional integer
+    ``key`` and then of a seeded hash of id and text. The hash shuffles the corpus, scatters sources and
+    copies, and lets a boundary fall within a key that many rows have. A shard's size is within
+    ``tolerance`` of the mean, or as near as whole rows allow.
 
-    A null or empty text has no bytes, and a very long one is never cut. A null key counts as 0. Rows
-    with one key, such as repeated rows, share a shard and take consecutive slots by id, null last. With
-    fewer keys than shards, some shards stay empty; no rows give no rows. Other columns are kept, unless
-    they have the name of a result.
+    A null or empty text has no bytes, and a very long one is never cut. A null key counts as 0, and a
+    null id is hashed like any other. Repeated rows share a shard and take consecutive slots. With fewer
+    rows than shards, some shards stay empty; no rows give no rows. Other columns are kept, unless they
+    have the name of a result.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("there must be at least one shard, and the tolerance cannot be negative")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text") if key is None else as_column(key).cast("bigint")
+    major = F.lit(0) if key is None else F.coalesce(as_column(key).cast("bigint"), F.lit(0))
+    minor = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
+    order = major.cast(_KEY_TYPE) * 2**_HASH_BITS + minor
     size = F.octet_length(utf8("text")).cast("bigint") + ID_BYTES
-    keyed = documents.select(*named(row=F.struct("*"), key=F.coalesce(key, F.lit(0)), size=size))
+    keyed = documents.select(*named(row=F.struct("*"), key=order, size=size))
 
     # A shard is cut into parts, so that more tasks than there are shards can sort and write.
     per_shard = math.ceil(shuffle_partitions(documents.sparkSession) / shards)
@@ -72,7 +79,7 @@ def shard_documents(
 
     exchanged = keyed.withColumn("part", _rank_among(splitters, F.col("key"))).repartitionById(parts, "part")
     in_part = F.row_number().over(Window.partitionBy("part").orderBy("key", document_key())) - 1
-    placed = exchanged.withColumn("slot", _constants(first_slots)[F.col("part")] + in_part)
+    placed = exchanged.withColumn("slot", _constants(first_slots, "bigint")[F.col("part")] + in_part)
     return unwrap(placed, size="size", shard=f"int(part div {per_shard})", slot="slot")
 
 
@@ -115,7 +122,8 @@ def _refine(sizes: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:
 def _count_cells(sizes: DataFrame, cell: Column) -> list[_Cell]:
     """At most one row per probe is collected."""
     totals = named(low="min(key)", high="max(key)", rows="count(*)", size="sum(size)")
-    return sorted(_Cell(*row) for row in sizes.groupBy(cell.alias("cell")).agg(*totals).drop("cell").collect())
+    counted = sizes.groupBy(cell.alias("cell")).agg(*totals).drop("cell")
+    return sorted(_Cell(*map(int, row)) for row in counted.collect())
 
 
 def _rank_among(bounds: Sequence[int], key: Column) -> Column:
@@ -127,6 +135,6 @@ def _rank_among(bounds: Sequence[int], key: Column) -> Column:
     )
 
 
-def _constants(values: Sequence[int]) -> Column:
+def _constants(values: Sequence[int], element_type: str = _KEY_TYPE) -> Column:
     """An array literal. As one string, a long list reaches the JVM in one call."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+    return F.from_json(F.lit(str(list(values))), f"array<{element_type}>")

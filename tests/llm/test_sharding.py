@@ -40,6 +40,13 @@ def test_a_lopsided_key_is_sorted_and_cut_as_exactly_as_rows_allow(spark):
     assert (abs(sizes - sizes.mean()) <= placed["size"].max()).all()
 
 
+def test_a_key_that_most_rows_have_is_cut_like_any_other(spark):
+    key = "if(doc_id % 3 = 0, doc_id, 9223372036854775807)"
+    placed = shard_documents(many_documents(spark), 6, 1e-3, key).drop("text").toArrow().to_pandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 6 and (abs(sizes / sizes.mean() - 1) <= 1e-3).all() and has_gapless_slots(placed)
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     placed = shard_documents(with_clashing_columns(documents(spark, ODD_RECORDS)), 24).toPandas()
     assert sorted(placed["size"]) == sorted(len((text or "").encode()) + 8 for _, text in ODD_RECORDS)
