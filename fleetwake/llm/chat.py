@@ -27,7 +27,9 @@ from fleetwake.llm.tokenizing import Encoder, Vocabulary
 Turn = tuple[str, str]
 
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
-_NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))])
+_NODE = pa.struct(
+    [*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("uses", pa.int32())]
+)
 _TREES = pa.schema(
     {
         "input_ids": pa.list_(pa.int32()),
@@ -117,10 +119,12 @@ def prefix_trees(
     ``input_ids`` holds the tree's turns depth-first. ``position_ids`` count from the root, so each token
     has the position that it would have in its conversation alone. ``loss_mask`` marks the texts of the
     ``loss_roles``. Each of the ``nodes`` is a turn: its tokens from ``start`` to ``end`` attend to one
-    another causally and to the intervals in ``ancestors``. ``conversations`` names the last node of each
-    member. A tree has at most ``max_conversations`` members and ``max_tokens`` tokens, unless one member
-    alone is longer: no text is ever cut. A conversation starts afresh as another ``part`` at each
-    multiple of ``max_turns`` in its turn numbers, so that an endless one spreads over many tasks.
+    another causally and to the intervals in ``ancestors``, and ``uses`` counts the members that share it,
+    for weighting its loss. ``conversations`` names the last node of each member.
+
+    A tree has at most ``max_conversations`` members and ``max_tokens`` tokens, unless one member alone is
+    longer: no text is ever cut. A conversation starts afresh as another ``part`` at each multiple of
+    ``max_turns`` in its turn numbers, so that an endless one spreads over many tasks.
 
     A null role or text is empty. Rows are ordered by turn, null first, then by role and text, and
     repeated rows are further turns. All rows with a null id form one conversation. No rows give no
@@ -134,7 +138,7 @@ def prefix_trees(
         tree = _Tree(loss_roles)
         for member, own_turns, tokens in _tokenized(batches, template, encoder()):
             shared = tree.shared_turns(own_turns)
-            added = sum(len(part) for turn in tokens[shared:] for part in turn)
+            added = sum(len(ids) for turn in tokens[shared:] for ids in turn)
             full = len(tree.members) >= max_conversations or (added and tree.size + added > max_tokens)
             if tree.members and (full or not shared):
                 yield tree.row()
@@ -161,7 +165,7 @@ def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Tem
             ids, mask = tree["input_ids"].values.to_numpy(), tree["loss_mask"].values.to_numpy(zero_copy_only=False)
             for member in tree["conversations"].as_py():
                 last = tree["nodes"][member["node"]].as_py()
-                seen = np.concatenate([np.arange(part["start"], part["end"]) for part in [*last["ancestors"], last]])
+                seen = np.concatenate([np.arange(span["start"], span["end"]) for span in [*last["ancestors"], last]])
                 formatted = encoder().decode(ids[seen])
                 yield {
                     "conv_id": member["conv_id"],
@@ -239,6 +243,8 @@ class _Tree:
         del self._path[shared:]
         for turn, parts in zip(turns[shared:], tokens[shared:]):
             self._extend_path(turn, parts)
+        for _, node in self._path:
+            self._nodes[node]["uses"] += 1
         self.members.append(member | {"node": self._path[-1][1]})
 
     def row(self) -> dict:
@@ -259,7 +265,7 @@ class _Tree:
         self._mask.append(np.repeat([False, turn[0] in self._loss_roles, False], sizes))
         self._path.append((turn, len(self._nodes)))
         start, self.size = self.size, self.size + sum(sizes)
-        self._nodes.append({"start": start, "end": self.size, "parent": parent, "ancestors": ancestors})
+        self._nodes.append({"start": start, "end": self.size, "parent": parent, "ancestors": ancestors, "uses": 0})
 
     @staticmethod
     def _intervals_through(node: dict) -> list[tuple[int, int]]:

@@ -53,6 +53,7 @@ def test_shared_turns_appear_once_and_each_path_looks_like_its_conversation_alon
     alone = {tree.conversations[0].conv_id: tree for tree in singles}
     trees = prefix_trees(source, vocabulary).collect()
     assert sorted((len(tree.conversations), len(tree.nodes)) for tree in trees) == [(1, 2), (5, 8)]
+    assert sorted(node.uses for tree in trees for node in tree.nodes) == [1] * 7 + [2, 4, 5]
     for tree in trees:
         assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
         for conv_id, _, node in tree.conversations:
