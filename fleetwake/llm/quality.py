@@ -190,31 +190,20 @@ def _repeat_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(_repeated_windows(words, hashes), _covered_words))
 
-    return F.when(F.size(words) > REPEAT_WINDOW_WORDS, let(_window_hashes(words), given)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW_WORDS)
+    window_hashes = F.transform(starts, lambda start: F.xxhash64(*_window(words, start)))
+    return F.when(F.size(words) > REPEAT_WINDOW_WORDS, let(window_hashes, given)).otherwise(0)
 
 
-def _window_hashes(words: Column) -> Column:
-    """A hash per window, by joining the hashes of ever longer halves."""
-
-    def widened(hashes: Column, step: int) -> Column:
-        def joined(own: Column) -> Column:
-            count = F.size(own) - step
-            return F.zip_with(F.slice(own, 1, count), F.slice(own, step + 1, count), lambda a, b: F.xxhash64(a, b))
-
-        return let(hashes, joined)
-
-    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
-    while step := min(width, REPEAT_WINDOW_WORDS - width):
-        hashes, width = widened(hashes, step), width + step
-    return hashes
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + offset] for offset in range(REPEAT_WINDOW_WORDS)]
 
 
 def _repeated_windows(words: Column, hashes: Column) -> Column:
     """The ascending starts of the windows whose words occur again. Sorting makes equal windows neighbours."""
 
-    def window(own_hash: Column, start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW_WORDS)))
-        return F.struct(*named(hash=own_hash, content=content, start=start))
+    def described(own_hash: Column, start: Column) -> Column:
+        return F.struct(*named(hash=own_hash, content=F.concat_ws(" ", *_window(words, start)), start=start))
 
     def with_twin(windows: Column) -> Column:
         def twinned(own: Column, i: Column) -> Column:
@@ -222,7 +211,7 @@ def _repeated_windows(words: Column, hashes: Column) -> Column:
 
         return F.sort_array(F.filter(windows, twinned)["start"])
 
-    return let(F.sort_array(F.transform(hashes, window)), with_twin)
+    return let(F.sort_array(F.transform(hashes, described)), with_twin)
 
 
 def _covered_words(starts: Column) -> Column:

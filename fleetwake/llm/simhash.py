@@ -114,8 +114,8 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words.of(texts, _WORDS)
     text, first, end = words.windows(shingle_words)
-    joined, starts, ends = words.data.tobytes(), (words.spaces[first] + 1).tolist(), words.spaces[end].tolist()
-    hashes = np.array([xxh64_intdigest(joined[a:b], _SHINGLE_SEED) for a, b in zip(starts, ends)], "<u8")
+    joined, starts, ends = words.data.tobytes(), memoryview(words.spaces[first] + 1), memoryview(words.spaces[end])
+    hashes = np.fromiter((xxh64_intdigest(joined[a:b], _SHINGLE_SEED) for a, b in zip(starts, ends)), "<u8", len(text))
 
     # Counting the values of each byte per text is far cheaper than counting each bit.
     bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
