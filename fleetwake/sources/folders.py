@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -15,6 +15,15 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.paths import escape_path, unescape_path
 from fleetwake.sources.storage import BLOCK_SCHEMA, LISTING_SCHEMA, Storage
 
+# The settings of Hadoop's S3 client, after "fs.s3a.", and what Arrow's client calls them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -28,15 +37,18 @@ class Folder:
     authority: str
     path: str
     escaped: bool = False
+    s3_options: Mapping[str, str] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | Folder, escaped: bool = False) -> Folder:
         """Resolve a location the way Spark does, so that a bare path means the cluster's file system."""
         if isinstance(location, Folder):
             return location
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
-        return cls(uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/"), escaped)
+        path, settings = spark._jvm.org.apache.hadoop.fs.Path(str(location)), spark._jsc.hadoopConfiguration()
+        uri = path.getFileSystem(settings).makeQualified(path).toUri()
+        scheme, authority = uri.getScheme(), uri.getAuthority() or ""
+        options = s3_options(settings.get, authority) if scheme == "s3a" else {}
+        return cls(scheme, authority, uri.getPath().rstrip("/"), escaped, options)
 
     def __str__(self) -> str:
         return f"{self.scheme}://{self.authority}{self.path}"
@@ -47,7 +59,7 @@ class Folder:
     @property
     def storage(self) -> Storage:
         """The folder's files. It can be sent to tasks."""
-        return Storage(self.scheme, self.authority, self.path)
+        return Storage(self.scheme, self.authority, self.path, self.s3_options)
 
     def list_files(self, spark: SparkSession, under: str = "") -> DataFrame:
         """``rawpath``, ``size`` and ``uploaded_at`` of the files at any depth, empty and hidden ones too.
@@ -114,6 +126,15 @@ class Folder:
         return unescape_path(path) if self.escaped else path
 
 
+def s3_options(hadoop_setting: Callable[[str], str | None], bucket: str) -> dict[str, str]:
+    """What makes Arrow reach a bucket the way Spark does. The bucket's own settings go before the general ones."""
+    values = {
+        option: hadoop_setting(f"fs.s3a.bucket.{bucket}.{name}") or hadoop_setting(f"fs.s3a.{name}")
+        for name, option in _S3_OPTIONS.items()
+    }
+    return {option: value for option, value in values.items() if value}
+
+
 def _in_tasks(rows: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
     """Hand each partition's rows to an action on the executors."""
 

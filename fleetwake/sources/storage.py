@@ -7,11 +7,12 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyarrow.fs import FileSelector, FileSystem, FileType
 
 from fleetwake.session import ship_with_tasks
@@ -36,10 +37,11 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Storage:
-    """The files below one folder. All paths are relative to it."""
+    """The files below one folder. All paths are relative to it. ``s3_options`` go to Arrow's S3 client."""
 
-    def __init__(self, scheme: str, authority: str, path: str) -> None:
+    def __init__(self, scheme: str, authority: str, path: str, s3_options: Mapping[str, str]) -> None:
         self._uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+        self._bucket_path, self._s3_options = authority + path, dict(s3_options)
 
     def names(self, folder: str = "") -> list[str]:
         """The names in one folder; none if it does not exist."""
@@ -111,5 +113,8 @@ class Storage:
         yield pa.RecordBatch.from_pylist(found, _BLOCKS)
 
     def _connect(self) -> tuple[FileSystem, str]:
-        files, root = FileSystem.from_uri(self._uri)
+        if self._s3_options:
+            files, root = pyarrow.fs.S3FileSystem(**self._s3_options), self._bucket_path
+        else:
+            files, root = FileSystem.from_uri(self._uri)
         return files, f"{root.rstrip('/')}/"

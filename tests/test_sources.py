@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetwake.session import default_settings, scratch_folder, scratch_root
-from fleetwake.sources.folders import Folder
+from fleetwake.sources.folders import Folder, s3_options
 from fleetwake.sources.profiles import read_profile_documents
 from fleetwake.sources.traces import read_trace_lines
 from fleetwake.sources.versioned import VersionedTable
@@ -106,6 +106,19 @@ def test_profiles_of_any_name_are_read_whole(spark, tmp_path):
     assert tuples(read_profile_documents(spark, str(tmp_path))) == sorted(documents.items())
 
 
+def test_a_bucket_is_reached_with_the_sessions_settings_and_never_shows_them():
+    # The endpoints and the key are made up.
+    settings = {
+        "fs.s3a.endpoint": "general.example",
+        "fs.s3a.bucket.fleet.endpoint": "own.example",
+        "fs.s3a.secret.key": "made-up",
+    }
+    options = s3_options(settings.get, "fleet")
+    assert options == {"endpoint_override": "own.example", "secret_key": "made-up"}
+    inbox = Folder("s3a", "fleet", "/uploads", s3_options=options) / "ingest"
+    assert inbox.s3_options == options and "made-up" not in f"{inbox} {inbox!r}"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     folders = {scratch_folder(spark, "test") for _ in range(2)}
     assert len(folders) == 2
