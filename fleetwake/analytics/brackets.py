@@ -28,7 +28,7 @@ def change_points(
     samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET
 ) -> DataFrame:
     """The samples at which a state changes, each with its number among all samples of its series."""
-    states = of_signals(scope.select(samples, exact=True), *signals)
+    states = scope.select(of_signals(samples, *signals), exact=True)
     counted = states.groupBy(*_SERIES, "event_time", "state_code").agg(*named(copies="count(*)"))
     scans = {"previous_code": previous("state_code"), "rows_so_far": running_sum("copies")}
     scanned = sliced_window(counted, _SERIES, ["event_time", "state_code"], **scans)
@@ -45,7 +45,7 @@ def state_brackets(
     samples: DataFrame, signals: Sequence[EnumSignal] = STATE_SIGNALS, scope: Scope = WHOLE_FLEET
 ) -> DataFrame:
     """All brackets of several state signals, found in one pass."""
-    states = of_signals(scope.select(samples, exact=True), *signals)
+    states = scope.select(of_signals(samples, *signals), exact=True)
     return _with_duration(state_runs(states, _SERIES, "event_time", "state_code").drop("next_state"))
 
 
@@ -55,7 +55,7 @@ def signal_brackets(samples: DataFrame, signal: Signal, value: object = None, sc
     The scope applies first, on exact times, and so clips brackets. The choice of a ``value``, for a
     state its label or code, applies last, so that other values still end a bracket.
     """
-    values = signal_values(scope.select(samples, exact=True), signal)
+    values = signal_values(scope.select(of_signals(samples, signal), exact=True), signal)
     return _brackets_of(values, None if value is None else signal.stored_value(value))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetwake.catalog import BUILT_IN, EnumSignal, FloatSignal, Signal
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import EARLIEST_EVENT_TIME, MICROS, Instant, epoch_micros, micros_literal, utc_date
+from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.windows import previous, sliced_window
 
 SAMPLE_KEYS = ["vehicle_id", "signal_name", "event_time"]
@@ -38,11 +39,13 @@ class Scope:
     end: Instant | None = None
 
     def select(self, rows: DataFrame, exact: bool = False) -> DataFrame:
-        """The rows in scope. Unless ``exact``, times are cut to whole seconds before comparing."""
+        """The rows in scope. Unless ``exact``, times are cut to whole seconds before comparing.
+
+        Choose the signals first: a large table of vehicles is salted, and no later filter passes that.
+        """
         rows = rows.where(self.in_time(rows, exact))
         if isinstance(self.vehicles, DataFrame):
-            # A plain join, because a salt would keep later filters on the signal from reaching the scan.
-            return rows.join(self.vehicles, "vehicle_id", "left_semi")
+            return lookup_join(rows, self.vehicles.select("vehicle_id"), ["vehicle_id"], "left_semi")
         return rows if self.vehicles is None else rows.where(F.col("vehicle_id").isin(self._ids()))
 
     def in_time(self, rows: DataFrame, exact: bool = False) -> Column:

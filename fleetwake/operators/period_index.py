@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
@@ -12,7 +13,7 @@ from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, HOUR, MICROS, MINUTE
 from fleetwake.operators.grouping import merge_partials
 from fleetwake.operators.joins import lookup_join
-from fleetwake.operators.sizing import broadcast_limit
+from fleetwake.operators.sizing import broadcast_limit, row_bytes
 from fleetwake.session import materialize, scratch_table
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
 
@@ -24,6 +25,9 @@ _SHORTEST_PERIOD = {MINUTE: 0, HOUR: 4 * MINUTE, DAY: 4 * HOUR, _WIDE: _WIDE}
 # Hours are crowded if the average period starts in the same one as this many others.
 _CROWD = 32
 
+# A wider entry counts several times towards the limit on broadcasts.
+_USUAL_ENTRY_BYTES = 96
+
 _START = "unix_micros(start_time)"
 _BEFORE_END = "unix_micros(end_time) - 1"
 _FIRST_WHOLE_SECOND = f"{_START} + pmod(-{_START}, {MICROS})"
@@ -131,7 +135,8 @@ def _choose_layout(spans: DataFrame, keys: Sequence[str]) -> tuple[list[int], bo
     found = spans.groupBy(*keys, F.expr(f"_first div {_micros(HOUR)}")).agg(*per_hour).select(overall).first()
 
     spark = spans.sparkSession
-    limit = MAX_BROADCAST_ENTRIES.of(spark) if broadcast_limit(spark) > 0 else -1
+    weight = math.ceil(row_bytes(spans) / _USUAL_ENTRY_BYTES)
+    limit = MAX_BROADCAST_ENTRIES.of(spark) // weight if broadcast_limit(spark) > 0 else -1
     widths, entries = [HOUR, _WIDE] if found.any_very_long else [HOUR], found.entries
     if found.crowded:
         widths, entries = [*widths, MINUTE], entries + found.added_by_minutes

@@ -15,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def row_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of one row, going by its types."""
+    return rows._jdf.schema().defaultSize()
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The summed size of the sources that the rows are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
