@@ -6,6 +6,7 @@ cannot clash with them, whatever their names.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import ColumnOrName, as_column, let
 from fleetwake.llm.arrays import BLOCK_BYTES, blocks
-from fleetwake.session import release_shuffle_files, scratch_table
+from fleetwake.operators.sizing import scanned_bytes
+from fleetwake.session import scratch_table
 
 # Stands in for a null id, which thus sorts last.
 _LAST_ID = 2**63 - 1
 
+_WORTH_RELEASING_BYTES = 32 * 2**20
+_FINALIZER_SECONDS = 0.1
+
 
 def wrap(rows: DataFrame) -> DataFrame:
     """All columns as the fields of ``row``."""
@@ -83,5 +88,18 @@ def span_total(spans: ColumnOrName) -> Column:
 def settle(rows: DataFrame) -> DataFrame:
     """Store the outcome of a shuffle as large as the corpus, and free that shuffle's disk space for the next."""
     table = scratch_table(rows)
-    release_shuffle_files(rows.sparkSession)
+    release_shuffle_files(rows)
     return table
+
+
+def release_shuffle_files(written: DataFrame) -> None:
+    """Have Spark free the shuffle files behind rows that have just been written, if they can be large.
+
+    It does so only once garbage collection finds their plan unused, which may take half an hour. One
+    collection leaves the latest plan alive, so a second follows after a pause for finalizers.
+    """
+    if scanned_bytes(written) >= _WORTH_RELEASING_BYTES:
+        collect_garbage = written.sparkSession._jvm.System.gc
+        collect_garbage()
+        time.sleep(_FINALIZER_SECONDS)
+        collect_garbage()

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
-from fleetwake.llm.rows import map_blocks, utf8
+from fleetwake.llm.rows import map_blocks, release_shuffle_files, utf8
 from fleetwake.llm.tokenizing import ENCODED_AT_ONCE, Vocabulary
 from fleetwake.operators.joins import hot_key_join
-from fleetwake.session import release_shuffle_files, scratch_table
+from fleetwake.session import scratch_table
 
 _CACHE_SCHEMA = "content binary, n_tokens bigint, tokenizer string"
 
@@ -47,7 +47,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache_folder: str
             "content", *named(n_tokens=count, tokenizer=F.lit(vocabulary.version))
         )
         entries.write.mode("append").partitionBy("tokenizer").parquet(cache_folder)
-        release_shuffle_files(spark)
+        release_shuffle_files(entries)
         stored = _stored_counts(spark, vocabulary, cache_folder)
 
     counts = stored.groupBy("content").agg(*named(n_tokens="min(n_tokens)"))
