@@ -34,9 +34,8 @@ DOWN_STATES = ("faulted", "offline")
 # A stop is paired with at most this many stations, or groups of stations, at one position.
 _FAN_IN = 16
 
-# The state of a group before its first report: all of its stations work, and its id is the lowest of theirs.
-_ALL_WORKING = "struct(stations AS working, group_id AS first_working)"
-_IMPAIRED = "state.working < stations"
+# The state of a group before its first report: none of its stations is down, and its id is the lowest of theirs.
+_ALL_WORKING = "struct(0L AS down, group_id AS first_working)"
 _BEFORE_ALL_REPORTS = "timestamp_seconds(-100000000000)"
 
 
@@ -96,8 +95,7 @@ def with_working_stations(stops: DataFrame, stations: DataFrame, reports: DataFr
     pairs = scratch_table(join_nearby(stops, groups, NEARBY_METRES))
     after_all = micros_literal(pairs.selectExpr("coalesce(unix_micros(max(start_time)), 0) + 1").first()[0])
 
-    runs = state_runs(states, ["group_id"], "reported_at", "state")
-    impaired = lookup_join(runs, groups.select("group_id", "stations"), ["group_id"], "left_semi", _IMPAIRED)
+    impaired = state_runs(states, ["group_id"], "reported_at", "state").where("state.down > 0")
     outages = impaired.select("group_id", "state", "start_time", F.coalesce("end_time", after_all).alias("end_time"))
     arrivals = pairs.where("group_id IS NOT NULL").selectExpr("group_id", "start_time AS arrival", "struct(*) AS pair")
     struck = PeriodIndex(outages, ["group_id"], Bounds.EXACT).match(arrivals, "arrival").select("pair.*", "state")
@@ -106,10 +104,10 @@ def with_working_stations(stops: DataFrame, stations: DataFrame, reports: DataFr
         pairs.unionByName(struck, allowMissingColumns=True),
         stops,
         nearby_stations="coalesce(sum(stations) FILTER (WHERE state IS NULL), 0)",
-        down_stations="coalesce(sum(stations - state.working), 0)",
+        down_stations="coalesce(sum(state.down), 0)",
         in_reach="collect_list(struct(metres, group_id AS id)) FILTER (WHERE group_id IS NOT NULL)",
         struck="collect_list(struct(metres, group_id AS id)) FILTER (WHERE state IS NOT NULL)",
-        spared="collect_list(struct(metres, state.first_working AS id)) FILTER (WHERE state.working > 0)",
+        spared="collect_list(struct(metres, state.first_working AS id)) FILTER (WHERE state.down < stations)",
     )
     return folded.selectExpr(
         *stops.columns,
@@ -127,7 +125,7 @@ def _station_groups(stations: DataFrame, reports: DataFrame) -> tuple[DataFrame,
     """
     located = stations.where(is_valid_position())
     groups = located.selectExpr("station_id AS group_id", "latitude", "longitude", "1L AS stations")
-    alone = "struct(if(down, 0L, 1L) AS working, if(down, NULL, station_id) AS first_working)"
+    alone = "struct(bigint(down) AS down, if(down, NULL, station_id) AS first_working)"
     states = station_states(reports).selectExpr("station_id AS group_id", "reported_at", f"{alone} AS state")
 
     crowd = located.groupBy("latitude", "longitude").count().selectExpr("coalesce(max(count), 0)").first()[0]
@@ -152,9 +150,9 @@ def _merge_groups(groups: DataFrame, states: DataFrame) -> tuple[DataFrame, Data
     seats = {f"seat_{seat}": f"max(if(seat = {seat}, state, NULL))" for seat in range(_FAN_IN)}
     changes = opening.unionByName(reported).groupBy("parent", "reported_at").agg(*named(**seats))
     current = sliced_window(changes, ["parent"], ["reported_at"], **{seat: latest(seat) for seat in seats})
-    working = " + ".join(f"coalesce({seat}.working, 0)" for seat in seats)
+    down = " + ".join(f"coalesce({seat}.down, 0)" for seat in seats)
     first_working = f"least({', '.join(f'{seat}.first_working' for seat in seats)})"
-    merged_state = f"struct({working} AS working, {first_working} AS first_working) AS state"
+    merged_state = f"struct({down} AS down, {first_working} AS first_working) AS state"
 
     merged = members.groupBy(F.col("parent").alias("group_id"), *site).agg(*named(stations="sum(stations)"))
     return merged, materialize(current.selectExpr("parent AS group_id", "reported_at", merged_state))
