@@ -117,11 +117,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Have Spark free the shuffle files of finished jobs now. By itself it may wait half an hour."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

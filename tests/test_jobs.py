@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from fleetwake.analytics.messages import classify_lines
 from fleetwake.catalog import BUILT_IN, IGNITION, ODOMETER, BooleanSignal
 from fleetwake.cli import main
+from fleetwake.jobs import assessment
 from fleetwake.jobs.archive import archive_uploads, close_label, waiting_uploads
 from fleetwake.jobs.history import SignalHistory
 from fleetwake.jobs.ingest import ingest_traces
@@ -21,6 +22,7 @@ from fleetwake.jobs.reports import ingest_and_report, write_reports
 from fleetwake.sources import store as tables
 from fleetwake.sources.store import ReportStore
 from fleetwake.sources.tables import SCHEMAS
+from tests.compare import assert_same_rows
 from tests.rows import BASE, frame, readings, samples_of, tuples
 from tests.two_cars import CAR_A, CAR_B, STOPS, TRIPS, upload, upload_under_odd_names
 
@@ -229,6 +231,19 @@ def test_repeating_a_command_after_archiving_keeps_the_tables_and_new_uploads(sp
     assert (root / "ingest" / "car_b" / "first.gz").exists()
 
 
+def test_an_assessment_that_was_cut_short_is_replaced_and_leaves_other_labels_alone(spark, fleets, tmp_path):
+    stale = samples_of(spark, CAR_B)
+    for label in ("other", "study"):
+        ReportStore(spark, str(tmp_path), label).write_signals(stale)
+    main(["assess", fleets["recorded"].data_dir, "--label", "study", "--output-root", str(tmp_path)])
+
+    store = ReportStore(spark, str(tmp_path), "study")
+    assert all(map(store.has, (tables.TRIPS, tables.STOPS, assessment.TRIP_FINDINGS, assessment.STOP_FINDINGS)))
+    assert store.read(tables.SIGNALS).count() == len(fleets["recorded"].plain("signal_history_merge"))
+    assert_same_rows(store.read(assessment.FLEET_FINDINGS).toArrow(), fleets["recorded"].result("fleet_assessment"))
+    assert ReportStore(spark, str(tmp_path), "other").read(tables.SIGNALS).count() == len(CAR_B)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, fleets, tmp_path, capsys):
     main(["list"])
     assert re.search(r"^gps_trace +One position", capsys.readouterr().out, re.MULTILINE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from fleetwake.analytics import brackets, reports, series
 from fleetwake.analytics.samples import Scope, consecutive_values
 from fleetwake.catalog import IGNITION, ODOMETER, VEHICLE_SPEED
+from fleetwake.operators import joins
 from fleetwake.operators.asof import Lookup, asof_join
 from fleetwake.operators.joins import lookup_join
 from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.operators.sizing import estimated_bytes
+from fleetwake.operators.spatial import CUBE
+from fleetwake.plans import all_queries
 from fleetwake.plans.inputs import FleetData
 from fleetwake.session import materialize
 from fleetwake.settings import MAX_BROADCAST_ENTRIES
@@ -119,9 +123,32 @@ def test_a_small_dimension_with_a_huge_estimate_is_measured_and_broadcast(spark,
     assert "BroadcastHashJoin" in plan_of(lookup_join(spark.range(10**7), derived, ["id"]))
 
 
-def test_stops_are_not_paired_with_stations_again_in_the_final_plan(fleets):
-    fleets["recorded"].result("charging_opportunities")
-    assert "_cube_x" not in fleets["recorded"].plans["charging_opportunities"]
+@pytest.fixture
+def lookups(monkeypatch):
+    """The keys and the physical join of each lookup that this thread plans during the test."""
+    planned, join, thread = [], joins._join, threading.get_ident()
+
+    def noted(facts, dimension, keys, *rest):
+        joined = join(facts, dimension, keys, *rest)
+        if threading.get_ident() == thread:
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            planned.append((list(keys), re.search(r"\w+Join", plan)[0]))
+        return joined
+
+    monkeypatch.setattr(joins, "_join", noted)
+    return planned
+
+
+def test_stops_are_paired_with_stations_once(spark, fleets, lookups, plan_of):
+    found = all_queries()["charging_opportunities"](spark, fleets["recorded"].data_dir)
+    assert [keys for keys, _ in lookups].count(CUBE) == 1
+    assert CUBE[0] not in plan_of(found), "the pairs are stored, so no later step can form them again"
+
+
+@pytest.mark.parametrize("name", ["charging_habits", "charge_propensity_model"])
+def test_small_derived_tables_are_broadcast(spark, fleets, lookups, name):
+    all_queries()[name](spark, fleets["recorded"].data_dir)
+    assert len(lookups) > 1 and {join for _, join in lookups} == {"BroadcastHashJoin"}
 
 
 def test_one_very_long_stop_adds_no_shuffled_rows_for_other_vehicles(one_vehicle):
