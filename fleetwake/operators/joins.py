@@ -53,7 +53,7 @@ def lookup_join(
         return _join(facts, F.broadcast(dimension), keys, how, condition)
     if size <= repeatable:
         return _salted_join(facts, dimension, keys, how, condition, F.lit(salts))
-    return hot_key_join(facts, dimension, keys, how, condition)
+    return hot_key_join(facts, dimension.hint("merge"), keys, how, condition)
 
 
 def hot_key_join(
