@@ -42,7 +42,8 @@ def document_key() -> Column:
     """Identifies and orders wrapped documents: by id, null last, and by a hash of the text among equal ids."""
     doc_id = F.col("row.doc_id").cast("bigint")
     content = F.xxhash64(doc_id.isNull(), F.isnull("row.text"), "row.text")
-    return F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)).alias("major"), content.alias("minor"))
+    # This is the type that comes back from a table. With any other, a join would cast the key and shuffle again.
+    return F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), content).cast("struct<major: bigint, minor: bigint>")
 
 
 def digest(value: ColumnOrName) -> Column:

@@ -58,3 +58,5 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([-3, -4, -4, -5, -(2**63), 8, None])
+    plan = kept._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_groupingexpression") == 1 and "cast(document" not in plan
