@@ -114,6 +114,8 @@ class Encoder:
         chunks = cut_bytes(data, cuts).dictionary_encode()
         places = self._remember(chunks.dictionary)
         ids = self._ids.take(places).take(chunks.indices)
+        # Arrow would keep the freed buffers, also while this worker idles and the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
