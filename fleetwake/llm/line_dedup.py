@@ -20,7 +20,7 @@ from fleetwake.functions.columns import let, named
 from fleetwake.llm.arrays import owners, pair_chunks
 from fleetwake.llm.edit_distance import MAX_EDITS, EditVerifier
 from fleetwake.llm.groups import crowded_keys, map_tiles
-from fleetwake.llm.rows import digest, document_key, settle, unwrap, wrap
+from fleetwake.llm.rows import digest, document_key, join_findings, settle, unwrap, wrap
 from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.session import scratch_table
 
@@ -63,7 +63,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20,
     removals = later.union(similar).groupBy("place.document")
     removals = removals.agg(*named(numbers="array_sort(collect_set(place.number))", n_similar="count_if(NOT exact)"))
 
-    judged = rows.join(scratch_table(removals), "document", "left")
+    judged = join_findings(rows, scratch_table(removals), "document", "left")
     return unwrap(
         judged,
         text=F.when(F.isnull("numbers"), F.col("row.text")).otherwise(_without_lines("row.text", F.col("numbers"))),
@@ -82,7 +82,7 @@ def _similar_lines(rows: DataFrame, distinct: DataFrame, max_edits: int, crowd_l
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda own: own.withField("line", lines[own["place"]["number"]]))
 
-    fetched = rows.join(wanted, "document").select(F.inline(let(F.split("row.text", "\n"), with_text)))
+    fetched = join_findings(rows, wanted, "document").select(F.inline(let(F.split("row.text", "\n"), with_text)))
     fetched = fetched.dropDuplicates(["place"]).selectExpr("*", "line AS rest", "0 AS key", "true AS indexed")
     entries = _split_crowds(settle(_entries(fetched, max_edits)), max_edits, crowd_lines)
 

@@ -20,7 +20,18 @@ from pyspark.sql import functions as F
 from fleetwake.functions.columns import let, named
 from fleetwake.llm.arrays import MIXER, bounded_slices, flat_bytes, lists, owners, ranges, structs
 from fleetwake.llm.groups import map_groups
-from fleetwake.llm.rows import digest, document_key, map_blocks, merge_spans, settle, span_total, unwrap, utf8, wrap
+from fleetwake.llm.rows import (
+    digest,
+    document_key,
+    join_findings,
+    map_blocks,
+    merge_spans,
+    settle,
+    span_total,
+    unwrap,
+    utf8,
+    wrap,
+)
 from fleetwake.llm.suffix_array import adjacent_prefixes, suffix_array
 from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.session import scratch_table
@@ -50,7 +61,7 @@ def dedup_passages(documents: DataFrame, min_bytes: int = 400, group_bytes: int
     rows = wrap(documents).withColumn("passage", document_key())
     passages = rows.select("passage", *named(bytes=utf8("row.text"), copies="1L"))
     found = settle(_repeated_spans(passages, min_bytes, max(1, min_bytes * 16 // 25), group_bytes))
-    judged = rows.join(found, "passage", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    judged = join_findings(rows, found, "passage", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = let(utf8("row.text"), lambda data: _outside(data, F.col("spans")))
     return unwrap(judged, removed_spans="spans", n_removed=span_total("spans"), kept=kept)
 
@@ -94,7 +105,8 @@ def _shared_fragments(passages: DataFrame, window: int, choices: int) -> DataFra
     def with_bytes(data: Column) -> Column:
         return F.transform("wanted", lambda run: run.withField("bytes", data.substr(run["start"] + 1, run["size"])))
 
-    fetched = passages.join(wanted, "passage").select("passage", "copies", F.inline(let(F.col("bytes"), with_bytes)))
+    fragments = F.inline(let(F.col("bytes"), with_bytes))
+    fetched = join_findings(passages, wanted, "passage").select("passage", "copies", fragments)
     return settle(fetched.withColumn("fragment", digest("bytes")))
 
 

@@ -86,6 +86,15 @@ def span_total(spans: ColumnOrName) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join documents to what has been found about them, with the same plan at every size.
+
+    Findings grow with the corpus, and their stored size says little about their size in memory. So they
+    are never broadcast.
+    """
+    return rows.join(findings.hint("merge"), key, how)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store the outcome of a shuffle as large as the corpus, and free that shuffle's disk space for the next."""
     table = scratch_table(rows)

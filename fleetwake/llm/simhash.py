@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from fleetwake.functions.columns import ColumnOrName, named
 from fleetwake.llm.arrays import Words, owners, pair_chunks, word_table
 from fleetwake.llm.groups import crowded_keys, map_tiles
-from fleetwake.llm.rows import document_key, map_blocks, utf8, wrap
+from fleetwake.llm.rows import document_key, join_findings, map_blocks, utf8, wrap
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.joins import hot_key_join, lookup_join
 from fleetwake.session import scratch_table
@@ -72,7 +72,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     leaders = _with_leaders(documents, shingle_words, max_distance).where("document = leader.document")
     others = F.to_json(F.col("row").dropFields("text"))
     distinct = wrap(documents).groupBy(document_key().alias("document")).agg(F.min_by("row", others).alias("row"))
-    return distinct.join(leaders.select("document"), "document", "left_semi").select("row.*")
+    return join_findings(distinct, leaders.select("document"), "document", "left_semi").select("row.*")
 
 
 def link_fingerprints(
