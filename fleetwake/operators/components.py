@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 from fleetwake.functions.columns import named
 from fleetwake.session import scratch_table
 
+_PASSES_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` at either end, ``a`` or ``b``, of an edge: one node that names its ``component``.
 
     In each pass every node merges into the one of itself and its neighbours with the lowest hash.
-    A fresh hash per pass shrinks any graph by a constant share, so even a long chain takes a
-    logarithmic number of passes, each on fewer rows than the last.
+    A fresh hash shrinks any graph by a constant share, so even a long chain takes a logarithmic
+    number of passes, each on fewer rows than the last. A hash is kept for a few passes, because the
+    nodes that won under it are now hubs and absorb their remaining neighbours at once.
     """
     merges = []
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, neighbour)")
-        lowest = f"min(struct(xxhash64(neighbour, {len(merges)}), neighbour)).neighbour"
+        lowest = f"min(struct(xxhash64(neighbour, {len(merges) // _PASSES_PER_HASH}), neighbour)).neighbour"
         merge = scratch_table(ends.groupBy("node").agg(*named(component=lowest)))
         merges.append(merge)
         edges = scratch_table(
