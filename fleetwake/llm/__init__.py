@@ -4,6 +4,7 @@ Documents are rows with a ``doc_id`` and a ``text``. Nothing else in the library
 
 =================== ==========================================================================
 ``quality``         A ledger of failed rules, versioned policies and ablations
+``blocked_words``   The word list of one of those rules, extended from labelled documents
 ``language_id``     Languages by prediction by partial matching
 ``line_dedup``      Repeated and nearly repeated lines, by a segment-partition edit join
 ``simhash``         Near-duplicate documents, by SimHash and pivot distance tables

@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import let, named
+from fleetwake.llm.blocked_words import INSULTS, letter_runs
 from fleetwake.llm.rows import unwrap, wrap
 
 REPEAT_WINDOW_WORDS = 8
 
-# Common English insults. Pass a list of your own for other languages or topics.
-INSULTS = tuple("clown disgusting idiot imbecile loser moron pathetic scum stupid trash worthless".split())
-
 MEASUREMENTS = (
     "n_words",
     "word_chars",
@@ -179,8 +177,7 @@ def _measure(text: Column, blocked_words: list[str]) -> Column:
 
 
 def _blocked_words(text: Column, blocked_words: list[str]) -> Column:
-    letter_runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.size(F.filter(letter_runs, lambda run: F.lower(run).isin(blocked_words)))
+    return F.size(F.filter(letter_runs(text), lambda run: run.isin(blocked_words)))
 
 
 def _repeat_words(words: Column) -> Column:

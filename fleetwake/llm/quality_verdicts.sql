@@ -1,5 +1,34 @@
--- The ledger of quality rules, and the verdict of the standard policy.
-WITH texts AS (
+-- The ledger of quality rules, with blocked words learned from the labels, and the verdict of the standard policy.
+WITH chosen AS (
+    SELECT doc_id, bool_or(toxic != 0) AS is_toxic FROM labels WHERE doc_id IS NOT NULL AND toxic IS NOT NULL
+    GROUP BY doc_id QUALIFY row_number() OVER (PARTITION BY is_toxic ORDER BY md5(doc_id::VARCHAR)) <= 4000
+), examples AS (
+    SELECT doc_id, is_toxic, [lower(run) FOR run IN regexp_extract_all(min(text), '[\pL\pM]+')] AS runs
+    FROM documents JOIN chosen USING (doc_id) GROUP BY doc_id, is_toxic
+), uses AS (
+    SELECT doc_id, is_toxic, word, lag(word) OVER own AS word_before, lead(word) OVER own AS word_after
+    FROM (SELECT doc_id, is_toxic, unnest(runs) AS word, unnest(range(len(runs))) AS place FROM examples)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+), counts AS (
+    SELECT word, count_if(is_toxic) AS toxic, count_if(NOT is_toxic) AS clean,
+        sum(toxic) OVER () AS all_toxic, sum(clean) OVER () AS all_clean
+    FROM (SELECT DISTINCT word, is_toxic, min(doc_id) FROM uses GROUP BY word, word_before, word_after, is_toxic)
+    GROUP BY word
+), learned AS (
+    SELECT word, (toxic + clean) / (all_toxic + all_clean) AS share,
+        2 * toxic * ln(greatest(toxic, 1) / (share * all_toxic))
+            + 2 * clean * ln(greatest(clean, 1) / (share * all_clean)) AS evidence
+    FROM counts
+    WHERE least(all_toxic, all_clean) > 0 AND toxic * all_clean >= 10 * clean * all_toxic AND evidence >= 10.83
+    ORDER BY evidence DESC, word LIMIT 2000
+), blocked AS (
+    SELECT list(word) AS blocked_words FROM (
+        SELECT word FROM learned UNION SELECT unnest([
+            'clown', 'disgusting', 'idiot', 'imbecile', 'loser', 'moron',
+            'pathetic', 'scum', 'stupid', 'trash', 'worthless'
+        ])
+    )
+), texts AS (
     SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
         [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
@@ -19,11 +48,8 @@ WITH texts AS (
         len(list_distinct(words)) AS n_distinct_words,
         len(regexp_extract_all(text, '[\pL\pM]')) AS n_letters, len(regexp_extract_all(text, '\p{Lu}')) AS n_capitals,
         len(regexp_extract_all(text, '!')) AS n_exclamations,
-        len([run FOR run IN regexp_extract_all(text, '[\pL\pM]+') IF lower(run) IN (
-            'clown', 'disgusting', 'idiot', 'imbecile', 'loser', 'moron',
-            'pathetic', 'scum', 'stupid', 'trash', 'worthless'
-        )]) AS n_blocked_words
-    FROM texts LEFT JOIN covered USING (doc_id)
+        len([run FOR run IN regexp_extract_all(text, '[\pL\pM]+') IF lower(run) IN blocked_words]) AS n_blocked_words
+    FROM (SELECT *, (FROM blocked) AS blocked_words FROM texts) LEFT JOIN covered USING (doc_id)
 ), ledger AS (
     SELECT *, [
         n_words < 20,

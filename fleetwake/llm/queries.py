@@ -1,17 +1,20 @@
 """The corpus operators with production parameters, as functions of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet``, ``benchmark.parquet`` and ``conversations.parquet``. The queries
-return digests where the operators return texts or tokens, so that two runs are cheap to compare.
+The folder holds ``documents.parquet``, ``benchmark.parquet``, ``conversations.parquet`` and perhaps
+``labels.parquet``. The queries return digests where the operators return texts or tokens, so that two
+runs are cheap to compare.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.columns import named
+from fleetwake.llm.blocked_words import INSULTS, learn_blocked_words
 from fleetwake.llm.chat import digest_conversations, prefix_trees, read_back
 from fleetwake.llm.decontamination import find_contamination
 from fleetwake.llm.language_id import fit_languages, identify_languages
@@ -120,6 +123,17 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blocked_words_of(spark: SparkSession, data_dir: str) -> list[str]:
+    """The common insults, and the words that mark the folder's toxic documents if it has labels."""
+    try:
+        labels = read_corpus_table(spark, data_dir, "labels")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return list(INSULTS)
+    return sorted({*INSULTS, *learn_blocked_words(_texts(spark, data_dir), labels)})
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The packed pieces of these documents, with a checksum in place of their ids."""
     pieces = cut_pieces(documents, Vocabulary.load(DOCUMENT_TOKENIZER), SEQUENCE_TOKENS)
@@ -137,4 +151,4 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scratch_table(rule_ledger(_texts(spark, data_dir)).drop("text"))
+    return scratch_table(rule_ledger(_texts(spark, data_dir), blocked_words_of(spark, data_dir)).drop("text"))

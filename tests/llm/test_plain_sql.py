@@ -15,7 +15,7 @@ from fleetwake.llm import queries
 )
 def test_query_equals_its_sql(spark, corpus_dir, query, statement):
     connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
+    for table in ("documents", "benchmark", "labels"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
     found, expected = query(spark, corpus_dir), connection.sql(statement)
     assert found.columns == expected.columns
