@@ -21,8 +21,12 @@ from fleetwake.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, among them all with a null or empty text."""
-    return _on_texts(docs, lambda texts: apply_policy(rule_ledger(texts)).where("kept"))
+    """Drop the documents that the standard policy rejects, among them all with a null or empty text.
+
+    If the folder has labels, the words that mark its toxic documents are blocked too.
+    """
+    blocked_words = queries.blocked_words_of(spark, sf_dir)
+    return _on_texts(docs, lambda texts: apply_policy(rule_ledger(texts, blocked_words)).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
