@@ -11,6 +11,9 @@ from fleetwake.catalog import CHARGE_STATUS
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import DAY, MICROS, micros_between, period_number
 from fleetwake.operators.asof import Lookup, asof_join
+from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.joins import lookup_join
+from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.streaming.base import TableStream
 
@@ -20,13 +23,17 @@ _ALERT_SCHEMA = "vehicle_id string, fault_time timestamp, fleet_id bigint, resum
 
 
 class ChargeFaultStream(TableStream):
-    """One alert per fault, with the first Charging reading within a day after it, whichever arrives first."""
+    """One alert per fault, with the first Charging reading within a day after it, whichever arrives first.
+
+    A late reading can only make a resumption earlier. So a batch appends the alerts of its own vehicles
+    and days, the earliest resumption wins on reading, and no stored alert is rewritten.
+    """
 
     def __init__(self, spark: SparkSession, location: str | Folder, vehicles: DataFrame) -> None:
         super().__init__(spark, location)
         self._vehicles = vehicles
         self.marks = self._table("marks", _MARK_SCHEMA, period_number("event_time", DAY))
-        self.table = self._table("alerts", _ALERT_SCHEMA, period_number("fault_time", DAY))
+        self.table = self._table("alerts", _ALERT_SCHEMA, period_number("fault_time", DAY), _one_per_fault)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         states = typed_samples(valid_events(source), [CHARGE_STATUS])
@@ -35,17 +42,23 @@ class ChargeFaultStream(TableStream):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.marks.append(batch.distinct(), batch_id)
-        # A reading can change the alerts of its day and the day before, and an alert looks one day ahead.
-        changed = {int(day) - back for day in self.marks.partitions_of(batch) for back in (0, 1)}
-        marks = self.marks.read(lambda day: bool(changed & {int(day), int(day) - 1})).distinct()
-        faults = marks.where((F.col("state_code") == _FAULTED) & period_number("event_time", DAY).isin(changed))
-        alerts = self._alerts(faults, marks.where(F.col("state_code") == _CHARGING))
-        self.table.replace(alerts, lambda day: int(day) in changed, batch_id)
+        arrived = scratch_table(batch.distinct())
+        self.marks.append(arrived, batch_id)
+        marks = self._marks_around(arrived)
+        faults, charging = (marks.where(F.col("state_code") == code) for code in (_FAULTED, _CHARGING))
+        self.table.append(self._alerts(faults, charging), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _marks_around(self, arrived: DataFrame) -> DataFrame:
+        """The marks of the same vehicles from the day before to the day after: all that can pair with an arrival."""
+        day = period_number("event_time", DAY)
+        near = arrived.select("vehicle_id", F.explode(F.sequence(day - 1, day + 1)).alias("day")).distinct()
+        days = {str(int(own) + step) for own in self.marks.partitions_of(arrived) for step in (-1, 0, 1)}
+        stored = self.marks.read(days.__contains__).withColumn("day", day)
+        return lookup_join(stored, near, ["vehicle_id", "day"], "left_semi", growth=3).drop("day").distinct()
+
     def _alerts(self, faults: DataFrame, charging: DataFrame) -> DataFrame:
         just_after = "timestamp_micros(unix_micros(event_time) + 1)"
         resumption = Lookup(charging, "event_time", "event_time", forward=True)
@@ -53,3 +66,7 @@ class ChargeFaultStream(TableStream):
         in_time = micros_between("event_time", "resumed") <= DAY * MICROS
         alert = named(fault_time="event_time", fleet_id="fleet_id", resumed_time=F.when(in_time, F.col("resumed")))
         return with_vehicle(found, self._vehicles, "fleet_id").select("vehicle_id", *alert)
+
+
+def _one_per_fault(alerts: DataFrame) -> DataFrame:
+    return merge_partials(alerts, ["vehicle_id", "fault_time"], {"fleet_id": "max", "resumed_time": "min"})

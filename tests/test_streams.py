@@ -157,6 +157,24 @@ def test_a_summary_takes_an_old_event_without_reading_or_rewriting_anything(spar
     assert len(stream.table.superseded_folders()) == 2 and tuples(stream.result()) == merged_on_read
 
 
+def test_a_late_reading_touches_only_the_alerts_of_its_own_vehicle_and_days(spark, tmp_path):
+    stream = fault_stream(spark, str(tmp_path))
+    history = f"{DAY - 1}=Faulted {DAY + 50}=Charging {2 * DAY}=Faulted {3 * DAY}=Charging {9 * DAY}=Faulted"
+    past = readings("car", charge_ready_status=history) + readings("van", charge_ready_status=f"{DAY}=Faulted")
+    for batch_id, events in enumerate([past, readings("car", charge_ready_status=f"{DAY + 5}=Charging")]):
+        stream.apply(stream.prepare(frame(spark, events, EVENT_SCHEMA)), batch_id)
+
+    appended = spark.read.parquet(f"{tmp_path}/alerts/data/2-*/*")
+    assert tuples(appended, "vehicle_id", "fault_time") == [("car", DAY - 1), ("car", 2 * DAY)]
+    assert stream.table.superseded_folders() == []
+    assert tuples(stream.result()) == [
+        ("car", DAY - 1, 7, DAY + 5),
+        ("car", 2 * DAY, 7, 3 * DAY),
+        ("car", 9 * DAY, 7, None),
+        ("van", DAY, None, None),
+    ]
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     inbox, stream = tmp_path / "inbox", DistinctEventsStream(spark, str(tmp_path / "stream"))
     inbox.mkdir()
