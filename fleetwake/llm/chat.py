@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetwake.functions.columns import named
 from fleetwake.llm.tokenizing import Encoder, Vocabulary
+from fleetwake.operators.joins import lookup_join
+from fleetwake.session import scratch_table
 
 # A role and a text.
 Turn = tuple[str, str]
@@ -30,19 +32,21 @@ _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = pa.struct(
     [*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("uses", pa.int32())]
 )
+_MEMBER = pa.struct({"conv_id": pa.int64(), "part": pa.int64(), "whole": pa.bool_(), "node": pa.int32()})
 _TREES = pa.schema(
     {
         "input_ids": pa.list_(pa.int32()),
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(_NODE),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "part": pa.int64(), "node": pa.int32()})),
+        "conversations": pa.list_(_MEMBER),
     }
 )
 _READ_BACK = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "n_tokens": pa.int64(),
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
@@ -124,7 +128,8 @@ def prefix_trees(
 
     A tree has at most ``max_conversations`` members and ``max_tokens`` tokens, unless one member alone is
     longer: no text is ever cut. A conversation starts afresh as another ``part`` at each multiple of
-    ``max_turns`` in its turn numbers, so that an endless one spreads over many tasks.
+    ``max_turns`` in its turn numbers, so that an endless one spreads over many tasks. ``whole`` marks the
+    members that have an id and no other part than 0.
 
     A null role or text is empty. Rows are ordered by turn, null first, then by role and text, and
     repeated rows are further turns. All rows with a null id form one conversation. No rows give no
@@ -155,8 +160,8 @@ def prefix_trees(
 def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Template()) -> DataFrame:
     """What a model sees of each conversation in ``prefix_trees``, decoded along its attention intervals.
 
-    Gives ``conv_id``, ``part``, ``n_tokens``, the ``formatted`` text, the ``turns`` parsed from it,
-    and ``loss_text``, all text under the loss mask without escapes.
+    Gives ``conv_id``, ``part``, ``whole``, ``n_tokens``, the ``formatted`` text, the ``turns`` parsed
+    from it, and ``loss_text``, all text under the loss mask without escapes.
     """
     encoder = vocabulary.for_tasks(trees.sparkSession, special_strings_as_text=True)
 
@@ -170,6 +175,7 @@ def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Tem
                 yield {
                     "conv_id": member["conv_id"],
                     "part": member["part"],
+                    "whole": member["whole"],
                     "n_tokens": len(seen),
                     "formatted": formatted,
                     "turns": template.parse(formatted),
@@ -182,8 +188,9 @@ def read_back(trees: DataFrame, vocabulary: Vocabulary, template: Template = Tem
 def digest_conversations(read: DataFrame) -> DataFrame:
     """Per conversation of ``read_back``, counts and SHA-256 digests of its turns and of its text under the loss mask.
 
-    A turn counts as its role and its text, each followed by a newline. A digest has to be taken in
-    order, so a conversation's parts pass through one task, but one at a time.
+    A turn counts as its role and its text, each followed by a newline. A whole conversation is digested
+    where it is, and its text does not move. A digest has to be taken in order, so the parts of any other
+    pass through one task, but one at a time.
     """
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -194,11 +201,18 @@ def digest_conversations(read: DataFrame) -> DataFrame:
                 spoken.update(part["spoken"].encode())
                 learned.update(part["loss_text"].encode())
                 counts.update(part["counts"])
-            yield {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}
+            digests = part["digests"] or {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
+            yield {"conv_id": conv_id, **digests, **counts}
 
     spoken = r"array_join(transform(turns, own -> own.role || '\n' || own.text || '\n'), '')"
     sizes = named(n_turns="size(turns)", loss_chars="length(loss_text)", formatted_chars="length(formatted)")
-    parts = read.select("conv_id", "part", "loss_text", *named(spoken=spoken, counts=F.struct(*sizes, "n_tokens")))
+    moved = named(
+        counts=F.struct(*sizes, "n_tokens"),
+        digests="if(whole, struct(sha2(spoken, 256) AS turns_sha256, sha2(loss_text, 256) AS loss_sha256), NULL)",
+        spoken="if(whole, '', spoken)",
+        loss_text="if(whole, '', loss_text)",
+    )
+    parts = read.withColumn("spoken", F.expr(spoken)).select("conv_id", "part", *moved)
     return _map_to_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digested, _DIGESTS)
 
 
@@ -207,7 +221,10 @@ def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
     content = "struct(coalesce(string(role), '') AS role, coalesce(string(text), '') AS text) AS content"
     member = named(conv_id="bigint(conv_id)", part=f"coalesce(turn div {max_turns}, 0)")
     gathered = turns.groupBy(*member).agg(*named(turns=f"sort_array(collect_list(struct(turn, {content}))).content"))
-    return gathered.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    divided = turns.select(*member).where("part != 0").selectExpr("conv_id", "true AS divided").distinct()
+    described = named(whole="conv_id IS NOT NULL AND divided IS NULL", path="transform(turns, own -> xxhash64(own))")
+    marked = lookup_join(gathered, scratch_table(divided), ["conv_id"], "left")
+    return marked.select(*gathered.columns, *described)
 
 
 def _tokenized(
@@ -222,7 +239,7 @@ def _tokenized(
             parts = pa.array([part.encode() for turn in distinct for part in template.render(turn)], pa.large_binary())
             ids, offsets = encoder.encode(parts)
             tokens = dict(zip(distinct, batched(np.split(ids.astype(np.int32), offsets[1:-1]), 3)))
-            for member, path in zip(rows.select(["conv_id", "part"]).to_pylist(), paths):
+            for member, path in zip(rows.select(["conv_id", "part", "whole"]).to_pylist(), paths):
                 yield member, path, [tokens[turn] for turn in path]
 
 

@@ -22,7 +22,7 @@ from fleetwake.llm.line_dedup import dedup_lines
 from fleetwake.llm.packing import cut_pieces, pack_pieces
 from fleetwake.llm.passage_dedup import dedup_passages
 from fleetwake.llm.quality import BASE_RULES, apply_policy, rule_ablations, rule_ledger
-from fleetwake.llm.rows import settle, utf8
+from fleetwake.llm.rows import utf8
 from fleetwake.llm.sharding import shard_documents
 from fleetwake.llm.simhash import near_duplicates
 from fleetwake.llm.token_counts import count_tokens
@@ -141,9 +141,9 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format these conversations, store the trees, and give digests of what is read back from them."""
+    """Format these conversations as trees, and give digests of what is read back from those."""
     vocabulary = Vocabulary.load(CHAT_TOKENIZER)
-    return digest_conversations(read_back(settle(prefix_trees(turns, vocabulary)), vocabulary))
+    return digest_conversations(read_back(prefix_trees(turns, vocabulary), vocabulary))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_shared_turns_appear_once_and_each_path_looks_like_its_conversation_alon
     assert sorted(node.uses for tree in trees for node in tree.nodes) == [1] * 7 + [2, 4, 5]
     for tree in trees:
         assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-        for conv_id, _, node in tree.conversations:
+        for conv_id, *_, node in tree.conversations:
             last, lineage = tree.nodes[node], []
             while node is not None:
                 lineage[:0] = range(tree.nodes[node].start, tree.nodes[node].end)
@@ -83,6 +83,16 @@ def test_an_endless_conversation_is_formatted_in_parts_and_digested_whole(spark,
     assert digest_conversations(in_parts).collect() == conversation_digests(source).collect()
 
 
+def test_whole_and_divided_conversations_get_the_same_digests(spark, vocabulary):
+    numbers = {1: (0, 9), 2: (9, 10), 3: (-10, 0), 4: (20, 21), None: (0, 1)}
+    records = [(i, turn, "assistant", text) for i, own in numbers.items() for turn, text in zip(own, "aé")]
+    read = read_back(prefix_trees(frame(spark, records, SCHEMA), vocabulary, max_turns=10), vocabulary)
+    assert [row.conv_id for row in read.collect() if row.whole] == [1]
+    spoken, learned = (hashlib.sha256(text.encode()).hexdigest() for text in ("assistant\na\nassistant\né\n", "aé"))
+    found = {row.conv_id: tuple(row)[1:5] for row in digest_conversations(read).collect()}
+    assert found == dict.fromkeys(numbers, (2, spoken, 2, learned))
+
+
 def test_odd_rows_are_read_back(spark, vocabulary):
     long_text, tricky = prose(1, 20_000), CONVERSATIONS[6][1][1]
     records = [
