@@ -187,20 +187,28 @@ def _repeat_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(_repeated_windows(words, hashes), _covered_words))
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW_WORDS)
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(*_window(words, start)))
-    return F.when(F.size(words) > REPEAT_WINDOW_WORDS, let(window_hashes, given)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW_WORDS, let(_window_hashes(words), given)).otherwise(0)
 
 
-def _window(words: Column, start: Column) -> list[Column]:
-    return [words[start + offset] for offset in range(REPEAT_WINDOW_WORDS)]
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
+    """A hash per window, made from those of its two halves, so that each word is hashed only once."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        first, second = (F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step))
+        return F.zip_with(first, second, lambda left, right: left.bitwiseXOR(F.shiftleft(right, step)))
+
+    return let(_window_hashes(words, width - step), paired)
 
 
 def _repeated_windows(words: Column, hashes: Column) -> Column:
     """The ascending starts of the windows whose words occur again. Sorting makes equal windows neighbours."""
 
     def described(own_hash: Column, start: Column) -> Column:
-        return F.struct(*named(hash=own_hash, content=F.concat_ws(" ", *_window(words, start)), start=start))
+        content = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW_WORDS), " ")
+        return F.struct(*named(hash=own_hash, content=content, start=start))
 
     def with_twin(windows: Column) -> Column:
         def twinned(own: Column, i: Column) -> Column:
