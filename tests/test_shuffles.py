@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fleetwake.analytics import reports
 from fleetwake.catalog import ENGINE_STATUS
 from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.plans import all_queries
@@ -25,6 +26,7 @@ SAMPLES = len(CARS) * len(STARTS) * len(STEPS) * len(WIRE_NAMES)
 # The most rows that all shuffles of a query may move together, per sample.
 MOVES_PER_SAMPLE = {
     "bracket_signal_stats": 1.2,
+    "labelled_snapshots": 1.2,
 }
 
 
@@ -93,3 +95,12 @@ def test_more_points_get_more_tasks(session):
     points = frame(session, [(1, hour * HOUR) for hour in range(200)], "key int, time timestamp")
     matched = PeriodIndex(frame(session, [(1, 0, 99 * HOUR)], PERIODS), ["key"]).match(points, "time")
     assert (matched.rdd.getNumPartitions(), matched.count()) == (20, 100)
+
+
+def test_a_heap_of_samples_is_merged_before_it_meets_its_trip(session):
+    session.conf.set(TASK_ROWS.key, 100)
+    events = readings("car", ignition_status="0=run 99=off", vehicle_speed="5=10 6=30 " * 500, latitude="7=1")
+    events += readings("car", longitude="8=2")
+    trips = reports.trips(samples_of(session, events), "speed_avg", "start_latitude", "end_longitude")
+    assert max(moved_rows(trips)) < 500
+    assert tuples(trips, "speed_avg", "start_latitude", "end_longitude") == [(20, 1, 2)]
