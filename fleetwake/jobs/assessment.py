@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.analytics import charging, costs, messages, reports
-from fleetwake.analytics.samples import typed_samples, valid_events
+from fleetwake.analytics.samples import signal_number, typed_samples, valid_events, with_signal_name
+from fleetwake.catalog import BUILT_IN
 from fleetwake.functions.columns import named
 from fleetwake.jobs.reports import write_snapshot
+from fleetwake.operators.hours import gather_hours
 from fleetwake.operators.sizing import use_all_cores
 from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
@@ -50,8 +52,10 @@ def assess_fleets(
     """
     table = partial(read_table, spark, data_dir)
     vehicles, stations, prices = table("vehicles"), table("charging_stations"), table("energy_prices")
-    uploads = messages.raw_events(use_all_cores(table("trace_lines")))
-    merged = typed_samples(valid_events(uploads.unionByName(table("raw_events").select(uploads.columns)))).distinct()
+    uploads = scratch_table(typed_samples(valid_events(messages.raw_events(use_all_cores(table("trace_lines"))))))
+    samples, signals = uploads.unionByName(typed_samples(valid_events(table("raw_events")))), list(BUILT_IN)
+    narrow = samples.select("vehicle_id", signal_number(signals), "state_code", "number_value", "event_time")
+    merged = with_signal_name(gather_hours(narrow, ["vehicle_id"], "event_time").distinct().drop("_hour"), signals)
     root = output_root or data_dir
     store = write_snapshot(root, ReportStore(spark, root, label).label, merged, vehicles)
 

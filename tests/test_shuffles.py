@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from fleetwake.analytics import reports
 from fleetwake.catalog import ENGINE_STATUS
 from fleetwake.operators.period_index import PeriodIndex
+from fleetwake.operators.sizing import use_all_cores
 from fleetwake.plans import all_queries
 from fleetwake.settings import MAX_BROADCAST_ENTRIES, TASK_ROWS
 from fleetwake.sources.tables import SCHEMAS
@@ -27,6 +28,7 @@ SAMPLES = len(CARS) * len(STARTS) * len(STEPS) * len(WIRE_NAMES)
 MOVES_PER_SAMPLE = {
     "bracket_signal_stats": 1.2,
     "labelled_snapshots": 1.2,
+    "fleet_assessment": 3.5,
 }
 
 
@@ -104,3 +106,8 @@ def test_a_heap_of_samples_is_merged_before_it_meets_its_trip(session):
     trips = reports.trips(samples_of(session, events), "speed_avg", "start_latitude", "end_longitude")
     assert max(moved_rows(trips)) < 500
     assert tuples(trips, "speed_avg", "start_latitude", "end_longitude") == [(20, 1, 2)]
+
+
+def test_a_table_with_a_file_per_core_is_not_dealt_out_again(session, tmp_path):
+    session.range(1_000, numPartitions=session.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "ids"))
+    assert moved_rows(use_all_cores(session.read.parquet(str(tmp_path / "ids")))) == []
