@@ -29,6 +29,7 @@ MOVES_PER_SAMPLE = {
     "bracket_signal_stats": 1.2,
     "labelled_snapshots": 1.2,
     "fleet_assessment": 3.5,
+    "trip_late_upsert": 2.2,
 }
 
 
