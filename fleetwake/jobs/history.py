@@ -9,6 +9,8 @@ from fleetwake.analytics.samples import SAMPLE_COLUMNS, SAMPLE_SCHEMA
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import utc_date
 from fleetwake.operators.grouping import merge_partials
+from fleetwake.operators.hours import gather_hours
+from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.versioned import VersionedTable
 
@@ -24,17 +26,20 @@ class SignalHistory:
 
     def load(self, samples: DataFrame) -> None:
         """Start the history afresh from these samples."""
-        self.table.replace(_once(samples.select(*SAMPLE_COLUMNS, *named(in_history="true", in_upload="false"))))
+        marked = samples.select(*SAMPLE_COLUMNS, *named(in_history="true", in_upload="false"))
+        self.table.replace(_once(marked, in_time_order=True), gathered=True)
 
     def merge(self, upload: DataFrame) -> None:
         """Add the samples that are new. Nothing stored is read or rewritten, and a repeat changes nothing."""
-        self.table.append(upload.select(*SAMPLE_COLUMNS, *named(in_history="false", in_upload="true")))
+        parsed = scratch_table(upload.select(*SAMPLE_COLUMNS))
+        self.table.append(parsed.select("*", *named(in_history="false", in_upload="true")))
 
     def read(self) -> DataFrame:
         """The samples with their ``origin``: history, upload or both."""
         origin = F.expr("CASE WHEN NOT in_upload THEN 'history' WHEN NOT in_history THEN 'upload' ELSE 'both' END")
-        return self.table.read().select(*SAMPLE_COLUMNS, origin.alias("origin"))
+        return self.table.read_merging_appends().select(*SAMPLE_COLUMNS, origin.alias("origin"))
 
 
-def _once(samples: DataFrame) -> DataFrame:
-    return merge_partials(samples, SAMPLE_COLUMNS, _ORIGINS)
+def _once(samples: DataFrame, in_time_order: bool = False) -> DataFrame:
+    gathered = gather_hours(samples, ["vehicle_id"], "event_time", in_time_order)
+    return merge_partials(gathered, ["_hour", *SAMPLE_COLUMNS], _ORIGINS).drop("_hour")

@@ -67,12 +67,13 @@ class VersionedTable:
 
     def read(self, partitions: PartitionFilter = _everything, version: int | None = None) -> DataFrame:
         """The rows of some partitions, now or as of an earlier version."""
-        folders = self._snapshot(version).folders
-        paths = [str(self._folder / path) for value in filter(partitions, folders) for path in folders[value]]
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        with file_settings(self._spark):
-            return self._combine(self._spark.read.schema(self._schema).parquet(*paths))
+        return self._read(self._snapshot(version), partitions, self._combine)
+
+    def read_merging_appends(self) -> DataFrame:
+        """All rows of a table whose every update was combined in itself, so that only appends need merging."""
+        snapshot = self._snapshot()
+        whole = self._read(snapshot, lambda value: len(snapshot.folders[value]) == 1, lambda rows: rows)
+        return whole.unionByName(self._read(snapshot, lambda value: len(snapshot.folders[value]) > 1, self._combine))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into."""
@@ -82,13 +83,23 @@ class VersionedTable:
         """Add rows."""
         self.replace(self._combine(rows), lambda _: False, batch_id)
 
-    def replace(self, rows: DataFrame, partitions: PartitionFilter = _everything, batch_id: int | None = None) -> None:
-        """Empty the chosen partitions and add the rows, in one step."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: PartitionFilter = _everything,
+        batch_id: int | None = None,
+        gathered: bool = False,
+    ) -> None:
+        """Empty the chosen partitions and add the rows, in one step.
+
+        Rows that are already ``gathered``, with few partitions in each task, are written without a shuffle.
+        """
         current = self._own
         if batch_id is not None and batch_id <= current.batch_id:
             return
         data = f"data/{current.version + 1}-{uuid.uuid4().hex[:8]}"
-        placed = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition_by)
+        placed = placed if gathered else placed.hint("rebalance", _PARTITION)
         with file_settings(rows.sparkSession):
             placed.write.partitionBy(_PARTITION).parquet(str(self._folder / data))
 
@@ -112,6 +123,15 @@ class VersionedTable:
         *earlier, current = [{path for paths in snapshot.folders.values() for path in paths} for snapshot in snapshots]
         return [str(self._folder / path) for path in sorted(set().union(*earlier) - current)]
 
+    def _read(self, snapshot: _Snapshot, partitions: PartitionFilter, combine: Combine) -> DataFrame:
+        folders = snapshot.folders
+        paths = [str(self._folder / path) for value in filter(partitions, folders) for path in folders[value]]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        with file_settings(self._spark):
+            rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return combine(rows)
+
     def _snapshot(self, version: int | None = None) -> _Snapshot:
         version = self.version if version is None else version
         if version == 0:

@@ -30,6 +30,7 @@ MOVES_PER_SAMPLE = {
     "labelled_snapshots": 1.2,
     "fleet_assessment": 3.5,
     "trip_late_upsert": 2.2,
+    "signal_history_merge": 1.2,
 }
 
 
