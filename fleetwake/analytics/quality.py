@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.samples import SAMPLE_KEYS
 from fleetwake.analytics.vehicles import distinct_vehicles
 from fleetwake.functions.columns import named
-from fleetwake.functions.times import EARLIEST_EVENT_TIME, HOUR, MICROS, micros_between, seconds_between, time_literal
+from fleetwake.functions.times import EARLIEST_EVENT_TIME, HOUR, MICROS, micros_between, period_number, time_literal
 from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.windows import previous, sliced_window
+from fleetwake.session import scratch_table
+from fleetwake.settings import SLICE_SECONDS
 
 LATE_AFTER_SECONDS = HOUR
 
+_SERIES = ["vehicle_id", "signal_name"]
 _COMPLETE = "event_time IS NOT NULL AND wire_name IS NOT NULL AND raw_value IS NOT NULL"
 
 
@@ -80,20 +83,40 @@ def delivery_audit(raw_events: DataFrame, late_after_seconds: int = LATE_AFTER_S
 
 def sampling_rates(samples: DataFrame, trips: DataFrame, dropout_seconds: float = 120) -> DataFrame:
     """Per vehicle and signal, the gaps between the distinct times at which it was sampled during trips."""
-    series = ["vehicle_id", "signal_name"]
-    instants = samples.select(*SAMPLE_KEYS).distinct()
-    paired = sliced_window(instants, series, ["event_time"], previous_time=previous("event_time"))
-    index = PeriodIndex(trips.select("vehicle_id", "start_time", "end_time"), ["vehicle_id"], Bounds.EXACT)
-    gaps = (
-        index.match(paired, "event_time")
-        .where("previous_time >= start_time")
-        .withColumn("gap", seconds_between("previous_time", "event_time"))
-    )
     measures = named(
         gaps="sum(copies)",
-        min_gap="min(gap)",
-        median_gap=quantile("gap", 0.5),
-        max_gap="max(gap)",
-        dropouts=f"sum(if(gap > {dropout_seconds}, copies, 0))",
+        min_gap=f"min(gap) / {MICROS}",
+        median_gap=quantile(f"gap / {MICROS}", 0.5),
+        max_gap=f"max(gap) / {MICROS}",
+        dropouts=f"sum(if(gap / {MICROS} > {dropout_seconds}, copies, 0))",
+    )
+    return rank_values(_gaps_in_trips(samples, trips), _SERIES, "gap").groupBy(*_SERIES).agg(*measures)
+
+
+def _gaps_in_trips(samples: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each ``gap`` of a signal within a trip, in microseconds.
+
+    The gaps inside a slice of time are found where its samples meet their trip. Only the slice's first
+    and last time move on, to give the gaps between slices.
+    """
+    index = PeriodIndex(trips.select("vehicle_id", "start_time", "end_time"), ["vehicle_id"], Bounds.EXACT)
+    shares = {"signal_name": "signal_name", "copies": "1L"}
+    matched = index.match_pieces(samples.select(*SAMPLE_KEYS), "event_time", {"copies": "sum"}, shares)
+    own_slice = period_number("event_time", SLICE_SECONDS.of(samples.sparkSession))
+    times = named(times="sort_array(collect_set(unix_micros(event_time)))")
+    slices = scratch_table(
+        matched.groupBy("signal_name", *index.piece, own_slice)
+        .agg(*times)
+        .selectExpr(
+            *_SERIES,
+            "start_time",
+            "timestamp_micros(times[0]) AS first_time",
+            "element_at(times, -1) AS last_micros",
+            "transform(slice(times, 2, size(times) - 1), (later, place) -> later - times[place]) AS gaps",
+        )
     )
-    return rank_values(gaps, series, "gap").groupBy(*series).agg(*measures)
+    weeks = period_number("start_time", 7 * 24 * HOUR)
+    scans = {"trip_before": previous("start_time"), "before": previous("last_micros")}
+    chained = sliced_window(slices.drop("gaps"), _SERIES, ["start_time", "first_time"], weeks, **scans)
+    between = chained.where("trip_before = start_time").selectExpr(*_SERIES, "unix_micros(first_time) - before AS gap")
+    return slices.selectExpr(*_SERIES, "explode(gaps) AS gap").union(between)

@@ -31,6 +31,7 @@ MOVES_PER_SAMPLE = {
     "fleet_assessment": 3.5,
     "trip_late_upsert": 2.2,
     "signal_history_merge": 1.2,
+    "sampling_rates": 1.2,
 }
 
 
