@@ -13,7 +13,9 @@ from fleetwake.catalog import ENGINE_STATUS
 from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.operators.sizing import use_all_cores
 from fleetwake.plans import all_queries
+from fleetwake.session import file_settings
 from fleetwake.settings import MAX_BROADCAST_ENTRIES, TASK_ROWS
+from fleetwake.sources.store import ReportStore
 from fleetwake.sources.tables import SCHEMAS
 from tests.rows import frame, readings, samples_of, tuples
 from tests.test_plans import shuffled_rows
@@ -32,6 +34,7 @@ MOVES_PER_SAMPLE = {
     "trip_late_upsert": 2.2,
     "signal_history_merge": 1.2,
     "sampling_rates": 1.2,
+    "fleet_report": 1.2,
 }
 
 
@@ -114,3 +117,11 @@ def test_a_heap_of_samples_is_merged_before_it_meets_its_trip(session):
 def test_a_table_with_a_file_per_core_is_not_dealt_out_again(session, tmp_path):
     session.range(1_000, numPartitions=session.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "ids"))
     assert moved_rows(use_all_cores(session.read.parquet(str(tmp_path / "ids")))) == []
+
+
+def test_files_of_several_signals_are_written_without_a_sort(session, tmp_path):
+    ReportStore(session, str(tmp_path), "any").write_signals(samples_of(session, readings("car", odometer="0=1")))
+    session.sql(f"CREATE TEMPORARY VIEW signals USING parquet OPTIONS (path '{tmp_path}/Report_any/Signals')")
+    with file_settings(session):
+        (plan,) = session.sql("EXPLAIN INSERT INTO signals SELECT * FROM signals").first()
+    assert "WriteFiles" in plan and "Sort" not in plan
