@@ -35,6 +35,7 @@ MOVES_PER_SAMPLE = {
     "signal_history_merge": 1.2,
     "sampling_rates": 1.2,
     "fleet_report": 1.2,
+    "infrastructure_gaps": 0.5,
 }
 
 
@@ -125,3 +126,12 @@ def test_files_of_several_signals_are_written_without_a_sort(session, tmp_path):
     with file_settings(session):
         (plan,) = session.sql("EXPLAIN INSERT INTO signals SELECT * FROM signals").first()
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_long_period_only_moves_to_the_hours_that_have_points(session):
+    times = [-1, 0, HOUR - 30.5, HOUR - 30, 500 * HOUR, 1_000 * HOUR, 1_000 * HOUR + 1]
+    points = frame(session, [(1, time) for time in times], "key int, time timestamp")
+    periods = frame(session, [(key, 0, 1_000 * HOUR) for key in (1, 2)], PERIODS)
+    matched = PeriodIndex(periods, ["key"]).match(points, "time")
+    assert sum(moved_rows(matched)) < 30
+    assert tuples(matched, "time") == [(time,) for time in times[1:-1]]
