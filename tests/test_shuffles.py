@@ -36,6 +36,7 @@ MOVES_PER_SAMPLE = {
     "sampling_rates": 1.2,
     "fleet_report": 1.2,
     "infrastructure_gaps": 0.5,
+    "new_station_sites": 0.5,
 }
 
 
