@@ -37,6 +37,7 @@ MOVES_PER_SAMPLE = {
     "fleet_report": 1.2,
     "infrastructure_gaps": 0.5,
     "new_station_sites": 0.5,
+    "charging_opportunities": 0.5,
 }
 
 
