@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.samples import highest_per_instant
+from fleetwake.analytics.samples import SAMPLE_KEYS, highest_per_instant, of_signals
 from fleetwake.analytics.vehicles import of_vehicles, plug_in
 from fleetwake.catalog import BATTERY_SOC, ODOMETER
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import MICROS
 from fleetwake.operators.asof import Lookup, asof_join
-from fleetwake.session import materialize
+from fleetwake.operators.period_index import Bounds, PeriodIndex
+from fleetwake.session import materialize, scratch_table
 
 _SIGNALS = {"soc": BATTERY_SOC, "odometer": ODOMETER}
 
@@ -30,8 +31,9 @@ def parked_drain(
     stop = ["vehicle_id", "start_time", "duration"]
     ends = materialize(idle.selectExpr(*stop, "stack(2, true, start_time, false, end_time) AS (arriving, moment)"))
 
+    nearby = _readings_near(samples, ends, max_seconds)
     lookups = {
-        f"{name}_{side}": Lookup(highest_per_instant(samples, signal), "event_time", "struct(event_time, value)", ahead)
+        f"{name}_{side}": Lookup(highest_per_instant(nearby, signal), "event_time", "struct(event_time, value)", ahead)
         for name, signal in _SIGNALS.items()
         for side, ahead in (("before", False), ("after", True))
     }
@@ -64,6 +66,22 @@ def parked_drain(
     )
 
 
+def _readings_near(samples: DataFrame, ends: DataFrame, max_seconds: int) -> DataFrame:
+    """The samples in the cells of time that come within reach of a ``moment``. No other can be chosen.
+
+    Unlike the reaches themselves, cells do not overlap, so many short stops do not multiply a sample.
+    """
+    reach = max(int(max_seconds * MICROS), MICROS)
+    own = f"unix_micros(moment) - pmod(unix_micros(moment), {reach}L)"
+    cells = ends.selectExpr("vehicle_id", f"explode(sequence({own} - {reach}, {own} + {reach}, {reach}L)) AS cell")
+    periods = cells.distinct().selectExpr(
+        "vehicle_id", "timestamp_micros(cell) AS start_time", f"timestamp_micros(cell + {reach}) AS end_time"
+    )
+    readings = of_signals(samples, *_SIGNALS.values()).select(*SAMPLE_KEYS, "number_value")
+    matched = PeriodIndex(periods, ["vehicle_id"], Bounds.EXACT).match(readings, "event_time", {"number_value": "max"})
+    return scratch_table(matched.select(readings.columns))
+
+
 def _nearest(name: str, max_seconds: int) -> str:
     """SQL for the nearer of a signal's readings before and after the moment, the earlier on a tie."""
     gap = "abs(unix_micros(own.event_time) - unix_micros(moment))"

@@ -38,6 +38,7 @@ MOVES_PER_SAMPLE = {
     "infrastructure_gaps": 0.5,
     "new_station_sites": 0.5,
     "charging_opportunities": 0.5,
+    "parked_battery_drain": 0.6,
 }
 
 
