@@ -39,6 +39,7 @@ MOVES_PER_SAMPLE = {
     "new_station_sites": 0.5,
     "charging_opportunities": 0.5,
     "parked_battery_drain": 0.6,
+    "trip_report": 1.2,
 }
 
 
@@ -138,3 +139,9 @@ def test_a_long_period_only_moves_to_the_hours_that_have_points(session):
     matched = PeriodIndex(periods, ["key"]).match(points, "time")
     assert sum(moved_rows(matched)) < 30
     assert tuples(matched, "time") == [(time,) for time in times[1:-1]]
+
+
+def test_the_minute_around_a_full_hour_gives_one_position(session):
+    events = readings("car", ignition_status="-40=run 20=off", latitude="-30=1 10=3", longitude="-1=4 0=8")
+    trips = reports.trips(samples_of(session, events), *reports.TRIP_ENDS)
+    assert tuples(trips, *reports.TRIP_ENDS) == [(2, 6, 2, 6)]
