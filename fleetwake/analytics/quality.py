@@ -9,6 +9,7 @@ from fleetwake.analytics.samples import SAMPLE_KEYS
 from fleetwake.analytics.vehicles import distinct_vehicles
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import EARLIEST_EVENT_TIME, HOUR, MICROS, micros_between, period_number, time_literal
+from fleetwake.operators.hours import gather_hours
 from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.quantiles import quantile, rank_values
 from fleetwake.operators.windows import previous, sliced_window
@@ -51,16 +52,17 @@ def delivery_audit(raw_events: DataFrame, late_after_seconds: int = LATE_AFTER_S
     """Per vehicle, the raw rows that are incomplete, misdated, repeated, in conflict or late.
 
     The counts are rolled up from distinct readings to instants to vehicles, so a vehicle's rows
-    only meet once they are down to one per task.
+    only meet once they are down to one per task. One shuffle by the hour serves the first two steps.
     """
     status = (
         F.when(~F.expr(_COMPLETE), "incomplete")
         .when(F.col("event_time") < time_literal(EARLIEST_EVENT_TIME), "misdated")
         .otherwise("event")
     )
-    instant = ["vehicle_id", "event_time", "wire_name"]
+    instant = ["vehicle_id", "_hour", "event_time", "wire_name"]
     by_reading = (
-        raw_events.withColumn("delay", micros_between("event_time", "received_at"))
+        gather_hours(raw_events, ["vehicle_id"], "event_time")
+        .withColumn("delay", micros_between("event_time", "received_at"))
         .groupBy(*instant, "raw_value")
         .agg(*named(copies="count(*)", late=f"count_if(delay > {late_after_seconds * MICROS})", delay="max(delay)"))
     )

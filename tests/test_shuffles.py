@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetwake.analytics import reports
+from fleetwake.analytics.quality import delivery_audit
 from fleetwake.catalog import ENGINE_STATUS
 from fleetwake.operators.period_index import PeriodIndex
 from fleetwake.operators.sizing import use_all_cores
@@ -40,6 +41,7 @@ MOVES_PER_SAMPLE = {
     "charging_opportunities": 0.5,
     "parked_battery_drain": 0.6,
     "trip_report": 1.2,
+    "delivery_audit": 1.2,
 }
 
 
@@ -145,3 +147,11 @@ def test_the_minute_around_a_full_hour_gives_one_position(session):
     events = readings("car", ignition_status="-40=run 20=off", latitude="-30=1 10=3", longitude="-1=4 0=8")
     trips = reports.trips(samples_of(session, events), *reports.TRIP_ENDS)
     assert tuples(trips, *reports.TRIP_ENDS) == [(2, 6, 2, 6)]
+
+
+def test_the_audit_merges_a_heap_of_copies_before_it_moves(session):
+    session.conf.set(TASK_ROWS.key, 100)
+    events = [("car", 0, "odometer", value, 2 * HOUR) for value in "12" * 500]
+    audit = delivery_audit(frame(session, events, SCHEMAS["raw_events"]))
+    assert max(moved_rows(audit)) < 500
+    assert tuples(audit, "event_count", "repeated_events", "conflicts", "late_events") == [(1_000, 998, 1, 1_000)]
