@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,8 @@ from fleetwake.operators.sizing import use_all_cores
 from fleetwake.plans import all_queries
 from fleetwake.session import file_settings
 from fleetwake.settings import MAX_BROADCAST_ENTRIES, TASK_ROWS
+from fleetwake.sources.folders import Folder
+from fleetwake.sources.storage import Storage
 from fleetwake.sources.store import ReportStore
 from fleetwake.sources.tables import SCHEMAS
 from tests.rows import frame, readings, samples_of, tuples
@@ -155,3 +158,21 @@ def test_the_audit_merges_a_heap_of_copies_before_it_moves(session):
     audit = delivery_audit(frame(session, events, SCHEMAS["raw_events"]))
     assert max(moved_rows(audit)) < 500
     assert tuples(audit, "event_count", "repeated_events", "conflicts", "late_events") == [(1_000, 998, 1, 1_000)]
+
+
+def test_a_task_holds_little_of_the_text_that_it_writes(spark, tmp_path):
+    class WatchedStorage(Storage):
+        def write_files(self, blocks):
+            tracemalloc.start()
+            super().write_files(blocks)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 8 * 2**20:
+                raise MemoryError(f"{peak} bytes at once")
+
+    class WatchedFolder(Folder):
+        storage = WatchedStorage("file", "", str(tmp_path), {})
+
+    lines = spark.range(300_000).selectExpr("'long.txt' AS rawpath", "id AS line_no", "repeat('x', 99) AS line_text")
+    WatchedFolder.at(spark, str(tmp_path)).write_lines(lines)
+    assert (tmp_path / "long.txt").stat().st_size == 30_000_000
