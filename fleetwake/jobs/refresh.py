@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics import reports
 from fleetwake.analytics.samples import Scope, of_signals
+from fleetwake.catalog import IGNITION
 from fleetwake.functions.columns import named
 from fleetwake.functions.times import END_OF_CALENDAR, EPOCH, MICROS, micros_literal, time_literal, utc_date
 from fleetwake.operators.grouping import merge_partials
 from fleetwake.operators.joins import lookup_join
+from fleetwake.operators.sizing import broadcast_limit, estimated_bytes
 from fleetwake.session import scratch_table
 from fleetwake.sources.folders import Folder
 from fleetwake.sources.store import TRIPS
@@ -95,8 +97,7 @@ def refresh_periods(
     if not affected:
         return
     history = history_in(Reach(spans, "settled_until", "settled_from", buckets))
-    needed = "event_time >= settled_until AND unix_seconds(event_time) <= unix_seconds(settled_from)"
-    rebuilt = build(lookup_join(history, spans, ["vehicle_id"], "left_semi", needed))
+    rebuilt = build(_cut_to_spans(history, spans))
     fresh = lookup_join(rebuilt, spans, ["vehicle_id"], "left_semi", _OUTDATED)
     standing = lookup_join(table.read(affected), spans, ["vehicle_id"], "left_anti", _OUTDATED)
     table.replace(standing.unionByName(fresh), affected, batch_id)
@@ -140,6 +141,19 @@ def _unsettled_spans(table: VersionedTable, buckets: int, news: DataFrame) -> Da
     )
 
 
+def _cut_to_spans(history: DataFrame, spans: DataFrame) -> DataFrame:
+    """Samples that give only the periods within each vehicle's span.
+
+    With too many spans to broadcast, cutting all samples would shuffle them for every pass of the build.
+    Then only the ignition is cut. It decides the periods, and those pick the other samples anyway.
+    """
+    needed = "event_time >= settled_until AND unix_seconds(event_time) <= unix_seconds(settled_from)"
+    if estimated_bytes(spans) <= broadcast_limit(spans.sparkSession):
+        return lookup_join(history, spans, ["vehicle_id"], "left_semi", needed)
+    ignition = lookup_join(of_signals(history, IGNITION), spans, ["vehicle_id"], "left_semi", needed)
+    return scratch_table(ignition).unionByName(history.where(F.col("signal_name") != IGNITION.name))
+
+
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("vehicle_id"), F.lit(buckets))
 

@@ -108,6 +108,15 @@ def test_samples_move_no_more_often_than_needed(session, data_dir, moved_before_
     assert not found.isEmpty()
 
 
+def test_late_samples_of_too_many_vehicles_to_broadcast_move_no_more_often(session, data_dir, moved_before_storing):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    changes = all_queries()["trip_late_upsert"](session, data_dir)
+    assert sum(moved_before_storing) / SAMPLES < MOVES_PER_SAMPLE["trip_late_upsert"]
+    assert tuples(changes, "vehicle_id", "start_time", "change_kind", "distance", "speed_max") == [
+        (car, start, "unchanged", 3.58, 3.6) for car in CARS for start in STARTS
+    ]
+
+
 def test_more_points_get_more_tasks(session):
     session.conf.set(TASK_ROWS.key, 10)
     points = frame(session, [(1, hour * HOUR) for hour in range(200)], "key int, time timestamp")
