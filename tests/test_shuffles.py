@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import threading
 import tracemalloc
 
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrameWriter
 
 from fleetwake.analytics import reports
 from fleetwake.analytics.quality import delivery_audit
-from fleetwake.catalog import ENGINE_STATUS
-from fleetwake.operators.period_index import PeriodIndex
+from fleetwake.analytics.samples import SAMPLE_SCHEMA
+from fleetwake.catalog import ENGINE_STATUS, IGNITION, VEHICLE_SPEED
+from fleetwake.operators.period_index import Bounds, PeriodIndex
 from fleetwake.operators.sizing import use_all_cores
 from fleetwake.plans import all_queries
 from fleetwake.session import file_settings
@@ -81,6 +84,21 @@ def moved_rows(rows):
     return list(shuffled_rows(execution.executedPlan()))
 
 
+def exchanges(rows):
+    """Compute the rows, and give the shuffles of their plan."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes = [execution.executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return [node for node in nodes if node.nodeName() == "Exchange"]
+
+
+def moved_bytes(rows):
+    """Compute the rows, and tell how many bytes their shuffles wrote."""
+    return sum(node.metrics().apply("shuffleBytesWritten").value() for node in exchanges(rows))
+
+
 @pytest.fixture
 def moved_before_storing(session, monkeypatch):
     """The ``moved_rows`` of every table and checkpoint that this thread writes during the test."""
@@ -161,6 +179,31 @@ def test_the_minute_around_a_full_hour_gives_one_position(session):
     assert tuples(trips, *reports.TRIP_ENDS) == [(2, 6, 2, 6)]
 
 
+def test_a_sample_meets_its_trip_in_few_bytes(session):
+    draw, count = random.Random(5), 30_000
+    events = readings("car", ignition_status=f"0=run {count}=off")
+    for second in range(count):
+        events.append(("car", second + draw.random(), draw.choice(WIRE_NAMES), f"{draw.uniform(0, 90):.2f}"))
+    assert moved_bytes(reports.trip_report(samples_of(session, events))) / count < 14
+
+
+@pytest.mark.parametrize("bounds", Bounds)
+def test_any_number_at_any_time_reaches_its_trip_unchanged(session, bounds):
+    draw = random.Random(6)
+    speeds = [None, 0.0, -0.0, 48.71, -1 / 3, 5e-324, 1e7, -1.7e308, math.inf, -math.inf, math.nan]
+    speeds += [math.nextafter(edge, side) for edge in (5e-7, -1.5e-6, 1e7, -1e7) for side in (-math.inf, math.inf)]
+    speeds += [draw.uniform(-1, 1) * 10 ** draw.randint(-8, 9) for _ in range(500)]
+    samples = []
+    for place, speed in enumerate(speeds):
+        start = (place - 200) * 4_097
+        samples.append(("car", IGNITION.name, start, None, IGNITION.code("run")))
+        samples.append(("car", VEHICLE_SPEED.name, start + 0.25, speed, None))
+        samples.append(("car", IGNITION.name, start + 0.5, None, IGNITION.code("off")))
+        samples += [("car", VEHICLE_SPEED.name, start + outside, 1e9, None) for outside in (-0.25, 1)]
+    trips = reports.trips(frame(session, samples, SAMPLE_SCHEMA), "speed_max", bounds=bounds)
+    assert [repr(speed) for _, speed in tuples(trips, "start_time", "speed_max")] == list(map(repr, speeds))
+
+
 def test_the_audit_merges_a_heap_of_copies_before_it_moves(session):
     session.conf.set(TASK_ROWS.key, 100)
     events = [("car", 0, "odometer", value, 2 * HOUR) for value in "12" * 500]
