@@ -204,6 +204,14 @@ def test_any_number_at_any_time_reaches_its_trip_unchanged(session, bounds):
     assert [repr(speed) for _, speed in tuples(trips, "start_time", "speed_max")] == list(map(repr, speeds))
 
 
+def test_a_stop_travels_with_its_times_only(session):
+    events = readings("car", ignition_status=f"0=off {DAY}=run {DAY + 9}=off {DAY + 99}=run", latitude=f"5=1 {DAY}=3")
+    stops = reports.stops(samples_of(session, events), "latitude")
+    moved = {name for node in exchanges(stops) for name in node.schema().fieldNames()}
+    assert {"start_time", "end_time"} <= moved and not {"_first", "_last"} & moved
+    assert tuples(stops, "start_time", "latitude") == [(0, 2), (DAY + 9, None)]
+
+
 def test_the_audit_merges_a_heap_of_copies_before_it_moves(session):
     session.conf.set(TASK_ROWS.key, 100)
     events = [("car", 0, "odometer", value, 2 * HOUR) for value in "12" * 500]
