@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetwake.analytics import reports
+from fleetwake.analytics.outages import station_outages, with_working_stations
 from fleetwake.analytics.quality import delivery_audit
 from fleetwake.analytics.samples import SAMPLE_SCHEMA
 from fleetwake.catalog import ENGINE_STATUS, IGNITION, VEHICLE_SPEED
@@ -212,6 +213,21 @@ def test_a_stop_travels_with_its_times_only(session):
     assert tuples(stops, "start_time", "latitude") == [(0, 2), (DAY + 9, None)]
 
 
+def test_hourly_station_reports_are_not_all_stitched_in_one_task(session, moved_before_storing):
+    states = [(1, hour * HOUR, "offline" if 100 <= hour < 500 else "available") for hour in range(1_000)]
+    heard = frame(session, states, SCHEMAS["station_reports"])
+    stations = frame(session, [(1, "depot", 1.0, 2.0, 2, 1, 0.2)], SCHEMAS["charging_stations"])
+    outages = station_outages(heard, stations)
+    assert sum(moved_rows(outages)) / len(states) < 2.1
+    assert tuples(outages, "start_time", "end_time") == [(100 * HOUR, 500 * HOUR)]
+
+    arrivals = [(hour * HOUR, 1.0, 2.0) for hour in (99, 100, 499, 500)]
+    stops = frame(session, arrivals, "start_time timestamp, latitude double, longitude double")
+    found = with_working_stations(stops, stations, heard)
+    assert sum(moved_before_storing) / len(states) < 2.1
+    assert [working for _, working in tuples(found, "start_time", "working_stations")] == [1, 0, 0, 1]
+
+
 def test_the_audit_merges_a_heap_of_copies_before_it_moves(session):
     session.conf.set(TASK_ROWS.key, 100)
     events = [("car", 0, "odometer", value, 2 * HOUR) for value in "12" * 500]
